@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import blank_to_null
+from marketlake.operators.dedupe import drop_copies
 from marketlake.schemas import ORIGIN
 
 
 def once_per_record(feed: DataFrame) -> DataFrame:
     """Drop the copies of a record that was delivered more than once."""
-    return feed.dropDuplicates([name for name in ORIGIN if name in feed.columns])
+    return drop_copies(feed, [name for name in ORIGIN if name in feed.columns])
 
 
 def text_columns(rows: DataFrame) -> list[str]:

@@ -122,12 +122,26 @@ def _page_rank(members: DataFrame, nodes: DataFrame, damping: float, tolerance:
         for angle in angles:
             ranks = step(ranks, 1 / (1 - damping * math.cos(angle)))
         ranks = materialize(step(ranks, 1.0))
-        # Influence is a positive linear image of `floor`, and its error is that of the residuals.
-        if ranks.where(F.abs("residual") > tolerance * floor).isEmpty():
+        if _is_settled(ranks.join(nodes, "node"), floor, damping, tolerance):
             return ranks
     raise ArithmeticError(f"Influence did not settle to {tolerance} in {MAX_CYCLES} cycles")
 
 
+def _is_settled(ranks: DataFrame, floor: float, damping: float, tolerance: float) -> bool:
+    """Whether the residuals prove every influence to be within `tolerance`.
+
+    Errors follow from residuals by a linear map with no negative entry. It takes `floor` to the
+    true influences, and the strengths to themselves over `1 - damping`. So residuals within a
+    small multiple of those two give errors within a known share of every influence.
+    """
+    share = tolerance / (2 + tolerance)
+    excess, least_per_strength = ranks.agg(
+        F.max((F.abs("residual") - share * floor) / F.col("strength")),
+        F.min(F.col("influence") / F.col("strength")),
+    ).first()
+    return excess <= share * (1 - damping) * least_per_strength
+
+
 def _flows(members: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The share of its influence that a node pays into each pool, and the share that it draws.
 

@@ -25,9 +25,9 @@ def is_on(column: str, days: Sequence[Day]) -> Column:
     return F.expr(f"{column} IN ({literals})") if days else F.lit(False)
 
 
-def is_in_months_of(column: str, days: Sequence[Day]) -> Column:
-    """Whether `column` is the first day of a month in which one of `days` lies."""
-    return is_on(column, sorted({f"{str(day)[:-2]}01" for day in days}))
+def months_of(days: Sequence[Day]) -> set[str]:
+    """The first day of each month in which one of `days` lies."""
+    return {f"{str(day)[:-2]}01" for day in days}
 
 
 def calendar_of(spark: SparkSession, days: Sequence[Day], column: str) -> DataFrame:

@@ -1,19 +1,29 @@
 """Choosing among the rows of a key.
 
-These are aggregates, not windows: each task reduces its rows of a key to one before the shuffle,
-so a key that holds a third of the table costs no more than any other.
+Each task reduces its rows of a key to one before the shuffle, so a key that holds a third of the
+table costs no more than any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import lookup_join
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one of the equal rows that share a key. `rows` may be a stream."""
+    if rows.isStreaming:
+        return rows.dropDuplicates(list(key))
+    # Spark applies this limit on both sides of the shuffle. For wide rows that takes about half
+    # as long as `dropDuplicates`, which aggregates every column.
+    copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(key[-1]))
+    return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+
+
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import union_all
+from marketlake.session import shuffle_partitions
 from marketlake.sources.scratch import materialize
 
 _CHUNK = "_chunk"
@@ -28,7 +29,9 @@ class SplitWindow:
     def split(self, rows: DataFrame) -> DataFrame:
         """Prepare `rows` for the other methods. The cuts are sampled, so they are written down."""
         in_ranges = rows.repartitionByRange(self.key, *self.order)
-        return materialize(in_ranges.withColumn(_CHUNK, F.spark_partition_id()))
+        chunks = materialize(in_ranges.withColumn(_CHUNK, F.spark_partition_id()))
+        # By number, since hashing would put several chunks of a hot key into one task.
+        return chunks.repartitionById(shuffle_partitions(rows.sparkSession), _CHUNK)
 
     def max_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add `name`: the greatest `value` among the key's earlier rows, null if there is none."""

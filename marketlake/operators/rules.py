@@ -42,4 +42,6 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 def broken_rules(rules: Rules) -> Column:
     """The names of all the rules that a row breaks."""
-    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    # `array_compact` would be shorter, but takes all the rules out of generated code.
+    names = [F.when(broken, name).otherwise("") for name, broken in rules.items()]
+    return F.array_remove(F.array(*names), "")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import calendar_attributes
-from marketlake.operators.days import Day, calendar_of
+from marketlake.operators.days import Day, calendar_of, days_in
 from marketlake.schemas import DIM_TIME
 from marketlake.sources.warehouse import Warehouse
 
@@ -19,7 +19,8 @@ def calendar_rows(dates: DataFrame) -> DataFrame:
 
 
 def add_dates(warehouse: Warehouse, days: Sequence[Day]) -> None:
-    """Add those of the distinct `days` that the dimension lacks; days between aren't filled in."""
-    if days:
-        dates = calendar_of(warehouse.spark, days, "batch_date")
-        warehouse.table(DIM_TIME).insert_missing(calendar_rows(dates))
+    """Add those of `days` that the dimension lacks; days between aren't filled in."""
+    table = warehouse.table(DIM_TIME)
+    missing = sorted({str(day) for day in days} - set(days_in(table.read(), "calendar_date")))
+    if missing:
+        table.append(calendar_rows(calendar_of(warehouse.spark, missing, "batch_date")))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import schemas
+from marketlake.concurrency import together
 from marketlake.domain.companies import version_on_batch_date
 from marketlake.operators.days import days_in, is_on
 from marketlake.operators.joins import union_all, without_keys
@@ -30,13 +31,17 @@ def run_daily_loads(
     news: DataFrame,
     first_day: date = date.min,
     last_day: date = date.max,
-) -> DataFrame:
-    """Load the batches of both feeds from `first_day` to `last_day`, and return their ledger."""
+) -> list[str]:
+    """Load the batches of both feeds from `first_day` to `last_day`, and return their dates.
+
+    The calendar is the only table that the two loads share. Once it has all the dates, they can
+    run side by side.
+    """
     in_range = F.expr(f"batch_date BETWEEN DATE'{first_day}' AND DATE'{last_day}'")
     bars, news = bars.where(in_range), news.where(in_range)
-    load_bars(warehouse, bars)
-    load_news(warehouse, news)
-    return ledger(warehouse, batch_dates(bars, news))
+    days = add_batch_dates(warehouse, bars, news)
+    together(lambda: load_bars(warehouse, bars), lambda: load_news(warehouse, news))
+    return days
 
 
 def replay_history(
@@ -60,13 +65,19 @@ def replay_history(
     versions = company_dimension.with_names(listings, warehouse)
     reports.append(company_dimension.append_versions(warehouse, versions, run_date))
 
-    reports.append(load_bars(warehouse, bars, version_on_batch_date))
-    return reports + load_news(warehouse, news, version_on_batch_date)
+    add_batch_dates(warehouse, bars, news)
+    bar_report, news_reports = together(
+        lambda: load_bars(warehouse, bars, version_on_batch_date),
+        lambda: load_news(warehouse, news, version_on_batch_date),
+    )
+    return [*reports, bar_report, *news_reports]
 
 
-def add_batch_dates(warehouse: Warehouse, *feeds: DataFrame) -> None:
-    """Add the feeds' dates to the calendar dimension, whether or not any of their rows load."""
-    add_dates(warehouse, batch_dates(*feeds))
+def add_batch_dates(warehouse: Warehouse, *feeds: DataFrame) -> list[str]:
+    """Add the feeds' dates to the calendar, whether or not their rows load, and return them."""
+    days = batch_dates(*feeds)
+    add_dates(warehouse, days)
+    return days
 
 
 def batch_dates(*feeds: DataFrame) -> list[str]:
@@ -78,7 +89,7 @@ def ledger(warehouse: Warehouse, days: list[str] | None = None) -> DataFrame:
 
     Imported history isn't counted, and a rejected record that loaded later isn't left out.
     """
-    candles = warehouse.read(schemas.FACT_CANDLES, days).dropna(subset="seq")
+    candles = warehouse.read(schemas.FACT_CANDLES, days).where(F.col("seq").isNotNull())
     articles = warehouse.read(schemas.DIM_NEWS, days)
     rejected_bars = warehouse.read(schemas.REJECTED_BARS, days)
     rejected_news = warehouse.read(schemas.REJECTED_NEWS, days)

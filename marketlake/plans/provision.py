@@ -12,7 +12,7 @@ from marketlake.concurrency import together
 from marketlake.functions.dates import date_key
 from marketlake.operators.joins import union_all
 from marketlake.plans.calendar import calendar_rows
-from marketlake.schemas import ALL_TABLES, DIM_TIME, FACT_CANDLES, TableSpec
+from marketlake.schemas import ALL_TABLES, DIM_TIME, FACT_CANDLES, REJECT_TABLES, TableSpec
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.scratch import scratch_folder
 from marketlake.sources.tables import empty_frame
@@ -45,9 +45,9 @@ def create_tables(warehouse: Warehouse, history: Dataset | None = None) -> None:
     together(*(partial(create, spec) for spec in ALL_TABLES.values()))
 
 
-def reset_tables(warehouse: Warehouse, specs: Iterable[TableSpec] = ALL_TABLES.values()) -> None:
-    """Start tables again from empty. Their old files stay behind, as an earlier version."""
-    together(*(warehouse.table(spec).clear for spec in specs))
+def reset_tables(warehouse: Warehouse) -> None:
+    """Empty the twelve tables and their rejects. The old files stay, as an earlier version."""
+    together(*(warehouse.table(spec).clear for spec in (*ALL_TABLES.values(), *REJECT_TABLES)))
 
 
 def sandbox(dataset: Dataset, only: Collection[TableSpec] = ALL_TABLES.values()) -> Warehouse:

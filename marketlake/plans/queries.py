@@ -49,7 +49,8 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every bar and news batch; per batch date, the rows gained and the records left out."""
     data, warehouse = _trial(spark, data_dir)
-    return daily.run_daily_loads(warehouse, data.read(schemas.BAR_FEED), data.read(schemas.NEWS_FEED))
+    feeds = data.read(schemas.BAR_FEED), data.read(schemas.NEWS_FEED)
+    return daily.ledger(warehouse, daily.run_daily_loads(warehouse, *feeds))
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,20 +75,20 @@ def replay_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly run on the market and company feeds; the company versions that it appends."""
+    """The monthly run on the market and company feeds; the delta of the companies that it adds."""
     data, warehouse = _trial(spark, data_dir)
     feeds = (schemas.MARKET_FEED, schemas.COMPANY_FEED)
     run_date = _next_run_date(data, *feeds, schemas.COMPANIES, schemas.DIM_COMPANIES)
     master_data.refresh_master_data(warehouse, *map(data.read, feeds), run_date)
-    return _versions_of(warehouse, run_date)
+    return warehouse.company_deltas.read(run_date).select(schemas.COMPANY_DELTA.columns)
 
 
 def master_files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly run on the newest landed files; the company versions that it appends."""
+    """The monthly run on the newest landed files; the delta of the companies that it adds."""
     data, warehouse = _trial(spark, data_dir)
     run_date = _next_run_date(data, schemas.LANDED_FILES, schemas.COMPANIES, schemas.DIM_COMPANIES)
     file_runs.run_master_files(warehouse, data.read(schemas.LANDED_FILES), run_date)
-    return _versions_of(warehouse, run_date)
+    return warehouse.company_deltas.read(run_date).select(schemas.COMPANY_DELTA.columns)
 
 
 def build_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,11 +337,6 @@ def _mark_new(after: DataFrame, before: DataFrame, id_column: str) -> DataFrame:
     return after.join(old, id_column, "left").fillna({"is_new": True})
 
 
-def _versions_of(warehouse: Warehouse, run_date: date) -> DataFrame:
-    versions = warehouse.read(schemas.DIM_COMPANIES).where(company_dimension.loaded_on(run_date))
-    return versions.select(schemas.COMPANY_DELTA.columns)
-
-
 def _with_article_seq(warehouse: Warehouse, fact: TableSpec) -> DataFrame:
     articles = warehouse.read(schemas.DIM_NEWS).select("news_id", "seq")
     return warehouse.read(fact).join(articles, "news_id")

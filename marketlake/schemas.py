@@ -399,3 +399,5 @@ REJECTED_TAGS = TableSpec(
 )
 
 REJECTED_MENTIONS = replace(REJECTED_TAGS, name="rejected_mentions")
+
+REJECT_TABLES = (REJECTED_BARS, REJECTED_NEWS, REJECTED_TAGS, REJECTED_MENTIONS)

@@ -38,7 +38,7 @@ class Dataset:
         reader = self.spark.readStream.schema(spec.ddl)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # By default a file is passed over if it is a week older than the newest one seen.
+        # By default a file is passed over if its time is a week before that of the newest seen.
         reader = reader.option("maxFileAge", "36500d")
         path = self.path(spec)
         if files.is_file(self.spark, path):

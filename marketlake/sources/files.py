@@ -41,6 +41,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of the sub-folders named `column=value`, whether or not they hold rows."""
+    prefix = f"{column}="
+    names = list_names(spark, folder)
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+
 def modified_ms(spark: SparkSession, path: str) -> int:
     system, location = locate(spark, path)
     return system.getFileStatus(location).getModificationTime()

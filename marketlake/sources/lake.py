@@ -35,7 +35,7 @@ class Snapshots:
 
     def newest_date(self) -> date:
         """The latest run date. It comes from the listing, so that an empty snapshot counts."""
-        days = _listed_days(self.spark, self.path, "run_date")
+        days = files.partition_values(self.spark, self.path, "run_date")
         if not days:
             raise FileNotFoundError(f"No snapshot under {self.path}")
         return date.fromisoformat(max(days))
@@ -57,7 +57,7 @@ class Lake:
 
     def days(self, spec: TableSpec) -> list[str]:
         """The batch dates that a feed has been written for, empty ones included."""
-        return _listed_days(self.spark, self._folder(spec), "batch_date")
+        return files.partition_values(self.spark, self._folder(spec), "batch_date")
 
     def read(self, spec: TableSpec, days: Sequence[Day] | None = None) -> DataFrame:
         """A feed's records. If `days` are given, no other date's files are even listed."""
@@ -92,9 +92,3 @@ class Lake:
 
     def _day_folder(self, spec: TableSpec, day: Day) -> str:
         return f"{self._folder(spec)}/batch_date={day}"
-
-
-def _listed_days(spark: SparkSession, folder: str, column: str) -> list[str]:
-    prefix = f"{column}="
-    names = files.list_names(spark, folder)
-    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]

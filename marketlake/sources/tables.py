@@ -9,14 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators.days import Day, is_in_months_of, is_on
+from marketlake.operators.days import Day, is_on, months_of
 from marketlake.operators.dedupe import last_per_key
 from marketlake.operators.joins import without_keys
 from marketlake.operators.keys import with_new_ids
+from marketlake.operators.rules import any_of
 from marketlake.schemas import Field, TableSpec
 from marketlake.sources import files
 
 _MONTH = "month"
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _COMPLETE = "_COMPLETE"
 
 
@@ -53,7 +55,7 @@ class Table:
     def read(self, days: Sequence[Day] | None = None) -> DataFrame:
         """The rows as they are now, or only those dated on `days`; later writes don't show."""
         version = self._current_version()
-        rows = self._read_files(self._folder(version), days)
+        rows = self._read_files(self._folder(version), None if days is None else months_of(days))
         if version == 0 and self._base is not None:
             rows = self.spec.conform(self._base).union(rows)
         return rows if days is None else rows.where(is_on(self.spec.dated_by, days))
@@ -67,8 +69,8 @@ class Table:
         dated on; only those are searched.
         """
         if self.exists():
-            stored = self.read(days).dropna(how="all", subset=self.spec.key)
-            rows = without_keys(rows, stored, self.spec.key)
+            has_key = any_of(F.col(name).isNotNull() for name in self.spec.key)
+            rows = without_keys(rows, self.read(days).where(has_key), self.spec.key)
         self.append(rows, order)
 
     def append(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
@@ -89,15 +91,18 @@ class Table:
     def clear(self) -> None:
         self.replace(empty_frame(self.spark, self.spec))
 
-    def _read_files(self, folder: str, days: Sequence[Day] | None) -> DataFrame:
-        if not files.exists(self.spark, folder):
+    def _read_files(self, folder: str, months: set[str] | None) -> DataFrame:
+        """A version's files. If `months` are given, those of no other month are even listed."""
+        if months is None:
+            paths = [folder] if files.exists(self.spark, folder) else []
+        else:
+            paths = [f"{folder}/{_MONTH}={month}" for month in months & self._months(folder)]
+        if not paths:
             return empty_frame(self.spark, self.spec)
-        if not self.spec.dated_by:
-            return self.spark.read.schema(self.spec.ddl).parquet(folder)
-        rows = self.spark.read.schema(f"{self.spec.ddl}, {_MONTH} date").parquet(folder)
-        if days is not None:
-            rows = rows.where(is_in_months_of(_MONTH, days))
-        return rows.drop(_MONTH)
+        return self.spark.read.schema(self.spec.ddl).parquet(*sorted(paths)).drop(_MONTH)
+
+    def _months(self, folder: str) -> set[str]:
+        return set(files.partition_values(self.spark, folder, _MONTH))
 
     def _write(self, rows: DataFrame, folder: str, is_sorted: bool = False) -> None:
         rows = self.spec.conform(rows)
@@ -115,13 +120,20 @@ class Table:
 
     def _keep_schema_if_empty(self, folder: str) -> None:
         """A partitioned write of no rows leaves no file, and so no schema for other readers."""
-        if not any(name.startswith(_MONTH) for name in files.list_names(self.spark, folder)):
+        if not self._months(folder):
             empty_frame(self.spark, self.spec).write.parquet(f"{folder}/{_MONTH}=1970-01-01")
 
     def _highest_id(self) -> int:
+        """Look in the latest month first; file statistics then rule out nearly all the rest."""
         if not self.exists():
             return 0
-        return self.read().agg(F.max(self.spec.id)).first()[0] or 0
+        searched = [self.read()]
+        if months := self._months(self.folder) - {_NO_MONTH}:
+            searched.insert(0, self._read_files(self.folder, {max(months)}))
+        highest, ids = 0, F.col(self.spec.id)
+        for rows in searched:
+            highest = rows.where(ids > highest).agg(F.max(ids)).first()[0] or highest
+        return highest
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version}"

@@ -16,7 +16,7 @@ from marketlake.domain.bars import with_trade_date
 from marketlake.domain.companies import only_known_tickers
 from marketlake.functions.dates import MILLIS_PER_DAY, utc_millis
 from marketlake.operators.days import days_in
-from marketlake.operators.dedupe import last_per_key
+from marketlake.operators.dedupe import drop_copies, last_per_key
 from marketlake.operators.joins import union_all
 from marketlake.schemas import DIM_COMPANIES, Field, TableSpec
 from marketlake.sources.scratch import held
@@ -69,7 +69,7 @@ def start_bars_with_news(
 
     def update(batch: DataFrame, batch_no: int) -> None:
         known = only_known_tickers(batch, warehouse.read(DIM_COMPANIES))
-        with held(known.dropDuplicates(["seq", "entry_no"]), warehouse.spark) as events:
+        with held(drop_copies(known, _SEEN_MENTIONS.key), warehouse.spark) as events:
             affected = _on_days(events, F.when(is_bar, F.lit([0])).otherwise(F.lit([0, 1])))
             days, days_of_news = together(
                 lambda: days_in(affected, "trade_date"),
