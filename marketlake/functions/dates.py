@@ -18,14 +18,16 @@ _COMPACT_PARTS = ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2))
 
 def utc_date(epoch_ms: Column) -> Column:
     """The UTC date of an instant given in milliseconds since 1970."""
-    midnight = epoch_ms - F.pmod(epoch_ms, F.lit(MILLIS_PER_DAY))
+    midnight = F.try_subtract(epoch_ms, F.pmod(epoch_ms, F.lit(MILLIS_PER_DAY)))
     day_no = F.call_function("div", midnight, F.lit(MILLIS_PER_DAY))
     return F.date_from_unix_date(day_no.try_cast("int"))
 
 
 def utc_millis(wall_time: Column) -> Column:
     """Milliseconds since 1970 of a time without a zone, taken as UTC."""
-    return F.timestamp_diff("MILLISECOND", wall_clock(_EPOCH), wall_time)
+    # `timestamp_diff` would go through the session's zone, and shift the hour that it skips.
+    seconds = (wall_time - wall_clock(_EPOCH)).cast("decimal(15,3)")
+    return (seconds * 1000).cast("bigint")
 
 
 def utc_wall_time(epoch_ms: Column) -> Column:

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from marketlake.session import shuffle_partitions
 from marketlake.sources.scratch import materialize
 
-# A hot key is cut into pieces of a quarter of a task's fair share, but never into tiny ones.
-PIECES_PER_TASK = 4
-MIN_PIECE_ROWS = 50_000
-BUCKETS_PER_PIECE = 8
+# A bucket of keys is crowded from a quarter of a task's fair share of the rows. It is cut into
+# pieces small enough to even out when they are hashed to tasks, but never into tiny ones.
+BUCKETS_PER_TASK = 32
+CROWDED_SHARE = 1 / 4
+PIECE_SHARE = 1 / 16
+MIN_PIECE_ROWS = 20_000
 
 TILE_ROWS = 1_000
 INTERVAL_BUCKET_DAYS = 16
@@ -87,12 +89,17 @@ class SaltedRows:
 
     def _count_salts(self) -> Column | None:
         """The number of salts of a row's key, or None if no key needs more than one."""
-        n_pieces = PIECES_PER_TASK * shuffle_partitions(self._rows.sparkSession)
+        n_tasks = shuffle_partitions(self._rows.sparkSession)
         key = [F.col(name).cast(self._rows.schema[name].dataType) for name in self._on]
-        bucket = F.pmod(F.xxhash64(*key), F.lit(n_pieces * BUCKETS_PER_PIECE)).cast("int")
+        bucket = F.pmod(F.xxhash64(*key), F.lit(n_tasks * BUCKETS_PER_TASK)).cast("int")
         sizes = dict(self._rows.groupBy(bucket).count().collect())
-        piece = max(sum(sizes.values()) / n_pieces, MIN_PIECE_ROWS)
-        crowded = [f"{no}, {math.ceil(size / piece)}" for no, size in sizes.items() if size > piece]
+        fair_share = sum(sizes.values()) / n_tasks
+        piece = max(fair_share * PIECE_SHARE, MIN_PIECE_ROWS)
+        crowded = [
+            f"{bucket_no}, {math.ceil(size / piece)}"
+            for bucket_no, size in sizes.items()
+            if size > max(fair_share * CROWDED_SHARE, piece)
+        ]
         if not crowded:
             return None
         return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(crowded)})"), bucket), F.lit(1))
