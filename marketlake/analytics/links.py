@@ -14,7 +14,7 @@ from marketlake.sources.scratch import materialize
 
 
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace reprints (same title) and updates (same url) back to one story, by chains of any length.
+    """Trace reprints (same title) and updates (same url) back to one story, over any chain.
 
     An article is linked only to the first with its title and the first with its url, so a standing
     headline costs one link for each article, not one for each pair.

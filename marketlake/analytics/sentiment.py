@@ -30,7 +30,7 @@ def topic_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentiment per ticker and day, weighted by relevance, and the same over the last seven days."""
+    """Sentiment per ticker and day, weighted by relevance, and the same over seven days."""
     week = (
         Window.partitionBy("ticker")
         .orderBy(F.unix_date("published_date"))

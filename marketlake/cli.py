@@ -127,7 +127,8 @@ def load_daily_feeds(
     last_day: date = date.max,
 ) -> None:
     """Load a range of days of the bar and news feeds, and print their ledger."""
-    warehouse, inputs = Warehouse(spark, root), map(Dataset(spark, feeds).read, (BAR_FEED, NEWS_FEED))
+    warehouse = Warehouse(spark, root)
+    inputs = map(Dataset(spark, feeds).read, (BAR_FEED, NEWS_FEED))
     days = daily.run_daily_loads(warehouse, *inputs, first_day, last_day)
     daily.ledger(warehouse, days).orderBy("batch_date").show(len(days))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,5 +22,5 @@ def together(*actions: Callable[[], T]) -> list[T]:
     """
     in_same_job_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        running = [pool.submit(in_same_job_group(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_same_job_group(action)) for action in actions]
     return [future.result() for future in running]

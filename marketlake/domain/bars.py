@@ -79,8 +79,6 @@ def with_next_return(events: DataFrame, bars: DataFrame) -> DataFrame:
 
     Events go if there is no such bar, or if it is the ticker's first and so has no return.
     """
-    moves = with_returns(bars).select(
-        "ticker", "previous_date", "trade_date", F.col("daily_return").alias("next_return")
-    )
-    matched = interval_join(events, moves, "ticker", "published_date", "previous_date", "trade_date")
-    return matched.drop("previous_date", "trade_date")
+    span = ("previous_date", "trade_date")
+    moves = with_returns(bars).select("ticker", *span, F.col("daily_return").alias("next_return"))
+    return interval_join(events, moves, "ticker", "published_date", *span).drop(*span)

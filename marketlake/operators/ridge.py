@@ -39,7 +39,8 @@ def ridge_coefficients(cells: DataFrame, penalty: float = 1.0) -> DataFrame:
     )
 
     def per_feature(**columns: np.ndarray) -> DataFrame:
-        return cells.sparkSession.createDataFrame(pa.table({"feature": model["feature"], **columns}))
+        table = pa.table({"feature": model["feature"], **columns})
+        return cells.sparkSession.createDataFrame(table)
 
     size, moments = model.num_rows, model["moment"].to_numpy()
     indexed = lookup_join(cells, per_feature(i=np.arange(size)), ["feature"], spread_by="row_id")

@@ -4,36 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
 def smooth(rows: DataFrame, key: str, order: str, weights: Mapping[str, float]) -> DataFrame:
-    """Smooth each column in `weights` along every key's series.
+    """Smooth each column in `weights` along every key's series. Keys and values aren't null.
 
     A series keeps its first value, and from then on moves towards each new one by the column's
-    weight. Whole batches of series are smoothed at once; a task holds no more than one batch and
-    the series that the batch cuts off.
+    weight. All the series of a batch take their steps together, and a task holds no more than
+    one batch and the series that the batch cuts off.
     """
 
-    def smooth_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def smoothed(series: pd.DataFrame) -> pd.DataFrame:
-            by_key = series.groupby(key, sort=False)
-            means = {
-                column: by_key[column].ewm(alpha=weight, adjust=False).mean().droplevel(0)
-                for column, weight in weights.items()
-            }
-            return series.assign(**means)
-
-        unfinished = None
+    def smoothed(table: pa.Table, starts: np.ndarray) -> list[pa.RecordBatch]:
+        values = np.column_stack([table[name].to_numpy() for name in weights])
+        weight = np.array(list(weights.values()))
+        at, ends = starts, np.append(starts[1:], len(table))
+        while (goes_on := at + 1 < ends).any():
+            at, ends = at[goes_on] + 1, ends[goes_on]
+            values[at] = values[at - 1] + weight * (values[at] - values[at - 1])
+        columns = dict(zip(table.column_names, table.columns)) | dict(zip(weights, values.T))
+        return pa.table(columns, table.schema).to_batches()
+
+    def smooth_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
         for batch in batches:
-            pending = pd.concat([unfinished, batch], ignore_index=True)
-            is_last_series = pending[key] == pending[key].iloc[-1]
-            unfinished = pending[is_last_series]
-            if not is_last_series.all():
-                yield smoothed(pending[~is_last_series])
-        if unfinished is not None:
-            yield smoothed(unfinished)
+            table = pa.Table.from_batches([*unfinished, batch])
+            key_changes = pc.not_equal(table[key][1:], table[key][:-1]).to_numpy()
+            starts = np.flatnonzero(np.append(True, key_changes))
+            if len(starts) > 1:
+                yield from smoothed(table[: starts[-1]], starts[:-1])
+            unfinished = table[starts[-1] :].to_batches()
+        if unfinished:
+            yield from smoothed(pa.Table.from_batches(unfinished), np.array([0]))
 
     in_series = rows.repartition(key).sortWithinPartitions(key, order)
-    return in_series.mapInPandas(smooth_batches, rows.schema)
+    return in_series.mapInArrow(smooth_batches, rows.schema)

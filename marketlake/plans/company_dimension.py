@@ -90,7 +90,8 @@ def append_versions(warehouse: Warehouse, versions: DataFrame, run_date: date) -
     def by_day(rows: DataFrame) -> DataFrame:
         return rows.withColumn("load_date", F.to_date("loaded_at"))
 
-    unseen = without_keys(by_day(accepted(judged)), by_day(table.read()), [*LISTING_KEY, "load_date"])
+    listing_day = [*LISTING_KEY, "load_date"]
+    unseen = without_keys(by_day(accepted(judged)), by_day(table.read()), listing_day)
     insertion_order = ["listing_id"] if "listing_id" in versions.columns else LISTING_KEY
     *_, report = together(
         lambda: table.append(unseen, order=["loaded_at", *insertion_order]),

@@ -24,9 +24,8 @@ REQUEST_WINDOWS = {1: ("0000", "2359"), 2: ("0000", "1200"), 3: ("1201", "2359")
 def audit_files(landed: DataFrame) -> DataFrame:
     """The state of every landed JSON file, and whether a newer one in its folder hides it."""
     files = landed.where(F.col("feed").isin(*ARRAY_PAYLOADS))
-    envelope_path = F.coalesce(
-        *(F.when(F.col("feed") == feed, kind.envelope_path) for feed, kind in ARRAY_PAYLOADS.items())
-    )
+    paths = [payload.envelope_path for payload in ARRAY_PAYLOADS.values()]
+    envelope_path = F.map_from_arrays(F.lit(list(ARRAY_PAYLOADS)), F.lit(paths))[F.col("feed")]
     finished = landing.is_finished()
     states = open_arrays(files, envelope_path).select(
         "file_id",
@@ -97,7 +96,6 @@ def unknown_tickers(
 def missing_days(candles: DataFrame, companies: DataFrame) -> DataFrame:
     """Each ticker's runs of days without a candle, among the days on which anybody traded."""
     dated = with_trade_date(candles)
-    trading_days = calendar_of(candles.sparkSession, days_in(dated, "trade_date"), "trade_date")
     history = Window.partitionBy("ticker").orderBy("day_no")
     return (
         dated.select("company_id", "trade_date")
@@ -105,7 +103,7 @@ def missing_days(candles: DataFrame, companies: DataFrame) -> DataFrame:
         .join(companies.select("company_id", "ticker"), "company_id")
         .select("ticker", "trade_date")
         .distinct()
-        .join(trading_days, "trade_date")
+        .join(_days_of(dated, "trade_date"), "trade_date")
         .select(
             "ticker",
             F.lag("next_day").over(history).alias("gap_start"),
@@ -140,9 +138,8 @@ def snapshot_changes(company_feed: DataFrame) -> DataFrame:
     """The listings added, removed and changed from each company snapshot to the next."""
     key = ["batch_date", *LISTING_KEY]
     compared = sorted(name for name in text_columns(company_feed) if name not in key)
-    dates = calendar_of(company_feed.sparkSession, days_in(company_feed, "batch_date"), "batch_date")
     rows = blanks_to_null(company_feed).dropna(subset=LISTING_KEY)
-    listings = first_per_key(rows, key, ["seq"]).join(dates, "batch_date")
+    listings = first_per_key(rows, key, ["seq"]).join(_days_of(rows, "batch_date"), "batch_date")
 
     # A listing takes part in two comparisons: as the newer side on its date, the older on the next.
     comparisons = F.array(
@@ -164,5 +161,10 @@ def snapshot_changes(company_feed: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "changed")
     differs = {name: (kind == "changed") & ~old[name].eqNullSafe(new[name]) for name in compared}
-    changes = paired.select(*key, kind.alias("change_kind"), broken_rules(differs).alias("changed_fields"))
-    return changes.dropna(subset="change_kind")
+    return paired.select(
+        *key, kind.alias("change_kind"), broken_rules(differs).alias("changed_fields")
+    ).dropna(subset="change_kind")
+
+
+def _days_of(rows: DataFrame, column: str) -> DataFrame:
+    return calendar_of(rows.sparkSession, days_in(rows, column), column)

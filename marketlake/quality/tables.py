@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.domain.bars import with_trade_date
 from marketlake.operators.dedupe import flag_repeats
-from marketlake.operators.joins import flag_matches, union_all
+from marketlake.operators.joins import flag_matches, lookup_join, union_all
 from marketlake.operators.rules import any_longer, any_null
 from marketlake.schemas import (
     ALL_TABLES,
@@ -112,4 +112,4 @@ def _sharing_a_key(rows: DataFrame, key: Sequence[str], spec: TableSpec) -> Data
     """All rows whose key occurs more than once. Rows without any part of a key are exempt."""
     keyed = rows.dropna(how="all", subset=key).withColumn("_key", F.struct(*key))
     shared = keyed.groupBy("_key").count().where(F.col("count") > 1)
-    return flag_matches(keyed, shared, ["_key"], spec.primary_key[0], "is_shared").where("is_shared")
+    return lookup_join(keyed, shared, ["_key"], spec.primary_key[0], "left_semi")

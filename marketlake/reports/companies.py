@@ -45,24 +45,27 @@ def companies_by_delisted(spark: SparkSession, data_dir: str) -> DataFrame:
 def companies_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tickers in each country, which is the last part of their location."""
     country = country_of(F.col("company_location")).alias("country")
-    return _count_by(current_companies(spark, data_dir), country)
+    return _ranked_by(current_companies(spark, data_dir), country)
 
 
 def companies_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tickers in each industry sector."""
-    return _count_by(current_companies(spark, data_dir), "industry_sector")
+    return _ranked_by(current_companies(spark, data_dir), "industry_sector")
 
 
 def companies_by_sic_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tickers in each SIC sector."""
-    return _count_by(current_companies(spark, data_dir), "sic_sector")
+    return _ranked_by(current_companies(spark, data_dir), "sic_sector")
 
 
 def companies_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tickers of each kind of security."""
-    return _count_by(current_companies(spark, data_dir), "category")
+    return _ranked_by(current_companies(spark, data_dir), "category")
 
 
 def _count_by(companies: DataFrame, group: str | Column) -> DataFrame:
-    counts = companies.groupBy(group).agg(F.count("*").alias("n_companies"))
-    return counts.orderBy(F.desc("n_companies"))
+    return companies.groupBy(group).agg(F.count("*").alias("n_companies"))
+
+
+def _ranked_by(companies: DataFrame, group: str | Column) -> DataFrame:
+    return _count_by(companies, group).orderBy(F.desc("n_companies"))

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +19,12 @@ from marketlake.sources.files import locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"marketlake-{uuid.uuid4().hex}"
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path inside this run's own folder, which goes when the application ends."""
-    run_folder = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
-    system, location = locate(spark, run_folder)
-    if not system.exists(location):
-        system.mkdirs(location)
-        system.deleteOnExit(location)
-    return f"{run_folder}/{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _run_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,19 +34,45 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def held(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like `materialize`, but only for the block, so that a long-lived job leaves nothing behind.
+    """Like `materialize`, but only for the block, since a whole batch can be large.
 
     `reader` is the session in which to go on, if not that of `rows`.
     """
     spark = reader or rows.sparkSession
+    with _own_folder(spark) as folder:
+        yield _write_and_read(rows, folder, spark)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let all that is materialized in the block go with it, so that a stream piles nothing up."""
+    with _own_folder(spark) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+@contextmanager
+def _own_folder(spark: SparkSession) -> Iterator[str]:
     folder = scratch_folder(spark)
     try:
-        yield _write_and_read(rows, folder, spark)
+        yield folder
     finally:
         system, location = locate(spark, folder)
         system.delete(location, True)
 
 
+def _run_folder(spark: SparkSession) -> str:
+    folder = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+    return folder
+
+
 def _write_and_read(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(folder)
     return reader.read.schema(rows.schema).parquet(folder)

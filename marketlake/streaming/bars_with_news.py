@@ -62,7 +62,7 @@ _TICKER_DAY = ["ticker", "trade_date"]
 def start_bars_with_news(
     warehouse: Warehouse, bars: DataFrame, news: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `bars_with_news` current. A batch works out anew only the ticker days that it affects."""
+    """Keep `bars_with_news` current. A batch redoes only the days that it affects."""
     seen_bars, seen_mentions = warehouse.table(_SEEN_BARS), warehouse.table(_SEEN_MENTIONS)
     table = warehouse.upsert_table(BARS_WITH_NEWS)
     is_bar = F.col("entry_no").isNull()

@@ -13,7 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.plans.daily import articles_with_fact_counts
 from marketlake.plans.provision import sandbox
-from marketlake.schemas import BAR_FEED, CANDLE_FIGURES, DIM_COMPANIES, FACT_CANDLES, NEWS_FEED, TableSpec
+from marketlake.schemas import (
+    BAR_FEED,
+    CANDLE_FIGURES,
+    DIM_COMPANIES,
+    FACT_CANDLES,
+    NEWS_FEED,
+    TableSpec,
+)
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.warehouse import Warehouse
 from marketlake.streaming import bars_with_news, bursts, loads, quotes, sentiment

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.sources.scratch import scratch_scope
 from marketlake.sources.tables import UpsertTable
 from marketlake.sources.warehouse import Warehouse
 
@@ -31,12 +32,17 @@ def start(
     it has taken up what had arrived. After a stop the last batch comes again under the same
     number, so `handle` must be safe to repeat.
     """
+
+    def handle_and_tidy_up(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(warehouse.spark):
+            handle(batch, batch_no)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.checkpoint(name))
         .trigger(**trigger)
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_tidy_up)
     )
     with _state_on_disk(warehouse.spark):
         return writer.start()

@@ -33,8 +33,12 @@ LOOKUPS = {
         {"exchange_id": 1, "region_id": 1, "exchange_name": "NYSE"},
         {"exchange_id": 2**40, "region_id": 99, "exchange_name": "Adrift"},
     ],
-    schemas.INDUSTRIES: [{"industry_id": 1, "industry_name": "Software", "industry_sector": "Tech"}],
-    schemas.SIC_INDUSTRIES: [{"sic_id": 1000, "sic_industry": "Programs", "sic_sector": "Services"}],
+    schemas.INDUSTRIES: [
+        {"industry_id": 1, "industry_name": "Software", "industry_sector": "Tech"},
+    ],
+    schemas.SIC_INDUSTRIES: [
+        {"sic_id": 1000, "sic_industry": "Programs", "sic_sector": "Services"},
+    ],
 }
 
 LISTINGS = [
@@ -66,7 +70,7 @@ MARKETS = [
     market(2, "Southland", "SLX, NASDAQ", local_close="24:00"),
     market(3, "Southland", "SLX", local_open="00:00", local_close="23:59"),
     market(4, "Southland", "SLX", local_open="10:00"),
-    market(5, " \t", "GONE"),
+    market(5, "\u00a0\t", "GONE"),
     market(6, "x" * 51, "LONG"),
     market(7, "Northland", f"{'y' * 100}, {'z' * 101}", local_open=None),
     market(8, "Eastland", None, local_open="09:30\n"),
@@ -82,7 +86,7 @@ COMPANIES = [
     company(7, "GGG", currency="EUR", industry_name="Banks"),
     company(8, "ELEVENCHARS"),
     company(9, "HHH", company_name="n" * 256),
-    company(10, "III", company_location=" "),
+    company(10, "III", company_location="\u2003"),
     company(11, "JJJ", sic="1000 "),
     company(12, None, sic="1234567890"),
     company(13, "BBB", is_delisted=None),

@@ -16,8 +16,8 @@ def assert_maps(function, value_type: str, expected: dict):
 
 
 def test_blank_text_is_null_and_other_text_is_untouched():
-    blanks = dict.fromkeys(["", " ", "\t\r\n", " ", "  ", "\u0085", None])
-    assert_maps(text.blank_to_null, "string", {**blanks, " a ": " a ", "​": "​"})
+    blanks = dict.fromkeys(["", " ", "\t\r\n", "\u00a0", "\u2003 ", "\u0085", None])
+    assert_maps(text.blank_to_null, "string", {**blanks, " a ": " a ", "\u200b": "\u200b"})
 
 
 def test_length_limit_counts_characters():

@@ -1,4 +1,4 @@
-"""Parsing, choosing and publishing landed files. The broken files here are made up for the tests."""
+"""Parsing, choosing and publishing landed files. The broken ones are made up for the tests."""
 
 import json
 import os
@@ -31,7 +31,8 @@ def test_a_bad_field_costs_only_itself_and_names_are_case_sensitive():
         {"t": 9007199254740993, "T": ["AAA"], "v": "NaN", "c": "2.5", "n": 1e2, "otc": 1},
         null, 3, "{\\"T\\": \\"AAA\\"}", []
     ]}"""
-    assert parse(BARS, body, "ticker", "epoch_ms", "volume", "close_price", "n_trades", "is_otc") == [
+    bars = parse(BARS, body, "ticker", "epoch_ms", "volume", "close_price", "n_trades", "is_otc")
+    assert bars == [
         ("AAA", 17, 1500.0, None, None, True),
         (None, 9007199254740993, None, 2.5, 100, None),
         *[(None,) * 6] * 4,
@@ -71,7 +72,8 @@ def test_empty_days_are_told_from_unreadable_files():
 
 
 @pytest.mark.parametrize(
-    ("n_whole_day", "kept_pages"), [(0, {}), (2, {1: 2}), (3, {2: 2, 3: 2}), (4, {1: 4, 2: 2, 3: 2})]
+    ("n_whole_day", "kept_pages"),
+    [(0, {}), (2, {1: 2}), (3, {2: 2, 3: 2}), (4, {1: 4, 2: 2, 3: 2})],
 )
 def test_half_day_pages_stand_in_for_a_full_whole_day_page(n_whole_day, kept_pages):
     pages = [landed(1, "news", [None] * n_whole_day), landed(9, "news", [{}], page_no=None)]

@@ -216,7 +216,8 @@ def test_centrality_against_the_solved_equations(at_scale, baskets):
     system = np.eye(len(items)) - 0.85 * weights / weights.sum(axis=0)
     exact = np.linalg.solve(system, np.full(len(items), 0.15 / len(items)))
 
-    names, n_partners, influence = zip(*sorted(rows_of(cooccurrence.centrality(members_of(baskets)))))
+    ranks = cooccurrence.centrality(members_of(baskets))
+    names, n_partners, influence = zip(*sorted(rows_of(ranks)))
     assert list(names) == items
     assert list(n_partners) == list((weights > 0).sum(axis=0))
     assert influence == pytest.approx(exact, rel=1e-3)

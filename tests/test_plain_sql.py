@@ -1,27 +1,31 @@
 """Every query that SQL can state gives the rows of its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from marketlake import catalog
+from marketlake.catalog import QUERIES
 from marketlake.plain_sql import has_sql
 from tests.awkward import write_awkward_dataset
 from tests.compare import assert_matches_sql
 
-STATED = [name for name, query in catalog.QUERIES.items() if has_sql(query)]
-
 
 @pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+def comparisons(request, spark, sample_dir, tmp_path_factory):
+    """The selected comparisons, run several at a time: on so few rows each keeps one core busy."""
+    awkward_dir = write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
 
+    def compare(name: str, data: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[data]), QUERIES[name], folders[data])
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    query = catalog.QUERIES[name]
-    assert_matches_sql(query(spark, awkward_dir), query, awkward_dir)
+    selected = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, sample_dir, name):
-    query = catalog.QUERIES[name]
-    assert_matches_sql(query(spark, sample_dir), query, sample_dir)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if has_sql(query)])
+def test_query_matches_its_sql(request, comparisons, name, data):
+    comparisons[request.node.name].result()

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake import schemas
+from marketlake.concurrency import together
 from marketlake.plans import provision
 from marketlake.schemas import Field, TableSpec
-from marketlake.sources import scratch
+from marketlake.sources import files, scratch
 from marketlake.sources.dataset import Dataset
 from tests.builders import arrow_table, candle, day, frame, simple_frame, version, write_dataset
 from tests.compare import rows_of
@@ -135,3 +136,10 @@ def test_held_rows_lie_in_the_shared_folder_and_go_with_their_block(spark, tmp_p
         assert rows.count() == 3
         assert list(tmp_path.rglob("*.parquet"))
     assert not list(tmp_path.rglob("*.parquet"))
+
+
+def test_a_scope_also_tidies_up_after_its_threads(spark):
+    with scratch.scratch_scope(spark):
+        (rows,) = together(lambda: scratch.materialize(spark.range(3)))
+        assert files.exists(spark, rows.inputFiles()[0])
+    assert not files.exists(spark, rows.inputFiles()[0])
