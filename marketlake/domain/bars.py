@@ -9,7 +9,7 @@ from marketlake.domain.companies import VersionRule, highest_version
 from marketlake.domain.feeds import once_per_record
 from marketlake.functions.dates import utc_date
 from marketlake.functions.numbers import nearest_bigint
-from marketlake.operators.dedupe import last_per_key
+from marketlake.operators.dedupe import last_values
 from marketlake.operators.joins import interval_join
 from marketlake.operators.rules import accepted, any_null, judge
 from marketlake.schemas import PRICES
@@ -47,15 +47,17 @@ def daily_bars(candles: DataFrame, companies: DataFrame) -> DataFrame:
     Re-sent candles collapse before anything is shuffled or joined. From then on the calendar
     bounds a ticker's rows, and the one shuffle by ticker also serves every later window.
     """
-    priced = with_trade_date(candles.where(F.col("close_price") > 0))
-    per_version = last_per_key(
-        priced.select("company_id", "trade_date", "candle_id", *PRICES, "volume", "n_trades"),
-        ["company_id", "trade_date"],
-        ["candle_id"],
+    last_candle = last_values([*PRICES, "volume", "n_trades"], "candle_id")
+    return (
+        with_trade_date(candles.where(F.col("close_price") > 0))
+        .groupBy("company_id", "trade_date")
+        .agg(*last_candle)
+        .join(companies.select("company_id", "ticker"), "company_id")
+        .repartition("ticker")
+        .groupBy("ticker", "trade_date")
+        .agg(*last_candle)
+        .drop("candle_id")
     )
-    named = per_version.join(companies.select("company_id", "ticker"), "company_id")
-    by_ticker = named.drop("company_id").repartition("ticker")
-    return last_per_key(by_ticker, ["ticker", "trade_date"], ["candle_id"]).drop("candle_id")
 
 
 def ticker_history() -> WindowSpec:

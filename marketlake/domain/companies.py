@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.dedupe import first_per_key, last_per_key
+from marketlake.operators.dedupe import last_per_key
 from marketlake.operators.joins import lookup_join
 from marketlake.operators.ordered import SplitWindow, as_of_join
 from marketlake.sources.scratch import materialize
@@ -21,7 +21,7 @@ VersionRule = Callable[[DataFrame, DataFrame], DataFrame]
 
 def current_versions(companies: DataFrame) -> DataFrame:
     """Each ticker's latest version, delisted or not. A version without a load time is oldest."""
-    return last_per_key(companies, ["ticker"], VERSION_ORDER).select(companies.columns)
+    return last_per_key(companies, ["ticker"], VERSION_ORDER)
 
 
 def version_periods(companies: DataFrame) -> DataFrame:
@@ -31,19 +31,19 @@ def version_periods(companies: DataFrame) -> DataFrame:
     """
     content = F.struct(*(name for name in companies.columns if name not in VERSION_ORDER))
     version = F.struct(*VERSION_ORDER, content.alias("content"))
-    starts_period = (~content.eqNullSafe(F.col("previous.content"))).cast("int")
+    starts_period = ~content.eqNullSafe(F.col("previous.content"))
 
     history = SplitWindow("ticker", VERSION_ORDER)
     rows = history.max_before(history.split(companies), version, "previous")
-    rows = history.sum_before(rows, starts_period, "n_earlier_periods")
-    period_no = (F.col("n_earlier_periods") + starts_period).cast("int")
-    periods = first_per_key(
-        rows.select(*companies.columns, period_no.alias("period_no")),
-        ["ticker", "period_no"],
-        VERSION_ORDER,
-        F.count("*").alias("n_versions"),
-    ).withColumnRenamed("loaded_at", "valid_from")
-    periods = materialize(periods)
+    rows = rows.withColumn("n_starts", starts_period.cast("int")).drop("previous")
+    rows = history.sum_before(rows, F.col("n_starts"), "n_earlier_starts")
+    period_no = (F.col("n_earlier_starts") + F.col("n_starts")).cast("int")
+    periods = materialize(
+        rows.groupBy("ticker", period_no.alias("period_no"))
+        .agg(F.min(version).alias("first"), F.count("*").alias("n_versions"))
+        .select("first.content.*", "first.company_id", "first.loaded_at", "period_no", "n_versions")
+        .withColumnRenamed("loaded_at", "valid_from")
+    )
 
     following = periods.select(
         "ticker",

@@ -6,7 +6,7 @@ table costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,31 +14,26 @@ from pyspark.sql import functions as F
 from marketlake.operators.joins import lookup_join
 
 
-def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one of the equal rows that share a key. `rows` may be a stream."""
-    if rows.isStreaming:
-        return rows.dropDuplicates(list(key))
-    # Spark applies this limit on both sides of the shuffle. For wide rows that takes about half
-    # as long as `dropDuplicates`, which aggregates every column.
-    copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(key[-1]))
-    return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Each key's lowest row by `order`, with nulls lowest. Rows that tie must be equal."""
+    # Spark turns the filter into a limit per key, which it also applies before the shuffle.
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column
-) -> DataFrame:
-    """Each key's lowest row by `order`, with any further aggregates over all its rows.
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's highest row by `order`, with nulls lowest. Rows that tie must be equal."""
+    return first_per_key(rows, key, [F.desc(name) for name in order])
 
-    Nulls come first. The last column of `order` is never null, and rows that tie are equal.
-    """
-    return _pick(rows, key, order, F.min_by, *totals)
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one of the equal rows that share a key. `rows` may be a stream."""
+    return rows.dropDuplicates(list(key)) if rows.isStreaming else first_per_key(rows, key, key)
 
-def last_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column
-) -> DataFrame:
-    """Like `first_per_key`, for each key's highest row."""
-    return _pick(rows, key, order, F.max_by, *totals)
+
+def last_values(columns: Iterable[str], order: str) -> list[Column]:
+    """Aggregates for `order` and `columns` of a group's highest row, to use beside others."""
+    return [F.max(order).alias(order), *(F.max_by(name, order).alias(name) for name in columns)]
 
 
 def flag_repeats(rows: DataFrame, key: Sequence[str], order: str, flag: str) -> DataFrame:
@@ -53,16 +48,3 @@ def flag_repeats(rows: DataFrame, key: Sequence[str], order: str, flag: str) ->
     joined = lookup_join(rows, repeated, key, spread_by=order, how="left")
     is_repeat = F.coalesce(F.col(order) > F.col("_first"), F.lit(False))
     return joined.withColumn(flag, is_repeat).drop("_first")
-
-
-def _pick(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[str, Column], Column],
-    *totals: Column,
-) -> DataFrame:
-    # An aggregate per column, not one of a struct, lets unread columns be pruned from the scan.
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    chosen = [choose(name, rank).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*chosen, *totals)

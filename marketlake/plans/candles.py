@@ -10,7 +10,7 @@ from marketlake.domain.bars import judge_bars, to_candles, with_trade_date
 from marketlake.domain.companies import VersionRule, highest_version
 from marketlake.functions.dates import date_key
 from marketlake.operators.days import days_in
-from marketlake.operators.dedupe import last_per_key
+from marketlake.operators.dedupe import last_values
 from marketlake.operators.joins import lookup_join
 from marketlake.operators.rules import rejected
 from marketlake.plans.calendar import add_dates
@@ -90,30 +90,32 @@ def merge_corrections(warehouse: Warehouse, feed: DataFrame) -> None:
 
 
 def _one_candle_per_day(candles: DataFrame, companies: DataFrame) -> DataFrame:
-    per_version = last_per_key(
-        with_trade_date(candles).select("company_id", "trade_date", "candle_id", *_FIGURES),
-        ["company_id", "trade_date"],
-        ["candle_id"],
-        F.count("*").alias("n_candles"),
+    last_candle = last_values(_FIGURES, "candle_id")
+    return (
+        with_trade_date(candles.fillna({"is_otc": False}))
+        .groupBy("company_id", "trade_date")
+        .agg(*last_candle, F.count("*").alias("n_candles"))
+        .join(companies.select("company_id", "ticker"), "company_id")
+        .groupBy(*DAILY_CANDLES.key)
+        .agg(*last_candle, (F.sum("n_candles") - 1).alias("n_superseded"))
+        .withColumn("outcome", F.lit("kept"))
     )
-    per_ticker = last_per_key(
-        per_version.join(companies.select("company_id", "ticker"), "company_id"),
-        DAILY_CANDLES.key,
-        ["candle_id"],
-        (F.sum("n_candles") - 1).alias("n_superseded"),
-    )
-    return per_ticker.fillna({"is_otc": False}).withColumn("outcome", F.lit("kept"))
 
 
 def _winning_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    key, before = DAILY_CANDLES.key, F.col("stored")
-    stored = stored.select(*key, F.struct("seq", "n_superseded").alias("stored"))
-    newer = lookup_join(bars, stored, key, spread_by="seq", how="left").where(
-        before["seq"].isNull() | (F.col("seq") > before["seq"])
+    key = DAILY_CANDLES.key
+    stored = stored.select(
+        *key, F.col("seq").alias("stored_seq"), (F.col("n_superseded") + 1).alias("n_stored")
     )
-    return last_per_key(newer, key, ["seq"], F.count("*").alias("n_bars")).withColumns(
-        {
-            "outcome": F.when(before.isNull(), "inserted").otherwise("replaced"),
-            "n_superseded": F.zeroifnull(before["n_superseded"] + 1) + F.col("n_bars") - 1,
-        }
+    return (
+        lookup_join(bars, stored, key, spread_by="seq", how="left")
+        .where(F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq")))
+        .groupBy(*key, "n_stored")
+        .agg(*last_values(_FIGURES, "seq"), F.count("*").alias("n_bars"))
+        .withColumns(
+            {
+                "outcome": F.when(F.col("n_stored").isNull(), "inserted").otherwise("replaced"),
+                "n_superseded": F.zeroifnull("n_stored") + F.col("n_bars") - 1,
+            }
+        )
     )

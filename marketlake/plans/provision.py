@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,7 @@ def reset_tables(warehouse: Warehouse) -> None:
 def sandbox(dataset: Dataset, only: Collection[TableSpec] = ALL_TABLES.values()) -> Warehouse:
     """A throwaway warehouse that starts with the dataset's stored tables, read in place."""
 
+    @cache
     def history(spec: TableSpec) -> DataFrame | None:
         return stored_rows(dataset, spec) if spec in only else None
 

@@ -139,7 +139,8 @@ def snapshot_changes(company_feed: DataFrame) -> DataFrame:
     key = ["batch_date", *LISTING_KEY]
     compared = sorted(name for name in text_columns(company_feed) if name not in key)
     rows = blanks_to_null(company_feed).dropna(subset=LISTING_KEY)
-    listings = first_per_key(rows, key, ["seq"]).join(_days_of(rows, "batch_date"), "batch_date")
+    snapshots = _days_of(company_feed, "batch_date")
+    listings = first_per_key(rows, key, ["seq"]).join(snapshots, "batch_date")
 
     # A listing takes part in two comparisons: as the newer side on its date, the older on the next.
     comparisons = F.array(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.days import Day, is_on, months_of
 from marketlake.operators.dedupe import last_per_key
-from marketlake.operators.joins import without_keys
+from marketlake.operators.joins import union_all, without_keys
 from marketlake.operators.keys import with_new_ids
 from marketlake.operators.rules import any_of
 from marketlake.schemas import Field, TableSpec
@@ -33,7 +33,7 @@ class Table:
     Nothing is overwritten or deleted. `append` adds files to the current version, `path/v<n>`;
     `replace` writes the next version, which counts only once it is complete.
 
-    `base` holds rows that the table starts with but that stay where they are.
+    `base` holds rows, in the table's columns, that it starts with but that stay where they are.
     """
 
     def __init__(
@@ -55,9 +55,10 @@ class Table:
     def read(self, days: Sequence[Day] | None = None) -> DataFrame:
         """The rows as they are now, or only those dated on `days`; later writes don't show."""
         version = self._current_version()
-        rows = self._read_files(self._folder(version), None if days is None else months_of(days))
-        if version == 0 and self._base is not None:
-            rows = self.spec.conform(self._base).union(rows)
+        base = self._base if version == 0 else None
+        own = self._read_files(self._folder(version), None if days is None else months_of(days))
+        parts = [part for part in (base, own) if part is not None]
+        rows = union_all(parts or [empty_frame(self.spark, self.spec)])
         return rows if days is None else rows.where(is_on(self.spec.dated_by, days))
 
     def insert_missing(
@@ -91,14 +92,14 @@ class Table:
     def clear(self) -> None:
         self.replace(empty_frame(self.spark, self.spec))
 
-    def _read_files(self, folder: str, months: set[str] | None) -> DataFrame:
-        """A version's files. If `months` are given, those of no other month are even listed."""
+    def _read_files(self, folder: str, months: set[str] | None) -> DataFrame | None:
+        """A version's files, if any. With `months`, those of no other month are even listed."""
         if months is None:
             paths = [folder] if files.exists(self.spark, folder) else []
         else:
             paths = [f"{folder}/{_MONTH}={month}" for month in months & self._months(folder)]
         if not paths:
-            return empty_frame(self.spark, self.spec)
+            return None
         return self.spark.read.schema(self.spec.ddl).parquet(*sorted(paths)).drop(_MONTH)
 
     def _months(self, folder: str) -> set[str]:
