@@ -9,6 +9,7 @@ from marketlake.domain.companies import only_known_tickers
 from marketlake.domain.feeds import once_per_record
 from marketlake.functions.dates import parse_compact_timestamp
 from marketlake.functions.numbers import finite_number
+from marketlake.operators.dedupe import drop_stream_copies
 from marketlake.operators.rules import Rules, accepted, any_null, judge
 
 REQUIRED = ("title", "url", "time_published", "overall_sentiment_score", "overall_sentiment_label")
@@ -59,10 +60,16 @@ def to_articles(judged: DataFrame) -> DataFrame:
 
 
 def articles_of(feed: DataFrame) -> DataFrame:
-    """Each article once, still with its nested lists. `feed` may be a stream."""
+    """Each article once, still with its nested lists."""
     return once_per_record(to_articles(judge_items(feed)))
 
 
+def arriving_articles(stream: DataFrame, *columns: str) -> DataFrame:
+    """Each article of a stream once, with `seq`, `published_at` and only `columns` besides."""
+    articles = to_articles(judge_items(stream)).select("seq", "published_at", *columns)
+    return drop_stream_copies(articles, "seq")
+
+
 def topic_entries(articles: DataFrame) -> DataFrame:
     """One row per `entry` of an article's topics, with `topic_name` and `relevance_score`."""
     entry = F.col("entry")

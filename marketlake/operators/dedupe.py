@@ -6,8 +6,10 @@ table costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +29,23 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 
 def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one of the equal rows that share a key. `rows` may be a stream."""
-    return rows.dropDuplicates(list(key)) if rows.isStreaming else first_per_key(rows, key, key)
+    """Keep one of the equal rows that share a key."""
+    return first_per_key(rows, key, key)
+
+
+def drop_stream_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Keep the first of a stream's equal rows that share a numeric key, however far apart.
+
+    A stream's `dropDuplicates` sends every copy to the one task that holds the key's state, so
+    the copies within each batch of rows are dropped beforehand, where they are read.
+    """
+
+    def without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(without_near_copies, stream.schema).dropDuplicates([key])
 
 
 def last_values(columns: Iterable[str], order: str) -> list[Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.domain.companies import only_known_tickers
-from marketlake.domain.news import articles_of, sound_ticker_entries
+from marketlake.domain.news import arriving_articles, sound_ticker_entries
 from marketlake.functions.dates import utc_millis, wall_clock
 from marketlake.schemas import DIM_COMPANIES, Field, TableSpec
 from marketlake.sources.scratch import held
@@ -49,7 +49,7 @@ def start_news_bursts(
             stored = _within_reach(table.read(before=batch_no), slots)
             runner.upsert_batch(table, _merge(stored, fresh), batch_no)
 
-    entries = sound_ticker_entries(articles_of(news))
+    entries = sound_ticker_entries(arriving_articles(news, "ticker_sentiment"))
     entries = entries.select("ticker", "published_at", "sentiment_score")
     return runner.start(warehouse, NEWS_BURSTS.name, entries, update, every)
 

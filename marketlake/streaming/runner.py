@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,9 +14,6 @@ from marketlake.sources.warehouse import Warehouse
 
 BATCHES_PER_COMPACTION = 50
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def start(
     warehouse: Warehouse,
@@ -38,14 +34,13 @@ def start(
             handle(batch, batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
+    return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.checkpoint(name))
         .trigger(**trigger)
         .foreachBatch(handle_and_tidy_up)
+        .start()
     )
-    with _state_on_disk(warehouse.spark):
-        return writer.start()
 
 
 def upsert_batch(table: UpsertTable, rows: DataFrame, batch_no: int) -> None:
@@ -53,19 +48,3 @@ def upsert_batch(table: UpsertTable, rows: DataFrame, batch_no: int) -> None:
     if batch_no and batch_no % BATCHES_PER_COMPACTION == 0:
         table.compact(before=batch_no)
     table.upsert(rows.withColumn("revision", F.lit(batch_no)))
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Without a watermark state only grows, so keep it in RocksDB, unless the session has chosen.
-
-    A stream copies the session's settings when it starts, so the session is left as it was.
-    """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

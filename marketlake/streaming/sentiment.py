@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.domain.news import articles_of, tags_of
+from marketlake.domain.news import arriving_articles, tags_of
 from marketlake.functions.stats import weighted_mean
 from marketlake.schemas import Field, TableSpec
 from marketlake.sources.warehouse import Warehouse
@@ -36,7 +36,7 @@ def start_topic_sentiment(
     """
     table = warehouse.upsert_table(TOPIC_SENTIMENT)
     readings = (
-        tags_of(articles_of(news))
+        tags_of(arriving_articles(news, "topics", "sentiment_score"))
         .groupBy("topic_name", F.window("published_at", SPAN, STEP))
         .agg(
             F.count("*").alias("n_tags"),
