@@ -23,7 +23,7 @@ from marketlake.plans import (
     master_data,
     provision,
 )
-from marketlake.schemas import BAR_FEED, COMPANY_FEED, MARKET_FEED, NEWS_FEED
+from marketlake.schemas import BAR_FEED, COMPANY_FEED, DAILY_FEEDS, MASTER_FEEDS, NEWS_FEED
 from marketlake.session import build_session
 from marketlake.sources.database import Database
 from marketlake.sources.dataset import Dataset
@@ -115,7 +115,7 @@ def load_master_feeds(
     spark: SparkSession, root: str, feeds: str, run_date: date | None = None
 ) -> None:
     """The monthly run on the market and company feeds."""
-    inputs = map(Dataset(spark, feeds).read, (MARKET_FEED, COMPANY_FEED))
+    inputs = map(Dataset(spark, feeds).read, MASTER_FEEDS)
     master_data.refresh_master_data(Warehouse(spark, root), *inputs, run_date or date.today())
 
 
@@ -128,14 +128,14 @@ def load_daily_feeds(
 ) -> None:
     """Load a range of days of the bar and news feeds, and print their ledger."""
     warehouse = Warehouse(spark, root)
-    inputs = map(Dataset(spark, feeds).read, (BAR_FEED, NEWS_FEED))
+    inputs = map(Dataset(spark, feeds).read, DAILY_FEEDS)
     days = daily.run_daily_loads(warehouse, *inputs, first_day, last_day)
     daily.ledger(warehouse, days).orderBy("batch_date").show(len(days))
 
 
 def replay(spark: SparkSession, root: str, feeds: str, run_date: date | None = None) -> None:
     """Backfill all tables from the four feeds, each fact as of its own day."""
-    inputs = map(Dataset(spark, feeds).read, (MARKET_FEED, COMPANY_FEED, BAR_FEED, NEWS_FEED))
+    inputs = map(Dataset(spark, feeds).read, MASTER_FEEDS + DAILY_FEEDS)
     daily.replay_history(Warehouse(spark, root), *inputs, run_date or date.today())
 
 
@@ -169,7 +169,7 @@ def stream(
 def export_database(
     spark: SparkSession, root: str, url: str, options_file: Path | None = None
 ) -> None:
-    """Create the master tables in a relational database and copy the warehouse's rows there."""
+    """Copy the master tables, or the rows of them that it lacks, to a relational database."""
     database_sync.export_master_tables(Warehouse(spark, root), _database(spark, url, options_file))
 
 

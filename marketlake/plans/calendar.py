@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from marketlake.operators.days import Day, calendar_of, days_in
 from marketlake.schemas import DIM_TIME
 from marketlake.sources.warehouse import Warehouse
 
+# The calendar is the only table that bar and news loads share, and they may run side by side.
+_ONE_WRITER = Lock()
+
 
 def calendar_rows(dates: DataFrame) -> DataFrame:
     """The dimension's row for each `batch_date`."""
@@ -21,6 +25,7 @@ def calendar_rows(dates: DataFrame) -> DataFrame:
 def add_dates(warehouse: Warehouse, days: Sequence[Day]) -> None:
     """Add those of `days` that the dimension lacks; days between aren't filled in."""
     table = warehouse.table(DIM_TIME)
-    missing = sorted({str(day) for day in days} - set(days_in(table.read(), "calendar_date")))
-    if missing:
-        table.append(calendar_rows(calendar_of(warehouse.spark, missing, "batch_date")))
+    with _ONE_WRITER:
+        missing = sorted({str(day) for day in days} - set(days_in(table.read(), "calendar_date")))
+        if missing:
+            table.append(calendar_rows(calendar_of(warehouse.spark, missing, "batch_date")))

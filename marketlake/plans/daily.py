@@ -15,8 +15,8 @@ from marketlake.concurrency import together
 from marketlake.domain.companies import version_on_batch_date
 from marketlake.operators.days import days_in, is_on
 from marketlake.operators.joins import union_all, without_keys
+from marketlake.operators.rules import REASON
 from marketlake.plans import company_dimension
-from marketlake.plans.calendar import add_dates
 from marketlake.plans.candles import load_bars
 from marketlake.plans.load_report import LoadReport
 from marketlake.plans.master_data import MasterLoad
@@ -32,15 +32,14 @@ def run_daily_loads(
     first_day: date = date.min,
     last_day: date = date.max,
 ) -> list[str]:
-    """Load the batches of both feeds from `first_day` to `last_day`, and return their dates.
-
-    The calendar is the only table that the two loads share. Once it has all the dates, they can
-    run side by side.
-    """
+    """Load the batches of both feeds from `first_day` to `last_day`, and return their dates."""
     in_range = F.expr(f"batch_date BETWEEN DATE'{first_day}' AND DATE'{last_day}'")
     bars, news = bars.where(in_range), news.where(in_range)
-    days = add_batch_dates(warehouse, bars, news)
-    together(lambda: load_bars(warehouse, bars), lambda: load_news(warehouse, news))
+    days, *_ = together(
+        lambda: batch_dates(bars, news),
+        lambda: load_news(warehouse, news),
+        lambda: load_bars(warehouse, bars),
+    )
     return days
 
 
@@ -65,7 +64,6 @@ def replay_history(
     versions = company_dimension.with_names(listings, warehouse)
     reports.append(company_dimension.append_versions(warehouse, versions, run_date))
 
-    add_batch_dates(warehouse, bars, news)
     bar_report, news_reports = together(
         lambda: load_bars(warehouse, bars, version_on_batch_date),
         lambda: load_news(warehouse, news, version_on_batch_date),
@@ -73,13 +71,6 @@ def replay_history(
     return [*reports, bar_report, *news_reports]
 
 
-def add_batch_dates(warehouse: Warehouse, *feeds: DataFrame) -> list[str]:
-    """Add the feeds' dates to the calendar, whether or not their rows load, and return them."""
-    days = batch_dates(*feeds)
-    add_dates(warehouse, days)
-    return days
-
-
 def batch_dates(*feeds: DataFrame) -> list[str]:
     return days_in(union_all(feed.select("batch_date") for feed in feeds), "batch_date")
 
@@ -104,6 +95,19 @@ def ledger(warehouse: Warehouse, days: list[str] | None = None) -> DataFrame:
     )
 
 
+def rejects_by_reason(warehouse: Warehouse) -> DataFrame:
+    """How many records each reason has turned away, and from which batch date to which."""
+    rejects = union_all(
+        warehouse.read(spec).select(F.lit(spec.name).alias("table_name"), REASON, "batch_date")
+        for spec in schemas.REJECT_TABLES
+    )
+    return rejects.groupBy("table_name", REASON).agg(
+        F.count("*").alias("n_rows"),
+        F.min("batch_date").alias("first_batch"),
+        F.max("batch_date").alias("last_batch"),
+    )
+
+
 def articles_with_fact_counts(warehouse: Warehouse) -> DataFrame:
     """The article dimension with `n_tags` and `n_mentions`, the facts that point to each row."""
     counts = count_each(

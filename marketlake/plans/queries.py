@@ -17,6 +17,7 @@ from marketlake.concurrency import together
 from marketlake.functions.dates import wall_clock
 from marketlake.operators.joins import lookup_join, union_all
 from marketlake.plans import (
+    calendar,
     candles,
     company_dimension,
     daily,
@@ -28,7 +29,7 @@ from marketlake.plans import (
     provision,
 )
 from marketlake.plans.master_data import MasterLoad
-from marketlake.schemas import CANDLE_FIGURES, TableSpec
+from marketlake.schemas import CANDLE_FIGURES, DAILY_FEEDS, MASTER_FEEDS, TableSpec
 from marketlake.sources import payloads
 from marketlake.sources.database import embedded_database
 from marketlake.sources.dataset import Dataset
@@ -49,14 +50,20 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every bar and news batch; per batch date, the rows gained and the records left out."""
     data, warehouse = _trial(spark, data_dir)
-    feeds = data.read(schemas.BAR_FEED), data.read(schemas.NEWS_FEED)
-    return daily.ledger(warehouse, daily.run_daily_loads(warehouse, *feeds))
+    return daily.ledger(warehouse, daily.run_daily_loads(warehouse, *map(data.read, DAILY_FEEDS)))
+
+
+def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why loading both daily feeds turns bars, news items and their entries away."""
+    data, warehouse = _trial(spark, data_dir)
+    daily.run_daily_loads(warehouse, *map(data.read, DAILY_FEEDS))
+    return daily.rejects_by_reason(warehouse)
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each dimension and fact once both daily feeds are loaded."""
     data, warehouse = _trial(spark, data_dir)
-    daily.run_daily_loads(warehouse, data.read(schemas.BAR_FEED), data.read(schemas.NEWS_FEED))
+    daily.run_daily_loads(warehouse, *map(data.read, DAILY_FEEDS))
     return provision.row_counts(warehouse, schemas.WAREHOUSE_TABLES)
 
 
@@ -66,8 +73,8 @@ def replay_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     `load_date` is null for topics, which carry no date, and for stored rows that lack one.
     """
     data, warehouse = _trial(spark, data_dir)
-    feeds = (schemas.MARKET_FEED, schemas.COMPANY_FEED, schemas.BAR_FEED, schemas.NEWS_FEED)
-    daily.replay_history(warehouse, *map(data.read, feeds), _next_run_date(data, *feeds[:2]))
+    feeds = map(data.read, MASTER_FEEDS + DAILY_FEEDS)
+    daily.replay_history(warehouse, *feeds, _next_run_date(data, *MASTER_FEEDS))
     return provision.rows_by_load_date(warehouse, schemas.ALL_TABLES.values())
 
 
@@ -77,9 +84,8 @@ def replay_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly run on the market and company feeds; the delta of the companies that it adds."""
     data, warehouse = _trial(spark, data_dir)
-    feeds = (schemas.MARKET_FEED, schemas.COMPANY_FEED)
-    run_date = _next_run_date(data, *feeds, schemas.COMPANIES, schemas.DIM_COMPANIES)
-    master_data.refresh_master_data(warehouse, *map(data.read, feeds), run_date)
+    run_date = _next_run_date(data, *MASTER_FEEDS, schemas.COMPANIES, schemas.DIM_COMPANIES)
+    master_data.refresh_master_data(warehouse, *map(data.read, MASTER_FEEDS), run_date)
     return warehouse.company_deltas.read(run_date).select(schemas.COMPANY_DELTA.columns)
 
 
@@ -174,9 +180,9 @@ def load_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension once both daily feeds' dates are added, with the new rows marked."""
     data, warehouse = _trial(spark, data_dir)
     table = warehouse.table(schemas.DIM_TIME)
-    table.replace(table.read())
+    table.replace(provision.stored_rows(data, schemas.DIM_TIME))
     before = table.read()
-    daily.add_batch_dates(warehouse, data.read(schemas.BAR_FEED), data.read(schemas.NEWS_FEED))
+    calendar.add_dates(warehouse, daily.batch_dates(*map(data.read, DAILY_FEEDS)))
     return _mark_new(table.read(), before, "time_id")
 
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import schemas
+from marketlake.domain.market_data import open_market_data
 from marketlake.plans.provision import sandbox
-from marketlake.quality import arrivals, feeds, tables
+from marketlake.quality import arrivals, feeds, splits, tables
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.scratch import scratch_folder
 from marketlake.sources.warehouse import Warehouse
@@ -78,8 +79,16 @@ def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Also takes a warehouse's root.
     """
-    stored = _stored_tables(spark, data_dir)
-    return arrivals.missing_days(*map(stored.read, (schemas.FACT_CANDLES, schemas.DIM_COMPANIES)))
+    data = open_market_data(spark, data_dir)
+    return arrivals.missing_days(data.candles(), data.companies())
+
+
+def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overnight jumps that look like a split of `old_shares` into `new_shares`.
+
+    Also takes a warehouse's root.
+    """
+    return splits.find_splits(open_market_data(spark, data_dir).daily_bars())
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

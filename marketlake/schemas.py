@@ -165,6 +165,9 @@ NEWS_FEED = TableSpec(
     key=("seq",),
 )
 
+MASTER_FEEDS = (MARKET_FEED, COMPANY_FEED)
+DAILY_FEEDS = (BAR_FEED, NEWS_FEED)
+
 LANDED_FILES = TableSpec(
     "landed_files",
     (

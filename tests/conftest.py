@@ -14,14 +14,14 @@ from marketlake.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session in a zone with daylight saving, which no result may depend on. Tasks retry once."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,8 +1,10 @@
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.domain.market_data import open_market_data
+from marketlake.operators.keys import with_new_ids
 from marketlake.plans import candles, daily, master_data, news
 from marketlake.schemas import BAR_FEED, DIM_COMPANIES, FACT_CANDLES, NEWS_FEED
 from marketlake.sources.warehouse import Warehouse
@@ -118,6 +120,25 @@ def test_a_rejected_bar_loads_once_its_company_is_known(spark, tmp_path):
     assert rows_of(daily.ledger(warehouse).select("n_candles", "n_bars_dropped")) == [(1, 0)]
 
 
+def test_a_load_survives_the_failure_of_every_writing_task(spark, tmp_path, at_scale, monkeypatch):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def with_ids_then_failure(*arguments):
+        rows = with_new_ids(*arguments)
+        return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+    warehouse = seeded(spark, tmp_path)
+    monkeypatch.setattr("marketlake.sources.tables.with_new_ids", with_ids_then_failure)
+    candles.load_bars(warehouse, frame(BAR_FEED, [bar(seq, "AAA") for seq in range(200)]))
+    loaded = warehouse.read(FACT_CANDLES).where("candle_id > 70").select("candle_id", "seq")
+    ids, seqs = zip(*sorted(rows_of(loaded)))
+    assert seqs == tuple(range(200))
+    assert len(set(ids)) == 200
+
+
 def test_empty_batches_load_nothing(warehouse):
     assert candles.load_bars(warehouse, frame(BAR_FEED, [])).n_total == 0
     assert [r.n_total for r in news.load_news(warehouse, frame(NEWS_FEED, []))] == [0, 0, 0]

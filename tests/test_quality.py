@@ -1,7 +1,7 @@
 from marketlake import schemas
 from marketlake.quality import queries
 from tests.awkward import LOOKUPS
-from tests.builders import candle, company, frame, listing, version, write_dataset
+from tests.builders import candle, company, day, frame, listing, version, write_dataset
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -46,3 +46,14 @@ def test_each_kind_of_declared_rule_is_checked_and_its_rows_are_named(spark, tmp
         ],
     )
     assert {("companies", "unique_key", 4, 2), ("regions", "required", 1, 0)} < set(rows_of(counts))
+
+
+def test_splits_are_told_from_other_jumps(spark, tmp_path):
+    prices = [100.0, 49.0, 30.0, 91.0, 92.0]
+    candles = [candle(on, 1, on, open_price=x, close_price=x) for on, x in enumerate(prices)]
+    candles += [candle(8, 1, 8, open_price=0.0), candle(9, 1, 9, open_price=-5.5)]
+    tables = {schemas.DIM_COMPANIES: [version(1, "AAA")], schemas.FACT_CANDLES: candles}
+    assert sorted(rows_of(queries.suspected_splits(spark, write_dataset(tmp_path, tables)))) == [
+        ("AAA", day(1), 100.0, 49.0, 2, 1),
+        ("AAA", day(3), 30.0, 91.0, 1, 3),
+    ]
