@@ -11,17 +11,17 @@ from marketlake.functions.dates import utc_date
 from marketlake.functions.numbers import nearest_bigint
 from marketlake.operators.dedupe import last_values
 from marketlake.operators.joins import interval_join
-from marketlake.operators.rules import accepted, any_null, judge
+from marketlake.operators.rules import accepted, any_null, screen
 from marketlake.schemas import PRICES
 
 REQUIRED = ("ticker", "volume", *PRICES, "epoch_ms", "n_trades")
 
 
-def judge_bars(
+def screen_bars(
     feed: DataFrame, companies: DataFrame, version: VersionRule = highest_version
 ) -> DataFrame:
     """Each bar once, with its `company_id` and any `reject_reason`. Odd figures are no reason."""
-    return judge(
+    return screen(
         version(once_per_record(feed), companies),
         {
             "unknown_ticker": F.col("ticker").isNotNull() & F.col("company_id").isNull(),
@@ -31,9 +31,9 @@ def judge_bars(
     )
 
 
-def to_candles(judged: DataFrame) -> DataFrame:
+def to_candles(screened: DataFrame) -> DataFrame:
     """The accepted bars, with whole volumes and with no flag read as on-exchange."""
-    candles = accepted(judged).withColumn("volume", nearest_bigint(F.col("volume")))
+    candles = accepted(screened).withColumn("volume", nearest_bigint(F.col("volume")))
     return candles.fillna({"is_otc": False})
 
 

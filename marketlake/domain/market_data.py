@@ -60,13 +60,13 @@ def open_market_data(spark: SparkSession, folder: str) -> MarketData:
 
 
 class _Extracted(MarketData):
-    """The news is still in its feed, and is judged on the way by the rules of the load."""
+    """The news is still in its feed, and is screened on the way by the rules of the load."""
 
     def articles(self) -> DataFrame:
         return news.articles_of(self._tables.read(schemas.NEWS_FEED))
 
     def rejected_items(self) -> DataFrame:
-        return once_per_record(rejected(news.judge_items(self._tables.read(schemas.NEWS_FEED))))
+        return once_per_record(rejected(news.screen_items(self._tables.read(schemas.NEWS_FEED))))
 
     def tags(self) -> DataFrame:
         return news.tags_of(self.articles())

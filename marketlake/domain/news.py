@@ -10,7 +10,7 @@ from marketlake.domain.feeds import once_per_record
 from marketlake.functions.dates import parse_compact_timestamp
 from marketlake.functions.numbers import finite_number
 from marketlake.operators.dedupe import drop_stream_copies
-from marketlake.operators.rules import Rules, accepted, any_null, judge
+from marketlake.operators.rules import Rules, accepted, any_null, screen
 
 REQUIRED = ("title", "url", "time_published", "overall_sentiment_score", "overall_sentiment_label")
 
@@ -48,25 +48,25 @@ def published_date() -> Column:
     return F.col("published_at").cast("date").alias("published_date")
 
 
-def judge_items(feed: DataFrame) -> DataFrame:
+def screen_items(feed: DataFrame) -> DataFrame:
     """The feed's rows with `published_at` and any `reject_reason`."""
-    return judge(with_published_at(feed), item_rules())
+    return screen(with_published_at(feed), item_rules())
 
 
-def to_articles(judged: DataFrame) -> DataFrame:
-    return accepted(judged).withColumnsRenamed(
+def to_articles(screened: DataFrame) -> DataFrame:
+    return accepted(screened).withColumnsRenamed(
         {"overall_sentiment_score": "sentiment_score", "overall_sentiment_label": "sentiment_label"}
     )
 
 
 def articles_of(feed: DataFrame) -> DataFrame:
     """Each article once, still with its nested lists."""
-    return once_per_record(to_articles(judge_items(feed)))
+    return once_per_record(to_articles(screen_items(feed)))
 
 
 def arriving_articles(stream: DataFrame, *columns: str) -> DataFrame:
     """Each article of a stream once, with `seq`, `published_at` and only `columns` besides."""
-    articles = to_articles(judge_items(stream)).select("seq", "published_at", *columns)
+    articles = to_articles(screen_items(stream)).select("seq", "published_at", *columns)
     return drop_stream_copies(articles, "seq")
 
 
@@ -93,12 +93,13 @@ def ticker_entries(articles: DataFrame) -> DataFrame:
 
 def tags_of(articles: DataFrame) -> DataFrame:
     """The sound topic entries, repeats included."""
-    return accepted(judge(topic_entries(articles), topic_entry_rules(F.col("entry")))).drop("entry")
+    entries = topic_entries(articles)
+    return accepted(screen(entries, topic_entry_rules(F.col("entry")))).drop("entry")
 
 
 def sound_ticker_entries(articles: DataFrame) -> DataFrame:
     entries = ticker_entries(articles)
-    return accepted(judge(entries, ticker_entry_rules(F.col("entry")))).drop("entry")
+    return accepted(screen(entries, ticker_entry_rules(F.col("entry")))).drop("entry")
 
 
 def mentions_of(articles: DataFrame, companies: DataFrame) -> DataFrame:

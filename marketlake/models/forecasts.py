@@ -6,6 +6,7 @@ bars from then on. Features look back only, so a forecast never sees past its ow
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -24,6 +25,7 @@ CUT_OFF = date(2024, 11, 1)
 
 # Larger moves are mostly splits that weren't restated, and would otherwise steer the fit.
 MAX_RETURN = 0.1
+MAX_LOG_VOLUME = math.log(2**63)
 PENALTY = 1e-3
 
 
@@ -62,7 +64,7 @@ def volume_forecast(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF)
     else:
         labelled = past.withColumn("label", log_count(F.col("target")))
         scored = LinearRegression(regParam=PENALTY).fit(labelled).transform(future)
-    forecast = F.expm1(F.greatest("prediction", F.lit(0.0)))
+    forecast = F.expm1(clamp(F.col("prediction"), F.lit(0.0), F.lit(MAX_LOG_VOLUME)))
     return scored.select(
         "ticker", "trade_date", F.col("target").alias("next_volume"), forecast.alias("forecast")
     )

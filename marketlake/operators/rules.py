@@ -1,4 +1,4 @@
-"""Judging rows by named rules. A rule is a condition that is true of the rows that break it."""
+"""Screening rows by named rules. A rule is a condition that is true of the rows that break it."""
 
 from __future__ import annotations
 
@@ -26,18 +26,18 @@ def any_longer(limits: Mapping[str, int]) -> Column:
     return any_of(F.length(name) > limit for name, limit in limits.items())
 
 
-def judge(rows: DataFrame, rules: Rules) -> DataFrame:
+def screen(rows: DataFrame, rules: Rules) -> DataFrame:
     """Set `reject_reason` to the name of the first rule that a row breaks, or null."""
     reasons = [F.when(broken, name) for name, broken in rules.items()]
     return rows.withColumn(REASON, F.coalesce(*reasons))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col(REASON).isNull()).drop(REASON)
+def accepted(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col(REASON).isNull()).drop(REASON)
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col(REASON).isNotNull())
+def rejected(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col(REASON).isNotNull())
 
 
 def broken_rules(rules: Rules) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.concurrency import together
-from marketlake.domain.bars import judge_bars, to_candles, with_trade_date
+from marketlake.domain.bars import screen_bars, to_candles, with_trade_date
 from marketlake.domain.companies import VersionRule, highest_version
 from marketlake.functions.dates import date_key
 from marketlake.operators.days import days_in
@@ -57,16 +57,16 @@ def load_bars(
     keeps its id. Rejected bars go to `rejected_bars`, and are counted by reason in the report.
     """
     companies = warehouse.read(DIM_COMPANIES)
-    with held(judge_bars(BAR_BATCH.conform(bars), companies, version)) as judged:
+    with held(screen_bars(BAR_BATCH.conform(bars), companies, version)) as screened:
         days, report = together(
-            lambda: days_in(judged, "batch_date"), lambda: report_on(FACT_CANDLES.name, judged)
+            lambda: days_in(screened, "batch_date"), lambda: report_on(FACT_CANDLES.name, screened)
         )
         if days:
             add_dates(warehouse, days)
-            candles = to_candles(judged).withColumn("time_id", date_key(F.col("batch_date")))
+            candles = to_candles(screened).withColumn("time_id", date_key(F.col("batch_date")))
             together(
                 lambda: warehouse.table(FACT_CANDLES).insert_missing(candles, days, LOAD_ORDER),
-                lambda: warehouse.table(REJECTED_BARS).insert_missing(rejected(judged), days),
+                lambda: warehouse.table(REJECTED_BARS).insert_missing(rejected(screened), days),
             )
         return report
 
@@ -83,7 +83,7 @@ def merge_corrections(warehouse: Warehouse, feed: DataFrame) -> None:
     if not table.exists():
         table.upsert(_one_candle_per_day(warehouse.read(FACT_CANDLES), companies))
 
-    loading = with_trade_date(to_candles(judge_bars(feed, companies)))
+    loading = with_trade_date(to_candles(screen_bars(feed, companies)))
     with held(loading.select(*DAILY_CANDLES.key, *_FIGURES, "seq")) as bars:
         changed = _winning_bars(bars, table.read(days_in(bars, "trade_date")))
         table.upsert(changed.withColumn("revision", F.col("seq")))

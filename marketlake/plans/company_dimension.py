@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.concurrency import together
 from marketlake.functions.dates import wall_clock
 from marketlake.operators.joins import lookup_join, without_keys
-from marketlake.operators.rules import accepted, judge, rejected
+from marketlake.operators.rules import accepted, rejected, screen
 from marketlake.plans.load_report import LoadReport, report_on
 from marketlake.schemas import (
     COMPANIES,
@@ -85,18 +85,18 @@ def append_versions(warehouse: Warehouse, versions: DataFrame, run_date: date) -
     """Append stamped delta rows, except those whose listing has a version of the same day."""
     table = warehouse.table(DIM_COMPANIES)
     required = [field.name for field in COMPANY_DELTA.fields if field.required]
-    judged = judge(versions, {f"no_{name}": F.col(name).isNull() for name in required})
+    screened = screen(versions, {f"no_{name}": F.col(name).isNull() for name in required})
 
     def by_day(rows: DataFrame) -> DataFrame:
         return rows.withColumn("load_date", F.to_date("loaded_at"))
 
     listing_day = [*LISTING_KEY, "load_date"]
-    unseen = without_keys(by_day(accepted(judged)), by_day(table.read()), listing_day)
+    unseen = without_keys(by_day(accepted(screened)), by_day(table.read()), listing_day)
     insertion_order = ["listing_id"] if "listing_id" in versions.columns else LISTING_KEY
     *_, report = together(
         lambda: table.append(unseen, order=["loaded_at", *insertion_order]),
-        lambda: warehouse.rejected(DIM_COMPANIES).write(run_date, rejected(judged)),
-        lambda: report_on(DIM_COMPANIES.name, judged),
+        lambda: warehouse.rejected(DIM_COMPANIES).write(run_date, rejected(screened)),
+        lambda: report_on(DIM_COMPANIES.name, screened),
     )
     return report
 

@@ -30,9 +30,9 @@ class LoadReport:
         return f"{self.table}: kept {self.n_kept} of {self.n_total} rows{reasons}"
 
 
-def report_on(table: str, judged: DataFrame) -> LoadReport:
-    """Count judged rows by their reason, and log the result."""
-    counts = dict(judged.groupBy(REASON).count().collect())
+def report_on(table: str, screened: DataFrame) -> LoadReport:
+    """Count screened rows by their reason, and log the result."""
+    counts = dict(screened.groupBy(REASON).count().collect())
     report = LoadReport(table, counts.pop(None, 0), counts)
     logger.info("%s", report)
     return report

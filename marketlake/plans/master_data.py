@@ -20,7 +20,7 @@ from marketlake.functions.text import exchange_names
 from marketlake.operators.dedupe import first_per_key, last_per_key
 from marketlake.operators.joins import flag_matches, lookup_join, without_keys
 from marketlake.operators.matching import first_come_matching
-from marketlake.operators.rules import REASON, accepted, judge, rejected
+from marketlake.operators.rules import REASON, accepted, rejected, screen
 from marketlake.plans import company_dimension
 from marketlake.plans.load_report import LoadReport, report_on
 from marketlake.schemas import (
@@ -75,35 +75,35 @@ class MasterLoad:
 
     def load_regions(self, markets: DataFrame) -> LoadReport:
         rows = self._stamped(blanks_to_null(markets), listings.REGION_FIELDS)
-        return self._load(REGIONS, judge(rows, listings.region_rules()))
+        return self._load(REGIONS, screen(rows, listings.region_rules()))
 
     def load_exchanges(self, markets: DataFrame) -> LoadReport:
         lists = self._stamped(blanks_to_null(markets), ["region_name", "primary_exchanges"])
         names = F.explode_outer(exchange_names(F.col("primary_exchanges")))
         rows = self._look_up(lists, REGIONS).withColumn("exchange_name", names)
-        judged = judge(rows.drop("primary_exchanges"), listings.exchange_rules())
-        return self._load(EXCHANGES, judged)
+        screened = screen(rows.drop("primary_exchanges"), listings.exchange_rules())
+        return self._load(EXCHANGES, screened)
 
     def load_industries(self, companies: DataFrame) -> LoadReport:
         """Load the industries of all companies, also of those that are out of scope."""
         rows = self._stamped(listings.clean_companies(companies), listings.INDUSTRY_FIELDS)
-        return self._load(INDUSTRIES, judge(rows, listings.industry_rules()))
+        return self._load(INDUSTRIES, screen(rows, listings.industry_rules()))
 
     def load_sic_industries(self, companies: DataFrame) -> LoadReport:
         """Load codes and their names. An entry gets in only if both its code and names are free."""
         spec, code = SIC_INDUSTRIES, [SIC_INDUSTRIES.id]
         table, entry = self.warehouse.table(spec), [*code, *spec.key]
         rows = self._stamped(listings.clean_companies(companies), [*listings.SIC_FIELDS, *code])
-        judged = judge(rows, listings.sic_rules())
+        screened = screen(rows, listings.sic_rules())
 
-        staged, stored = self._stage(spec, accepted(judged)), table.read()
+        staged, stored = self._stage(spec, accepted(screened)), table.read()
         free = without_keys(without_keys(staged, stored, code), stored, spec.key)
         table.append(first_come_matching(free, code, spec.key, _ARRIVAL))
 
-        judged = flag_matches(judged, table.read(), entry, "seq", "is_stored")
+        screened = flag_matches(screened, table.read(), entry, "seq", "is_stored")
         clash = F.when(~F.col("is_stored"), "code_or_names_taken")
-        judged = judged.withColumn(REASON, F.coalesce(REASON, clash)).drop("is_stored")
-        return self._account_for(spec, judged)
+        screened = screened.withColumn(REASON, F.coalesce(REASON, clash)).drop("is_stored")
+        return self._account_for(spec, screened)
 
     def load_companies(self, companies: DataFrame) -> LoadReport:
         cleaned = listings.clean_companies(companies)
@@ -111,8 +111,8 @@ class MasterLoad:
         rows = self._look_up(rows, EXCHANGES)
         rows = self._look_up(rows, INDUSTRIES)
         rows = self._look_up(rows, SIC_INDUSTRIES, by=["sic_id"])
-        with held(judge(rows, listings.listing_rules())) as judged:
-            return self._load(COMPANIES, judged)
+        with held(screen(rows, listings.listing_rules())) as screened:
+            return self._load(COMPANIES, screened)
 
     def _stamped(self, feed: DataFrame, fields: Sequence[str]) -> DataFrame:
         day = F.col("batch_date") if self.backfill else F.lit(self.run_date)
@@ -130,12 +130,12 @@ class MasterLoad:
             .drop("entry")
         )
 
-    def _load(self, spec: TableSpec, judged: DataFrame) -> LoadReport:
+    def _load(self, spec: TableSpec, screened: DataFrame) -> LoadReport:
         def insert() -> None:
-            firsts = first_per_key(self._stage(spec, accepted(judged)), spec.key, _ARRIVAL)
+            firsts = first_per_key(self._stage(spec, accepted(screened)), spec.key, _ARRIVAL)
             self.warehouse.table(spec).insert_missing(firsts, order=[*_ARRIVAL, *spec.key])
 
-        _, report = together(insert, lambda: self._account_for(spec, judged))
+        _, report = together(insert, lambda: self._account_for(spec, screened))
         return report
 
     def _stage(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -144,9 +144,9 @@ class MasterLoad:
         distinct = first_per_key(rows.select(*content, *_ARRIVAL), content, _ARRIVAL)
         return self.warehouse.staged(spec).write(self.run_date, distinct)
 
-    def _account_for(self, spec: TableSpec, judged: DataFrame) -> LoadReport:
-        self.warehouse.rejected(spec).write(self.run_date, rejected(judged))
-        return report_on(spec.name, judged)
+    def _account_for(self, spec: TableSpec, screened: DataFrame) -> LoadReport:
+        self.warehouse.rejected(spec).write(self.run_date, rejected(screened))
+        return report_on(spec.name, screened)
 
 
 def apply_updates(stored: DataFrame, feed: DataFrame, loaded_at: date) -> DataFrame:

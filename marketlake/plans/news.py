@@ -16,7 +16,7 @@ from marketlake.domain.feeds import once_per_record
 from marketlake.functions.dates import date_key
 from marketlake.operators.days import days_in
 from marketlake.operators.joins import lookup_join
-from marketlake.operators.rules import accepted, judge, rejected
+from marketlake.operators.rules import accepted, rejected, screen
 from marketlake.plans.calendar import add_dates
 from marketlake.plans.load_report import LoadReport, report_on
 from marketlake.schemas import LOAD_ORDER, ORIGIN, TableSpec
@@ -39,9 +39,9 @@ def load_news(
 
 @contextmanager
 def news_batch(warehouse: Warehouse, items: DataFrame) -> Iterator[NewsBatch]:
-    """Judge a batch once, for all the tables that will be loaded from it."""
-    with held(news.judge_items(once_per_record(schemas.NEWS_BATCH.conform(items)))) as judged:
-        yield NewsBatch(warehouse, judged)
+    """Screen a batch once, for all the tables that will be loaded from it."""
+    with held(news.screen_items(once_per_record(schemas.NEWS_BATCH.conform(items)))) as screened:
+        yield NewsBatch(warehouse, screened)
 
 
 def add_topics(warehouse: Warehouse, items: DataFrame) -> None:
@@ -53,22 +53,22 @@ def add_topics(warehouse: Warehouse, items: DataFrame) -> None:
 class NewsBatch:
     """The steps of a news load. Both facts need the articles loaded, and tags also the topics."""
 
-    def __init__(self, warehouse: Warehouse, judged: DataFrame):
+    def __init__(self, warehouse: Warehouse, screened: DataFrame):
         self._warehouse = warehouse
-        self._judged = judged
-        self._days = days_in(judged, "batch_date")
+        self._screened = screened
+        self._days = days_in(screened, "batch_date")
 
     def load_topics(self) -> None:
-        add_topics(self._warehouse, self._judged)
+        add_topics(self._warehouse, self._screened)
 
     def load_articles(self) -> LoadReport:
         add_dates(self._warehouse, self._days)
-        articles = news.to_articles(self._judged)
+        articles = news.to_articles(self._screened)
         dated = articles.withColumn("time_id", date_key(F.col("batch_date")))
         *_, report = together(
             lambda: self._insert(schemas.DIM_NEWS, dated),
-            lambda: self._insert(schemas.REJECTED_NEWS, rejected(self._judged)),
-            lambda: report_on(schemas.DIM_NEWS.name, self._judged),
+            lambda: self._insert(schemas.REJECTED_NEWS, rejected(self._screened)),
+            lambda: report_on(schemas.DIM_NEWS.name, self._screened),
         )
         return report
 
@@ -76,30 +76,30 @@ class NewsBatch:
         entries = news.topic_entries(self._stored_articles("topics"))
         topics = self._warehouse.read(schemas.DIM_TOPICS)
         keyed = lookup_join(entries, topics, ["topic_name"], spread_by="news_id", how="left")
-        judged = judge(keyed, news.topic_entry_rules(F.col("entry")))
-        return self._load_entries(judged, schemas.FACT_NEWS_TOPICS, schemas.REJECTED_TAGS)
+        screened = screen(keyed, news.topic_entry_rules(F.col("entry")))
+        return self._load_entries(screened, schemas.FACT_NEWS_TOPICS, schemas.REJECTED_TAGS)
 
     def load_mentions(self, version: VersionRule = current_version) -> LoadReport:
         entries = news.ticker_entries(self._stored_articles("ticker_sentiment"))
         keyed = version(entries, self._warehouse.read(schemas.DIM_COMPANIES))
         unknown = {"unknown_ticker": F.col("ticker").isNotNull() & F.col("company_id").isNull()}
-        judged = judge(keyed, {**unknown, **news.ticker_entry_rules(F.col("entry"))})
-        return self._load_entries(judged, schemas.FACT_NEWS_COMPANIES, schemas.REJECTED_MENTIONS)
+        screened = screen(keyed, {**unknown, **news.ticker_entry_rules(F.col("entry"))})
+        return self._load_entries(screened, schemas.FACT_NEWS_COMPANIES, schemas.REJECTED_MENTIONS)
 
     def _stored_articles(self, entries: str) -> DataFrame:
         """One list of each article, with the id that the dimension gave to that very record."""
         origin = F.struct(*ORIGIN).alias("origin")
         ids = self._warehouse.read(schemas.DIM_NEWS, self._days).select(origin, "news_id")
-        lists = accepted(self._judged).select(origin, *ORIGIN, "batch_date", entries)
+        lists = accepted(self._screened).select(origin, *ORIGIN, "batch_date", entries)
         return lists.join(ids, "origin").drop("origin")
 
     def _load_entries(self, entries: DataFrame, fact: TableSpec, rejects: TableSpec) -> LoadReport:
-        with held(entries) as judged:
-            refused = rejected(judged).withColumn("entry_json", F.to_json("entry"))
+        with held(entries) as screened:
+            refused = rejected(screened).withColumn("entry_json", F.to_json("entry"))
             *_, report = together(
-                lambda: self._insert(fact, accepted(judged)),
+                lambda: self._insert(fact, accepted(screened)),
                 lambda: self._insert(rejects, refused),
-                lambda: report_on(fact.name, judged),
+                lambda: report_on(fact.name, screened),
             )
             return report
 

@@ -1,6 +1,6 @@
 """Rule checks on the feeds.
 
-A load names only the first reason for which it turns a row away. These checks judge every rule
+A load names only the first reason for which it turns a row away. These checks try every rule
 on its own, and add `broken_rules` to each record: the names of all that it breaks.
 """
 
@@ -74,10 +74,10 @@ def check_news(feed: DataFrame) -> DataFrame:
 
 
 def write_apart(checked: DataFrame, folder: str) -> DataFrame:
-    """Write records to `verdict=sound` and `verdict=violating` in a new folder, and read it."""
-    verdict = F.when(F.size("broken_rules") == 0, "sound").otherwise("violating")
-    labelled = checked.withColumn("verdict", verdict)
-    labelled.write.partitionBy("verdict").parquet(folder)
+    """Write records to `outcome=sound` and `outcome=violating` in a new folder, and read it."""
+    outcome = F.when(F.size("broken_rules") == 0, "sound").otherwise("violating")
+    labelled = checked.withColumn("outcome", outcome)
+    labelled.write.partitionBy("outcome").parquet(folder)
     return checked.sparkSession.read.schema(labelled.schema).parquet(folder)
 
 
@@ -85,7 +85,7 @@ def violations(written: DataFrame) -> DataFrame:
     """One row per `seq` and broken `rule_name`, with how often it breaks it, `n_faults`."""
     n_faults = F.size(F.filter("broken_rules", lambda name: name == F.col("rule_name")))
     return (
-        written.where(F.col("verdict") == "violating")
+        written.where(F.col("outcome") == "violating")
         .withColumn("rule_name", F.explode(F.array_distinct("broken_rules")))
         .select("seq", "rule_name", n_faults.cast("bigint").alias("n_faults"))
     )

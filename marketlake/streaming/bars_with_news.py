@@ -83,7 +83,7 @@ def start_bars_with_news(
             changed = rows.join(affected.select(_TICKER_DAY).distinct(), _TICKER_DAY, "left_semi")
             runner.upsert_batch(table, changed, batch_no)
 
-    mentions = articles.sound_ticker_entries(articles.to_articles(articles.judge_items(news)))
+    mentions = articles.sound_ticker_entries(articles.to_articles(articles.screen_items(news)))
     mentions = mentions.withColumn("epoch_ms", utc_millis(F.col("published_at")))
     both = union_all(
         [

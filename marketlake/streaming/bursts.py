@@ -79,24 +79,28 @@ def _within_reach(bursts: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def _merge(stored: DataFrame, slots: DataFrame) -> DataFrame:
-    """The bursts that the slots are part of, and deletions of the stored ones that they absorb."""
-    pieces = stored.unionByName(slots, allowMissingColumns=True)
-    is_stored = F.col("slot").isNull()
+    """The bursts that the slots are part of, and deletions of the stored ones that they absorb.
+
+    A burst takes the key of the piece that opens it. Any later piece that was stored has to go.
+    """
+    is_stored, opens = F.col("slot").isNull(), F.col("opens")
     in_time = Window.partitionBy("ticker").orderBy("burst_start", "slot")
     end_so_far = F.max("burst_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.coalesce(F.col("burst_start") <= end_so_far + F.expr(_GAP), F.lit(False))
+    after_a_gap = F.col("burst_start") > end_so_far + F.expr(_GAP)
     burst = Window.partitionBy("ticker", "burst_no")
     return (
-        pieces.withColumn("is_deleted", continues)
-        .withColumn("burst_no", F.count_if(~F.col("is_deleted")).over(in_time))
+        stored.unionByName(slots, allowMissingColumns=True)
+        .withColumn("opens", F.coalesce(after_a_gap, F.lit(True)))
+        .withColumn("burst_no", F.count_if(opens).over(in_time))
         .withColumns(
             {
                 "burst_end": F.max("burst_end").over(burst),
                 "n_mentions": F.sum("n_mentions").over(burst),
                 "summed_sentiment": F.sum("summed_sentiment").over(burst),
-                "has_news": F.bool_or(~is_stored).over(burst),
+                "has_changed": F.bool_or(~is_stored).over(burst),
             }
         )
-        .where(F.col("has_news") & (is_stored | ~F.col("is_deleted")))
+        .where(F.col("has_changed") & (opens | is_stored))
+        .withColumn("is_deleted", ~opens)
         .withColumn("mean_sentiment", F.col("summed_sentiment") / F.col("n_mentions"))
     )

@@ -86,6 +86,16 @@ def test_there_is_a_forecast_with_little_or_no_history(spark, tmp_path, forecast
     assert all(np.isfinite(row[-1]) and row[-1] >= 0 for row in rows)
 
 
+@pytest.mark.parametrize("forecast", [direction_forecast, volume_forecast])
+@pytest.mark.parametrize("step", [-1, 0, 1])
+def test_a_history_that_never_varies_still_gives_a_forecast(spark, tmp_path, forecast, step):
+    candles = [candle(on, 1, on, close_price=50.0 + step * on, volume=step) for on in range(8)]
+    candles.append(candle(8, 1, 8, close_price=1e-300, volume=2**62))
+    folder = write_dataset(tmp_path, {DIM_COMPANIES: [version(1, "AAA")], FACT_CANDLES: candles})
+    values = [row[-1] for row in rows_of(forecast(spark, folder, cut_off=day(6)))]
+    assert values == pytest.approx([max(step, 0)] * 3)
+
+
 def test_topic_effects_solve_the_penalised_least_squares(spark, tmp_path):
     closes = {1: [10.0, 11.0, None, 22.0], 2: [10.0, 5.0, 5.0, 5.0]}
     candles = [
@@ -117,7 +127,8 @@ def test_labels_are_predicted_far_better_than_by_the_commonest(spark, sample_dir
 
 
 @pytest.mark.parametrize(
-    ("labels", "expected"), [([], None), (["Up"], "Up"), (["Up", "Down"], "Down")]
+    ("labels", "expected"),
+    [([], None), ([""], ""), (["Up"], "Up"), (["Up", "Down"], "Down")],
 )
 def test_labels_come_from_the_whole_text_alone(spark, tmp_path, labels, expected):
     examples = [

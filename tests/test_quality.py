@@ -11,8 +11,8 @@ def test_sound_and_violating_records_are_written_apart_as_they_were_sent(spark,
     found = queries.check_company_feed(spark, folder, f"{folder}/checked")
 
     assert sorted(rows_of(found)) == [(2, "incomplete"), (2, "repeated_key")]
-    for verdict, record in (("sound", sound), ("violating", violating)):
-        written = spark.read.parquet(f"{folder}/checked/verdict={verdict}").drop("broken_rules")
+    for outcome, record in (("sound", sound), ("violating", violating)):
+        written = spark.read.parquet(f"{folder}/checked/outcome={outcome}").drop("broken_rules")
         assert rows_of(written) == rows_of(frame(schemas.COMPANY_FEED, [record]))
 
 
