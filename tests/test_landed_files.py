@@ -145,7 +145,7 @@ def test_lines_are_numbered_among_all_and_bad_ones_are_kept_apart(warehouse):
 @pytest.fixture
 def landing_root(tmp_path):
     for name, text, modified in [
-        ("news/desk one/news_2025_03_03_p2.json", json.dumps([{"title": "é"}]), at(1)),
+        ("news/desk one/news_2025_03_03_p2.json", json.dumps([{"title": "é"}]), at(2)),
         ("news/desk one/news_2025_03_04.json", "", at(2)),
         ("news/desk one/news_2025_03_05.json.tmp", "[", at(3)),
         ("news/undated.json", "[]", at(6, 2, 30)),
@@ -163,7 +163,7 @@ def test_real_folders_read_as_a_table_of_files(spark, landing_root):
     assert_same_rows(
         rows_of(listing.select("folder", "batch_date", "page_no", "modified_at", F.length("body"))),
         [
-            ("news/desk one", day(0), 2, at(1), 21),
+            ("news/desk one", day(0), 2, at(2), 21),
             ("news/desk one", day(1), 1, at(2), 0),
             ("news/desk one", day(2), 1, at(3), 1),
             ("news", day(5), 1, at(6, 2, 30), 2),
@@ -171,7 +171,7 @@ def test_real_folders_read_as_a_table_of_files(spark, landing_root):
     )
 
 
-def test_a_file_of_no_bytes_can_be_the_newest(spark, landing_root):
+def test_a_file_of_no_bytes_can_be_the_newest_and_names_settle_ties(spark, landing_root):
     newest = landing.read_landing(spark, landing_root, "news", newest_only=True)
     names = sorted(rows_of(newest.select("file_name")))
     assert names == [("news_2025_03_04.json",), ("undated.json",)]
