@@ -56,6 +56,7 @@ ARGUMENTS = {
     "stream_name": {"choices": list(STREAMS)},
     "query_name": {"choices": list(catalog.QUERIES), "metavar": "query_name"},
     "every": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "max_files": {"type": int, "help": "the most files of a feed to take in one micro-batch"},
     "compact": {"action": "store_true", "help": "then fold all changes into the table's body"},
     "output": {"help": "write the whole result to this new Parquet folder"},
     "rows": {"type": int, "help": "how many rows to print"},
@@ -158,11 +159,16 @@ def merge_bars(spark: SparkSession, root: str, feeds: str, compact: bool = False
 
 
 def stream(
-    spark: SparkSession, stream_name: str, root: str, feeds: str, every: str | None = None
+    spark: SparkSession,
+    stream_name: str,
+    root: str,
+    feeds: str,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> None:
     """Take up the feed files that have arrived since the stream last ran."""
     start, inputs = STREAMS[stream_name]
-    streams = map(Dataset(spark, feeds).stream, inputs)
+    streams = [Dataset(spark, feeds).stream(feed, max_files) for feed in inputs]
     start(Warehouse(spark, root), *streams, every=every).awaitTermination()
 
 

@@ -1,32 +1,55 @@
-"""Admitting rows one by one under two unique keys, without going through them one by one."""
+"""Admitting rows one by one under two unique keys, without going through them all one by one."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.operators.dedupe import first_per_key
 from marketlake.operators.joins import union_all, without_keys
 from marketlake.sources.scratch import materialize
 
+ROWS_IN_TURN = 1_000
+
 
 def first_come_matching(
     candidates: DataFrame, key: Sequence[str], other_key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The rows that get in if each, in `order`, is admitted unless either key is taken.
 
-    A refused row takes nothing, so it can leave room for a later one. Each pass admits all rows
-    that come first under both their keys, and drops those that they block. Passes beyond the
-    first are needed only for chains of refusals.
+    Each pass admits all rows that come first under both their keys, and drops those that they
+    block. A refused row takes nothing and so can leave room for a later one. Lest a chain of such
+    refusals cost a pass for every link, a pass also takes the earliest `ROWS_IN_TURN` in turn.
     """
     pending = materialize(candidates)
     admitted = []
     while not pending.isEmpty():
+        first = first_per_key(pending, key, order).select(*order)
         first_by_other = first_per_key(pending, other_key, order).select(*order)
-        winners = materialize(
-            first_per_key(pending, key, order).join(first_by_other, list(order), "left_semi")
-        )
+        certain = first.intersect(first_by_other).union(_in_turn(pending, key, other_key, order))
+        winners = materialize(pending.join(certain, list(order), "left_semi"))
         admitted.append(winners)
         pending = materialize(without_keys(without_keys(pending, winners, key), winners, other_key))
     return union_all([pending, *admitted])
+
+
+def _in_turn(
+    pending: DataFrame, key: Sequence[str], other_key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The `order` columns of those of the earliest rows that get in. No later row affects them."""
+
+    def admit(taken: Column, row: Column) -> Column:
+        blocked = F.array_contains(taken["a"], row["a"]) | F.array_contains(taken["b"], row["b"])
+        return F.when(blocked, taken).otherwise(F.concat(taken, F.array(row)))
+
+    row = F.struct(
+        F.struct(*order).alias("turn"), F.struct(*key).alias("a"), F.struct(*other_key).alias("b")
+    )
+    return (
+        pending.orderBy(*order)
+        .limit(ROWS_IN_TURN)
+        .agg(F.sort_array(F.collect_list(row)).alias("queue"))
+        .select(F.inline(F.aggregate("queue", F.slice("queue", 1, 0), admit)["turn"]))
+    )

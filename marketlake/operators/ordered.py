@@ -29,9 +29,7 @@ class SplitWindow:
     def split(self, rows: DataFrame) -> DataFrame:
         """Prepare `rows` for the other methods. The cuts are sampled, so they are written down."""
         in_ranges = rows.repartitionByRange(self.key, *self.order)
-        chunks = materialize(in_ranges.withColumn(_CHUNK, F.spark_partition_id()))
-        # By number, since hashing would put several chunks of a hot key into one task.
-        return chunks.repartitionById(shuffle_partitions(rows.sparkSession), _CHUNK)
+        return materialize(in_ranges.withColumn(_CHUNK, F.spark_partition_id()))
 
     def max_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add `name`: the greatest `value` among the key's earlier rows, null if there is none."""
@@ -56,9 +54,12 @@ class SplitWindow:
             .withColumn("_carried", aggregate(F.col("_carried")).over(over_chunks))
             .dropna(subset="_carried")
         )
-        # Only a key that runs across a cut carries anything: at most one row for each chunk.
-        return rows.withColumn("_inside", aggregate(value).over(in_chunk)).join(
-            F.broadcast(carried), [self.key, _CHUNK], "left"
+        return (
+            # By number, since hashing would put several chunks of a hot key into one task.
+            rows.repartitionById(shuffle_partitions(rows.sparkSession), _CHUNK)
+            .withColumn("_inside", aggregate(value).over(in_chunk))
+            # Only a key that runs across a cut carries anything: at most one row for each chunk.
+            .join(F.broadcast(carried), [self.key, _CHUNK], "left")
         )
 
 

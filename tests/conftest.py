@@ -10,6 +10,8 @@ from marketlake.operators import joins
 from marketlake.session import build_session
 from marketlake.sources.tables import Table
 from marketlake.sources.warehouse import Warehouse
+from tests import awkward
+from tests.builders import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,11 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward.TABLES)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -28,10 +28,27 @@ def area_under_curve(scores, outcomes) -> float:
     return (scores.rank()[outcomes].sum() - n_up * (n_up + 1) / 2) / (n_up * n_down)
 
 
-def test_direction_is_forecast_at_least_as_well_as_by_the_last_return(spark, sample_dir):
-    bars = table_of(open_market_data(spark, sample_dir).daily_bars()).sort_values("trade_date")
+@pytest.fixture(scope="module", params=["sample", "made_up"])
+def market_dir(request, spark, sample_dir, tmp_path_factory) -> str:
+    """The sample, or 60 tickers with momentum, noisy volumes, a split and a price that stands."""
+    if request.param == "sample":
+        return sample_dir
+    chance, candles = random.Random(10), []
+    for company_id in range(60):
+        close, change, wildness = 5.0 + company_id, 0.0, company_id / 2_000
+        for on in range(-180, -95):
+            change = 0.4 * change + chance.gauss(0, wildness)
+            close *= 0.1 if (company_id, on) == (7, -150) else 1 + change
+            volume = int(chance.lognormvariate(company_id / 5, 1)) - 2
+            candles.append(candle(len(candles), company_id, on, close_price=close, volume=volume))
+    tables = {DIM_COMPANIES: [version(n, f"T{n}") for n in range(60)], FACT_CANDLES: candles}
+    return write_dataset(tmp_path_factory.mktemp("market"), tables)
+
+
+def test_direction_is_forecast_at_least_as_well_as_by_the_last_return(spark, market_dir):
+    bars = table_of(open_market_data(spark, market_dir).daily_bars()).sort_values("trade_date")
     bars["last_return"] = bars.groupby("ticker")["close_price"].pct_change()
-    forecast = table_of(direction_forecast(spark, sample_dir))
+    forecast = table_of(direction_forecast(spark, market_dir))
     expected_rows = bars[(bars["trade_date"] >= date(2024, 11, 1)) & bars["last_return"].notna()]
     assert len(forecast) == len(expected_rows)
     assert forecast["p_up"].between(0, 1).all()
@@ -43,9 +60,9 @@ def test_direction_is_forecast_at_least_as_well_as_by_the_last_return(spark, sam
     assert ((known["p_up"] - went_up) ** 2).mean() <= 0.255
 
 
-def test_volume_is_forecast_better_than_by_repeating_it(spark, sample_dir):
-    bars = table_of(open_market_data(spark, sample_dir).daily_bars())
-    forecast = table_of(volume_forecast(spark, sample_dir))
+def test_volume_is_forecast_better_than_by_repeating_it(spark, market_dir):
+    bars = table_of(open_market_data(spark, market_dir).daily_bars())
+    forecast = table_of(volume_forecast(spark, market_dir))
     assert (np.isfinite(forecast["forecast"]) & (forecast["forecast"] >= 0)).all()
     logs = np.log1p(forecast.dropna().merge(bars)[["forecast", "volume", "next_volume"]].clip(0))
     errors = logs.sub(logs["next_volume"], axis=0).abs().mean()
@@ -145,8 +162,8 @@ def test_labels_come_from_the_whole_text_alone(spark, tmp_path, labels, expected
     assert sorted(predicted) == [(8, None, expected), (9, "Unseen", expected)]
 
 
-def test_families_are_settled_and_beat_thirds_by_volatility(spark, sample_dir):
-    tickers = table_of(ticker_clusters(spark, sample_dir)).sort_values("volatility")
+def test_families_are_settled_and_beat_thirds_by_volatility(spark, market_dir):
+    tickers = table_of(ticker_clusters(spark, market_dir)).sort_values("volatility")
     points = tickers[list(FEATURES)].to_numpy() / tickers[list(FEATURES)].to_numpy().std(axis=0)
     family = tickers["cluster_no"].to_numpy()
     groups = [points[family == no] for no in range(3)]
@@ -180,8 +197,10 @@ def test_volume_quantiles_are_real_volumes_of_nearly_the_right_rank(spark, tmp_p
         assert (volumes <= row[name]).mean() >= share - 0.002
 
 
-def test_coverage_estimates_are_close_to_the_exact_counts(spark, sample_dir):
-    mentions = open_market_data(spark, sample_dir).mentions()
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_coverage_estimates_are_close_to_the_exact_counts(spark, request, data):
+    folder = request.getfixturevalue(data)
+    mentions = open_market_data(spark, folder).mentions()
     months = F.array(F.trunc(F.to_date("published_at"), "month"), F.lit(None))
     exact = (
         mentions.withColumn("month_start", F.explode(months))
@@ -189,7 +208,7 @@ def test_coverage_estimates_are_close_to_the_exact_counts(spark, sample_dir):
         .agg(F.count("*"), F.count_distinct("ticker"), F.count_distinct("url"))
     )
     expected = {row[:2]: row[2:] for row in rows_of(exact)}
-    estimated = {row[:2]: row[2:] for row in rows_of(approx_ticker_coverage(spark, sample_dir))}
+    estimated = {row[:2]: row[2:] for row in rows_of(approx_ticker_coverage(spark, folder))}
     assert estimated.keys() == expected.keys()
     for key, (n_mentions, *distinct) in estimated.items():
         assert n_mentions == expected[key][0]

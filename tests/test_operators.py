@@ -4,6 +4,7 @@ import itertools
 import random
 import statistics
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,12 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marketlake.operators import cooccurrence, joins, ridge
+from marketlake.operators import cooccurrence, joins, matching, ridge
 from marketlake.operators.components import connected_components
 from marketlake.operators.dedupe import first_per_key, flag_repeats, last_per_key
 from marketlake.operators.keys import with_new_ids
 from marketlake.operators.kmeans import refine_clusters
-from marketlake.operators.matching import first_come_matching
 from marketlake.operators.medians import exact_median
 from marketlake.operators.ordered import SplitWindow, as_of_join
 from marketlake.operators.smoothing import smooth
@@ -147,18 +147,19 @@ def admit_one_by_one(pairs):
 
 def assert_matching_is_first_come(pairs):
     offers = simple_frame("turn int, code int, name int", [(n, *p) for n, p in enumerate(pairs)])
-    matched = first_come_matching(offers, ["code"], ["name"], ["turn"])
+    matched = matching.first_come_matching(offers, ["code"], ["name"], ["turn"])
     assert_same_rows(rows_of(matched), admit_one_by_one(pairs))
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4)), max_size=12))
 def test_first_come_matching_equals_admitting_one_by_one(pairs):
-    assert_matching_is_first_come(pairs)
+    with patch.object(matching, "ROWS_IN_TURN", 2):
+        assert_matching_is_first_come(pairs)
 
 
-def test_a_refusal_leaves_room_for_a_later_row():
-    assert_matching_is_first_come([(1, 1), (2, 1), (2, 2), (3, 2), (3, 3), (4, 3)])
+def test_each_refusal_in_a_long_chain_leaves_room_for_the_next_row():
+    assert_matching_is_first_come([((n + 1) // 2, n // 2) for n in range(2_500)])
 
 
 def test_exact_median_of_small_tied_and_large_groups():

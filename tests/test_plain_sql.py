@@ -6,14 +6,12 @@ import pytest
 
 from marketlake.catalog import QUERIES
 from marketlake.plain_sql import has_sql
-from tests.awkward import write_awkward_dataset
 from tests.compare import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, tmp_path_factory):
+def comparisons(request, spark, sample_dir, awkward_dir):
     """The selected comparisons, run several at a time: on so few rows each keeps one core busy."""
-    awkward_dir = write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
     folders = {"sample": sample_dir, "awkward": awkward_dir}
 
     def compare(name: str, data: str) -> None:
