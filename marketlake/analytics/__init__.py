@@ -1,4 +1,4 @@
 """Analyses of prices, volumes, sectors and news sentiment.
 
-Each takes a session and a folder: the root of a warehouse, or a folder of extracts.
+They are functions of the frames that `domain.market_data` gives; `queries` runs each on a folder.
 """

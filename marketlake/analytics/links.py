@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.domain.market_data import open_market_data
 from marketlake.operators import cooccurrence
 from marketlake.operators.components import connected_components
-from marketlake.operators.joins import lookup_join, tiled_join
+from marketlake.operators.joins import lookup_join, never_broadcast, tiled_join
 from marketlake.operators.ordered import as_of_join
 from marketlake.sources.scratch import materialize
 
 
-def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def story_clusters(articles: DataFrame) -> DataFrame:
     """Trace reprints (same title) and updates (same url) back to one story, over any chain.
 
     An article is linked only to the first with its title and the first with its url, so a standing
     headline costs one link for each article, not one for each pair.
     """
-    articles = open_market_data(spark, data_dir).articles()
     articles = materialize(articles.select("seq", "title", "url", "published_at"))
     links = _links_to_first(articles, "title").union(_links_to_first(articles, "url"))
     labels = connected_components(links).toDF("seq", "story")
     labelled = materialize(
-        articles.join(labels, "seq", "left").select(
+        articles.join(never_broadcast(labels), "seq", "left").select(
             "seq", "published_at", F.coalesce("story", "seq").alias("story")
         )
     )
@@ -36,16 +34,13 @@ def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(labelled, stories, ["story"], spread_by="seq").drop("story", "published_at")
 
 
-def link_topics_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_topics_by_title(tags: DataFrame, articles: DataFrame) -> DataFrame:
     """Attach each tag to its own article and to all of the same title in no later batch.
 
     A standing headline gives many links by its nature; their making is spread over many tasks.
     """
-    data = open_market_data(spark, data_dir)
-    tags = data.tags().select(
-        "title", "batch_date", "seq", "entry_no", "topic_name", "relevance_score"
-    )
-    articles = data.articles().select(
+    tags = tags.select("title", "batch_date", "seq", "entry_no", "topic_name", "relevance_score")
+    articles = articles.select(
         "title", F.col("batch_date").alias("linked_date"), F.col("seq").alias("linked_seq")
     )
     return (
@@ -55,11 +50,10 @@ def link_topics_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_mentions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_mentions_as_of(mentions: DataFrame, companies: DataFrame) -> DataFrame:
     """Each mention with the company version in force when it appeared; null if none was yet."""
-    data = open_market_data(spark, data_dir)
-    mentions = data.mentions().select("seq", "entry_no", "published_at", "ticker")
-    versions = data.companies().select(
+    mentions = mentions.select("seq", "entry_no", "published_at", "ticker")
+    versions = companies.select(
         "ticker", "loaded_at", "company_id", "is_delisted", "industry_sector"
     )
     return as_of_join(
@@ -67,20 +61,19 @@ def backfill_mentions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def co_mentioned_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_mentioned_companies(mentions: DataFrame) -> DataFrame:
     """The pairs of tickers that share articles: how many, and what share of either's."""
-    pairs = cooccurrence.pair_overlaps(_ticker_sets(spark, data_dir))
+    pairs = cooccurrence.pair_overlaps(_ticker_sets(mentions))
     return pairs.toDF("ticker_a", "ticker_b", "n_articles", "overlap")
 
 
-def company_news_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_news_rank(mentions: DataFrame) -> DataFrame:
     """How central each ticker is in the network of shared coverage. Influences add up to 1."""
-    ranks = cooccurrence.centrality(_ticker_sets(spark, data_dir))
+    ranks = cooccurrence.centrality(_ticker_sets(mentions))
     return ranks.withColumnRenamed("item", "ticker")
 
 
-def _ticker_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    mentions = open_market_data(spark, data_dir).mentions()
+def _ticker_sets(mentions: DataFrame) -> DataFrame:
     return cooccurrence.distinct_baskets(mentions, basket="seq", item="ticker")
 
 

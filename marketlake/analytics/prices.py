@@ -1,12 +1,11 @@
-"""Price trends, on one bar per ticker and day. Days without a bar are skipped, never filled."""
+"""Price trends, from `domain.bars.daily_bars`. Days without a bar are skipped, never filled."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.domain.bars import ticker_history, with_returns
-from marketlake.domain.market_data import open_market_data
 from marketlake.functions.dates import periods_of
 from marketlake.functions.stats import varies, weighted_mean
 from marketlake.operators.smoothing import smooth
@@ -20,12 +19,10 @@ N_MOVERS = 10
 TREND_MARGIN = 1e-9
 
 
-def period_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_ohlc(bars: DataFrame) -> DataFrame:
     """Daily, weekly and monthly candles for every ticker."""
     return (
-        open_market_data(spark, data_dir)
-        .daily_bars()
-        .select("*", periods_of(F.col("trade_date"), "day", "week", "month"))
+        bars.select("*", periods_of(F.col("trade_date"), "day", "week", "month"))
         .groupBy("ticker", "period_kind", "period_start")
         .agg(
             weighted_mean(F.col("vwap"), F.col("volume")).alias("vwap"),
@@ -40,9 +37,9 @@ def period_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_trend(bars: DataFrame) -> DataFrame:
     """Each bar's return and its 5-bar and 20-bar mean close, null until there are enough bars."""
-    return with_returns(open_market_data(spark, data_dir).daily_bars()).select(
+    return with_returns(bars).select(
         "ticker",
         "trade_date",
         "close_price",
@@ -52,12 +49,12 @@ def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trend_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_crossovers(bars: DataFrame) -> DataFrame:
     """The bars on which the short mean has crossed to the other side of the long one."""
     lead, margin = F.col("mean_5") - F.col("mean_20"), F.col("mean_20") * TREND_MARGIN
     earlier_bars = ticker_history().rowsBetween(Window.unboundedPreceding, -1)
     return (
-        price_trend(spark, data_dir)
+        price_trend(bars)
         .withColumn("trend", F.when(lead > margin, "up").when(-lead > margin, "down"))
         .withColumn("previous_trend", F.last("trend", ignorenulls=True).over(earlier_bars))
         .where(F.col("trend") != F.col("previous_trend"))
@@ -65,21 +62,17 @@ def trend_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def exponential_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def exponential_trend(bars: DataFrame) -> DataFrame:
     """Exponentially smoothed closes and a relative-strength reading, over all earlier bars."""
     close = F.col("close_price")
     change = F.zeroifnull(close - F.lag(close).over(ticker_history()))
-    series = (
-        open_market_data(spark, data_dir)
-        .daily_bars()
-        .select(
-            "ticker",
-            "trade_date",
-            close.alias("ema_5"),
-            close.alias("ema_20"),
-            F.greatest(change, F.lit(0.0)).alias("gain"),
-            F.greatest(-change, F.lit(0.0)).alias("loss"),
-        )
+    series = bars.select(
+        "ticker",
+        "trade_date",
+        close.alias("ema_5"),
+        close.alias("ema_20"),
+        F.greatest(change, F.lit(0.0)).alias("gain"),
+        F.greatest(-change, F.lit(0.0)).alias("loss"),
     )
     weights = {
         "ema_5": 2 / (SHORT_BARS + 1),
@@ -93,14 +86,14 @@ def exponential_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ticker_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_risk_summary(bars: DataFrame) -> DataFrame:
     """Each ticker's total return, volatility, worst fall from a peak and longest run of gains."""
     close, bar_no, history = F.col("close_price"), F.col("bar_no"), ticker_history()
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_bar_without_gain = F.max(F.when(F.col("gained"), None).otherwise(bar_no)).over(so_far)
     total_return = F.max_by(close, bar_no) / F.min_by(close, bar_no) - 1
     return (
-        with_returns(open_market_data(spark, data_dir).daily_bars())
+        with_returns(bars)
         .withColumns(
             {
                 "bar_no": F.row_number().over(history),
@@ -120,12 +113,12 @@ def ticker_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_movers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movers_daily(bars: DataFrame) -> DataFrame:
     """Every day's ten biggest gainers and losers. Each task passes on only its own top ten."""
     change = F.col("daily_return")
     biggest_first = Window.partitionBy("trade_date", "side").orderBy(F.abs(change).desc(), "ticker")
     return (
-        with_returns(open_market_data(spark, data_dir).daily_bars())
+        with_returns(bars)
         .where(change != 0)
         .withColumn("side", F.when(change > 0, "gainer").otherwise("loser"))
         .withColumn("rank_no", F.row_number().over(biggest_first))
@@ -134,14 +127,12 @@ def top_movers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_forecast(bars: DataFrame) -> DataFrame:
     """Each ticker's least-squares line of close on bar number, and its value one bar ahead."""
     close, bar_no, slope = F.col("close_price"), F.col("bar_no"), F.col("slope")
     intercept = F.col("mean_close") - slope * (F.col("n_bars") + 1) / 2
     return (
-        open_market_data(spark, data_dir)
-        .daily_bars()
-        .withColumn("bar_no", F.row_number().over(ticker_history()))
+        bars.withColumn("bar_no", F.row_number().over(ticker_history()))
         .groupBy("ticker")
         .agg(
             F.count("*").alias("n_bars"),

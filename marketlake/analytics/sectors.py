@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.domain.bars import with_returns
 from marketlake.domain.companies import current_versions
-from marketlake.domain.market_data import open_market_data
 from marketlake.functions.dates import periods_of
 from marketlake.operators.medians import exact_median
 from marketlake.sources.scratch import materialize
@@ -18,15 +17,14 @@ DECIMALS = 9
 _INDUSTRY = ("industry_name", "industry_sector")
 
 
-def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_performance(bars: DataFrame, companies: DataFrame) -> DataFrame:
     """The sectors ranked by their mean daily return in every week and month."""
-    data = open_market_data(spark, data_dir)
     period = ("period_kind", "period_start")
     best_first = Window.partitionBy(*period).orderBy(F.round("mean_return", DECIMALS).desc())
     return (
-        with_returns(data.daily_bars())
+        with_returns(bars)
         .dropna(subset="daily_return")
-        .join(current_versions(data.companies()).select("ticker", "industry_sector"), "ticker")
+        .join(current_versions(companies).select("ticker", "industry_sector"), "ticker")
         .select("*", periods_of(F.col("trade_date"), "week", "month"))
         .groupBy(*period, "industry_sector")
         .agg(
@@ -38,16 +36,14 @@ def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def promising_industries(spark: SparkSession, data_dir: str) -> DataFrame:
+def promising_industries(bars: DataFrame, companies: DataFrame) -> DataFrame:
     """Per quarter and industry, whether its median ticker both gained and beat the market's."""
-    data = open_market_data(spark, data_dir)
     gain = F.max_by("close_price", "trade_date") / F.min_by("close_price", "trade_date") - 1
     gains = materialize(
-        data.daily_bars()
-        .groupBy("ticker", F.trunc("trade_date", "quarter").alias("quarter_start"))
+        bars.groupBy("ticker", F.trunc("trade_date", "quarter").alias("quarter_start"))
         .agg(gain.alias("gain"), F.count("*").alias("n_bars"))
         .where(F.col("n_bars") > 1)
-        .join(current_versions(data.companies()), "ticker")
+        .join(current_versions(companies), "ticker")
         .select("quarter_start", *_INDUSTRY, "gain")
     )
     market = exact_median(gains, ["quarter_start"], "gain").select(

@@ -2,34 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.domain.bars import with_next_return, with_returns
-from marketlake.domain.market_data import open_market_data
 from marketlake.domain.news import published_date
 from marketlake.functions.stats import correlation, weighted_mean
+from marketlake.operators.joins import never_broadcast
 
 TRAILING_DAYS = 7
 JUMP_RETURN = 0.05
 DAYS_BEFORE_JUMP = 3
 
 
-def topic_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_sentiment_daily(tags: DataFrame) -> DataFrame:
     """The articles' sentiment per topic and day of publication, weighted by relevance."""
-    return (
-        open_market_data(spark, data_dir)
-        .tags()
-        .groupBy("topic_name", published_date())
-        .agg(
-            F.count("*").alias("n_tags"),
-            F.count_distinct("seq").alias("n_articles"),
-            weighted_mean(F.col("sentiment_score"), F.col("relevance_score")).alias("sentiment"),
-        )
+    return tags.groupBy("topic_name", published_date()).agg(
+        F.count("*").alias("n_tags"),
+        F.count_distinct("seq").alias("n_articles"),
+        weighted_mean(F.col("sentiment_score"), F.col("relevance_score")).alias("sentiment"),
     )
 
 
-def company_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_sentiment_daily(mentions: DataFrame) -> DataFrame:
     """Sentiment per ticker and day, weighted by relevance, and the same over seven days."""
     week = (
         Window.partitionBy("ticker")
@@ -38,9 +33,7 @@ def company_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     weekly_sentiment = F.try_divide(F.sum("weighted").over(week), F.sum("weight").over(week))
     return (
-        open_market_data(spark, data_dir)
-        .mentions()
-        .groupBy("ticker", published_date())
+        mentions.groupBy("ticker", published_date())
         .agg(
             F.count("*").alias("n_mentions"),
             F.sum(F.col("relevance_score") * F.col("sentiment_score")).alias("weighted"),
@@ -57,23 +50,21 @@ def company_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def topic_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_price_effect(tags: DataFrame, mentions: DataFrame, bars: DataFrame) -> DataFrame:
     """Per topic, the mean return of the tickers in its articles on their next trading day.
 
     Returns are summed per article first, so its topics are never paired with its tickers.
     """
-    data = open_market_data(spark, data_dir)
-    mentioned = data.mentions().select("seq", "ticker", published_date()).distinct()
+    mentioned = mentions.select("seq", "ticker", published_date()).distinct()
     per_article = (
-        with_next_return(mentioned, data.daily_bars())
+        with_next_return(mentioned, bars)
         .groupBy("seq")
         .agg(F.count("*").alias("n_events"), F.sum("next_return").alias("summed_return"))
     )
     return (
-        data.tags()
-        .select("seq", "topic_name")
+        tags.select("seq", "topic_name")
         .distinct()
-        .join(per_article, "seq")
+        .join(never_broadcast(per_article), "seq")
         .groupBy("topic_name")
         .agg(
             F.sum("n_events").alias("n_events"),
@@ -82,12 +73,11 @@ def topic_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_return_correlation(mentions: DataFrame, bars: DataFrame) -> DataFrame:
     """How well each source's sentiment on a company anticipates its next trading day's return."""
-    data = open_market_data(spark, data_dir)
-    mentions = data.mentions().select("source_name", "ticker", published_date(), "sentiment_score")
+    scores = mentions.select("source_name", "ticker", published_date(), "sentiment_score")
     return (
-        with_next_return(mentions, data.daily_bars())
+        with_next_return(scores, bars)
         .groupBy("source_name")
         .agg(
             F.count("*").alias("n_pairs"),
@@ -96,21 +86,18 @@ def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def news_before_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_before_price_jumps(mentions: DataFrame, bars: DataFrame) -> DataFrame:
     """For each move of over 5%, the mentions of that day and the three before, and the top one."""
-    data = open_market_data(spark, data_dir)
     most_relevant_first = F.struct((-F.col("relevance_score")).alias("rank"), "seq", "url")
-    daily_news = (
-        data.mentions()
-        .groupBy("ticker", published_date())
-        .agg(F.count("*").alias("n_mentions"), F.min(most_relevant_first).alias("top"))
+    daily_news = mentions.groupBy("ticker", published_date()).agg(
+        F.count("*").alias("n_mentions"), F.min(most_relevant_first).alias("top")
     )
     lead_up = F.array(*(F.date_sub("trade_date", n) for n in range(DAYS_BEFORE_JUMP + 1)))
     return (
-        with_returns(data.daily_bars())
+        with_returns(bars)
         .where(F.abs("daily_return") > JUMP_RETURN)
         .withColumn("published_date", F.explode(lead_up))
-        .join(daily_news, ["ticker", "published_date"], "left")
+        .join(never_broadcast(daily_news), ["ticker", "published_date"], "left")
         .groupBy("ticker", "trade_date", "daily_return")
         .agg(
             F.zeroifnull(F.sum("n_mentions")).alias("n_mentions"),

@@ -1,25 +1,22 @@
-"""Unusual volumes, and how volume goes with price."""
+"""Unusual volumes, and how volume goes with price, from `domain.bars.daily_bars`."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.domain.bars import ticker_history, with_returns
-from marketlake.domain.market_data import open_market_data
 from marketlake.functions.stats import correlation
 
 BASELINE_BARS = 20
 OUTLIER_Z_SCORE = 3
 
 
-def volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_outliers(bars: DataFrame) -> DataFrame:
     """The bars whose volume is over three standard deviations from that of the 20 bars before."""
     baseline = ticker_history().rowsBetween(-BASELINE_BARS, -1)
     return (
-        open_market_data(spark, data_dir)
-        .daily_bars()
-        .select(
+        bars.select(
             "ticker",
             "trade_date",
             "volume",
@@ -33,11 +30,11 @@ def volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def volume_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_price_correlation(bars: DataFrame) -> DataFrame:
     """How strongly each ticker's volume goes with its close, and with the size of its moves."""
     volume = F.col("volume")
     return (
-        with_returns(open_market_data(spark, data_dir).daily_bars())
+        with_returns(bars)
         .groupBy("ticker")
         .agg(
             F.count("*").alias("n_bars"),

@@ -1,4 +1,4 @@
-"""The queries by name: every public function that takes a session and a `data_dir`."""
+"""The queries by name: the public functions of each package's `queries` module."""
 
 from __future__ import annotations
 
@@ -7,31 +7,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.analytics import links, prices, sectors, sentiment, volumes
-from marketlake.models import families, forecasts, labels, topic_returns
+from marketlake.analytics import queries as analyses
+from marketlake.models import queries as models
 from marketlake.plans import queries as loads
 from marketlake.quality import queries as checks
-from marketlake.reports import companies, news, trading
+from marketlake.reports import queries as reports
 from marketlake.streaming import queries as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 MODULES = {
-    "Reports": (companies, trading, news),
-    "Analyses": (prices, volumes, sectors, sentiment, links),
-    "Models": (forecasts, topic_returns, labels, families),
-    "Data quality": (checks,),
-    "Trial loads": (loads,),
-    "Trial streams": (streams,),
+    "Reports": reports,
+    "Analyses": analyses,
+    "Models": models,
+    "Data quality": checks,
+    "Trial loads": loads,
+    "Trial streams": streams,
 }
 
 
 def queries_in(group: str) -> dict[str, Query]:
+    module = MODULES[group]
     return {
         name: function
-        for module in MODULES[group]
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 

@@ -11,7 +11,7 @@ from marketlake import schemas
 from marketlake.domain import news
 from marketlake.domain.bars import daily_bars
 from marketlake.domain.feeds import once_per_record
-from marketlake.operators.joins import lookup_join
+from marketlake.operators.joins import lookup_join, never_broadcast
 from marketlake.operators.rules import rejected
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.warehouse import Warehouse
@@ -89,13 +89,14 @@ class _Loaded(MarketData):
         facts = self._tables.read(schemas.FACT_NEWS_TOPICS).drop("batch_date")
         topics = self._tables.read(schemas.DIM_TOPICS)
         named = lookup_join(facts, topics, ["topic_id"], spread_by="news_id")
-        return named.join(self.articles(), "news_id")
+        return never_broadcast(named).join(self.articles(), "news_id")
 
     def mentions(self) -> DataFrame:
         facts = self._tables.read(schemas.FACT_NEWS_COMPANIES).drop("batch_date")
         tickers = self.companies().select("company_id", "ticker")
         named = lookup_join(facts, tickers, ["company_id"], spread_by="news_id")
-        return named.join(self.articles().drop("sentiment_score", "sentiment_label"), "news_id")
+        articles = self.articles().drop("sentiment_score", "sentiment_label")
+        return never_broadcast(named).join(articles, "news_id")
 
     def named_tickers(self) -> DataFrame:
         return self.mentions()

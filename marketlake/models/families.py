@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.domain.bars import with_returns
-from marketlake.domain.market_data import open_market_data
 from marketlake.functions.stats import log_count, varies
 from marketlake.operators.kmeans import refine_clusters
 from marketlake.sources.scratch import materialize
@@ -16,14 +15,14 @@ MIN_BARS = 3
 FEATURES = ("volatility", "log_volume", "log_price")
 
 
-def ticker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_clusters(bars: DataFrame) -> DataFrame:
     """Three families by volatility, liquidity and price level, each scaled to unit variance.
 
     k-means starts from equal thirds by volatility, so the result is repeatable and never fits
     worse than that simple split.
     """
     profiles = materialize(
-        with_returns(open_market_data(spark, data_dir).daily_bars())
+        with_returns(bars)
         .groupBy("ticker")
         .agg(
             F.stddev_samp("daily_return").alias("volatility"),

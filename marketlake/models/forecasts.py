@@ -13,11 +13,10 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.domain.bars import ticker_history, with_returns
-from marketlake.domain.market_data import open_market_data
 from marketlake.functions.stats import clamp, log_count
 from marketlake.sources.scratch import materialize
 
@@ -29,13 +28,13 @@ MAX_LOG_VOLUME = math.log(2**63)
 PENALTY = 1e-3
 
 
-def direction_forecast(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
+def direction_forecast(bars: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
     """`p_up`, the chance that a ticker's next bar closes higher, beside whether it did."""
     went_up = F.lead("close_price").over(ticker_history()) > F.col("close_price")
     change = clamp(F.col("daily_return"), F.lit(-MAX_RETURN), F.lit(MAX_RETURN))
     log_volume = log_count(F.col("volume"))
     features = [change, F.signum(change), F.tanh(log_volume - _recent_mean(log_volume, 20))]
-    past, future = _examples(spark, data_dir, features, went_up, cut_off)
+    past, future = _examples(bars, features, went_up, cut_off)
 
     if past.isEmpty():
         scored = future.withColumn("p_up", F.lit(0.5))
@@ -46,7 +45,7 @@ def direction_forecast(spark: SparkSession, data_dir: str, cut_off: date = CUT_O
     return scored.select("ticker", "trade_date", F.col("target").alias("went_up"), "p_up")
 
 
-def volume_forecast(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
+def volume_forecast(bars: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
     """A `forecast` of a ticker's next volume, beside the real one. It is fitted on a log scale."""
     log_volume = log_count(F.col("volume"))
     all_so_far = ticker_history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -57,7 +56,7 @@ def volume_forecast(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF)
         F.avg(log_volume).over(all_so_far),
     ]
     next_volume = F.lead("volume").over(ticker_history())
-    past, future = _examples(spark, data_dir, features, next_volume, cut_off)
+    past, future = _examples(bars, features, next_volume, cut_off)
 
     if past.isEmpty():
         scored = future.withColumn("prediction", F.element_at(vector_to_array("features"), -1))
@@ -75,10 +74,10 @@ def _recent_mean(value: Column, n_bars: int) -> Column:
 
 
 def _examples(
-    spark: SparkSession, data_dir: str, features: Sequence[Column], target: Column, cut_off: date
+    bars: DataFrame, features: Sequence[Column], target: Column, cut_off: date
 ) -> tuple[DataFrame, DataFrame]:
     """The bars to learn from and those to forecast. A ticker's first bar is neither."""
-    bars = with_returns(open_market_data(spark, data_dir).daily_bars()).select(
+    rows = with_returns(bars).select(
         "ticker",
         "trade_date",
         "previous_date",
@@ -86,7 +85,7 @@ def _examples(
         F.array(*features).alias("features"),
         target.alias("target"),
     )
-    examples = materialize(bars.dropna(subset="previous_date"))
+    examples = materialize(rows.dropna(subset="previous_date"))
     examples = examples.withColumn("features", array_to_vector("features"))
     return (
         examples.where(F.col("target_date") < cut_off),

@@ -6,12 +6,10 @@ from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.domain.feeds import once_per_record
-from marketlake.schemas import NEWS_FEED
-from marketlake.sources.dataset import Dataset
 
 CUT_OFF = date(2025, 1, 1)
 
@@ -20,9 +18,9 @@ N_WORD_BUCKETS = 2**18
 SMOOTHING = 0.01
 
 
-def sentiment_label_model(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
+def sentiment_label_model(feed: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
     """Learn from the feed's labelled items before `cut_off`, and predict a label for all others."""
-    items = once_per_record(Dataset(spark, data_dir).read(NEWS_FEED))
+    items = once_per_record(feed)
     items = items.withColumnRenamed("overall_sentiment_label", "given_label")
     is_example = F.col("given_label").isNotNull() & (F.col("batch_date") < cut_off)
     predicted = predict_labels(items.where(is_example), items.where(~is_example))

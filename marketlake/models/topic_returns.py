@@ -2,32 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.domain.bars import with_next_return
-from marketlake.domain.market_data import open_market_data
 from marketlake.domain.news import published_date
+from marketlake.operators.joins import never_broadcast
 from marketlake.operators.ridge import ridge_coefficients
 
 
-def topic_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_return_model(tags: DataFrame, named_tickers: DataFrame, bars: DataFrame) -> DataFrame:
     """Ridge coefficients of a ticker's next return on its article's sentiment for each topic.
 
     Unlike a mean per topic, the joint fit separates topics that tend to occur together. All the
     tickers of an article have the same features, so they enter as one weighted row.
     """
-    data = open_market_data(spark, data_dir)
-    named = data.named_tickers().select("seq", "ticker", published_date()).distinct()
+    named = named_tickers.select("seq", "ticker", published_date()).distinct()
     targets = (
-        with_next_return(named, data.daily_bars())
+        with_next_return(named, bars)
         .groupBy("seq")
         .agg(F.count("*").alias("n_examples"), F.sum("next_return").alias("summed_target"))
     )
-    features = (
-        data.tags()
-        .groupBy("seq", F.col("topic_name").alias("feature"))
-        .agg(F.sum(F.col("sentiment_score") * F.col("relevance_score")).alias("value"))
+    features = tags.groupBy("seq", F.col("topic_name").alias("feature")).agg(
+        F.sum(F.col("sentiment_score") * F.col("relevance_score")).alias("value")
     )
-    cells = features.join(targets, "seq").withColumnRenamed("seq", "row_id")
+    cells = features.join(never_broadcast(targets), "seq").withColumnRenamed("seq", "row_id")
     return ridge_coefficients(cells).withColumnRenamed("feature", "topic_name")

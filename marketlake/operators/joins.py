@@ -41,6 +41,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join between two frames that both grow with the facts.
+
+    Spark sizes a list as if it had one element, and would broadcast millions of exploded rows.
+    """
+    return rows.hint("merge")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -125,7 +133,7 @@ def tiled_join(
         .where((F.least("_n_row", "_n_col") > 0) & (F.greatest("_n_row", "_n_col") > 1))
     )
     if grids.isEmpty():
-        return left.join(right, on)
+        return left.join(never_broadcast(right), on)
 
     def in_tiles(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
@@ -140,7 +148,7 @@ def tiled_join(
 
     return (
         in_tiles(left, left_id, "_row", "_col")
-        .join(in_tiles(right, right_id, "_col", "_row"), [on, "_row", "_col"])
+        .join(never_broadcast(in_tiles(right, right_id, "_col", "_row")), [on, "_row", "_col"])
         .drop("_row", "_col")
     )
 
@@ -161,7 +169,7 @@ def interval_join(
     spans = intervals.where(F.col(start) < F.col(end)).withColumn("_bucket", F.explode(covered))
     return (
         rows.withColumn("_bucket", bucket(F.col(day)))
-        .join(spans, [key, "_bucket"])
+        .join(never_broadcast(spans), [key, "_bucket"])
         .where((F.col(start) <= F.col(day)) & (F.col(day) < F.col(end)))
         .drop("_bucket")
     )

@@ -14,7 +14,7 @@ from marketlake import schemas
 from marketlake.concurrency import together
 from marketlake.domain.companies import version_on_batch_date
 from marketlake.operators.days import days_in, is_on
-from marketlake.operators.joins import union_all, without_keys
+from marketlake.operators.joins import never_broadcast, union_all, without_keys
 from marketlake.operators.rules import REASON
 from marketlake.plans import company_dimension
 from marketlake.plans.candles import load_bars
@@ -90,8 +90,8 @@ def ledger(warehouse: Warehouse, days: list[str] | None = None) -> DataFrame:
         n_articles=articles,
         n_tags=warehouse.read(schemas.FACT_NEWS_TOPICS, days),
         n_mentions=warehouse.read(schemas.FACT_NEWS_COMPANIES, days),
-        n_bars_dropped=without_keys(rejected_bars, candles, ORIGIN),
-        n_news_dropped=without_keys(rejected_news, articles, ORIGIN),
+        n_bars_dropped=without_keys(rejected_bars, never_broadcast(candles), ORIGIN),
+        n_news_dropped=without_keys(rejected_news, never_broadcast(articles), ORIGIN),
     )
 
 
@@ -115,7 +115,7 @@ def articles_with_fact_counts(warehouse: Warehouse) -> DataFrame:
         n_tags=warehouse.read(schemas.FACT_NEWS_TOPICS),
         n_mentions=warehouse.read(schemas.FACT_NEWS_COMPANIES),
     )
-    articles = warehouse.read(schemas.DIM_NEWS).join(counts, "news_id", "left")
+    articles = warehouse.read(schemas.DIM_NEWS).join(never_broadcast(counts), "news_id", "left")
     return articles.fillna(0, ["n_tags", "n_mentions"])
 
 

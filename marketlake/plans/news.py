@@ -15,7 +15,7 @@ from marketlake.domain.companies import VersionRule, current_version
 from marketlake.domain.feeds import once_per_record
 from marketlake.functions.dates import date_key
 from marketlake.operators.days import days_in
-from marketlake.operators.joins import lookup_join
+from marketlake.operators.joins import lookup_join, never_broadcast
 from marketlake.operators.rules import accepted, rejected, screen
 from marketlake.plans.calendar import add_dates
 from marketlake.plans.load_report import LoadReport, report_on
@@ -91,7 +91,7 @@ class NewsBatch:
         origin = F.struct(*ORIGIN).alias("origin")
         ids = self._warehouse.read(schemas.DIM_NEWS, self._days).select(origin, "news_id")
         lists = accepted(self._screened).select(origin, *ORIGIN, "batch_date", entries)
-        return lists.join(ids, "origin").drop("origin")
+        return lists.join(never_broadcast(ids), "origin").drop("origin")
 
     def _load_entries(self, entries: DataFrame, fact: TableSpec, rejects: TableSpec) -> LoadReport:
         with held(entries) as screened:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.concurrency import together
 from marketlake.functions.dates import wall_clock
-from marketlake.operators.joins import lookup_join, union_all
+from marketlake.operators.joins import lookup_join, never_broadcast, union_all
 from marketlake.plans import (
     calendar,
     candles,
@@ -345,7 +345,7 @@ def _mark_new(after: DataFrame, before: DataFrame, id_column: str) -> DataFrame:
 
 def _with_article_seq(warehouse: Warehouse, fact: TableSpec) -> DataFrame:
     articles = warehouse.read(schemas.DIM_NEWS).select("news_id", "seq")
-    return warehouse.read(fact).join(articles, "news_id")
+    return warehouse.read(fact).join(never_broadcast(articles), "news_id")
 
 
 def _key_first(rows: DataFrame, *names: str) -> DataFrame:

@@ -1,23 +1,26 @@
-"""Reports on the company dimension. A ticker counts once, by its current version."""
+"""Reports on the company dimension."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.domain.companies import current_versions, version_periods
-from marketlake.domain.market_data import open_market_data
-from marketlake.functions.text import country_of
 
 
-def current_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every ticker, delisted ones included."""
-    return current_versions(open_market_data(spark, data_dir).companies())
+def count_by(companies: DataFrame, group: str | Column) -> DataFrame:
+    """The number of tickers in each `group`. A ticker counts once, by its current version."""
+    return current_versions(companies).groupBy(group).agg(F.count("*").alias("n_companies"))
 
 
-def company_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's history as periods of validity, without the repeats that reruns left."""
-    return version_periods(open_market_data(spark, data_dir).companies()).select(
+def rank_by(companies: DataFrame, group: str | Column) -> DataFrame:
+    """The same counts, largest first."""
+    return count_by(companies, group).orderBy(F.desc("n_companies"))
+
+
+def version_history(companies: DataFrame) -> DataFrame:
+    """Each ticker's periods of validity, with the columns by which most reports group."""
+    return version_periods(companies).select(
         "ticker",
         "period_no",
         "company_id",
@@ -30,42 +33,3 @@ def company_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_current",
         "n_versions",
     )
-
-
-def companies_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of tickers on each exchange."""
-    return _count_by(current_companies(spark, data_dir), "exchange_name")
-
-
-def companies_by_delisted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of listed and of delisted tickers."""
-    return _count_by(current_companies(spark, data_dir), "is_delisted")
-
-
-def companies_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of tickers in each country, which is the last part of their location."""
-    country = country_of(F.col("company_location")).alias("country")
-    return _ranked_by(current_companies(spark, data_dir), country)
-
-
-def companies_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of tickers in each industry sector."""
-    return _ranked_by(current_companies(spark, data_dir), "industry_sector")
-
-
-def companies_by_sic_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of tickers in each SIC sector."""
-    return _ranked_by(current_companies(spark, data_dir), "sic_sector")
-
-
-def companies_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of tickers of each kind of security."""
-    return _ranked_by(current_companies(spark, data_dir), "category")
-
-
-def _count_by(companies: DataFrame, group: str | Column) -> DataFrame:
-    return companies.groupBy(group).agg(F.count("*").alias("n_companies"))
-
-
-def _ranked_by(companies: DataFrame, group: str | Column) -> DataFrame:
-    return _count_by(companies, group).orderBy(F.desc("n_companies"))

@@ -2,53 +2,40 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.domain.market_data import open_market_data
-from marketlake.domain.news import published_date
-
-logger = logging.getLogger(__name__)
+from marketlake.domain.news import item_rules, published_date
 
 # 2^15 buckets give distinct counts a standard error of about 0.6%.
 SKETCH_BITS = 15
 
 
-def typed_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles ready for analysis. Logs how many items are left out for their time."""
-    n_unparsed = unparsed_news_times(spark, data_dir).count()
-    if n_unparsed:
-        logger.warning("%d news times don't parse; unparsed_news_times lists them", n_unparsed)
-    articles = open_market_data(spark, data_dir).articles()
-    return articles.select(
-        "seq", "published_at", "source_name", "sentiment_score", "sentiment_label"
-    )
+def typed_news(articles: DataFrame) -> DataFrame:
+    """Each article's publication time, source and sentiment."""
+    columns = ("seq", "published_at", "source_name", "sentiment_score", "sentiment_label")
+    return articles.select(*columns)
 
 
-def unparsed_news_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The news items whose publication time is there but is no real time of the expected shape."""
-    items = open_market_data(spark, data_dir).rejected_items()
-    unparsed = items.where(F.col("time_published").isNotNull() & F.col("published_at").isNull())
+def unparsed_times(rejected_items: DataFrame) -> DataFrame:
+    """The items whose publication time is there but is no real time of the expected shape."""
+    unparsed = rejected_items.where(item_rules()["bad_time"])
     return unparsed.select("seq", "batch_date", "source_name", "time_published")
 
 
-def news_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_by_source(articles: DataFrame) -> DataFrame:
     """The number of articles from each source, largest first."""
-    articles = open_market_data(spark, data_dir).articles()
     counts = articles.groupBy("source_name").agg(F.count("*").alias("n_articles"))
     return counts.orderBy(F.desc("n_articles"))
 
 
-def news_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_by_hour(articles: DataFrame) -> DataFrame:
     """The number of articles published in each hour of the day, across all dates."""
-    articles = open_market_data(spark, data_dir).articles()
     hour = F.hour("published_at").alias("hour_of_day")
     return articles.groupBy(hour).agg(F.count("*").alias("n_articles")).orderBy("hour_of_day")
 
 
-def approx_ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ticker_coverage(mentions: DataFrame) -> DataFrame:
     """Estimated distinct tickers and urls per source and month; a null month is all months.
 
     The overall figures merge the monthly sketches, so the mentions are read only once.
@@ -57,15 +44,11 @@ def approx_ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     def sketch(column: str) -> Column:
         return F.hll_sketch_agg(F.xxhash64(column), SKETCH_BITS)
 
-    monthly = (
-        open_market_data(spark, data_dir)
-        .mentions()
-        .groupBy("source_name", F.trunc(published_date(), "month").alias("month_start"))
-        .agg(
-            F.count("*").alias("n_mentions"),
-            sketch("ticker").alias("tickers"),
-            sketch("url").alias("urls"),
-        )
+    month_start = F.trunc(published_date(), "month").alias("month_start")
+    monthly = mentions.groupBy("source_name", month_start).agg(
+        F.count("*").alias("n_mentions"),
+        sketch("ticker").alias("tickers"),
+        sketch("url").alias("urls"),
     )
     levels = [["source_name", "month_start"], ["source_name"]]
     return monthly.groupingSets(levels, "source_name", "month_start").agg(

@@ -6,36 +6,32 @@ dimension itself and a heavily traded ticker weighs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.domain.bars import with_trade_date
 from marketlake.domain.companies import current_versions
-from marketlake.domain.market_data import MarketData, open_market_data
 from marketlake.functions.dates import utc_date
 from marketlake.operators.joins import lookup_join
 from marketlake.schemas import PRICES
 
-N_TOP_COMPANIES = 10
-
 # Quantile ranks are off by no more than one part in this many.
 QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def typed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_candles(candles: DataFrame) -> DataFrame:
     """The candles ready for analysis, with a real timestamp and a filled off-exchange flag."""
-    candles = open_market_data(spark, data_dir).candles().fillna({"is_otc": False})
     bar_time = F.timestamp_millis("epoch_ms").alias("bar_time")
-    return candles.select(
+    return candles.fillna({"is_otc": False}).select(
         "candle_id", "company_id", "volume", *PRICES, bar_time, "n_trades", "is_otc"
     )
 
 
-def daily_market_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_market_activity(candles: DataFrame) -> DataFrame:
     """Volume, trades and off-exchange candles per day of the candles' own time, oldest first."""
     return (
-        with_trade_date(open_market_data(spark, data_dir).candles())
+        with_trade_date(candles)
         .groupBy("trade_date")
         .agg(
             F.sum("volume").alias("total_volume"),
@@ -46,41 +42,44 @@ def daily_market_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def avg_volume_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean volume per candle of the current company versions in each industry sector."""
-    return _mean_volume_by(open_market_data(spark, data_dir), "industry_sector")
-
-
-def avg_volume_by_sic_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean volume per candle of the current company versions in each SIC sector."""
-    return _mean_volume_by(open_market_data(spark, data_dir), "sic_sector")
-
+def mean_volume_by(candles: DataFrame, companies: DataFrame, group: str) -> DataFrame:
+    """Mean volume per candle of the current versions in each `group`, rounded, largest first."""
+    return (
+        _totals_with(candles, current_versions(companies))
+        .groupBy(group)
+        .agg(F.round(F.sum("unbounded_volume") / F.sum("n_candles")).alias("avg_volume"))
+        .orderBy(F.desc("avg_volume"))
+    )
 
-def top_companies_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten company names with the highest volume under their current versions."""
-    data = open_market_data(spark, data_dir)
-    return _top_names(data.candles(), current_versions(data.companies()))
 
+def top_companies(
+    candles: DataFrame, companies: DataFrame, n_names: int = 10, all_versions: bool = False
+) -> DataFrame:
+    """The company names with the highest volume. Tickers that share a name count together.
 
-def top_companies_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ranking, but a ticker keeps the candles loaded under its older versions."""
-    data = open_market_data(spark, data_dir)
-    return _top_names(data.candles(), _as_they_are_now(data.companies()))
+    Only the candles of a ticker's current version count, unless `all_versions` is set.
+    """
+    versions = _as_they_are_now(companies) if all_versions else current_versions(companies)
+    return (
+        _totals_with(candles, versions)
+        .groupBy("company_name")
+        .agg(F.sum("volume").alias("total_volume"), F.sum("n_trades").alias("total_trades"))
+        .orderBy(F.desc("total_volume"), F.asc_nulls_last("company_name"))
+        .limit(n_names)
+    )
 
 
-def trading_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def trading_rollup(candles: DataFrame, companies: DataFrame) -> DataFrame:
     """Totals by month, current exchange and current sector, with subtotals at every `depth`."""
-    data = open_market_data(spark, data_dir)
     levels = ("month_start", "exchange_name", "industry_sector")
     return (
-        data.candles()
-        .groupBy("company_id", _month_start())
+        candles.groupBy("company_id", _month_start())
         .agg(
             F.count("*").alias("n_candles"),
             F.sum("volume").alias("volume"),
             F.sum(F.col("volume") * F.col("vwap")).alias("turnover"),
         )
-        .join(_as_they_are_now(data.companies()), "company_id")
+        .join(_as_they_are_now(companies), "company_id")
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
@@ -93,13 +92,12 @@ def trading_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_volume_quantiles(candles: DataFrame, companies: DataFrame) -> DataFrame:
     """Median and tail volumes per month and sector at load time, from mergeable sketches."""
-    data = open_market_data(spark, data_dir)
-    sectors = data.companies().select("company_id", "industry_sector")
+    sectors = companies.select("company_id", "industry_sector")
     estimates = F.percentile_approx("volume", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        lookup_join(data.candles(), sectors, ["company_id"], spread_by="candle_id")
+        lookup_join(candles, sectors, ["company_id"], spread_by="candle_id")
         .groupBy("industry_sector", _month_start())
         .agg(F.count("*").alias("n_candles"), estimates.alias("estimates"))
         .withColumns({name: F.col("estimates")[place] for place, name in enumerate(QUANTILES)})
@@ -126,22 +124,3 @@ def _totals_with(candles: DataFrame, versions: DataFrame) -> DataFrame:
         F.sum("n_trades").alias("n_trades"),
     )
     return totals.join(versions, "company_id")
-
-
-def _mean_volume_by(data: MarketData, group: str) -> DataFrame:
-    return (
-        _totals_with(data.candles(), current_versions(data.companies()))
-        .groupBy(group)
-        .agg(F.round(F.sum("unbounded_volume") / F.sum("n_candles")).alias("avg_volume"))
-        .orderBy(F.desc("avg_volume"))
-    )
-
-
-def _top_names(candles: DataFrame, versions: DataFrame) -> DataFrame:
-    return (
-        _totals_with(candles, versions)
-        .groupBy("company_name")
-        .agg(F.sum("volume").alias("total_volume"), F.sum("n_trades").alias("total_trades"))
-        .orderBy(F.desc("total_volume"), F.asc_nulls_last("company_name"))
-        .limit(N_TOP_COMPANIES)
-    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.days import Day, is_on, months_of
 from marketlake.operators.dedupe import last_per_key
-from marketlake.operators.joins import union_all, without_keys
+from marketlake.operators.joins import never_broadcast, union_all, without_keys
 from marketlake.operators.keys import with_new_ids
 from marketlake.operators.rules import any_of
 from marketlake.schemas import Field, TableSpec
@@ -71,7 +71,10 @@ class Table:
         """
         if self.exists():
             has_key = any_of(F.col(name).isNotNull() for name in self.spec.key)
-            rows = without_keys(rows, self.read(days).where(has_key), self.spec.key)
+            stored = self.read(days).where(has_key)
+            if self.spec.dated_by:
+                stored = never_broadcast(stored)
+            rows = without_keys(rows, stored, self.spec.key)
         self.append(rows, order)
 
     def append(self, rows: DataFrame, order: Sequence[str] = ()) -> None:

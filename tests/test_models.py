@@ -8,19 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.domain.market_data import open_market_data
-from marketlake.models.families import FEATURES, ticker_clusters
-from marketlake.models.forecasts import direction_forecast, volume_forecast
-from marketlake.models.labels import sentiment_label_model
-from marketlake.models.topic_returns import topic_return_model
-from marketlake.reports.news import approx_ticker_coverage
-from marketlake.reports.trading import QUANTILES, approx_volume_quantiles
+from marketlake.models import forecasts, labels
+from marketlake.models.families import FEATURES
+from marketlake.models.queries import (
+    direction_forecast,
+    sentiment_label_model,
+    ticker_clusters,
+    topic_return_model,
+    volume_forecast,
+)
+from marketlake.reports.queries import approx_ticker_coverage, approx_volume_quantiles
+from marketlake.reports.trading import QUANTILES
 from marketlake.schemas import DIM_COMPANIES, FACT_CANDLES, NEWS_FEED
-from tests.builders import candle, day, item, mention, tag, version, write_dataset
+from tests.builders import candle, day, frame, item, mention, tag, version, write_dataset
 from tests.compare import assert_same_rows, rows_of
 
 
-def table_of(frame):
-    return frame.toArrow().to_pandas()
+def table_of(rows):
+    return rows.toArrow().to_pandas()
 
 
 def area_under_curve(scores, outcomes) -> float:
@@ -84,10 +89,17 @@ def random_walk(folder, n_days: int, changed_from: int = 99) -> str:
     return write_dataset(folder, {DIM_COMPANIES: [version(1, "AAA")], FACT_CANDLES: candles})
 
 
-@pytest.mark.parametrize("forecast", [direction_forecast, volume_forecast])
-def test_later_bars_change_no_forecast(spark, tmp_path, forecast):
+@pytest.fixture(params=[forecasts.direction_forecast, forecasts.volume_forecast])
+def forecast(request, spark):
+    """Each forecast, as a function of a folder and a cut-off."""
+    return lambda folder, cut_off: request.param(
+        open_market_data(spark, folder).daily_bars(), cut_off
+    )
+
+
+def test_later_bars_change_no_forecast(tmp_path, forecast):
     def up_to_day_34(folder):
-        rows = rows_of(forecast(spark, folder, cut_off=day(30)))
+        rows = rows_of(forecast(folder, cut_off=day(30)))
         return [(on, value) for _, on, _, value in rows if on <= day(34)]
 
     forecasts = up_to_day_34(random_walk(tmp_path / "a", 35))
@@ -95,21 +107,19 @@ def test_later_bars_change_no_forecast(spark, tmp_path, forecast):
     assert_same_rows(up_to_day_34(random_walk(tmp_path / "b", 50, changed_from=35)), forecasts)
 
 
-@pytest.mark.parametrize("forecast", [direction_forecast, volume_forecast])
 @pytest.mark.parametrize("n_days_to_learn", [0, 3])
-def test_there_is_a_forecast_with_little_or_no_history(spark, tmp_path, forecast, n_days_to_learn):
-    rows = rows_of(forecast(spark, random_walk(tmp_path, 6), cut_off=day(n_days_to_learn)))
+def test_there_is_a_forecast_with_little_or_no_history(tmp_path, forecast, n_days_to_learn):
+    rows = rows_of(forecast(random_walk(tmp_path, 6), cut_off=day(n_days_to_learn)))
     assert len(rows) == 6 - max(n_days_to_learn, 1)
     assert all(np.isfinite(row[-1]) and row[-1] >= 0 for row in rows)
 
 
-@pytest.mark.parametrize("forecast", [direction_forecast, volume_forecast])
 @pytest.mark.parametrize("step", [-1, 0, 1])
-def test_a_history_that_never_varies_still_gives_a_forecast(spark, tmp_path, forecast, step):
+def test_a_history_that_never_varies_still_gives_a_forecast(tmp_path, forecast, step):
     candles = [candle(on, 1, on, close_price=50.0 + step * on, volume=step) for on in range(8)]
     candles.append(candle(8, 1, 8, close_price=1e-300, volume=2**62))
     folder = write_dataset(tmp_path, {DIM_COMPANIES: [version(1, "AAA")], FACT_CANDLES: candles})
-    values = [row[-1] for row in rows_of(forecast(spark, folder, cut_off=day(6)))]
+    values = [row[-1] for row in rows_of(forecast(folder, cut_off=day(6)))]
     assert values == pytest.approx([max(step, 0)] * 3)
 
 
@@ -144,21 +154,21 @@ def test_labels_are_predicted_far_better_than_by_the_commonest(spark, sample_dir
 
 
 @pytest.mark.parametrize(
-    ("labels", "expected"),
+    ("known", "expected"),
     [([], None), ([""], ""), (["Up"], "Up"), (["Up", "Down"], "Down")],
 )
-def test_labels_come_from_the_whole_text_alone(spark, tmp_path, labels, expected):
+def test_labels_come_from_the_whole_text_alone(spark, known, expected):
     examples = [
         item(n, title="news", summary=f"goes {label}", overall_sentiment_label=label)
-        for n, label in enumerate(labels)
+        for n, label in enumerate(known)
     ]
     long_text = {"title": None, "summary": "news goes " * 5_000 + "DOWN"}
     others = [
         item(8, overall_sentiment_label=None, **long_text),
         item(9, on=5, overall_sentiment_label="Unseen", overall_sentiment_score=1.0, **long_text),
     ]
-    folder = write_dataset(tmp_path, {NEWS_FEED: examples + others * 2})
-    predicted = rows_of(sentiment_label_model(spark, folder, cut_off=day(5)))
+    feed = frame(NEWS_FEED, examples + others * 2)
+    predicted = rows_of(labels.sentiment_label_model(feed, cut_off=day(5)))
     assert sorted(predicted) == [(8, None, expected), (9, "Unseen", expected)]
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from marketlake import schemas
-from marketlake.analytics.links import co_mentioned_companies, company_news_rank
+from marketlake.analytics.queries import co_mentioned_companies, company_news_rank
 from marketlake.plain_sql import sql_of
 from marketlake.plans import queries
 from marketlake.sources import payloads
