@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.joins import SaltedRows, lookup_join, tiled_join
+from marketlake.operators.joins import SaltedRows, fits_broadcast, lookup_join, tiled_join
 from marketlake.sources.scratch import materialize
 
 STEPS_PER_CYCLE = 10
 MAX_CYCLES = 50
 
 _WORD_BITS = 64
+_POOL = ("pool", "is_own")
 
 
 def distinct_baskets(occurrences: DataFrame, basket: str, item: str) -> DataFrame:
@@ -97,20 +99,15 @@ def _page_rank(members: DataFrame, nodes: DataFrame, damping: float, tolerance:
     if not n_nodes:
         return nodes.select("node", F.lit(0.0).alias("influence"))
     floor = (1 - damping) / n_nodes
-    flows = materialize(_flows(members, nodes, damping))
-    by_node = SaltedRows(flows, ["node"], spread_by="pool")
-    by_pool = SaltedRows(flows, ["pool", "is_own"], spread_by="node")
+    with_flows = _join_by_node(materialize(_flows(members, nodes, damping)), nodes)
+    level = F.sum(F.col("influence") * F.col("paid")).over(Window.partitionBy(*_POOL))
+    residual = floor + F.sum(F.col("level") * F.col("drawn"))
 
     def step(ranks: DataFrame, length: float) -> DataFrame:
-        pools = (
-            by_node.join(ranks.select("node", "influence"))
-            .groupBy("pool", "is_own")
-            .agg(F.sum(F.col("influence") * F.col("paid")).alias("level"))
-        )
-        residual = floor + F.sum(F.col("level") * F.col("drawn"))
-        influence = F.sum(F.when(F.col("is_own"), F.col("level"))) + length * residual
+        influence = F.max("influence") + length * residual
         return (
-            by_pool.join(pools)
+            with_flows(ranks.select("node", "influence"))
+            .withColumn("level", level)
             .groupBy("node")
             .agg(influence.alias("influence"), residual.alias("residual"))
         )
@@ -127,6 +124,17 @@ def _page_rank(members: DataFrame, nodes: DataFrame, damping: float, tolerance:
     raise ArithmeticError(f"Influence did not settle to {tolerance} in {MAX_CYCLES} cycles")
 
 
+def _join_by_node(flows: DataFrame, nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Decide once how to join one row per node to the flows.
+
+    If those rows can be broadcast, the flows are shuffled into their pools once for many steps.
+    """
+    if not fits_broadcast(nodes):
+        return SaltedRows(flows, ["node"], spread_by="pool").join
+    in_pools = flows.repartition(*_POOL)
+    return lambda ranks: in_pools.join(F.broadcast(ranks), "node")
+
+
 def _is_settled(ranks: DataFrame, floor: float, damping: float, tolerance: float) -> bool:
     """Whether the residuals prove every influence to be within `tolerance`.
 
