@@ -98,7 +98,9 @@ class SaltedRows:
     def _count_salts(self) -> Column | None:
         """The number of salts of a row's key, or None if no key needs more than one."""
         n_tasks = shuffle_partitions(self._rows.sparkSession)
-        key = [F.col(name).cast(self._rows.schema[name].dataType) for name in self._on]
+        # Both sides must hash their keys as the same types, or equal keys would part ways.
+        types = dict(self._rows.dtypes)
+        key = [F.col(name).cast(types[name]) for name in self._on]
         bucket = F.pmod(F.xxhash64(*key), F.lit(n_tasks * BUCKETS_PER_TASK)).cast("int")
         sizes = dict(self._rows.groupBy(bucket).count().collect())
         fair_share = sum(sizes.values()) / n_tasks

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.concurrency import together
 from marketlake.operators.days import days_in
+from marketlake.operators.dedupe import last_per_key
 from marketlake.operators.joins import lookup_join, union_all
 from marketlake.schemas import Field, TableSpec
 from marketlake.sources import landing, payloads
@@ -26,7 +27,7 @@ logger = logging.getLogger(__name__)
 
 PUBLISHED_PAYLOADS = (payloads.NEWS, payloads.BARS, payloads.COMPANIES)
 
-# Every landed file that a run took up. `n_records` is null if the file was unreadable.
+# Every landed file that a run took up, as it then was. `n_records` is null if it was unreadable.
 FILE_LOG = TableSpec(
     "files",
     (
@@ -35,10 +36,11 @@ FILE_LOG = TableSpec(
         Field("folder", required=True),
         Field("file_name", required=True),
         Field("batch_date", "date", required=True),
+        Field("modified_at", "timestamp_ntz", required=True),
         Field("status", required=True),
         Field("n_records", "bigint"),
     ),
-    key=("file_id",),
+    key=("file_id", "modified_at"),
 )
 
 UNREADABLE_LINES = TableSpec(
@@ -105,7 +107,7 @@ def publish_all_newest(lake: Lake, landed: DataFrame) -> DataFrame:
     feeds = [payload.feed for payload in PUBLISHED_PAYLOADS]
     listing = landed.where(F.col("feed").isin(feeds))
     logged = union_all(lake.log(feed, FILE_LOG).read() for feed in feeds)
-    newest = logged.join(landing.newest_file_ids(listing), "file_id", "left_semi")
+    newest = logged.join(landing.newest_in_folders(listing), list(FILE_LOG.key), "left_semi")
     folders = listing.select("feed", "folder").distinct()
     report = materialize(folders.join(newest, ["feed", "folder"], "left"))
     n_idle = report.where(F.zeroifnull("n_records") == 0).count()
@@ -115,8 +117,9 @@ def publish_all_newest(lake: Lake, landed: DataFrame) -> DataFrame:
 
 
 def unreadable_files(lake: Lake, feed: str) -> DataFrame:
-    """The files of a feed that a run took up and found cut off, not JSON or without their array."""
-    return lake.log(feed, FILE_LOG).read().where(F.col("n_records").isNull())
+    """The files of a feed that were cut off, not JSON or without their array when last taken up."""
+    latest = last_per_key(lake.log(feed, FILE_LOG).read(), ["folder", "file_name"], ["modified_at"])
+    return latest.where(F.col("n_records").isNull())
 
 
 def _publish_parsed(

@@ -46,7 +46,10 @@ def create_tables(warehouse: Warehouse, history: Dataset | None = None) -> None:
 
 
 def reset_tables(warehouse: Warehouse) -> None:
-    """Empty the twelve tables and their rejects. The old files stay, as an earlier version."""
+    """Empty the twelve tables and their rejects. The old files stay, as an earlier version.
+
+    Streams keep their progress, so the files that they had taken up come back only by a batch load.
+    """
     together(*(warehouse.table(spec).clear for spec in (*ALL_TABLES.values(), *REJECT_TABLES)))
 
 

@@ -33,7 +33,7 @@ def audit_files(landed: DataFrame) -> DataFrame:
         F.when(finished, F.col("status")).otherwise("ignored").alias("status"),
         F.when(finished, F.array_size("items")).cast("bigint").alias("n_records"),
     )
-    newest = landing.newest_file_ids(files).withColumn("is_newest", F.lit(True))
+    newest = landing.newest_in_folders(files).select("file_id", F.lit(True).alias("is_newest"))
     is_overtaken = (F.col("status") != "ignored") & F.col("is_newest").isNull()
     audited = states.join(newest, "file_id", "left").withColumn("is_overtaken", is_overtaken)
     return audited.drop("is_newest")

@@ -28,7 +28,7 @@ from marketlake.functions.json_values import (
 from marketlake.functions.text import blank_to_null
 from marketlake.schemas import LANDED_FILES, Field, TableSpec
 
-FILE_COLUMNS = ("file_id", "feed", "folder", "file_name", "batch_date", "page_no")
+FILE_COLUMNS = ("file_id", "feed", "folder", "file_name", "batch_date", "page_no", "modified_at")
 
 
 @dataclass(frozen=True)

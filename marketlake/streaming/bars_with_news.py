@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.concurrency import together
-from marketlake.domain import news as articles
 from marketlake.domain.bars import with_trade_date
 from marketlake.domain.companies import only_known_tickers
+from marketlake.domain.news import screen_items, sound_ticker_entries, to_articles
 from marketlake.functions.dates import MILLIS_PER_DAY, utc_millis
 from marketlake.operators.days import days_in
 from marketlake.operators.dedupe import drop_copies, last_per_key
@@ -68,8 +68,10 @@ def start_bars_with_news(
     is_bar = F.col("entry_no").isNull()
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        known = only_known_tickers(batch, warehouse.read(DIM_COMPANIES))
-        with held(drop_copies(known, _SEEN_MENTIONS.key), warehouse.spark) as events:
+        distinct = drop_copies(batch, _SEEN_MENTIONS.key)
+        known = only_known_tickers(distinct, warehouse.read(DIM_COMPANIES))
+        with held(known, warehouse.spark) as events:
+            # A bar affects its own day, and a mention also the next.
             affected = _on_days(events, F.when(is_bar, F.lit([0])).otherwise(F.lit([0, 1])))
             days, days_of_news = together(
                 lambda: days_in(affected, "trade_date"),
@@ -83,7 +85,7 @@ def start_bars_with_news(
             changed = rows.join(affected.select(_TICKER_DAY).distinct(), _TICKER_DAY, "left_semi")
             runner.upsert_batch(table, changed, batch_no)
 
-    mentions = articles.sound_ticker_entries(articles.to_articles(articles.screen_items(news)))
+    mentions = sound_ticker_entries(to_articles(screen_items(news)))
     mentions = mentions.withColumn("epoch_ms", utc_millis(F.col("published_at")))
     both = union_all(
         [

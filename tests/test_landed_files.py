@@ -123,6 +123,13 @@ def test_no_older_file_stands_in_and_idle_folders_are_reported(warehouse):
     assert tickers_in(warehouse.lake) == []
 
 
+def test_a_broken_file_that_is_written_again_is_published_and_no_longer_listed(warehouse):
+    ingest.publish_newest(warehouse.lake, files(landed(1, "bars", "[")), BARS)
+    mended = files(landed(1, "bars", [json_bar("AAA")], modified_at=at(5)))
+    assert rows_of(ingest.publish_all_newest(warehouse.lake, mended).select("n_records")) == [(1,)]
+    assert ingest.unreadable_files(warehouse.lake, "bars").isEmpty()
+
+
 def test_news_without_its_array_is_an_error_and_not_an_empty_day(warehouse, caplog):
     ingest.publish_news_days(warehouse.lake, files(landed(1, "news", {"notice": "slow down"})))
     assert warehouse.lake.days(NEWS.spec) == []
