@@ -7,8 +7,10 @@ import pytest
 
 from marketlake.catalog import QUERIES
 from marketlake.cli import main
+from marketlake.plans.candles import DAILY_CANDLES
+from marketlake.streaming.quotes import DAILY_ACTIVITY
 from tests.builders import at, day, json_bar, json_item, mention, millis, tag
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
 def json_market(region: str, exchanges: str, opens: str = "09:30") -> dict:
@@ -147,3 +149,19 @@ def test_tables_and_queries_are_printed(root, capsys):
     assert "Alder" in printed and "Birch" not in printed
     main(["list-queries"])
     assert set(QUERIES) <= set(capsys.readouterr().out.split())
+
+
+def test_the_commands_on_feeds_fill_their_tables(warehouse, awkward_dir, capsys):
+    root = warehouse.root
+    main(["init", root, "--history", awkward_dir])
+    main(["merge-bars", root, awkward_dir, "--compact"])
+    merged = warehouse.upsert_table(DAILY_CANDLES).read().drop("seq")
+    assert_matches_sql(merged, QUERIES["merge_bar_corrections"], awkward_dir)
+
+    main(["stream", "daily_activity", root, awkward_dir, "--max-files", "1"])
+    totals = warehouse.upsert_table(DAILY_ACTIVITY).read()
+    assert_matches_sql(totals, QUERIES["stream_daily_activity"], awkward_dir)
+
+    main(["load-daily-feeds", root, awkward_dir, "--first-day", str(day(2))])
+    ledger = capsys.readouterr().out
+    assert str(day(2)) in ledger and str(day(1)) not in ledger

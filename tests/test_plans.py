@@ -43,6 +43,10 @@ def test_news_meets_prices_in_joins_on_equal_keys(spark, sample_dir, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(spark, sample_dir, name))
 
 
+def test_exploded_lists_are_not_broadcast_however_small_they_seem(spark, sample_dir):
+    assert "Broadcast" not in plan_of(spark, sample_dir, "link_topics_by_title")
+
+
 @pytest.mark.parametrize(
     ("name", "column", "largest_first"),
     [
