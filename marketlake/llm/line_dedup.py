@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.corpus import document_key, has_word, input_row, let, whole_text, with_results
 from marketlake.llm.shuffles import stored, with_group_summary
-from marketlake.operators.joins import lookup_join
+from marketlake.operators.joins import lookup_join, never_broadcast
 
 # Halves are rounded down to a multiple of this, so most lines need only one length of them.
 HALF_STEP = 8
@@ -53,7 +53,7 @@ def dedup_lines(docs: DataFrame, min_fuzzy_chars: int = 20) -> DataFrame:
 
     text = F.col("row.text").cast("string")
     return with_results(
-        docs.select(input_row(), document_key()).join(gone, "doc", "left"),
+        docs.select(input_row(), document_key()).join(never_broadcast(gone), "doc", "left"),
         text=F.when(F.isnull("gone"), text).otherwise(let(F.split(text, "\n"), remaining)),
         n_lines_removed=F.zeroifnull(F.array_size("gone")).cast("long"),
     )
@@ -111,7 +111,8 @@ def _with_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("line_nos", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
 
-    found = texts.join(wanted, "doc").select("doc", F.inline(let(F.split("text", "\n"), picked)))
+    found = texts.join(never_broadcast(wanted), "doc")
+    found = found.select("doc", F.inline(let(F.split("text", "\n"), picked)))
     return found.distinct().select(_place(), "line").hint("rebalance")
 
 
@@ -161,7 +162,8 @@ def _verified(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
         return F.substring(line, head + 1, F.length(line) - head - tail)
 
     earlier = suspects.toDF("earliest", "earlier_line")
-    pairs = lookup_join(pairs, earlier, ["earliest"], spread_by="place").join(suspects, "place")
+    pairs = lookup_join(pairs, earlier, ["earliest"], spread_by="place")
+    pairs = pairs.join(never_broadcast(suspects), "place")
     # Equal ends add nothing to the distance, which takes quadratic time on what it is given.
     return pairs.where(
         (F.left("line", head) == F.left("earlier_line", head))
