@@ -28,7 +28,7 @@ from marketlake.llm.corpus import (
 )
 from marketlake.llm.shuffles import stored
 from marketlake.llm.text_statistics import window_hashes
-from marketlake.operators.joins import SaltedRows, lookup_join
+from marketlake.operators.joins import SaltedRows, lookup_join, never_broadcast
 
 # An index of this many 24-byte rows is broadcast. A larger one meets the corpus in a shuffle.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -68,7 +68,7 @@ class ContainmentSearch:
         found = found.agg(F.count("*").alias("n_items"), F.max("containment").alias("containment"))
         return (
             docs.select("doc_id", document_key())
-            .join(found, "doc", "left")
+            .join(never_broadcast(found), "doc", "left")
             .fillna({"n_items": 0, "containment": 0.0})
             .withColumn("contaminated", F.col("n_items") > 0)
             .select("doc_id", "contaminated", "n_items", "containment")
@@ -76,7 +76,7 @@ class ContainmentSearch:
 
     def drop_contaminated(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """The rows that `report` finds clean, with all their columns."""
-        found = stored(self._matches(docs, items).select("doc").distinct())
+        found = never_broadcast(self._matches(docs, items).select("doc").distinct())
         return with_results(docs.select(input_row(), document_key()).join(found, "doc", "anti"))
 
     def _matches(self, docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -85,12 +85,12 @@ class ContainmentSearch:
         items = stored(self._with_shingles(items.withColumn("item", F.xxhash64("item_id", "text"))))
         candidates = stored(self._candidates(texts, items))
 
-        suspects = texts.join(candidates.select("doc").distinct(), "doc", "left_semi")
+        suspects = texts.join(never_broadcast(candidates.select("doc").distinct()), "doc", "semi")
         items = items.withColumnRenamed("shingles", "item_shingles")
         pairs = lookup_join(candidates, items, ["item"], spread_by="doc")
         n_common = F.size(F.array_intersect("shingles", "item_shingles"))
         return stored(
-            pairs.join(stored(self._with_shingles(suspects)), "doc")
+            pairs.join(never_broadcast(stored(self._with_shingles(suspects))), "doc")
             .withColumn("containment", computed_once(n_common / F.size("item_shingles")))
             .where(F.col("containment") >= self.threshold)
             .select("doc", "doc_id", "item", "item_id", "containment")
