@@ -6,9 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.decontamination import ContainmentSearch
+from marketlake.llm.encoders import Encoder
 from marketlake.llm.line_dedup import dedup_lines
+from marketlake.llm.minhash import MinHashScheme
+from marketlake.llm.near_dedup import near_duplicate_groups
+from marketlake.llm.packing import cut_into_pieces, pack
 from marketlake.llm.quality import judge_quality, learn_quality_rules
 from marketlake.llm.sharding import shard_manifest
+from marketlake.llm.suffix_dedup import remove_repeats
+from marketlake.llm.token_counts import TokenCountCache
+from marketlake.llm.toxicity import score_toxicity, train_toxicity_model
+from marketlake.sources.scratch import scratch_folder
+
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 1024
+
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+END_ID = 0
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +49,51 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is over 1,024 tokens, from a new cache."""
+    cache = TokenCountCache(spark, scratch_folder(spark), Encoder.from_file(COUNTING_TOKENIZER))
+    counts = cache.count_tokens(read_table(spark, data_dir, "documents"))
+    return counts.drop("was_cached").withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document when every copy of each repeated 200 bytes is removed."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), 200, keep_first=False)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(docs, Encoder.from_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    checked = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack(checked, SEQUENCE_TOKENS)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked from 85% of five-word shingles in common."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHashScheme(percent=85))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of a fifth of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the fixed and the learned rules keep it."""
     docs = read_table(spark, data_dir, "documents")
