@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import lookup_join
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, next_pass
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = materialize(_simplified(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
+        between_groups = _relabel(_relabel(edges, "a", leaders), "b", leaders)
+        edges = next_pass(edges, _simplified(between_groups))
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):

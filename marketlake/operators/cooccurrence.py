@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import SaltedRows, fits_broadcast, lookup_join, tiled_join
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, next_pass
 
 # The ranks are written out and checked after each cycle, which cuts their error about 30-fold.
 STEPS_PER_CYCLE = 7
@@ -115,11 +115,12 @@ def _page_rank(members: DataFrame, nodes: DataFrame, damping: float, tolerance:
 
     angles = [math.pi * (k + 0.5) / STEPS_PER_CYCLE for k in range(STEPS_PER_CYCLE)]
     first_guess = floor + damping * F.col("strength") / total_strength
-    ranks = nodes.select("node", first_guess.alias("influence"))
+    ranks = materialize(nodes.select("node", first_guess.alias("influence")))
     for _ in range(MAX_CYCLES):
+        moved = ranks
         for angle in angles:
-            ranks = step(ranks, 1 / (1 - damping * math.cos(angle)))
-        ranks = materialize(step(ranks, 1.0))
+            moved = step(moved, 1 / (1 - damping * math.cos(angle)))
+        ranks = next_pass(ranks, step(moved, 1.0))
         if _is_settled(ranks.join(nodes, "node"), floor, damping, tolerance):
             return ranks
     raise ArithmeticError(f"Influence did not settle to {tolerance} in {MAX_CYCLES} cycles")

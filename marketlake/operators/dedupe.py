@@ -6,7 +6,7 @@ table costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +37,17 @@ def drop_stream_copies(stream: DataFrame, key: str) -> DataFrame:
     """Keep the first of a stream's equal rows that share a numeric key, however far apart.
 
     A stream's `dropDuplicates` sends every copy to the one task that holds the key's state, so
-    the copies within each batch of rows are dropped beforehand, where they are read.
+    the copies within each batch of rows are dropped beforehand, where they are read. Only the
+    keys pass through Python for that.
     """
 
-    def without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+    @F.arrow_udf("boolean")
+    def comes_first(keys: pa.Array) -> pa.Array:
+        firsts = np.zeros(len(keys), bool)
+        firsts[np.unique(keys.to_numpy(), return_index=True)[1]] = True
+        return pa.array(firsts)
 
-    return stream.mapInArrow(without_near_copies, stream.schema).dropDuplicates([key])
+    return stream.where(comes_first.asNondeterministic()(key)).dropDuplicates([key])
 
 
 def last_values(columns: Iterable[str], order: str) -> list[Column]:

@@ -160,21 +160,25 @@ def interval_join(
 ) -> DataFrame:
     """Match each row with the interval of its key in which `start <= day < end`.
 
-    Both sides are bucketed by date, so a row meets only the few intervals near it, and the rows
-    of a hot key are spread over its buckets.
+    Each distinct key and day is matched once, among the few intervals in its bucket of dates. The
+    rows then look up their match, so a hot key is salted even if all its rows are of one day.
     """
 
     def bucket(value: Column) -> Column:
         return F.floor(F.unix_date(value) / INTERVAL_BUCKET_DAYS)
 
+    rows = materialize(rows)
     covered = F.sequence(bucket(F.col(start)), bucket(F.date_sub(end, 1)))
     spans = intervals.where(F.col(start) < F.col(end)).withColumn("_bucket", F.explode(covered))
-    return (
-        rows.withColumn("_bucket", bucket(F.col(day)))
+    matches = (
+        rows.select(key, day, bucket(F.col(day)).alias("_bucket"))
+        .distinct()
         .join(never_broadcast(spans), [key, "_bucket"])
         .where((F.col(start) <= F.col(day)) & (F.col(day) < F.col(end)))
         .drop("_bucket")
     )
+    spread = rows.withColumn("_spread", F.hash(*rows.columns))
+    return lookup_join(spread, matches, [key, day], spread_by="_spread").drop("_spread")
 
 
 def _each_below(count: Column) -> Column:

@@ -26,9 +26,9 @@ def refine_clusters(rows: DataFrame, features: Sequence[Column], start: Column,
         was_full = len(centres) == k
         centres, moved_share = _centres(rows, features, nearest, assignment)
         if moved_share == 0 or (was_full and moved_share <= SETTLED_SHARE):
-            break
+            return assignment
         assignment = nearest
-    return assignment
+    raise ArithmeticError(f"The clusters did not settle in {MAX_PASSES} passes")
 
 
 def _centres(

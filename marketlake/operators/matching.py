@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.dedupe import first_per_key
 from marketlake.operators.joins import union_all, without_keys
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, next_pass
 
 ROWS_IN_TURN = 1_000
 
@@ -31,7 +31,8 @@ def first_come_matching(
         certain = first.intersect(first_by_other).union(_in_turn(pending, key, other_key, order))
         winners = materialize(pending.join(certain, list(order), "left_semi"))
         admitted.append(winners)
-        pending = materialize(without_keys(without_keys(pending, winners, key), winners, other_key))
+        unblocked = without_keys(without_keys(pending, winners, key), winners, other_key)
+        pending = next_pass(pending, unblocked)
     return union_all([pending, *admitted])
 
 

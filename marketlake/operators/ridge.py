@@ -2,23 +2,21 @@
 
 MLlib's linear regression scales its penalty by the spread of the target and drops constant
 features, so it doesn't minimise this plain objective.
+
+The normal equations are solved by conjugate gradients, scaled by their diagonal. The matrix is
+never formed and the vectors are tables, so only a few sums leave the executors in each step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import lookup_join
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, next_pass
 
-# Up to this many features the normal equations are summed in one pass and solved directly.
-MAX_DIRECT_FEATURES = 512
 TOLERANCE = 1e-12
+MAX_STEPS = 1_000
 
 
 def ridge_coefficients(cells: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -26,73 +24,58 @@ def ridge_coefficients(cells: DataFrame, penalty: float = 1.0) -> DataFrame:
 
     `cells` has a `value` for each `row_id` and `feature`. A row stands for `n_examples` examples
     with the same features, whose targets add up to `summed_target`. The result has `n_examples`
-    and `coefficient` per feature. Only sums of the size of the model leave the executors.
+    and `coefficient` per feature. Raises ArithmeticError if the coefficients do not settle.
     """
     cells = materialize(cells)
-    model = (
-        cells.groupBy("feature")
-        .agg(
+    value, residual, direction = F.col("value"), F.col("residual"), F.col("direction")
+    scale = F.sum(F.col("n_examples") * value * value) + penalty
+    moment = F.sum(value * F.col("summed_target"))
+    state = written = materialize(
+        cells.groupBy("feature").agg(
             F.sum("n_examples").alias("n_examples"),
-            F.sum(F.col("value") * F.col("summed_target")).alias("moment"),
+            F.lit(0.0).alias("coefficient"),
+            scale.alias("scale"),
+            moment.alias("residual"),
+            (moment / scale).alias("direction"),
         )
-        .toArrow()
     )
 
-    def per_feature(**columns: np.ndarray) -> DataFrame:
-        table = pa.table({"feature": model["feature"], **columns})
-        return cells.sparkSession.createDataFrame(table)
-
-    size, moments = model.num_rows, model["moment"].to_numpy()
-    indexed = lookup_join(cells, per_feature(i=np.arange(size)), ["feature"], spread_by="row_id")
-    if size <= MAX_DIRECT_FEATURES:
-        solution = np.linalg.solve(_gram_matrix(indexed, size) + penalty * np.eye(size), moments)
-    else:
-        solution = _conjugate_gradient(
-            lambda x: _gram_product(indexed, per_feature(x=x), size) + penalty * x, moments
+    first_error = None
+    for _ in range(MAX_STEPS):
+        written, sums = _with_image(cells, state, penalty, spent=written)
+        first_error = first_error or sums["error"]
+        if sums["error"] <= TOLERANCE**2 * first_error:
+            return written.select("feature", "n_examples", "coefficient")
+        length = sums["error"] / sums["curvature"]
+        next_error = sums["error"] - 2 * length * sums["overlap"] + length**2 * sums["image"]
+        inertia = max(next_error, 0) / sums["error"]
+        state = (
+            written.withColumn("coefficient", F.col("coefficient") + length * direction)
+            .withColumn("residual", residual - length * F.col("image"))
+            .withColumn("direction", residual / F.col("scale") + inertia * direction)
+            .drop("image")
         )
-    return per_feature(n_examples=model["n_examples"].to_numpy(), coefficient=solution)
-
-
-def _gram_matrix(cells: DataFrame, size: int) -> np.ndarray:
-    """X'X. A row has at most `size` cells, so its products are bounded as the matrix is."""
-    sums = (
-        cells.groupBy("row_id", "n_examples")
-        .agg(F.collect_list(F.struct("i", "value")).alias("cells"))
-        .withColumn("a", F.explode("cells"))
-        .withColumn("b", F.explode("cells"))
-        .groupBy(F.col("a.i").alias("i"), F.col("b.i").alias("j"))
-        .agg(F.sum(F.col("n_examples") * F.col("a.value") * F.col("b.value")).alias("total"))
-        .toArrow()
+    raise ArithmeticError(f"The coefficients did not settle in {MAX_STEPS} steps")
+
+
+def _with_image(
+    cells: DataFrame, state: DataFrame, penalty: float, spent: DataFrame
+) -> tuple[DataFrame, dict[str, float]]:
+    """Add `image`, the matrix times `direction`, and take the inner products that a step needs."""
+    value, residual, direction, image = map(F.col, ("value", "residual", "direction", "image"))
+    products = (
+        lookup_join(cells, state.select("feature", "direction"), ["feature"], spread_by="row_id")
+        .withColumn("prediction", F.sum(value * direction).over(Window.partitionBy("row_id")))
+        .groupBy("feature")
+        .agg(F.sum(F.col("n_examples") * value * F.col("prediction")).alias("image"))
     )
-    gram = np.zeros((size, size))
-    gram[sums["i"].to_numpy(), sums["j"].to_numpy()] = sums["total"].to_numpy()
-    return gram
-
-
-def _gram_product(cells: DataFrame, vector: DataFrame, size: int) -> np.ndarray:
-    """X'X times a vector, without forming the matrix."""
-    predictions = (
-        lookup_join(cells, vector, ["feature"], spread_by="row_id")
-        .groupBy("row_id")
-        .agg(F.sum(F.col("value") * F.col("x")).alias("prediction"))
-    )
-    sums = (
-        cells.join(predictions, "row_id")
-        .groupBy("i")
-        .agg(F.sum(F.col("n_examples") * F.col("value") * F.col("prediction")).alias("total"))
-        .toArrow()
-    )
-    product = np.zeros(size)
-    product[sums["i"].to_numpy()] = sums["total"].to_numpy()
-    return product
-
-
-def _conjugate_gradient(times: Callable[[np.ndarray], np.ndarray], goal: np.ndarray) -> np.ndarray:
-    """Solve `times(x) = goal` for a positive definite `times`."""
-    solution, residual, direction = np.zeros_like(goal), goal, goal
-    while np.linalg.norm(residual) > TOLERANCE * np.linalg.norm(goal):
-        image, error = times(direction), residual @ residual
-        length = error / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        direction = residual + (residual @ residual) / error * direction
-    return solution
+    terms = {
+        "error": residual * residual / F.col("scale"),
+        "overlap": residual * image / F.col("scale"),
+        "image": image * image / F.col("scale"),
+        "curvature": direction * image,
+    }
+    sums = Observation()
+    totals = [F.zeroifnull(F.sum(term)).alias(name) for name, term in terms.items()]
+    state = state.join(products, "feature").withColumn("image", image + penalty * direction)
+    return next_pass(spent, state.observe(sums, *totals)), sums.get

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from marketlake.sources.files import locate
 
@@ -20,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"marketlake-{uuid.uuid4().hex}"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -29,7 +31,23 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage. The result lasts as long as the application."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
+    folder = scratch_folder(rows.sparkSession)
+    written = _write_and_read(rows, folder, rows.sparkSession)
+    _materialized[written] = folder
+    return written
+
+
+def release(rows: DataFrame) -> None:
+    """Free a result of `materialize` that nothing will read again."""
+    system, location = locate(rows.sparkSession, _materialized.pop(rows))
+    system.delete(location, True)
+
+
+def next_pass(spent: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize `rows` in place of the result `spent`, so that a loop piles nothing up."""
+    written = materialize(rows)
+    release(spent)
+    return written
 
 
 @contextmanager
@@ -43,6 +61,17 @@ def held(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFr
         yield _write_and_read(rows, folder, spark)
 
 
+@contextmanager
+def held_with_summary(
+    rows: DataFrame, aggregates: Mapping[str, Column]
+) -> Iterator[tuple[DataFrame, dict]]:
+    """Like `held`, with `aggregates` of the rows that are gathered while they are written."""
+    seen = Observation()
+    observed = rows.observe(seen, *(value.alias(name) for name, value in aggregates.items()))
+    with held(observed) as written:
+        yield written, seen.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Let all that is materialized in the block go with it, so that a stream piles nothing up."""

@@ -82,6 +82,17 @@ def test_interval_join_includes_the_start_and_not_the_end():
     assert_same_rows(rows_of(joined), expected)
 
 
+def test_interval_join_spreads_one_key_on_one_day_over_all_tasks(at_scale):
+    joined = joins.interval_join(
+        simple_frame("key string, day date, id int", [("k", day(1), n) for n in range(4_000)]),
+        simple_frame("key string, start date, end date", [("k", day(0), day(2))]),
+        *("key", "day", "start", "end"),
+    )
+    sizes = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 4_000
+    assert len(sizes) == 4 and max(sizes) < 1_500
+
+
 def test_a_chosen_row_keeps_its_own_nulls():
     rows = simple_frame(
         "key string, stamp int, id int, note string",
@@ -224,22 +235,41 @@ def test_centrality_against_the_solved_equations(at_scale, baskets):
     assert influence == pytest.approx(exact, rel=1e-3)
 
 
-@pytest.mark.parametrize("max_direct_features", [512, 0])
-def test_ridge_against_the_solved_equations(monkeypatch, max_direct_features):
-    monkeypatch.setattr(ridge, "MAX_DIRECT_FEATURES", max_direct_features)
-    chance = np.random.default_rng(6)
-    x = chance.normal(size=(30, 3)) * (chance.random((30, 3)) < 0.6)
-    targets = [chance.normal(size=1 + row % 3) for row in range(30)]
+def ridge_problem(n_features: int):
+    """Cells with a few features in each row, and the rows that their closed form gives."""
+    chance, shape = np.random.default_rng(6), (10 * n_features, n_features)
+    x = chance.normal(size=shape) * (chance.random(shape) < 1.8 / n_features)
+    targets = [chance.normal(size=1 + row % 3) for row in range(len(x))]
     cells = simple_frame(
         "row_id long, feature string, value double, n_examples long, summed_target double",
         [(r, f"f{c}", x[r, c], len(targets[r]), targets[r].sum()) for r, c in zip(*x.nonzero())],
     )
     examples = np.repeat(x, [len(target) for target in targets], axis=0)
-    exact = np.linalg.solve(examples.T @ examples + np.eye(3), examples.T @ np.concatenate(targets))
-    expected = [(f"f{c}", int((examples[:, c] != 0).sum()), float(exact[c])) for c in range(3)]
+    gram = examples.T @ examples + np.eye(n_features)
+    exact = np.linalg.solve(gram, examples.T @ np.concatenate(targets))
+    counts = (examples != 0).sum(axis=0)
+    return cells, [(f"f{c}", int(counts[c]), float(exact[c])) for c in range(n_features)]
+
+
+@pytest.mark.parametrize("n_features", [3, 600])
+def test_ridge_against_the_solved_equations(n_features):
+    cells, expected = ridge_problem(n_features)
     assert_same_rows(rows_of(ridge.ridge_coefficients(cells)), expected)
 
 
+def test_ridge_of_no_cells_has_no_coefficients():
+    assert ridge.ridge_coefficients(ridge_problem(3)[0].where("row_id < 0")).isEmpty()
+
+
+def test_fits_that_do_not_settle_say_so(monkeypatch):
+    monkeypatch.setattr(ridge, "MAX_STEPS", 2)
+    monkeypatch.setattr("marketlake.operators.kmeans.MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="2 steps"):
+        ridge.ridge_coefficients(ridge_problem(3)[0])
+    with pytest.raises(ArithmeticError, match="1 passes"):
+        refine_clusters(simple_frame("x double", [(0.0,), (9.0,)]), [F.col("x")], F.lit(0), k=2)
+
+
 def test_kmeans_fills_clusters_that_start_empty():
     points = [(float(centre + n),) for centre in (0, 100, 1_000) for n in range(5)]
     rows = simple_frame("x double", points)
