@@ -21,12 +21,14 @@ from marketlake.plans import (
     file_runs,
     ingest,
     master_data,
+    news_repair,
     provision,
 )
 from marketlake.schemas import BAR_FEED, COMPANY_FEED, DAILY_FEEDS, MASTER_FEEDS, NEWS_FEED
 from marketlake.session import build_session
 from marketlake.sources.database import Database
 from marketlake.sources.dataset import Dataset
+from marketlake.sources.lake import Lake
 from marketlake.sources.landing import read_landing
 from marketlake.sources.payloads import ARRAY_PAYLOADS, STAGED_COMPANIES
 from marketlake.sources.warehouse import Warehouse
@@ -49,6 +51,9 @@ ARGUMENTS = {
     "feeds": {"help": "a folder that holds the feeds as Parquet"},
     "folder": {"help": "a folder of extracts; reports and analyses also take a warehouse's root"},
     "history": {"help": "a folder of extracts whose stored tables to import"},
+    "with_news": {"action": "store_true", "help": "import its stored news too"},
+    "lake": {"help": "a typed lake; a warehouse's own is the folder `lake` under its root"},
+    "source": {"help": "a Parquet lake under the providers' column names"},
     "run_date": {"type": date.fromisoformat, "help": "today by default; repeat it to finish a run"},
     "first_day": {"type": date.fromisoformat, "help": "the first batch date to load"},
     "last_day": {"type": date.fromisoformat, "help": "the last batch date to load"},
@@ -60,14 +65,19 @@ ARGUMENTS = {
     "compact": {"action": "store_true", "help": "then fold all changes into the table's body"},
     "output": {"help": "write the whole result to this new Parquet folder"},
     "rows": {"type": int, "help": "how many rows to print"},
+    "sql_file": {"help": "a file with a Spark SQL query to run in place of the usual one"},
     "url": {"help": "a JDBC URL"},
     "options_file": {"type": Path, "help": "a local JSON file of JDBC options, such as the login"},
 }
 
 
-def init(spark: SparkSession, root: str, history: str | None = None) -> None:
+def init(
+    spark: SparkSession, root: str, history: str | None = None, with_news: bool = False
+) -> None:
     """Create the tables that don't exist yet."""
-    provision.create_tables(Warehouse(spark, root), Dataset(spark, history) if history else None)
+    extracts = Dataset(spark, history) if history else None
+    only = provision.FULL_HISTORY if with_news else provision.USUAL_HISTORY
+    provision.create_tables(Warehouse(spark, root), extracts, only)
 
 
 def reset(spark: SparkSession, root: str) -> None:
@@ -105,11 +115,52 @@ def load_news_files(
 
 def ingest_files(spark: SparkSession, root: str, landing: str, feed: str) -> None:
     """Parse a feed's landed files into the lake, and no further."""
-    lake, landed = Warehouse(spark, root).lake, read_landing(spark, landing, feed)
+    lake = Warehouse(spark, root).lake
     if feed == STAGED_COMPANIES.feed:
-        ingest.convert_staged_companies(lake, landed)
+        ingest.convert_staged_companies(lake, landing)
     else:
-        ingest.ingest_files(lake, landed, ARRAY_PAYLOADS[feed])
+        ingest.ingest_files(lake, read_landing(spark, landing, feed), ARRAY_PAYLOADS[feed])
+
+
+def import_lake(spark: SparkSession, source: str, lake: str) -> None:
+    """Bring existing Parquet files of bars and news into a typed lake."""
+    ingest.import_provider_lake(Lake(spark, lake), source)
+
+
+def load_lake(
+    spark: SparkSession,
+    root: str,
+    lake: str,
+    first_day: date = date.min,
+    last_day: date = date.max,
+) -> None:
+    """Load a range of days of bars and news from a lake, such as the days that a run missed."""
+    file_runs.load_lake(Warehouse(spark, root), Lake(spark, lake), first_day, last_day)
+
+
+def extract_companies(
+    spark: SparkSession,
+    root: str,
+    run_date: date | None = None,
+    url: str | None = None,
+    options_file: Path | None = None,
+    sql_file: str | None = None,
+) -> None:
+    """Write a day's new listings to the lake, from the master tables or from a database."""
+    master = _database(spark, url, options_file) if url else None
+    company_dimension.extract_delta(
+        Warehouse(spark, root), run_date or date.today(), sql_file=sql_file, master=master
+    )
+
+
+def load_company_delta(spark: SparkSession, root: str, run_date: date | None = None) -> None:
+    """Append a day's extracted listings, by default the newest, to the company dimension."""
+    company_dimension.append_delta(Warehouse(spark, root), run_date)
+
+
+def repair_news(spark: SparkSession, root: str) -> None:
+    """Merge the copies of each stored article, and remove repeated and dangling news facts."""
+    news_repair.repair_news(Warehouse(spark, root))
 
 
 def load_master_feeds(
@@ -183,8 +234,7 @@ def sync_database(
     spark: SparkSession, landing: str, url: str, options_file: Path | None = None
 ) -> None:
     """Insert the unseen listings of the newest staged company files into a database."""
-    landed = read_landing(spark, landing, STAGED_COMPANIES.feed, newest_only=True)
-    database_sync.sync_staged_companies(_database(spark, url, options_file), landed)
+    database_sync.sync_staged_companies(_database(spark, url, options_file), landing)
 
 
 def query(
@@ -214,6 +264,11 @@ COMMANDS = (
     load_bar_files,
     load_news_files,
     ingest_files,
+    import_lake,
+    load_lake,
+    extract_companies,
+    load_company_delta,
+    repair_news,
     load_master_feeds,
     load_daily_feeds,
     replay,

@@ -66,11 +66,20 @@ def current_version(rows: DataFrame, companies: DataFrame) -> DataFrame:
     return lookup_join(rows, versions, ["ticker"], spread_by="seq", how="left")
 
 
-def version_on_batch_date(rows: DataFrame, companies: DataFrame) -> DataFrame:
-    """Point rows to the version of their ticker that was current at the end of their batch date."""
+def highest_version_then(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """`highest_version` among the versions known by the end of each row's batch date."""
+    return _version_on_batch_date(rows, companies, ranked_by="company_id")
+
+
+def current_version_then(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """`current_version` among the versions known by the end of each row's batch date."""
+    return _version_on_batch_date(rows, companies, ranked_by="loaded_at")
+
+
+def _version_on_batch_date(rows: DataFrame, companies: DataFrame, ranked_by: str) -> DataFrame:
     day_end = F.col("batch_date").cast("timestamp_ntz") + F.expr("INTERVAL '86399.999999' SECOND")
     versions = companies.select("ticker", "loaded_at", "company_id")
-    return as_of_join(rows, versions, "ticker", at=day_end, since="loaded_at", spread_by="seq")
+    return as_of_join(rows, versions, "ticker", day_end, "loaded_at", "seq", ranked_by)
 
 
 def only_known_tickers(rows: DataFrame, companies: DataFrame, spread_by: str = "seq") -> DataFrame:

@@ -1,67 +1,39 @@
-"""Typed values from JSON, by way of Spark's variant type.
-
-Unlike the JSON reader, a variant tells `T` from `t` in any session, and one bad value costs
-neither its record nor its file.
-"""
+"""Typed columns from JSON values that were read as text. One bad value costs only itself."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import finite_number, whole_number
 
-# Where a text's own value lies in the result of `parse_document`.
-ROOT = "$[0]"
-
-_END_MARK = "end of document"
-
-
-def parse_document(text: Column) -> Column:
-    """Parse `text` followed by a mark.
-
-    Spark's parser stops after the first value and ignores the rest, so only reaching the mark
-    shows that all of `text` is one JSON value.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
-
-
-def is_valid(document: Column) -> Column:
-    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
-
-
-def is_object(document: Column) -> Column:
-    return is_valid(document) & F.try_variant_get(document, ROOT, "struct<>").isNotNull()
-
 
 @dataclass(frozen=True)
 class JsonType:
-    """How to read a value: extract it as `raw`, then `convert` it to `sql` or to null."""
+    """How to read a value: in the shape `raw`, with text for scalars, then `convert` it to `sql`."""
 
-    raw: str
+    raw: pa.DataType
     sql: str
     convert: Callable[[Column], Column]
 
 
-def _scalar_text(value: Column) -> Column:
-    """A string's text, or a bare number's digits. Lists and objects are no text."""
-    text = value.try_cast("string")
-    is_nested = text.substr(1, 1).isin("[", "{") & (F.to_json(value) == text)
-    return F.when(~is_nested, text)
+def _flag(raw: Column) -> Column:
+    return F.when(raw.isin("true", "false"), raw == "true")
 
 
-TEXT = JsonType("variant", "string", _scalar_text)
-NUMBER = JsonType("string", "double", finite_number)
-WHOLE_NUMBER = JsonType("string", "bigint", whole_number)
-FLAG = JsonType("string", "boolean", lambda raw: F.when(raw.isin("true", "false"), raw == "true"))
+TEXT = JsonType(pa.string(), "string", lambda raw: raw)
+NUMBER = JsonType(pa.string(), "double", finite_number)
+WHOLE_NUMBER = JsonType(pa.string(), "bigint", whole_number)
+FLAG = JsonType(pa.string(), "boolean", _flag)
 
 
 def list_of(item: JsonType) -> JsonType:
     return JsonType(
-        f"array<{item.raw}>", f"array<{item.sql}>", lambda raw: F.transform(raw, item.convert)
+        pa.list_(item.raw), f"array<{item.sql}>", lambda raw: F.transform(raw, item.convert)
     )
 
 
@@ -70,6 +42,6 @@ def object_of(**fields: JsonType) -> JsonType:
         values = [kind.convert(raw[name]).alias(name) for name, kind in fields.items()]
         return F.when(raw.isNotNull(), F.struct(*values))
 
-    raw_fields = ",".join(f"{name}:{kind.raw}" for name, kind in fields.items())
+    raw = pa.struct([(name, kind.raw) for name, kind in fields.items()])
     sql_fields = ",".join(f"{name}:{kind.sql}" for name, kind in fields.items())
-    return JsonType(f"struct<{raw_fields}>", f"struct<{sql_fields}>", convert)
+    return JsonType(raw, f"struct<{sql_fields}>", convert)

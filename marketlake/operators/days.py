@@ -14,15 +14,26 @@ Day = date | str
 
 def days_in(rows: DataFrame, column: str) -> list[str]:
     """The distinct dates in `column`, oldest first."""
-    days = rows.select(column).dropna().distinct()
-    numbered = days.select(F.unix_date(column), F.col(column).cast("string"))
-    return [day for _, day in sorted(numbered.collect())]
+    return rows.agg(all_days(column)).first()[0]
+
+
+def all_days(column: str | Column) -> Column:
+    """The aggregate behind `days_in`, for a pass that is made anyway."""
+    return F.sort_array(F.collect_set(column)).cast("array<string>")
 
 
 def is_on(column: str, days: Sequence[Day]) -> Column:
-    """Whether `column` is one of `days`, as a list of literals that reaches the file scan."""
-    literals = ", ".join(f"DATE'{day}'" for day in days)
-    return F.expr(f"{column} IN ({literals})") if days else F.lit(False)
+    """Whether `column` is one of `days`, as a list of literals that reaches the file scan.
+
+    On their way to a scan the ten days that the Gregorian reform skipped turn into another date.
+    So the scan is also asked for that gap as a range, and the day numbers decide.
+    """
+    if not days:
+        return F.lit(False)
+    dates = ", ".join(f"DATE'{day}'" for day in days)
+    numbers = ", ".join(f"unix_date(DATE'{day}')" for day in days)
+    in_gap = f"{column} > DATE'1582-10-04' AND {column} < DATE'1582-10-15'"
+    return F.expr(f"({column} IN ({dates}) OR {in_gap}) AND unix_date({column}) IN ({numbers})")
 
 
 def months_of(days: Sequence[Day]) -> set[str]:

@@ -64,12 +64,19 @@ class SplitWindow:
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: str, at: Column, since: str, spread_by: str
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    at: Column,
+    since: str,
+    spread_by: str,
+    ranked_by: str | None = None,
 ) -> DataFrame:
     """Give each row the columns of its key's version in force at the time `at`, or nulls.
 
     That is the version with the latest `since` not after `at`; a null `since` is before all
     times, and ties go to the version that is greatest in its other columns, in their order.
+    With `ranked_by`, that column chooses among the versions up to `at`, in place of `since`.
     Versions and rows are merged into one timeline, so the work is that of a sort, however many
     of either a key has. `spread_by` tells apart the rows of one key and time.
     """
@@ -80,7 +87,7 @@ def as_of_join(
                 key,
                 F.col(since).alias("_at"),
                 F.lit(False).alias("_is_row"),
-                F.struct(since, *attributes).alias("_version"),
+                F.struct(F.col(ranked_by or since).alias("_rank"), *attributes).alias("_version"),
             ),
             rows.withColumns({"_at": at, "_is_row": F.lit(True)}),
         ]

@@ -29,7 +29,11 @@ def any_longer(limits: Mapping[str, int]) -> Column:
 def screen(rows: DataFrame, rules: Rules) -> DataFrame:
     """Set `reject_reason` to the name of the first rule that a row breaks, or null."""
     reasons = [F.when(broken, name) for name, broken in rules.items()]
-    return rows.withColumn(REASON, F.coalesce(*reasons))
+    return rows.withColumn(REASON, F.coalesce(*reasons)).withMetadata(REASON, {"rules": [*rules]})
+
+
+def possible_reasons(screened: DataFrame) -> list[str]:
+    return screened.schema[REASON].metadata["rules"]
 
 
 def accepted(screened: DataFrame) -> DataFrame:

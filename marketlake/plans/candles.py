@@ -9,12 +9,12 @@ from marketlake.concurrency import together
 from marketlake.domain.bars import screen_bars, to_candles, with_trade_date
 from marketlake.domain.companies import VersionRule, highest_version
 from marketlake.functions.dates import date_key
-from marketlake.operators.days import days_in
+from marketlake.operators.days import all_days
 from marketlake.operators.dedupe import last_values
-from marketlake.operators.joins import lookup_join
+from marketlake.operators.joins import lookup_join, never_broadcast
 from marketlake.operators.rules import rejected
 from marketlake.plans.calendar import add_dates
-from marketlake.plans.load_report import LoadReport, report_on
+from marketlake.plans.load_report import LoadReport, held_batch
 from marketlake.schemas import (
     BAR_BATCH,
     DIM_COMPANIES,
@@ -25,7 +25,8 @@ from marketlake.schemas import (
     Field,
     TableSpec,
 )
-from marketlake.sources.scratch import held
+from marketlake.sources.scratch import held_with_summary
+from marketlake.sources.tables import UpsertTable
 from marketlake.sources.warehouse import Warehouse
 
 DAILY_CANDLES = TableSpec(
@@ -40,11 +41,15 @@ DAILY_CANDLES = TableSpec(
         Field("outcome", required=True),
         Field("n_superseded", "bigint", required=True),
         Field("seq", "bigint"),
+        Field("candle_id", "bigint"),
     ),
     key=("ticker", "trade_date"),
     dated_by="trade_date",
 )
 
+# The highest candle id of each merge that has finished with the candle fact.
+MERGED_CANDLES = TableSpec("merged_candles", (Field("candle_id", "bigint"),), key=("candle_id",))
+
 _FIGURES = ("volume", *PRICES, "n_trades", "is_otc")
 
 
@@ -57,10 +62,8 @@ def load_bars(
     keeps its id. Rejected bars go to `rejected_bars`, and are counted by reason in the report.
     """
     companies = warehouse.read(DIM_COMPANIES)
-    with held(screen_bars(BAR_BATCH.conform(bars), companies, version)) as screened:
-        days, report = together(
-            lambda: days_in(screened, "batch_date"), lambda: report_on(FACT_CANDLES.name, screened)
-        )
+    screened = screen_bars(BAR_BATCH.conform(bars), companies, version)
+    with held_batch(FACT_CANDLES.name, screened) as (screened, days, report):
         if days:
             add_dates(warehouse, days)
             candles = to_candles(screened).withColumn("time_id", date_key(F.col("batch_date")))
@@ -74,48 +77,47 @@ def load_bars(
 def merge_corrections(warehouse: Warehouse, feed: DataFrame) -> None:
     """Upsert the feed's bars into `daily_candles`, where the latest bar of a ticker's day wins.
 
-    The table is filled from the candle fact on first use. After that a merge reads only the days
-    that the feed touches and writes only the rows that it changes. Nothing stored is overwritten,
-    so a stop loses nothing, and bars no later than a day's stored one are ignored.
+    Each merge first folds in the candles stored since the last one; on a day without a bar, the
+    latest of those wins. It reads only the days that it touches and writes only the rows that it
+    changes. Nothing is overwritten, so a stop loses nothing, and no record counts twice.
     """
-    table = warehouse.upsert_table(DAILY_CANDLES)
+    table, merged = warehouse.upsert_table(DAILY_CANDLES), warehouse.table(MERGED_CANDLES)
     companies = warehouse.read(DIM_COMPANIES)
-    if not table.exists():
-        table.upsert(_one_candle_per_day(warehouse.read(FACT_CANDLES), companies))
-
-    loading = with_trade_date(to_candles(screen_bars(feed, companies)))
-    with held(loading.select(*DAILY_CANDLES.key, *_FIGURES, "seq")) as bars:
-        changed = _winning_bars(bars, table.read(days_in(bars, "trade_date")))
-        table.upsert(changed.withColumn("revision", F.col("seq")))
-
-
-def _one_candle_per_day(candles: DataFrame, companies: DataFrame) -> DataFrame:
-    last_candle = last_values(_FIGURES, "candle_id")
-    return (
-        with_trade_date(candles.fillna({"is_otc": False}))
-        .groupBy("company_id", "trade_date")
-        .agg(*last_candle, F.count("*").alias("n_candles"))
-        .join(companies.select("company_id", "ticker"), "company_id")
-        .groupBy(*DAILY_CANDLES.key)
-        .agg(*last_candle, (F.sum("n_candles") - 1).alias("n_superseded"))
-        .withColumn("outcome", F.lit("kept"))
-    )
-
-
-def _winning_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    key = DAILY_CANDLES.key
-    stored = stored.select(
-        *key, F.col("seq").alias("stored_seq"), (F.col("n_superseded") + 1).alias("n_stored")
-    )
-    return (
-        lookup_join(bars, stored, key, spread_by="seq", how="left")
-        .where(F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq")))
-        .groupBy(*key, "n_stored")
-        .agg(*last_values(_FIGURES, "seq"), F.count("*").alias("n_bars"))
-        .withColumns(
-            {
-                "outcome": F.when(F.col("n_stored").isNull(), "inserted").otherwise("replaced"),
-                "n_superseded": F.zeroifnull("n_stored") + F.col("n_bars") - 1,
-            }
+
+    candles = warehouse.read(FACT_CANDLES).fillna({"is_otc": False})
+    if (last_merged := merged.read().agg(F.max("candle_id")).first()[0]) is not None:
+        candles = candles.where(F.col("candle_id") > last_merged)
+    tickers = companies.select("company_id", "ticker")
+    _fold_in(table, lookup_join(candles, tickers, ["company_id"], "candle_id"), "candle_id")
+    merged.append(candles.agg(F.max("candle_id").alias("candle_id")))
+
+    _fold_in(table, to_candles(screen_bars(feed, companies)), "seq")
+
+
+def _fold_in(table: UpsertTable, records: DataFrame, order: str) -> None:
+    """Merge candles, in the `order` of `candle_id`, or bars, in that of `seq`.
+
+    A stored row has the highest of both that it has seen, and records up to those are passed over.
+    """
+    key = list(DAILY_CANDLES.key)
+    records = with_trade_date(records).select(*key, *_FIGURES, order)
+    with held_with_summary(records, {"days": all_days("trade_date")}) as (records, found):
+        stored = table.read(found["days"]).select(*key, F.struct("*").alias("old"))
+        seen = stored.select(*key, F.col("old")[order].alias("seen"))
+        days = (
+            lookup_join(records, seen, key, spread_by=order, how="left")
+            .where(F.isnull("seen") | (F.col(order) > F.col("seen")))
+            .groupBy(key)
+            .agg(*last_values(_FIGURES, order), F.count("*").alias("n_new"))
+            .join(never_broadcast(stored), key, "left")
+        )
+        (other,) = {"seq", "candle_id"} - {order}
+        old_wins = F.lit(order == "candle_id") & F.isnotnull("old.seq")
+        figures = {name: F.when(old_wins, F.col("old")[name]).otherwise(F.col(name)) for name in _FIGURES}
+        outcome = F.when(F.isnull("seq"), "kept").when(F.isnull("candle_id"), "inserted")
+        n_superseded = F.coalesce("old.n_superseded", F.lit(-1)) + F.col("n_new")
+        table.upsert(
+            days.withColumns({**figures, other: F.col("old")[other]})
+            .withColumn("outcome", outcome.otherwise("replaced"))
+            .withColumns({"n_superseded": n_superseded, "revision": n_superseded})
         )
-    )

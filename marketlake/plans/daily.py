@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.concurrency import together
-from marketlake.domain.companies import version_on_batch_date
+from marketlake.domain.companies import current_version_then, highest_version_then
 from marketlake.operators.days import days_in, is_on
-from marketlake.operators.joins import never_broadcast, union_all, without_keys
+from marketlake.operators.joins import lookup_join, never_broadcast, union_all, without_keys
 from marketlake.operators.rules import REASON
 from marketlake.plans import company_dimension
 from marketlake.plans.candles import load_bars
@@ -65,8 +65,8 @@ def replay_history(
     reports.append(company_dimension.append_versions(warehouse, versions, run_date))
 
     bar_report, news_reports = together(
-        lambda: load_bars(warehouse, bars, version_on_batch_date),
-        lambda: load_news(warehouse, news, version_on_batch_date),
+        lambda: load_bars(warehouse, bars, highest_version_then),
+        lambda: load_news(warehouse, news, current_version_then),
     )
     return [*reports, bar_report, *news_reports]
 
@@ -81,15 +81,15 @@ def ledger(warehouse: Warehouse, days: list[str] | None = None) -> DataFrame:
     Imported history isn't counted, and a rejected record that loaded later isn't left out.
     """
     candles = warehouse.read(schemas.FACT_CANDLES, days).where(F.col("seq").isNotNull())
-    articles = warehouse.read(schemas.DIM_NEWS, days)
+    articles = warehouse.read(schemas.DIM_NEWS, days).where(F.col("seq").isNotNull())
     rejected_bars = warehouse.read(schemas.REJECTED_BARS, days)
     rejected_news = warehouse.read(schemas.REJECTED_NEWS, days)
     return count_each(
         "batch_date",
         n_candles=candles,
         n_articles=articles,
-        n_tags=warehouse.read(schemas.FACT_NEWS_TOPICS, days),
-        n_mentions=warehouse.read(schemas.FACT_NEWS_COMPANIES, days),
+        n_tags=warehouse.read(schemas.FACT_NEWS_TOPICS, days).dropna(subset="entry_no"),
+        n_mentions=warehouse.read(schemas.FACT_NEWS_COMPANIES, days).dropna(subset="entry_no"),
         n_bars_dropped=without_keys(rejected_bars, never_broadcast(candles), ORIGIN),
         n_news_dropped=without_keys(rejected_news, never_broadcast(articles), ORIGIN),
     )
@@ -119,6 +119,40 @@ def articles_with_fact_counts(warehouse: Warehouse) -> DataFrame:
     return articles.fillna(0, ["n_tags", "n_mentions"])
 
 
+def rows_from_files(warehouse: Warehouse) -> DataFrame:
+    """Every candle, article and news fact that came from a landed file, traced to its record."""
+    candles, articles = (
+        warehouse.read(spec).dropna(subset="file_id").withColumn("entry_no", F.lit(0))
+        for spec in (schemas.FACT_CANDLES, schemas.DIM_NEWS)
+    )
+    origins = never_broadcast(articles.select("news_id", *ORIGIN))
+    tags, mentions = (warehouse.read(spec).join(origins, "news_id") for spec in schemas.NEWS_FACTS)
+    tags = lookup_join(tags, warehouse.read(schemas.DIM_TOPICS), ["topic_id"], spread_by="news_id")
+
+    def traced(spec: schemas.TableSpec, rows: DataFrame, measure: str, *links: str) -> DataFrame:
+        return rows.select(
+            F.lit(spec.name).alias("table_name"),
+            "file_id",
+            F.col("seq").cast("int").alias("item_no"),
+            "entry_no",
+            "batch_date",
+            F.col(spec.id).alias("row_id"),
+            *links,
+            F.col(measure).alias("measure"),
+        )
+
+    rows = union_all(
+        [
+            traced(schemas.FACT_CANDLES, candles, "close_price", "company_id"),
+            traced(schemas.DIM_NEWS, articles, "sentiment_score"),
+            traced(schemas.FACT_NEWS_TOPICS, tags, "relevance_score", "news_id", "topic_id", "topic_name"),
+            traced(schemas.FACT_NEWS_COMPANIES, mentions, "relevance_score", "news_id", "company_id"),
+        ]
+    )
+    last = ["news_id", "company_id", "topic_id", "topic_name", "measure"]
+    return rows.select(*(name for name in rows.columns if name not in last), *last)
+
+
 def count_each(key: str, **frames: DataFrame) -> DataFrame:
     """Per key, one column with the number of its rows in each frame, all in a single shuffle."""
     rows = union_all(

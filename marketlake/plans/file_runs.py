@@ -1,33 +1,42 @@
-"""The regular runs, each from the landing folders through the lake into the warehouse."""
+"""The regular runs, each from the landing folders through the lake into the warehouse.
+
+A record is known by its file and its place there. When a file is written again, its unchanged
+records keep their rows and ids, and the rows of changed or vanished records are retired.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.concurrency import together
+from marketlake.operators.days import days_in
+from marketlake.operators.joins import lookup_join, never_broadcast, without_keys
 from marketlake.operators.keys import with_new_ids
 from marketlake.plans import ingest
 from marketlake.plans.candles import load_bars
 from marketlake.plans.load_report import LoadReport
 from marketlake.plans.master_data import refresh_master_data
 from marketlake.plans.news import load_news
+from marketlake.schemas import DIM_NEWS, FACT_CANDLES, LOADED_PAGES, NEWS_FACTS, ORIGIN, TableSpec
 from marketlake.sources import payloads
-from marketlake.sources.landing import PAGE_LIMIT, read_landing
+from marketlake.sources.lake import Lake
+from marketlake.sources.landing import PAGE_LIMIT, Landing, choose_pages, chosen_files, read_landing
 from marketlake.sources.payloads import Payload
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import held, materialize
 from marketlake.sources.warehouse import Warehouse
 
-# The root of the landing folders, or a table of their files.
-Landing = str | DataFrame
+_FOLDER_DAY = ["folder", "batch_date"]
 
 
 def run_master_files(warehouse: Warehouse, landing: Landing, run_date: date) -> list[LoadReport]:
     """The monthly run on each folder's newest market and company file."""
 
     def as_feed(payload: Payload) -> DataFrame:
-        records = _publish_newest(warehouse, landing, payload)
+        records = _publish_newest(warehouse, landing, payload).records
         arrival = ["batch_date", "folder", "file_name", "item_no"]
         return materialize(with_new_ids(records, "seq", arrival))
 
@@ -39,23 +48,103 @@ def run_master_files(warehouse: Warehouse, landing: Landing, run_date: date) ->
 
 def run_bar_files(warehouse: Warehouse, landing: Landing) -> LoadReport:
     """The daily price run on each folder's newest bar file. An empty day loads nothing."""
-    bars = _publish_newest(warehouse, landing, payloads.BARS)
-    return load_bars(warehouse, bars.withColumnRenamed("item_no", "seq"))
+    published = _publish_newest(warehouse, landing, payloads.BARS)
+    return _load_bar_files(warehouse, published.files.dropna(subset="n_records"), published.records)
 
 
 def run_news_files(
     warehouse: Warehouse, landing: Landing, since: date | None = None, page_limit: int = PAGE_LIMIT
 ) -> list[LoadReport]:
-    """The daily news run on the pages of every batch date, or of those from `since` on."""
-    if isinstance(landing, str):
-        landing = read_landing(warehouse.spark, landing, payloads.NEWS.feed, since=since)
-    elif since:
-        landing = landing.where(landing["batch_date"] >= since)
-    items = ingest.publish_news_days(warehouse.lake, landing, page_limit)
-    return load_news(warehouse, items.withColumnRenamed("item_no", "seq"))
+    """The daily news run on the days for which a folder has a new or rewritten page, however late.
+
+    No other day's files are opened. `since` is the first batch date to look at.
+    """
+    loaded = warehouse.table(LOADED_PAGES)
+
+    def of_changed_days(listing: DataFrame) -> DataFrame:
+        listing = listing.where(F.col("batch_date") >= since) if since else listing
+        changed = without_keys(listing, loaded.read(), LOADED_PAGES.key)
+        return listing.join(changed.select(_FOLDER_DAY), _FOLDER_DAY, "left_semi")
+
+    pages = chosen_files(warehouse.spark, landing, payloads.NEWS.feed, of_changed_days)
+    published = ingest.publish_news_days(warehouse.lake, pages, page_limit)
+    # While one of its pages is unreadable, a day's articles are not known to be outdated.
+    in_doubt = published.files.where(F.isnull("n_records"))
+    settled = without_keys(published.files, in_doubt, _FOLDER_DAY)
+    reports = _load_pages(warehouse, settled, published.records)
+    loaded.insert_missing(published.files)
+    return reports
+
+
+def load_lake(
+    warehouse: Warehouse,
+    lake: Lake,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    page_limit: int = PAGE_LIMIT,
+) -> list[LoadReport]:
+    """Load a lake's bars and news from `first_day` to `last_day`, reading no other date.
+
+    This recovers the files that a newer one overtook before the daily run saw them. Records that
+    any run has loaded already add nothing, so ranges may overlap and a stopped load may be repeated.
+    """
+
+    def days_of(payload: Payload) -> list[str]:
+        return [day for day in lake.days(payload.spec) if str(first_day) <= day <= str(last_day)]
+
+    bar_days, news_days = days_of(payloads.BARS), days_of(payloads.NEWS)
+    bars, items = lake.read(payloads.BARS.spec, bar_days), lake.read(payloads.NEWS.spec, news_days)
 
+    def load_bar_days() -> list[LoadReport]:
+        return [_load_bar_files(warehouse, bars, bars)] if bar_days else []
 
-def _publish_newest(warehouse: Warehouse, landing: Landing, payload: Payload) -> DataFrame:
+    def load_news_days() -> list[LoadReport]:
+        if not news_days:
+            return []
+        pages = ingest.published_files(lake, payloads.NEWS.feed, news_days)
+        return _load_pages(warehouse, items, choose_pages(items, page_limit, pages))
+
+    return [report for reports in together(load_bar_days, load_news_days) for report in reports]
+
+
+def _publish_newest(warehouse: Warehouse, landing: Landing, payload: Payload) -> ingest.Publication:
     if isinstance(landing, str):
         landing = read_landing(warehouse.spark, landing, payload.feed, newest_only=True)
     return ingest.publish_newest(warehouse.lake, landing, payload)
+
+
+def _load_bar_files(warehouse: Warehouse, files: DataFrame, records: DataFrame) -> LoadReport:
+    bars = _as_batch(records, payloads.BARS)
+    _retire_outdated(warehouse, FACT_CANDLES, files, bars)
+    return load_bars(warehouse, bars)
+
+
+def _load_pages(warehouse: Warehouse, files: DataFrame, records: DataFrame) -> list[LoadReport]:
+    items = _as_batch(records, payloads.NEWS)
+    _retire_outdated(warehouse, DIM_NEWS, files, items, NEWS_FACTS)
+    return load_news(warehouse, items)
+
+
+def _as_batch(records: DataFrame, payload: Payload) -> DataFrame:
+    return records.withColumns({"seq": F.col("item_no"), "fingerprint": payload.fingerprint()})
+
+
+def _retire_outdated(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    files: DataFrame,
+    batch: DataFrame,
+    dependants: Sequence[TableSpec] = (),
+) -> None:
+    """Retire the rows from `files` that `batch` no longer has, after the facts that point to them."""
+    files = materialize(files.select("file_id", "batch_date").distinct())
+    days = days_in(files, "batch_date")
+    loaded = warehouse.read(spec, days).dropna(subset="file_id")
+    from_files = lookup_join(loaded, files.select("file_id"), ["file_id"], "seq", "left_semi")
+    outdated = from_files.join(never_broadcast(batch), [*ORIGIN, "fingerprint"], "left_anti")
+    with held(outdated.select(spec.id)) as ids:
+        if ids.isEmpty():
+            return
+        for fact in map(warehouse.table, dependants):
+            fact.retire(fact.read(days).join(ids, spec.id, "left_semi"))
+        warehouse.table(spec).retire(ids)

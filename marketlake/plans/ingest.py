@@ -7,26 +7,29 @@ real folders, and returns the records that it published, read back from the lake
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.concurrency import together
-from marketlake.operators.days import days_in
+from marketlake.operators.days import all_days, days_in, is_on
 from marketlake.operators.dedupe import last_per_key
-from marketlake.operators.joins import lookup_join, union_all
+from marketlake.operators.joins import union_all
 from marketlake.schemas import Field, TableSpec
-from marketlake.sources import landing, payloads
+from marketlake.sources import files, landing, payloads
 from marketlake.sources.lake import Lake
 from marketlake.sources.payloads import Payload, files_of, parse_files, records_of
-from marketlake.sources.scratch import held, materialize
+from marketlake.sources.scratch import held, held_with_summary, materialize
 
 logger = logging.getLogger(__name__)
 
 PUBLISHED_PAYLOADS = (payloads.NEWS, payloads.BARS, payloads.COMPANIES)
 
+_FOLDER_MARKS = {"ohlc": payloads.BARS, "bars": payloads.BARS, "news": payloads.NEWS}
+
 # Every landed file that a run took up, as it then was. `n_records` is null if it was unreadable.
 FILE_LOG = TableSpec(
     "files",
@@ -39,6 +42,7 @@ FILE_LOG = TableSpec(
         Field("modified_at", "timestamp_ntz", required=True),
         Field("status", required=True),
         Field("n_records", "bigint"),
+        Field("page_no", "int"),
     ),
     key=("file_id", "modified_at"),
 )
@@ -61,38 +65,65 @@ _FOLDER_DAY = ("batch_date", "folder")
 _SAME_FILE = ("batch_date", "folder", "file_name")
 
 
+@dataclass(frozen=True)
+class Publication:
+    """The `files` that a run took up, as in `FILE_LOG`, and the `records` that they now have."""
+
+    files: DataFrame
+    records: DataFrame
+
+
 def ingest_files(lake: Lake, landed: DataFrame, payload: Payload) -> DataFrame:
     """Publish all of a feed's files, in place of whatever their batch dates held."""
-    with held(parse_files(landing.files_of_feed(landed, payload.feed), payload)) as parsed:
-        return _publish_parsed(lake, payload, parsed, _WHOLE_DAY)
+    parsed = parse_files(landing.files_of_feed(landed, payload.feed), payload)
+    return _publish(lake, payload, parsed, _WHOLE_DAY).records
 
 
-def publish_newest(lake: Lake, landed: DataFrame, payload: Payload) -> DataFrame:
+def publish_newest(lake: Lake, landed: DataFrame, payload: Payload) -> Publication:
     """Publish each folder's newest file of a feed, leaving the records of other files alone."""
-    with held(parse_files(landing.newest_files(landed, payload.feed), payload)) as parsed:
-        return _publish_parsed(lake, payload, parsed, _SAME_FILE)
+    parsed = parse_files(landing.newest_files(landed, payload.feed), payload)
+    return _publish(lake, payload, parsed, _SAME_FILE)
 
 
 def publish_news_days(
     lake: Lake, landed: DataFrame, page_limit: int = landing.PAGE_LIMIT
-) -> DataFrame:
+) -> Publication:
     """Publish the pages that make up each folder's days, in place of those chosen before."""
-    news = payloads.NEWS
-    with held(parse_files(landing.files_of_feed(landed, news.feed), news)) as parsed:
-        chosen = records_of(landing.choose_pages(parsed, page_limit))
-        return _publish_parsed(lake, news, parsed, _FOLDER_DAY, chosen)
+    parsed = parse_files(landing.files_of_feed(landed, payloads.NEWS.feed), payloads.NEWS)
+    choose = partial(landing.choose_pages, page_limit=page_limit)
+    return _publish(lake, payloads.NEWS, parsed, _FOLDER_DAY, choose)
 
 
-def convert_staged_companies(lake: Lake, landed: DataFrame) -> DataFrame:
+def import_provider_lake(lake: Lake, source: str) -> None:
+    """Publish the Parquet files under `source`, whose columns have the providers' own names.
+
+    A folder directly under `source` holds bars if `ohlc` or `bars` is in its name, and news if
+    `news` is. A file's batch date is the last YYYY_MM_DD in its path. Every file is read by its own
+    schema, and is left as it is. Importing it again adds nothing twice.
+    """
+    for name in files.list_names(lake.spark, source):
+        payload = next((kind for mark, kind in _FOLDER_MARKS.items() if mark in name.lower()), None)
+        if payload is None:
+            logger.warning("%s holds neither bars nor news, and is not imported", name)
+            continue
+        found = landing.read_folder(lake.spark, f"{source.rstrip('/')}/{name}", f"imported/{name}")
+        parsed = payloads.parse_parquet_files(found.withColumn("feed", F.lit(payload.feed)), payload)
+        # Such news is a day's pages put together. Logged without a page, it is never held against
+        # the page limit.
+        page_no = F.lit(landing.WHOLE_DAY_PAGE if payload is payloads.NEWS else None)
+        _publish(lake, payload, parsed, _SAME_FILE, lambda rows: rows.withColumn("page_no", page_no))
+
+
+def convert_staged_companies(lake: Lake, landed: landing.Landing) -> DataFrame:
     """Publish each folder's newest staged company file, and log its unreadable lines."""
     payload = payloads.STAGED_COMPANIES
-    files = landing.newest_files(landed, payload.feed)
-    with held(payloads.parse_lines(files, payload)) as lines:
+    newest, lines = landing.newest_lines(lake.spark, landed, payload.feed)
+    with held(payloads.parse_lines(lines, payload)) as parsed:
         is_record = F.col("unreadable_line").isNull()
-        unreadable = lake.log(payload.feed, UNREADABLE_LINES)
+        parts, days = newest.select(*_SAME_FILE), days_in(newest, "batch_date")
         records, _ = together(
-            lambda: _publish(lake, payload.spec, lines.where(is_record), files, _SAME_FILE),
-            lambda: unreadable.insert_missing(lines.where(~is_record)),
+            lambda: lake.replace_parts(payload, parsed.where(is_record), parts, days),
+            lambda: lake.log(payload.feed, UNREADABLE_LINES).insert_missing(parsed.where(~is_record)),
         )
         return records
 
@@ -122,41 +153,39 @@ def unreadable_files(lake: Lake, feed: str) -> DataFrame:
     return latest.where(F.col("n_records").isNull())
 
 
-def _publish_parsed(
+def published_files(lake: Lake, feed: str, days: Sequence[str]) -> DataFrame:
+    """The files of some batch dates, each as it was when it was last readable."""
+    logged = lake.log(feed, FILE_LOG).read().where(is_on("batch_date", days))
+    return last_per_key(logged.dropna(subset="n_records"), _SAME_FILE, ["modified_at"])
+
+
+def _publish(
     lake: Lake,
     payload: Payload,
     parsed: DataFrame,
     scope: Sequence[str],
-    chosen: DataFrame | None = None,
-) -> DataFrame:
+    choose: Callable[[DataFrame], DataFrame] = lambda parsed: parsed,
+) -> Publication:
     """Log all the files and publish the readable ones; an unreadable one is never an empty day."""
-    files = files_of(parsed)
-    readable = files.dropna(subset="n_records")
-    records = records_of(parsed) if chosen is None else chosen
-    log = lake.log(payload.feed, FILE_LOG)
-    published, _, n_unreadable = together(
-        lambda: _publish(lake, payload.spec, records, readable, scope),
-        lambda: log.insert_missing(files),
-        files.where(F.col("n_records").isNull()).count,
-    )
-    if n_unreadable:
+    n_records, log = F.col("n_records"), lake.log(payload.feed, FILE_LOG)
+    summary = {
+        "days": all_days(F.when(n_records >= 0, F.col("batch_date"))),
+        "filled_days": all_days(F.when(n_records > 0, F.col("batch_date"))),
+        "n_unreadable": F.count_if(n_records.isNull()),
+    }
+    with held_with_summary(parsed, summary) as (parsed, found):
+        records, taken_up = records_of(choose(parsed)), files_of(parsed)
+
+        def write() -> DataFrame:
+            if scope != _WHOLE_DAY:
+                parts = taken_up.dropna(subset="n_records").select(*scope)
+                return lake.replace_parts(payload, records, parts, found["days"])
+            lake.replace_days(payload.spec, records, {*found["days"]} - {*found["filled_days"]})
+            return lake.read(payload.spec, found["days"])
+
+        *publication, _ = together(
+            lambda: materialize(taken_up), write, lambda: log.insert_missing(taken_up)
+        )
+    if n_unreadable := found["n_unreadable"]:
         logger.error("%d %s files are unreadable; see %s", n_unreadable, payload.feed, log.folder)
-    return published
-
-
-def _publish(
-    lake: Lake, spec: TableSpec, records: DataFrame, files: DataFrame, scope: Sequence[str]
-) -> DataFrame:
-    if scope == _WHOLE_DAY:
-        days = days_in(files, "batch_date")
-        lake.replace_days(spec, records, days)
-        return lake.read(spec, days)
-
-    replaced = materialize(files.select(*scope).distinct())
-    days = days_in(replaced, "batch_date")
-
-    def in_lake(how: str) -> DataFrame:
-        return lookup_join(lake.read(spec, days), replaced, scope, spec.key[-1], how)
-
-    lake.replace_days(spec, in_lake("left_anti").unionByName(spec.conform(records)), days)
-    return in_lake("left_semi").select(spec.columns)
+    return Publication(*publication)

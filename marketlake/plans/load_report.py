@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketlake.operators.rules import REASON
+from marketlake.operators.days import all_days
+from marketlake.operators.rules import REASON, possible_reasons
+from marketlake.sources.scratch import held_with_summary
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +37,19 @@ class LoadReport:
 def report_on(table: str, screened: DataFrame) -> LoadReport:
     """Count screened rows by their reason, and log the result."""
     counts = dict(screened.groupBy(REASON).count().collect())
-    report = LoadReport(table, counts.pop(None, 0), counts)
+    return _logged(LoadReport(table, counts.pop(None, 0), counts))
+
+
+@contextmanager
+def held_batch(table: str, screened: DataFrame) -> Iterator[tuple[DataFrame, list[str], LoadReport]]:
+    """Write screened rows once, and learn their batch dates and their report from that same pass."""
+    counts = {name: F.count_if(F.col(REASON) == name) for name in possible_reasons(screened)}
+    totals = {"days": all_days("batch_date"), "n_kept": F.count_if(F.isnull(REASON))}
+    with held_with_summary(screened, counts | totals) as (rows, found):
+        rejected = {name: found[name] for name in counts if found[name]}
+        yield rows, found["days"], _logged(LoadReport(table, found["n_kept"], rejected))
+
+
+def _logged(report: LoadReport) -> LoadReport:
     logger.info("%s", report)
     return report

@@ -14,13 +14,11 @@ from marketlake.domain import news
 from marketlake.domain.companies import VersionRule, current_version
 from marketlake.domain.feeds import once_per_record
 from marketlake.functions.dates import date_key
-from marketlake.operators.days import days_in
 from marketlake.operators.joins import lookup_join, never_broadcast
 from marketlake.operators.rules import accepted, rejected, screen
 from marketlake.plans.calendar import add_dates
-from marketlake.plans.load_report import LoadReport, report_on
+from marketlake.plans.load_report import LoadReport, held_batch
 from marketlake.schemas import LOAD_ORDER, ORIGIN, TableSpec
-from marketlake.sources.scratch import held
 from marketlake.sources.warehouse import Warehouse
 
 
@@ -40,8 +38,9 @@ def load_news(
 @contextmanager
 def news_batch(warehouse: Warehouse, items: DataFrame) -> Iterator[NewsBatch]:
     """Screen a batch once, for all the tables that will be loaded from it."""
-    with held(news.screen_items(once_per_record(schemas.NEWS_BATCH.conform(items)))) as screened:
-        yield NewsBatch(warehouse, screened)
+    screened = news.screen_items(once_per_record(schemas.NEWS_BATCH.conform(items)))
+    with held_batch(schemas.DIM_NEWS.name, screened) as batch:
+        yield NewsBatch(warehouse, *batch)
 
 
 def add_topics(warehouse: Warehouse, items: DataFrame) -> None:
@@ -53,10 +52,13 @@ def add_topics(warehouse: Warehouse, items: DataFrame) -> None:
 class NewsBatch:
     """The steps of a news load. Both facts need the articles loaded, and tags also the topics."""
 
-    def __init__(self, warehouse: Warehouse, screened: DataFrame):
+    def __init__(
+        self, warehouse: Warehouse, screened: DataFrame, days: list[str], report: LoadReport
+    ):
         self._warehouse = warehouse
         self._screened = screened
-        self._days = days_in(screened, "batch_date")
+        self._days = days
+        self._report = report
 
     def load_topics(self) -> None:
         add_topics(self._warehouse, self._screened)
@@ -65,16 +67,17 @@ class NewsBatch:
         add_dates(self._warehouse, self._days)
         articles = news.to_articles(self._screened)
         dated = articles.withColumn("time_id", date_key(F.col("batch_date")))
-        *_, report = together(
+        together(
             lambda: self._insert(schemas.DIM_NEWS, dated),
             lambda: self._insert(schemas.REJECTED_NEWS, rejected(self._screened)),
-            lambda: report_on(schemas.DIM_NEWS.name, self._screened),
         )
-        return report
+        return self._report
 
     def load_tags(self) -> LoadReport:
         entries = news.topic_entries(self._stored_articles("topics"))
-        topics = self._warehouse.read(schemas.DIM_TOPICS)
+        # Imported history may have one name under several ids.
+        topics = self._warehouse.read(schemas.DIM_TOPICS).groupBy("topic_name")
+        topics = topics.agg(F.min("topic_id").alias("topic_id"))
         keyed = lookup_join(entries, topics, ["topic_name"], spread_by="news_id", how="left")
         screened = screen(keyed, news.topic_entry_rules(F.col("entry")))
         return self._load_entries(screened, schemas.FACT_NEWS_TOPICS, schemas.REJECTED_TAGS)
@@ -94,14 +97,13 @@ class NewsBatch:
         return lists.join(never_broadcast(ids), "origin").drop("origin")
 
     def _load_entries(self, entries: DataFrame, fact: TableSpec, rejects: TableSpec) -> LoadReport:
-        with held(entries) as screened:
+        with held_batch(fact.name, entries) as (screened, _, report):
             refused = rejected(screened).withColumn("entry_json", F.to_json("entry"))
-            *_, report = together(
-                lambda: self._insert(fact, accepted(screened)),
+            together(
+                lambda: self._insert(fact, accepted(screened), "entry_no"),
                 lambda: self._insert(rejects, refused),
-                lambda: report_on(fact.name, screened),
             )
             return report
 
-    def _insert(self, spec: TableSpec, rows: DataFrame) -> None:
-        self._warehouse.table(spec).insert_missing(rows, self._days, LOAD_ORDER)
+    def _insert(self, spec: TableSpec, rows: DataFrame, *then_by: str) -> None:
+        self._warehouse.table(spec).insert_missing(rows, self._days, [*LOAD_ORDER, *then_by])

@@ -12,53 +12,78 @@ from marketlake.concurrency import together
 from marketlake.functions.dates import date_key
 from marketlake.operators.joins import union_all
 from marketlake.plans.calendar import calendar_rows
-from marketlake.schemas import ALL_TABLES, DIM_TIME, FACT_CANDLES, REJECT_TABLES, TableSpec
+from marketlake.plans.candles import DAILY_CANDLES, MERGED_CANDLES
+from marketlake.schemas import (
+    ALL_TABLES,
+    DIM_NEWS,
+    DIM_TIME,
+    FACT_CANDLES,
+    LOADED_PAGES,
+    NEWS_TABLES,
+    REJECT_TABLES,
+    TableSpec,
+)
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.scratch import scratch_folder
 from marketlake.sources.tables import empty_frame
 from marketlake.sources.warehouse import Warehouse
 
+# Stored news may come from a loader that kept no rules, so it is taken over only on request.
+USUAL_HISTORY = tuple(spec for spec in ALL_TABLES.values() if spec not in NEWS_TABLES)
+FULL_HISTORY = tuple(ALL_TABLES.values())
 
-def stored_rows(dataset: Dataset, spec: TableSpec) -> DataFrame | None:
-    """A table's history in a folder of extracts, if any. The candles imply the calendar."""
-    if spec is DIM_TIME and dataset.has(FACT_CANDLES):
-        return calendar_rows(dataset.read(FACT_CANDLES).select("batch_date").dropna().distinct())
+
+def stored_rows(
+    dataset: Dataset, spec: TableSpec, only: Collection[TableSpec] = USUAL_HISTORY
+) -> DataFrame | None:
+    """A table's history in a folder of extracts, if any. Candles and news imply the calendar."""
+    if spec not in only:
+        return None
+    if spec is DIM_TIME:
+        dated = [table for table in (FACT_CANDLES, DIM_NEWS) if table in only and dataset.has(table)]
+        dates = [dataset.read(table).select("batch_date") for table in dated]
+        return calendar_rows(union_all(dates).dropna().distinct()) if dates else None
     if not dataset.has(spec):
         return None
-    if spec is FACT_CANDLES:
+    if spec in (FACT_CANDLES, DIM_NEWS):
         return dataset.read(spec).withColumn("time_id", date_key(F.col("batch_date")))
     return dataset.read(spec)
 
 
-def create_tables(warehouse: Warehouse, history: Dataset | None = None) -> None:
+def create_tables(
+    warehouse: Warehouse, history: Dataset | None = None, only: Collection[TableSpec] = USUAL_HISTORY
+) -> None:
     """Create each of the twelve tables that doesn't exist, with its rows from `history`.
 
-    A table appears whole or not at all, so a stopped import is finished by running it again.
+    Only the tables in `only` take history. A table appears whole or not at all, so a stopped
+    import is finished by running it again.
     """
 
     def create(spec: TableSpec) -> None:
         table = warehouse.table(spec)
         if not table.exists():
-            rows = stored_rows(history, spec) if history else None
+            rows = stored_rows(history, spec, only) if history else None
             table.replace(empty_frame(warehouse.spark, spec) if rows is None else rows)
 
     together(*(partial(create, spec) for spec in ALL_TABLES.values()))
 
 
 def reset_tables(warehouse: Warehouse) -> None:
-    """Empty the twelve tables and their rejects. The old files stay, as an earlier version.
+    """Empty the twelve tables, their rejects and `daily_candles`. The old files stay.
 
     Streams keep their progress, so the files that they had taken up come back only by a batch load.
     """
-    together(*(warehouse.table(spec).clear for spec in (*ALL_TABLES.values(), *REJECT_TABLES)))
+    specs = (*ALL_TABLES.values(), *REJECT_TABLES, LOADED_PAGES, MERGED_CANDLES)
+    tables = [*map(warehouse.table, specs), warehouse.upsert_table(DAILY_CANDLES)]
+    together(*(table.clear for table in tables))
 
 
-def sandbox(dataset: Dataset, only: Collection[TableSpec] = ALL_TABLES.values()) -> Warehouse:
+def sandbox(dataset: Dataset, only: Collection[TableSpec] = USUAL_HISTORY) -> Warehouse:
     """A throwaway warehouse that starts with the dataset's stored tables, read in place."""
 
     @cache
     def history(spec: TableSpec) -> DataFrame | None:
-        return stored_rows(dataset, spec) if spec in only else None
+        return stored_rows(dataset, spec, only)
 
     return Warehouse(dataset.spark, scratch_folder(dataset.spark), history)
 

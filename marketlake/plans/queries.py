@@ -26,6 +26,7 @@ from marketlake.plans import (
     ingest,
     master_data,
     news,
+    news_repair,
     provision,
 )
 from marketlake.plans.master_data import MasterLoad
@@ -198,7 +199,7 @@ def merge_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """One candle per ticker and day, once the bar feed is merged into the stored history."""
     data, warehouse = _trial(spark, data_dir)
     candles.merge_corrections(warehouse, data.read(schemas.BAR_FEED))
-    return warehouse.upsert_table(candles.DAILY_CANDLES).read().drop("seq")
+    return warehouse.upsert_table(candles.DAILY_CANDLES).read().drop("seq", "candle_id")
 
 
 def load_dim_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +214,7 @@ def load_dim_news(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = _trial(spark, data_dir)
     with news.news_batch(warehouse, data.read(schemas.NEWS_FEED)) as batch:
         batch.load_articles()
-    articles = warehouse.read(schemas.DIM_NEWS).drop("time_id", "file_id")
+    articles = warehouse.read(schemas.DIM_NEWS).drop("time_id", "file_id", "fingerprint")
     return _key_first(articles, "seq", "news_id", "batch_date")
 
 
@@ -238,6 +239,13 @@ def load_fact_news_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _key_first(_with_article_seq(warehouse, schemas.FACT_NEWS_COMPANIES), "seq", "entry_no")
 
 
+def repair_news_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles and facts that a repair of the stored news leaves, and how many each replaces."""
+    warehouse = provision.sandbox(Dataset(spark, data_dir), provision.FULL_HISTORY)
+    news_repair.repair_news(warehouse)
+    return news_repair.staying_rows(warehouse)
+
+
 # Landed files
 
 
@@ -272,6 +280,23 @@ def news_files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candles, articles and news facts that a daily price run and a load of the lake add.
+
+    Each row names the record that it came from. `measure` is the close price, the article's score
+    or the entry's relevance.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse, landed = provision.sandbox(data, provision.FULL_HISTORY), data.read(schemas.LANDED_FILES)
+    together(
+        lambda: ingest.ingest_files(warehouse.lake, landed, payloads.BARS),
+        lambda: ingest.ingest_files(warehouse.lake, landed, payloads.NEWS),
+    )
+    file_runs.run_bar_files(warehouse, landed)
+    file_runs.load_lake(warehouse, warehouse.lake)
+    return daily.rows_from_files(warehouse)
+
+
 def publish_newest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each folder's newest file; which file that was and how many records it gave."""
     data, warehouse = _trial(spark, data_dir)
@@ -303,7 +328,7 @@ def ingest_news_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_news_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of the pages that make up each folder's days of news."""
     data, warehouse = _trial(spark, data_dir)
-    return ingest.publish_news_days(warehouse.lake, data.read(schemas.LANDED_FILES)).select(
+    return ingest.publish_news_days(warehouse.lake, data.read(schemas.LANDED_FILES)).records.select(
         "file_id", "item_no", "folder", "batch_date", "page_no", "url", "time_published"
     )
 
@@ -345,7 +370,7 @@ def _mark_new(after: DataFrame, before: DataFrame, id_column: str) -> DataFrame:
 
 def _with_article_seq(warehouse: Warehouse, fact: TableSpec) -> DataFrame:
     articles = warehouse.read(schemas.DIM_NEWS).select("news_id", "seq")
-    return warehouse.read(fact).join(never_broadcast(articles), "news_id")
+    return warehouse.read(fact).drop(fact.id).join(never_broadcast(articles), "news_id")
 
 
 def _key_first(rows: DataFrame, *names: str) -> DataFrame:

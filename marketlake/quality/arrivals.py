@@ -15,7 +15,7 @@ from marketlake.operators.joins import union_all
 from marketlake.operators.rules import broken_rules
 from marketlake.schemas import LISTING_KEY
 from marketlake.sources import landing
-from marketlake.sources.payloads import ARRAY_PAYLOADS, open_arrays
+from marketlake.sources.payloads import ARRAY_PAYLOADS, array_state
 
 # The first and last minute that each page of a day's news asks the provider for.
 REQUEST_WINDOWS = {1: ("0000", "2359"), 2: ("0000", "1200"), 3: ("1201", "2359")}
@@ -24,14 +24,12 @@ REQUEST_WINDOWS = {1: ("0000", "2359"), 2: ("0000", "1200"), 3: ("1201", "2359")
 def audit_files(landed: DataFrame) -> DataFrame:
     """The state of every landed JSON file, and whether a newer one in its folder hides it."""
     files = landed.where(F.col("feed").isin(*ARRAY_PAYLOADS))
-    paths = [payload.envelope_path for payload in ARRAY_PAYLOADS.values()]
-    envelope_path = F.map_from_arrays(F.lit(list(ARRAY_PAYLOADS)), F.lit(paths))[F.col("feed")]
     finished = landing.is_finished()
-    states = open_arrays(files, envelope_path).select(
+    states = files.withColumn("state", array_state(F.col("feed"), F.col("body"))).select(
         "file_id",
         "feed",
-        F.when(finished, F.col("status")).otherwise("ignored").alias("status"),
-        F.when(finished, F.array_size("items")).cast("bigint").alias("n_records"),
+        F.when(finished, F.col("state.status")).otherwise("ignored").alias("status"),
+        F.when(finished, F.col("state.length")).alias("n_records"),
     )
     newest = landing.newest_in_folders(files).select("file_id", F.lit(True).alias("is_newest"))
     is_overtaken = (F.col("status") != "ignored") & F.col("is_newest").isNull()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import schemas
 from marketlake.domain.market_data import open_market_data
-from marketlake.plans.provision import sandbox
+from marketlake.plans.provision import FULL_HISTORY, sandbox
 from marketlake.quality import arrivals, feeds, splits, tables
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.scratch import scratch_folder
@@ -109,4 +109,4 @@ def _violations(checked: DataFrame, output_dir: str | None) -> DataFrame:
 
 def _stored_tables(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse(spark, folder)
-    return warehouse if warehouse.exists() else sandbox(Dataset(spark, folder))
+    return warehouse if warehouse.exists() else sandbox(Dataset(spark, folder), FULL_HISTORY)

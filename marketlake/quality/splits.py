@@ -10,25 +10,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.domain.bars import ticker_history
+from marketlake.operators.days import calendar_of, days_in
+from marketlake.sources.scratch import materialize
+
+# The usual numbers of new shares for old ones. Reverse splits have them the other way round.
+USUAL_SPLITS = [(3, 2), (5, 2), *((n, 1) for n in (2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 30, 40, 50, 100))]
 
 # How far an ordinary overnight move may take a jump from the split's exact ratio.
-TOLERANCE = 0.05
+TOLERANCE = 0.03
 
 
 def find_splits(daily_bars: DataFrame) -> DataFrame:
-    """The bars that open at close to a whole multiple or a whole fraction of the close before."""
-    before, after = F.col("previous_close"), F.col("open_price")
-    jump = F.try_divide(F.greatest(before, after), F.least(before, after))
-    factor = F.rint(jump).try_cast("bigint")
+    """The bars that open at close to a usual split of the close on the trading day before.
+
+    A trading day is one on which any ticker has a bar. After a gap a price may be anywhere.
+    """
+    bars = materialize(daily_bars)
+    calendar = calendar_of(bars.sparkSession, days_in(bars, "trade_date"), "trade_date")
+    jump = F.try_divide("previous_close", "open_price")
+    fits = [
+        F.when(F.abs(jump * old / new - 1) <= TOLERANCE, F.lit([new, old]).cast("array<bigint>"))
+        for ratio in USUAL_SPLITS
+        for new, old in (ratio, ratio[::-1])
+    ]
     return (
-        daily_bars.withColumn("previous_close", F.lag("close_price").over(ticker_history()))
-        .where((factor >= 2) & (F.abs(jump - factor) <= TOLERANCE * factor))
+        bars.withColumn("previous_close", F.lag("close_price").over(ticker_history()))
+        .withColumn("previous_day", F.lag("trade_date").over(ticker_history()))
+        .join(F.broadcast(calendar), ["trade_date", "previous_day"], "left_semi")
+        .withColumn("shares", F.coalesce(*fits))
+        .dropna(subset="shares")
         .select(
             "ticker",
             "trade_date",
             "previous_close",
             "open_price",
-            F.when(after < before, factor).otherwise(1).alias("new_shares"),
-            F.when(after > before, factor).otherwise(1).alias("old_shares"),
+            F.col("shares")[0].alias("new_shares"),
+            F.col("shares")[1].alias("old_shares"),
         )
     )

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.concurrency import together
 from marketlake.domain.bars import with_trade_date
 from marketlake.operators.dedupe import flag_repeats
-from marketlake.operators.joins import flag_matches, lookup_join, union_all
-from marketlake.operators.rules import any_longer, any_null
+from marketlake.operators.joins import flag_matches, union_all
+from marketlake.operators.rules import any_longer, any_null, any_of, broken_rules
 from marketlake.schemas import (
     ALL_TABLES,
     COMPANIES,
@@ -22,6 +24,7 @@ from marketlake.schemas import (
     TableSpec,
 )
 from marketlake.sources.dataset import Dataset
+from marketlake.sources.scratch import held, materialize
 from marketlake.sources.warehouse import Warehouse
 
 Tables = Dataset | Warehouse
@@ -57,18 +60,8 @@ def consistency_checks(tables: Tables) -> list[Check]:
 
 def declared_checks(tables: Tables, specs: Iterable[TableSpec]) -> Iterator[Check]:
     """Everything that the tables declare: required columns, lengths, unique keys and links."""
-    for spec in specs:
-        rows = tables.read(spec)
-        required = [field.name for field in spec.fields if field.required]
-        yield Check("required", spec, rows.where(any_null(required)))
-        if limits := spec.length_limits():
-            yield Check("max_length", spec, rows.where(any_longer(limits)))
-        yield Check("primary_key", spec, _sharing_a_key(rows, spec.primary_key, spec))
-        if spec.key != spec.primary_key:
-            yield Check("unique_key", spec, _sharing_a_key(rows, spec.key, spec))
-        for field in spec.fields:
-            if field.parent:
-                yield _link_check(f"link_to_{field.parent}", tables, spec, field.name)
+    for checks in together(*(partial(_declared_checks_of, tables, spec) for spec in specs)):
+        yield from checks
 
 
 def run_checks(tables: Tables, checks: Iterable[Check], folder: str) -> DataFrame:
@@ -108,8 +101,32 @@ def _link_check(rule_name: str, tables: Tables, spec: TableSpec, column: str) ->
     return Check(rule_name, spec, flagged.where(~F.col("has_parent")))
 
 
-def _sharing_a_key(rows: DataFrame, key: Sequence[str], spec: TableSpec) -> DataFrame:
-    """All rows whose key occurs more than once. Rows without any part of a key are exempt."""
-    keyed = rows.dropna(how="all", subset=key).withColumn("_key", F.struct(*key))
-    shared = keyed.groupBy("_key").count().where(F.col("count") > 1)
-    return lookup_join(keyed, shared, ["_key"], spec.primary_key[0], "left_semi")
+def _declared_checks_of(tables: Tables, spec: TableSpec) -> list[Check]:
+    """One scan finds the bad values of all keys and links, and a second the rows that break a rule."""
+    rules = {"required": any_null(field.name for field in spec.fields if field.required)}
+    if limits := spec.length_limits():
+        rules["max_length"] = any_longer(limits)
+    keys = {"primary_key": spec.primary_key}
+    if spec.key != spec.primary_key:
+        keys["unique_key"] = spec.key
+    links = {f"link_to_{field.parent}": field for field in spec.fields if field.parent}
+
+    # Imported history has no origin, which is the last part of a key, and is exempt.
+    values = {name: F.when(F.isnotnull(key[-1]), F.struct(*key)) for name, key in keys.items()}
+    values |= {name: F.col(field.name) for name, field in links.items()}
+    rows = tables.read(spec).withColumns(values)
+    counts = rows.groupingSets([[name] for name in values], *values).count()
+    is_link = [F.isnotnull(name) for name in links]
+    with held(counts.where(any_of([F.col("count") > 1, *is_link]))) as suspects:
+        for name in values:
+            bad = suspects.select(name).dropna()
+            if field := links.get(name):
+                parents = tables.read(ALL_TABLES[field.parent]).select(F.col(field.name).alias(name))
+                bad = bad.join(parents, name, "left_anti")
+            rules[name] = F.lit(False)
+            if not bad.isEmpty():
+                rows = flag_matches(rows, bad, [name], spec.primary_key[0], f"breaks_{name}")
+                rules[name] = F.col(f"breaks_{name}")
+        broken = F.explode(broken_rules(rules)).alias("rule_name")
+        found = materialize(rows.select(*spec.primary_key, broken))
+    return [Check(name, spec, found.where(F.col("rule_name") == name)) for name in rules]

@@ -88,6 +88,8 @@ LOAD_ORDER = ("batch_date", *ORIGIN)
 
 _ARRIVAL = (Field("seq", "bigint", required=True), Field("batch_date", "date", required=True))
 _FILE_ID = Field("file_id", "bigint")
+# A hash of a landed record's content, which shows whether it changed when its file is rewritten.
+_FINGERPRINT = Field("fingerprint", "bigint")
 _LOADED_AT = Field("loaded_at", "timestamp_ntz")
 _REJECT_REASON = Field("reject_reason", required=True)
 
@@ -311,6 +313,7 @@ FACT_CANDLES = TableSpec(
         Field("time_id", "bigint", parent="dim_time"),
         _FILE_ID,
         Field("seq", "bigint"),
+        _FINGERPRINT,
     ),
     key=ORIGIN,
     id="candle_id",
@@ -336,9 +339,11 @@ DIM_NEWS = TableSpec(
         Field("source_name"),
         Field("sentiment_score", "double", required=True),
         Field("sentiment_label", required=True),
-        Field("time_id", "bigint", required=True, parent="dim_time"),
+        Field("time_id", "bigint", parent="dim_time"),
         _FILE_ID,
-        *_ARRIVAL,
+        Field("seq", "bigint"),
+        Field("batch_date", "date"),
+        _FINGERPRINT,
     ),
     key=ORIGIN,
     id="news_id",
@@ -348,48 +353,46 @@ DIM_NEWS = TableSpec(
 FACT_NEWS_TOPICS = TableSpec(
     "fact_news_topics",
     (
+        Field("news_topic_id", "bigint", required=True),
         Field("news_id", "bigint", required=True, parent="dim_news"),
-        Field("entry_no", "int", required=True),
+        Field("entry_no", "int"),
         Field("topic_id", "bigint", required=True, parent="dim_topics"),
         Field("relevance_score", "double", required=True),
-        Field("batch_date", "date", required=True),
+        Field("batch_date", "date"),
     ),
     key=("news_id", "entry_no"),
+    id="news_topic_id",
     dated_by="batch_date",
 )
 
 FACT_NEWS_COMPANIES = TableSpec(
     "fact_news_companies",
     (
+        Field("news_company_id", "bigint", required=True),
         Field("news_id", "bigint", required=True, parent="dim_news"),
-        Field("entry_no", "int", required=True),
+        Field("entry_no", "int"),
         Field("company_id", "bigint", required=True, parent="dim_companies"),
         Field("relevance_score", "double", required=True),
         Field("sentiment_score", "double", required=True),
         Field("sentiment_label", required=True),
-        Field("batch_date", "date", required=True),
+        Field("batch_date", "date"),
     ),
     key=("news_id", "entry_no"),
+    id="news_company_id",
     dated_by="batch_date",
 )
 
 MASTER_TABLES = (REGIONS, EXCHANGES, INDUSTRIES, SIC_INDUSTRIES, COMPANIES)
-WAREHOUSE_TABLES = (
-    DIM_TIME,
-    DIM_COMPANIES,
-    FACT_CANDLES,
-    DIM_TOPICS,
-    DIM_NEWS,
-    FACT_NEWS_TOPICS,
-    FACT_NEWS_COMPANIES,
-)
+NEWS_FACTS = (FACT_NEWS_TOPICS, FACT_NEWS_COMPANIES)
+NEWS_TABLES = (DIM_TOPICS, DIM_NEWS, *NEWS_FACTS)
+WAREHOUSE_TABLES = (DIM_TIME, DIM_COMPANIES, FACT_CANDLES, *NEWS_TABLES)
 ALL_TABLES = {spec.name: spec for spec in (*MASTER_TABLES, *WAREHOUSE_TABLES)}
 
 
 # What the daily loads take, from a feed or from the lake, and what they turn away
 
-BAR_BATCH = BAR_FEED.extended(_FILE_ID, key=ORIGIN, dated_by="batch_date")
-NEWS_BATCH = NEWS_FEED.extended(_FILE_ID, key=ORIGIN, dated_by="batch_date")
+BAR_BATCH = BAR_FEED.extended(_FILE_ID, _FINGERPRINT, key=ORIGIN, dated_by="batch_date")
+NEWS_BATCH = NEWS_FEED.extended(_FILE_ID, _FINGERPRINT, key=ORIGIN, dated_by="batch_date")
 
 REJECTED_BARS = BAR_BATCH.extended(_REJECT_REASON, name="rejected_bars")
 REJECTED_NEWS = NEWS_BATCH.extended(_REJECT_REASON, name="rejected_news")
@@ -404,3 +407,10 @@ REJECTED_TAGS = TableSpec(
 REJECTED_MENTIONS = replace(REJECTED_TAGS, name="rejected_mentions")
 
 REJECT_TABLES = (REJECTED_BARS, REJECTED_NEWS, REJECTED_TAGS, REJECTED_MENTIONS)
+
+# The landed news pages that a run has finished with, as they then were.
+LOADED_PAGES = TableSpec(
+    "loaded_pages",
+    (LANDED_FILES.field("file_id"), LANDED_FILES.field("modified_at")),
+    key=("file_id", "modified_at"),
+)

@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Without this, one record that names a field twice makes its whole file unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A load generates more than the default 100 classes, and a stream needs them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs several JVM calls for each.

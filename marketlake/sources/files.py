@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import closing
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -19,6 +22,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def literally(path: str) -> str:
+    """`path` for Spark's readers, which take brackets, braces and stars for patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def path_of_uri(spark: SparkSession, uri: str) -> str:
     return qualified(spark, unquote(uri))
 
@@ -48,6 +56,43 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
+def hidden_paths(spark: SparkSession, folder: str) -> Iterator[str]:
+    """All under `folder` that Spark's readers pass over because its name starts with `_` or `.`."""
+
+    def matches(pattern: str):
+        system, location = locate(spark, pattern)
+        return system.globStatus(location) or ()
+
+    level = literally(folder)
+    while len(matches(f"{level}/*")):
+        yield from (status.getPath().toString() for status in matches(f"{level}/[_.]*"))
+        level += "/*"
+
+
+def input_uris(scan: DataFrame) -> DataFrame:
+    """`scan.inputFiles()` as a frame, without the list passing through Python."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is none."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    system, location = locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 def modified_ms(spark: SparkSession, path: str) -> int:
     system, location = locate(spark, path)
     return system.getFileStatus(location).getModificationTime()

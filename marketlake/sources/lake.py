@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.concurrency import together
-from marketlake.operators.days import Day, days_in
-from marketlake.schemas import TableSpec
+from marketlake.operators.days import Day
+from marketlake.operators.joins import lookup_join
+from marketlake.schemas import Field, TableSpec
 from marketlake.sources import files
-from marketlake.sources.tables import Table, empty_frame
+from marketlake.sources.payloads import Payload
+from marketlake.sources.scratch import materialize
+from marketlake.sources.tables import Table, appender, empty_frame
+
+_PUBLICATION = Field("publication", "bigint")
+
+# The publications of a file's records that a later one has replaced.
+_REPLACED = TableSpec(
+    "replaced",
+    (Field("file_id", "bigint"), _PUBLICATION, Field("batch_date", "date")),
+    key=("file_id", "publication"),
+    dated_by="batch_date",
+)
 
 
 class Snapshots:
@@ -45,7 +60,11 @@ class Snapshots:
 
 
 class Lake:
-    """Parsed landed files: one folder of Parquet per feed, partitioned by batch date."""
+    """Parsed landed files: one folder of Parquet per feed, partitioned by batch date.
+
+    Publishing some files only ever appends, so it cannot harm the records of others. What it
+    replaces is listed in the log `replaced`, and left out of reads until the day is written anew.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -61,27 +80,66 @@ class Lake:
 
     def read(self, spec: TableSpec, days: Sequence[Day] | None = None) -> DataFrame:
         """A feed's records. If `days` are given, no other date's files are even listed."""
-        wanted = set(self.days(spec))
+        return self._current(spec, days).select(spec.columns)
+
+    def replace_days(self, spec: TableSpec, rows: DataFrame, empty_days: Iterable[Day]) -> None:
+        """Make `rows` the whole content of their days, and leave only the schema in `empty_days`."""
+        writer = self._by_day(spec, rows).write.partitionBy("batch_date").mode("overwrite")
+        together(
+            lambda: writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder(spec)),
+            *(partial(self._write_empty_day, spec, day) for day in empty_days),
+        )
+
+    def replace_parts(
+        self, payload: Payload, rows: DataFrame, parts: DataFrame, days: Sequence[str]
+    ) -> DataFrame:
+        """Make `rows` the records of `days` that match `parts` in all its columns, and return those.
+
+        A file whose records are in the lake already, unchanged and complete, is not written again.
+        """
+        spec, parts = payload.spec, materialize(parts.distinct())
+
+        def in_parts() -> DataFrame:
+            current = self._current(spec, days)
+            return lookup_join(current, parts, parts.columns, payload.position, "left_semi")
+
+        if set(days) & set(self.days(spec)):
+            rows = self._changed(payload, rows, in_parts())
+        appender(self._by_day(spec, rows)).partitionBy("batch_date").parquet(self._folder(spec))
+        still_absent = set(days) - set(self.days(spec))
+        together(*(partial(self._write_empty_day, spec, day) for day in still_absent))
+        return in_parts().select(spec.columns)
+
+    def _changed(self, payload: Payload, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The `rows` of files that differ from their `earlier` records, which are marked replaced."""
+        digest = F.bit_xor(F.xxhash64(payload.position, payload.fingerprint())).alias("digest")
+        new = rows.groupBy("file_id", "batch_date").agg(digest, F.lit(True).alias("is_same"))
+        old = earlier.groupBy(_REPLACED.columns).agg(digest)
+        compared = materialize(old.join(new, ["file_id", "batch_date", "digest"], "left"))
+        outdated = compared.where(F.isnull("is_same"))
+        if not outdated.isEmpty():
+            self.log(payload.feed, _REPLACED).append(outdated)
+        unchanged = compared.where("is_same").select("file_id")
+        return lookup_join(rows, unchanged, ["file_id"], payload.position, "left_anti")
+
+    def _current(self, spec: TableSpec, days: Sequence[Day] | None) -> DataFrame:
+        stored, wanted = spec.extended(_PUBLICATION), set(self.days(spec))
         if days is not None:
             wanted &= {str(day) for day in days}
         if not wanted:
-            return empty_frame(self.spark, spec)
-        reader = self.spark.read.schema(spec.ddl).option("basePath", self._folder(spec))
+            return empty_frame(self.spark, stored)
+        reader = self.spark.read.schema(stored.ddl).option("basePath", self._folder(spec))
         folders = [self._day_folder(spec, day) for day in sorted(wanted)]
-        return reader.parquet(*folders).select(spec.columns)
-
-    def replace_days(self, spec: TableSpec, rows: DataFrame, days: Sequence[Day]) -> None:
-        """Make `rows` the whole content of `days`. A day without rows keeps only the schema."""
-        empty_days = {str(day) for day in days} - set(days_in(rows, "batch_date"))
-        (
-            spec.conform(rows)
-            .hint("rebalance", "batch_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_date")
-            .parquet(self._folder(spec))
-        )
-        together(*(partial(self._write_empty_day, spec, day) for day in empty_days))
+        rows = reader.parquet(*folders).fillna({_PUBLICATION.name: 0})
+        replaced = self.log(spec.name, _REPLACED)
+        if not replaced.exists():
+            return rows
+        return lookup_join(rows, replaced.read(days), _REPLACED.key, spec.key[-1], "left_anti")
+
+    def _by_day(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        publication = F.lit(secrets.randbits(63)).cast(_PUBLICATION.type)
+        marked = spec.conform(rows).withColumn(_PUBLICATION.name, publication)
+        return marked.hint("rebalance", "batch_date")
 
     def _write_empty_day(self, spec: TableSpec, day: Day) -> None:
         nothing = empty_frame(self.spark, spec).drop("batch_date")

@@ -6,27 +6,27 @@ records, so that a single pass gives both the records and the state of every fil
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from marketlake.functions.json_values import (
     FLAG,
     NUMBER,
-    ROOT,
     TEXT,
     WHOLE_NUMBER,
     JsonType,
-    is_object,
-    is_valid,
     list_of,
     object_of,
-    parse_document,
 )
 from marketlake.functions.text import blank_to_null
 from marketlake.schemas import LANDED_FILES, Field, TableSpec
+from marketlake.sources.records import Content, RecordReader
 
 FILE_COLUMNS = ("file_id", "feed", "folder", "file_name", "batch_date", "page_no", "modified_at")
 
@@ -59,18 +59,18 @@ class Payload:
         )
 
     @property
-    def envelope_path(self) -> str:
-        return f"{ROOT}.{self.envelope}" if self.envelope else ROOT
-
-    @property
-    def json_struct(self) -> str:
-        return f"struct<{','.join(f'{name}:{kind.raw}' for name, kind in self.fields.values())}>"
+    def reader(self) -> RecordReader:
+        names = [name for name, _ in self.fields.values()]
+        shape = pa.struct([(column, kind.raw) for column, (_, kind) in self.fields.items()])
+        return RecordReader(names, shape, self.envelope, self.omits_empty)
 
     def columns(self, record: Column) -> list[Column]:
-        """The typed columns of a `json_struct`, whose names a cast first makes unambiguous."""
-        names = ",".join(f"{column}:{kind.raw}" for column, (_, kind) in self.fields.items())
-        raw = record.cast(f"struct<{names}>")
-        return [kind.convert(raw[name]).alias(name) for name, (_, kind) in self.fields.items()]
+        """The typed columns of a record as `reader` gives it."""
+        return [kind.convert(record[name]).alias(name) for name, (_, kind) in self.fields.items()]
+
+    def fingerprint(self) -> Column:
+        """A hash of a typed record's content. JSON tells a null from a value that has moved."""
+        return F.xxhash64(F.to_json(F.struct(*self.fields)))
 
 
 MARKETS = Payload(
@@ -165,45 +165,67 @@ STAGED_COMPANIES = Payload(
 ARRAY_PAYLOADS = {payload.feed: payload for payload in (MARKETS, COMPANIES, BARS, NEWS)}
 
 
-def open_arrays(files: DataFrame, envelope_path: Column, element: str = "struct<>") -> DataFrame:
-    """Replace each file's `body` by its `document`, its array of `items` and a `status`.
+def parse_files(files: DataFrame, payload: Payload) -> DataFrame:
+    """Parse files whose `body` holds a JSON array, of any size. Needs no session setting.
 
-    The status is `corrupt` (not JSON), `no_array`, `empty` or `ok`.
+    `status` is `corrupt`, `no_array`, `empty` or `ok`. `n_records` is null for an unreadable file.
     """
-    document, items = F.col("document"), F.col("items")
-    bare_or_wrapped = F.coalesce(
-        F.try_variant_get(document, ROOT, f"array<{element}>"),
-        F.try_variant_get(document, envelope_path, f"array<{element}>"),
-    )
-    status = (
-        F.when(~is_valid(document), "corrupt")
-        .when(items.isNull(), "no_array")
-        .when(F.array_size(items) == 0, "empty")
-        .otherwise("ok")
-    )
-    return (
-        files.withColumn("document", parse_document(F.col("body")))
-        .withColumn("items", F.when(is_valid(document), bare_or_wrapped))
-        .withColumn("status", status)
-        .drop("body")
-    )
-
-
-def parse_files(files: DataFrame, payload: Payload) -> DataFrame:
-    """Parse files that hold a JSON array. `n_records` is null for an unreadable file."""
-    document = F.col("document")
-    is_empty_day = (
-        F.lit(payload.omits_empty)
-        & is_object(document)
-        & F.try_variant_get(document, payload.envelope_path, "string").isNull()
-    )
-    n_records = F.coalesce(F.array_size("items"), F.when(is_empty_day, 0)).cast("bigint")
-    per_file = [*FILE_COLUMNS, "status", "n_records"]
+    return _parse(files, payload, payload.reader.json_array)
+
+
+def parse_parquet_files(files: DataFrame, payload: Payload) -> DataFrame:
+    """The same for files whose `body` is Parquet, with the provider's names for columns."""
+    return _parse(files, payload, payload.reader.parquet)
+
+
+def array_state(feed: Column, body: Column) -> Column:
+    """A JSON file's `status` and, if it has its array, that array's `length`."""
+    readers = {name: payload.reader for name, payload in ARRAY_PAYLOADS.items()}
+    shape = pa.struct([("status", pa.string()), ("length", pa.int64())])
+
+    def state(feed: pa.Scalar, body: pa.Scalar) -> tuple:
+        status, chunks = readers[feed.as_py()].json_array(body.as_py() or b"")
+        return status, sum(map(len, chunks)) if status in ("empty", "ok") else None
+
+    @F.arrow_udf(from_arrow_type(shape))
+    def states(feeds: pa.Array, bodies: pa.Array) -> pa.Array:
+        return pa.array(list(map(state, feeds, bodies)), shape)
+
+    return states(feed, body.cast("binary"))
+
+
+def _parse(files: DataFrame, payload: Payload, read: Callable[[bytes], Content]) -> DataFrame:
+    """One task cuts a file into records, and they are spread over all tasks to be converted."""
+    shape = payload.reader.shape
+
+    def rows_of(file: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        status, chunks = read(file["body"][0].as_py() or b"")
+        n_records, first = None if chunks is None else sum(map(len, chunks)), 0
+        for chunk in chunks or [pa.nulls(1, shape)]:
+            places = np.arange(first, first + len(chunk), dtype=np.int32)
+            first += len(chunk)
+            yield pa.record_batch(
+                {
+                    "file": pa.repeat(file["file"][0], len(chunk)),
+                    "status": pa.repeat(status, len(chunk)),
+                    "n_records": pa.repeat(pa.scalar(n_records, pa.int64()), len(chunk)),
+                    "item_no": places if chunks else pa.nulls(1, pa.int32()),
+                    "record": chunk,
+                }
+            )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from rows_of(batch.slice(row, 1))
+
+    bodies = files.select(F.struct(*FILE_COLUMNS).alias("file"), F.col("body").cast("binary"))
+    schema = bodies.select("file").schema.add("status", "string").add("n_records", "long")
+    schema = schema.add("item_no", "integer").add("record", from_arrow_type(shape))
     return (
-        open_arrays(files, F.lit(payload.envelope_path), payload.json_struct)
-        .withColumn("n_records", n_records)
-        .select(*per_file, F.posexplode_outer("items").alias("item_no", "record"))
-        .select(*per_file, "item_no", *payload.columns(F.col("record")))
+        bodies.mapInArrow(cut, schema)
+        .hint("rebalance")
+        .select("file.*", "status", "n_records", "item_no", *payload.columns(F.col("record")))
     )
 
 
@@ -215,21 +237,25 @@ def files_of(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.zeroifnull("item_no") == 0).select(*FILE_COLUMNS, "status", "n_records")
 
 
-def parse_lines(files: DataFrame, payload: Payload) -> DataFrame:
-    """Parse JSON Lines files: one row per line that isn't blank, numbered from 1 among all lines.
+def parse_lines(lines: DataFrame, payload: Payload) -> DataFrame:
+    """Parse JSON Lines, given as each file's columns with `line_no` and `line`, skipping blank ones.
 
     A line that is no JSON object has its text in `unreadable_line`.
     """
-    document = F.col("document")
+    reader = payload.reader
+
+    @F.arrow_udf(from_arrow_type(reader.shape))
+    def parse(texts: pa.Array) -> pa.Array:
+        return reader.json_lines(texts.to_pylist())
+
     return (
-        files.select(*FILE_COLUMNS, F.posexplode(F.split("body", r"\r?\n")).alias("place", "line"))
-        .where(blank_to_null(F.col("line")).isNotNull())
-        .withColumn("document", parse_document(F.col("line")))
-        .withColumn("record", F.try_variant_get(document, ROOT, payload.json_struct))
+        lines.where(blank_to_null(F.col("line")).isNotNull())
+        .hint("rebalance")
+        .withColumn("record", parse(F.col("line").cast("binary")))
         .select(
             *FILE_COLUMNS,
-            (F.col("place") + 1).alias(payload.position),
-            F.when(~is_object(document), F.col("line")).alias("unreadable_line"),
+            "line_no",
+            F.when(F.isnull("record"), F.col("line")).alias("unreadable_line"),
             *payload.columns(F.col("record")),
         )
     )

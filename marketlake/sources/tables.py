@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.days import Day, is_on, months_of
 from marketlake.operators.dedupe import last_per_key
 from marketlake.operators.joins import never_broadcast, union_all, without_keys
 from marketlake.operators.keys import with_new_ids
-from marketlake.operators.rules import any_of
 from marketlake.schemas import Field, TableSpec
 from marketlake.sources import files
 
 _MONTH = "month"
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _COMPLETE = "_COMPLETE"
+_CLEARED = "_CLEARED"
+_HIGHEST_ID = "_HIGHEST_ID"
+_RETIRED = "_retired/ids"
 
 
 def empty_frame(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -27,11 +29,18 @@ def empty_frame(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """Under the default attempt id, a job would commit a crashed job's task output as its own."""
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    return rows.write.options(**attempt).mode("append")
+
+
 class Table:
     """A folder of Parquet files with a declared schema, partitioned by month if it is dated.
 
     Nothing is overwritten or deleted. `append` adds files to the current version, `path/v<n>`;
-    `replace` writes the next version, which counts only once it is complete.
+    `retire` lists ids there that no longer count; `replace` writes the next version, which counts
+    only once it is complete.
 
     `base` holds rows, in the table's columns, that it starts with but that stay where they are.
     """
@@ -42,7 +51,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.spec = spec
-        self._base = base
+        self._base = None if base is None else spec.conform(base)
 
     @property
     def folder(self) -> str:
@@ -54,11 +63,10 @@ class Table:
 
     def read(self, days: Sequence[Day] | None = None) -> DataFrame:
         """The rows as they are now, or only those dated on `days`; later writes don't show."""
-        version = self._current_version()
-        base = self._base if version == 0 else None
-        own = self._read_files(self._folder(version), None if days is None else months_of(days))
-        parts = [part for part in (base, own) if part is not None]
-        rows = union_all(parts or [empty_frame(self.spark, self.spec)])
+        rows = self.read_months(None if days is None else months_of(days))
+        if files.exists(self.spark, retired := f"{self.folder}/{_RETIRED}"):
+            ids = self.spark.read.schema(f"{self.spec.id} bigint").parquet(retired)
+            rows = rows.join(ids, self.spec.id, "left_anti").select(self.spec.columns)
         return rows if days is None else rows.where(is_on(self.spec.dated_by, days))
 
     def insert_missing(
@@ -70,8 +78,8 @@ class Table:
         dated on; only those are searched.
         """
         if self.exists():
-            has_key = any_of(F.col(name).isNotNull() for name in self.spec.key)
-            stored = self.read(days).where(has_key)
+            # Imported history has no origin, which is the last part of a key.
+            stored = self.read(days).dropna(subset=self.spec.key[-1])
             if self.spec.dated_by:
                 stored = never_broadcast(stored)
             rows = without_keys(rows, stored, self.spec.key)
@@ -79,10 +87,23 @@ class Table:
 
     def append(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Add `rows`. Unless they bring ids, they get new ones that rise in `order`, or by key."""
-        needs_ids = self.spec.id is not None and self.spec.id not in rows.columns
-        if needs_ids:
-            rows = with_new_ids(rows, self.spec.id, order or self.spec.key, self._highest_id())
-        self._write(rows, self.folder, is_sorted=needs_ids)
+        folder = self.folder
+        if self.spec.id is None:
+            return self._write(rows, folder)
+        highest = self._highest_id()
+        # The mark is blank for as long as ids above it may be getting in.
+        mark = f"{folder}/{_HIGHEST_ID}"
+        files.write_note(self.spark, mark, "")
+        if self.spec.id in rows.columns:
+            return self._write(rows, folder)
+        written = Observation()
+        rows = with_new_ids(rows, self.spec.id, order or self.spec.key, highest)
+        self._write(rows.observe(written, F.max(self.spec.id).alias("id")), folder, is_sorted=True)
+        files.write_note(self.spark, mark, f"{written.get['id'] or highest}\n")
+
+    def retire(self, rows: DataFrame) -> None:
+        """Take the rows with these ids out of the table, at a cost that is only theirs."""
+        rows.select(self.spec.id).write.mode("append").parquet(f"{self.folder}/{_RETIRED}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content, all at once. They may be read from the table."""
@@ -95,6 +116,19 @@ class Table:
     def clear(self) -> None:
         self.replace(empty_frame(self.spark, self.spec))
 
+    def months(self) -> set[str]:
+        return self._months(self.folder)
+
+    def read_months(self, months: set[str] | None) -> DataFrame:
+        """All that was written for `months`, or for any month, retired rows included."""
+        version = self._current_version()
+        base = self._base if version == 0 else None
+        return self._union([base, self._read_files(self._folder(version), months)])
+
+    def _union(self, parts: Iterable[DataFrame | None]) -> DataFrame:
+        found = [part for part in parts if part is not None]
+        return union_all(found or [empty_frame(self.spark, self.spec)])
+
     def _read_files(self, folder: str, months: set[str] | None) -> DataFrame | None:
         """A version's files, if any. With `months`, those of no other month are even listed."""
         if months is None:
@@ -118,9 +152,7 @@ class Table:
                 # Unlike a repartition, a rebalance splits a large month over many tasks.
                 rows = rows.hint("rebalance", _MONTH)
             rows = rows.sortWithinPartitions(_MONTH, self.spec.dated_by)
-        # Under the default attempt id, a job would commit a crashed job's task output as its own.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        rows.write.options(**attempt).partitionBy(partitions).mode("append").parquet(folder)
+        appender(rows).partitionBy(partitions).parquet(folder)
 
     def _keep_schema_if_empty(self, folder: str) -> None:
         """A partitioned write of no rows leaves no file, and so no schema for other readers."""
@@ -128,16 +160,13 @@ class Table:
             empty_frame(self.spark, self.spec).write.parquet(f"{folder}/{_MONTH}=1970-01-01")
 
     def _highest_id(self) -> int:
-        """Look in the latest month first; file statistics then rule out nearly all the rest."""
+        """From the mark of the last append. Only after a stop or an import is the table searched."""
+        mark = files.read_note(self.spark, f"{self.folder}/{_HIGHEST_ID}")
+        if mark.endswith("\n"):
+            return int(mark)
         if not self.exists():
             return 0
-        searched = [self.read()]
-        if months := self._months(self.folder) - {_NO_MONTH}:
-            searched.insert(0, self._read_files(self.folder, {max(months)}))
-        highest, ids = 0, F.col(self.spec.id)
-        for rows in searched:
-            highest = rows.where(ids > highest).agg(F.max(ids)).first()[0] or highest
-        return highest
+        return max(self.read_months(None).agg(F.max(self.spec.id)).first()[0] or 0, 0)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version}"
@@ -153,6 +182,29 @@ class Table:
         return 0
 
 
+class _MonthlyTable(Table):
+    """A dated table in which a new version replaces only the months that it has rows for."""
+
+    def read_months(self, months: set[str] | None) -> DataFrame:
+        parts, seen = [], set()
+        for folder in map(self._folder, sorted(self._versions(), reverse=True)):
+            has_all = months is not None and months <= seen
+            if has_all or files.exists(self.spark, f"{folder}/{_CLEARED}"):
+                break
+            if files.exists(self.spark, f"{folder}/{_COMPLETE}"):
+                own = self._months(folder) - seen
+                parts.append(self._read_files(folder, own if months is None else own & months))
+                seen |= own
+        return self._union(parts)
+
+    def clear(self) -> None:
+        super().clear()
+        files.touch(self.spark, f"{self.folder}/{_CLEARED}")
+
+    def _keep_schema_if_empty(self, folder: str) -> None:
+        """An empty version must replace no month."""
+
+
 class UpsertTable:
     """A table with one row per key, whose rows can be replaced without rewriting it.
 
@@ -164,7 +216,7 @@ class UpsertTable:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spec = spec
         stored = spec.extended(Field("revision", "bigint"), Field("is_deleted", "boolean"))
-        self._body = Table(spark, f"{path}/body", stored)
+        self._body = (_MonthlyTable if spec.dated_by else Table)(spark, f"{path}/body", stored)
         self._changes = Table(spark, f"{path}/changes", stored)
 
     def exists(self) -> bool:
@@ -172,7 +224,8 @@ class UpsertTable:
 
     def read(self, days: Sequence[Day] | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before the revision `before`."""
-        return self._merged(days, before).select(self.spec.columns)
+        rows = self._merged(lambda table: table.read(days), before)
+        return rows.where(~F.col("is_deleted").eqNullSafe(True)).select(self.spec.columns)
 
     def upsert(self, rows: DataFrame) -> None:
         """Write `rows`, one per key, each with a `revision` no lower than its key's stored one."""
@@ -182,15 +235,25 @@ class UpsertTable:
             self._body.replace(rows)
 
     def compact(self, before: int | None = None) -> None:
-        """Fold the changes into the body, to keep reads cheap. Revisions from `before` on go."""
-        self._body.replace(self._merged(None, before))
+        """Fold the changes into the body, to keep reads cheap. Revisions from `before` on go.
+
+        Of a dated table only the months with changes are read and written. The latest deletions
+        are written with them, so that a month which loses all its rows is replaced too.
+        """
+        months = self._changes.months() if self.spec.dated_by else None
+        self._body.replace(self._merged(lambda table: table.read_months(months), before))
+        self._changes.clear()
+
+    def clear(self) -> None:
+        """Start again from no rows, whatever their revisions were."""
         self._changes.clear()
+        self._body.clear()
 
-    def _merged(self, days: Sequence[Day] | None, before: int | None) -> DataFrame:
+    def _merged(self, part_of: Callable[[Table], DataFrame], before: int | None) -> DataFrame:
         visible = F.lit(True) if before is None else F.col("revision") < before
-        rows = self._body.read(days).where(visible)
+        rows = part_of(self._body).where(visible & ~F.col("is_deleted").eqNullSafe(True))
         if self._changes.exists():
-            changes = self._changes.read(days).where(visible)
+            changes = part_of(self._changes).where(visible)
             newest = last_per_key(changes, self.spec.key, ["revision"])
             rows = without_keys(rows, changes, self.spec.key).unionByName(newest)
-        return rows.where(~F.col("is_deleted").eqNullSafe(True))
+        return rows

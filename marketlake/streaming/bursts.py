@@ -29,8 +29,10 @@ NEWS_BURSTS = TableSpec(
         Field("n_mentions", "bigint"),
         Field("mean_sentiment", "double"),
         Field("summed_sentiment", "double"),
+        Field("start_date", "date", required=True),
     ),
     key=("ticker", "burst_start"),
+    dated_by="start_date",
 )
 
 _GAP = f"INTERVAL {MAX_GAP_MINUTES} MINUTES"
@@ -101,6 +103,6 @@ def _merge(stored: DataFrame, slots: DataFrame) -> DataFrame:
             }
         )
         .where(F.col("has_changed") & (opens | is_stored))
-        .withColumn("is_deleted", ~opens)
+        .withColumns({"is_deleted": ~opens, "start_date": F.col("burst_start").cast("date")})
         .withColumn("mean_sentiment", F.col("summed_sentiment") / F.col("n_mentions"))
     )

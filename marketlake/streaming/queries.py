@@ -61,7 +61,7 @@ def stream_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_news_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's bursts of coverage."""
     warehouse = _run(spark, data_dir, bursts.start_news_bursts, NEWS_FEED)
-    return warehouse.upsert_table(bursts.NEWS_BURSTS).read().drop("summed_sentiment")
+    return warehouse.upsert_table(bursts.NEWS_BURSTS).read().drop("summed_sentiment", "start_date")
 
 
 def stream_bars_with_news(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,8 +165,32 @@ def _news() -> list[dict]:
     return rows
 
 
+def _rows(columns: str, *rows: tuple) -> list[dict]:
+    return [{**dict(zip(columns.split(), row)), "batch_date": day(-row[0])} for row in rows]
+
+
+STORED_NEWS = {
+    schemas.DIM_TOPICS: _rows("topic_id topic_name", (1, "Oil"), (2, "Oil"), (3, None), (4, None)),
+    schemas.DIM_NEWS: _rows(
+        "news_id title url published_at",
+        *((news_id, "Story", "u", at(-9)) for news_id in (1, 2, 3)),
+        *((news_id, "Story", None, at(-9)) for news_id in (4, 5)),
+        *((news_id, "", "u", at(-9)) for news_id in (6, 7)),
+    ),
+    schemas.FACT_NEWS_TOPICS: _rows(
+        "news_topic_id news_id topic_id",
+        *[(1, 3, 2), (2, 1, 1), (6, 99, 1)] * 2,
+        *[(3, 2, 4), (4, 2, 3), (5, 1, None), (7, 4, 1)],
+    ),
+    schemas.FACT_NEWS_COMPANIES: _rows(
+        "news_company_id news_id company_id",
+        *[(1, 2, 4), (2, 1, 1), (3, 1, 99), (4, None, 5), (5, 7, 5)],
+    ),
+}
+
 TABLES = {
     **LOOKUPS,
+    **STORED_NEWS,
     schemas.COMPANIES: LISTINGS,
     schemas.DIM_COMPANIES: VERSIONS,
     schemas.FACT_CANDLES: _candles(),

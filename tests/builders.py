@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -163,6 +164,15 @@ def json_item(number: int, on: int = 0, **changes) -> dict:
     return {"source": fields.pop("source_name"), **fields}
 
 
+def land(root: Path, name: str, body, modified: datetime = at(1)) -> str:
+    """Write a file into the landing folders at `root`. A body that isn't text is written as JSON."""
+    path = root / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes((body if isinstance(body, str) else json.dumps(body)).encode())
+    os.utime(path, (millis(modified) / 1000,) * 2)
+    return str(root)
+
+
 def landed(file_id: int, feed: str, body, on: int = 0, **changes) -> dict:
     """A landed file. A body that isn't text is written as JSON."""
     return {

@@ -24,6 +24,7 @@ CHOSEN_COLUMNS = {
     "candle_id",
     "topic_id",
     "news_id",
+    "row_id",
 }
 
 

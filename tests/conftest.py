@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from marketlake.operators import joins
-from marketlake.session import build_session
+from marketlake.session import SETTINGS, build_session
 from marketlake.sources.tables import Table
 from marketlake.sources.warehouse import Warehouse
 from tests import awkward
@@ -30,6 +30,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample extracts")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -59,6 +61,17 @@ def at_scale(spark, monkeypatch):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def plain_session(spark):
+    """Spark's own defaults in place of all of the library's settings that can be changed."""
+    changed = {name: spark.conf.get(name) for name in SETTINGS if spark.conf.isModifiable(name)}
+    for name in changed:
+        spark.conf.unset(name)
+    yield spark
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def stop_in(monkeypatch):
     """`stop_in(name)` makes the next append to that table write a single row and then fail."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.domain.market_data import open_market_data
 from marketlake.operators.keys import with_new_ids
-from marketlake.plans import candles, daily, master_data, news
+from marketlake.plans import candles, daily, master_data, news, provision
 from marketlake.schemas import BAR_FEED, DIM_COMPANIES, FACT_CANDLES, NEWS_FEED
 from marketlake.sources.warehouse import Warehouse
 from tests.builders import (
@@ -167,6 +167,36 @@ def test_corrections_merge_in_steps_and_repeats_change_nothing(spark, tmp_path,
     ]
 
 
+def test_each_merge_folds_in_the_candles_stored_since_and_a_reset_empties_it(spark, tmp_path):
+    warehouse = seeded(spark, tmp_path)
+
+    def merge(*bars):
+        candles.merge_corrections(warehouse, frame(BAR_FEED, bars))
+        rows = warehouse.upsert_table(candles.DAILY_CANDLES).read()
+        return sorted(rows_of(rows.select("trade_date", "volume", "outcome", "n_superseded")))
+
+    early = bar(50, "AAA", on=1, volume=1.0)
+    assert merge(early) == [(day(0), 7, "kept", 0), (day(1), 1, "inserted", 0)]
+    candles.load_bars(warehouse, frame(BAR_FEED, [bar(on, "AAA", on) for on in range(4)]))
+    assert merge(early, bar(51, "AAA", on=2, volume=2.0)) == [
+        (day(0), 100, "kept", 1),
+        (day(1), 1, "replaced", 1),
+        (day(2), 2, "replaced", 1),
+        (day(3), 100, "kept", 0),
+    ]
+    provision.reset_tables(warehouse)
+    assert merge() == []
+    seeded(spark, tmp_path)
+    assert merge() == [(day(0), 7, "kept", 0)]
+
+
+def test_a_replay_chooses_versions_as_the_daily_loads_do(spark, tmp_path, clean_run):
+    replayed = seeded(spark, tmp_path)
+    feeds = map(frame, schemas.MASTER_FEEDS + schemas.DAILY_FEEDS, ([], [], BARS, NEWS))
+    daily.replay_history(replayed, *feeds, run_date=day(40))
+    assert contents(replayed) == contents(clean_run)
+
+
 def test_a_replay_equals_running_each_day_in_turn(spark, tmp_path):
     later = {"batch_date": day(1)}
     markets = [

@@ -1,7 +1,7 @@
 """Parsing, choosing and publishing landed files. The broken ones are made up for the tests."""
 
 import json
-import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +10,10 @@ from marketlake.plans import ingest
 from marketlake.schemas import LANDED_FILES
 from marketlake.sources import landing, payloads
 from marketlake.sources.payloads import BARS, COMPANIES, NEWS, files_of, parse_files, records_of
-from tests.builders import at, day, frame, json_bar, json_item, landed, millis
+from tests.builders import at, day, frame, json_bar, json_item, land, landed
 from tests.compare import assert_same_rows, rows_of
 
-pytestmark = pytest.mark.usefixtures("spark")
+pytestmark = pytest.mark.usefixtures("plain_session")
 
 
 def files(*rows):
@@ -39,6 +39,27 @@ def test_a_bad_field_costs_only_itself_and_names_are_case_sensitive():
     ]
 
 
+def test_repeated_keys_huge_numbers_and_deep_values_cost_at_most_their_own_field():
+    deep = '[{"x": ' * 50_000 + '"]"' + "}]" * 50_000
+    body = f"""[
+        {{"T": "A", "x": 1, "x": 2, "c": 1, "c": 2}},
+        {{"T": "B", "v": {"9" * 5_000}, "c": 3}},
+        {{"T": "C", "v": {deep}, "c": 4}},
+        {{"T": "\\ud800", "v": 5}}
+    ]"""
+    bars = parse(BARS, body, "ticker", "volume", "close_price")
+    assert bars == [("A", None, 2.0), ("B", None, 3.0), ("C", None, 4.0), ("\ufffd", 5.0, None)]
+
+
+def test_an_array_of_140_mebibytes_loads_in_full(spark, tmp_path):
+    record = json.dumps(json_bar("AAA", note="x" * 1_400))
+    (tmp_path / "bars").mkdir()
+    size = (tmp_path / "bars/bars_2025_03_03.json").write_text(f"[{','.join([record] * 100_000)}]")
+    assert size > 140 << 20
+    parsed = parse_files(landing.read_landing(spark, str(tmp_path), "bars"), BARS)
+    assert rows_of(parsed.agg(F.count_distinct("item_no"), F.sum("volume"))) == [(100_000, 1e7)]
+
+
 def test_text_is_unescaped_and_otherwise_unchanged():
     body = '[{"name": " Soci\\u00e9t\\u00e9\\t", "sic": 2900, "ticker": "[A]", "location": ""}]'
     fields = parse(COMPANIES, body, "company_name", "sic", "ticker", "company_location")
@@ -64,6 +85,8 @@ def test_empty_days_are_told_from_unreadable_files():
         ' {"results": [null]}\n': ("ok", 1),
         '{"results": "none"}': ("no_array", None),
         "null": ("no_array", None),
+        '{"results": [1], "other": [], "results": [1, 2]}': ("ok", 2),
+        **dict.fromkeys(['[{}], "end of document"', "[1,]", "[NaN]", "{1: []}"], ("corrupt", None)),
         **dict.fromkeys(["", "[{}", "[{}] x", "[{}][{}]", "[1]]", "1,2", "<p>"], ("corrupt", None)),
     }
     parsed = parse_files(files(*(landed(n, "bars", body) for n, body in enumerate(bodies))), BARS)
@@ -103,10 +126,25 @@ def test_publishing_a_file_again_leaves_the_other_files_of_its_day(warehouse):
     other = landed(2, "bars", [json_bar("OTHER")], folder="bars/other")
     ingest.publish_newest(lake, files(landed(1, "bars", [json_bar("OLD")] * 2), other), BARS)
     published = ingest.publish_newest(lake, files(landed(1, "bars", [json_bar("NEW")])), BARS)
-    assert rows_of(published.select("ticker")) == [("NEW",)]
+    assert rows_of(published.records.select("ticker")) == [("NEW",)]
     assert tickers_in(lake) == ["NEW", "OTHER"]
 
 
+def test_publishing_never_rewrites_what_the_lake_holds(warehouse):
+    def written() -> set:
+        return set(Path(warehouse.lake.root, "bars").rglob("*.parquet"))
+
+    first = landed(1, "bars", [json_bar("AAA")])
+    ingest.publish_newest(warehouse.lake, files(first), BARS)
+    before = written()
+    ingest.publish_newest(warehouse.lake, files(first), BARS)
+    assert written() == before
+    other = landed(2, "bars", [json_bar("BBB")], folder="bars/other")
+    ingest.publish_newest(warehouse.lake, files(landed(1, "bars", []), other), BARS)
+    assert written() > before
+    assert tickers_in(warehouse.lake) == ["BBB"]
+
+
 def test_no_older_file_stands_in_and_idle_folders_are_reported(warehouse):
     report = ingest.publish_all_newest(
         warehouse.lake,
@@ -137,10 +175,23 @@ def test_news_without_its_array_is_an_error_and_not_an_empty_day(warehouse, capl
     assert "1 news files are unreadable" in caplog.text
 
 
-def test_lines_are_numbered_among_all_and_bad_ones_are_kept_apart(warehouse):
+@pytest.mark.parametrize("in_folders", [False, True])
+def test_lines_are_numbered_among_all_and_bad_ones_are_kept_apart(
+    spark, warehouse, tmp_path, in_folders
+):
     body = '{"ticker": "A", "sic_id": "07"}\r\n\n  \n{"ticker": "B\n[1]\n{} {}\n{"ticker": "C"}'
     feed = payloads.STAGED_COMPANIES.feed
-    records = ingest.convert_staged_companies(warehouse.lake, files(landed(1, feed, body)))
+    source = files(landed(1, feed, body))
+    if in_folders:
+        source = land(tmp_path, f"{feed}/desk [a+b] 5%/staged_2025_03_03.json", body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 50)
+    try:
+        _, lines = landing.newest_lines(spark, source, feed)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(rows_of(lines.select("line_no", "line"))) == [*enumerate(body.splitlines(), 1)]
+
+    records = ingest.convert_staged_companies(warehouse.lake, source)
     assert sorted(rows_of(records.select("line_no", "ticker", "sic_id"))) == [
         (1, "A", 7),
         (7, "C", None),
@@ -157,10 +208,7 @@ def landing_root(tmp_path):
         ("news/desk one/news_2025_03_05.json.tmp", "[", at(3)),
         ("news/undated.json", "[]", at(6, 2, 30)),
     ]:
-        path = tmp_path / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text(text)
-        os.utime(path, (millis(modified) / 1000,) * 2)
+        land(tmp_path, name, text, modified)
     return str(tmp_path)
 
 

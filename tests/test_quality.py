@@ -1,5 +1,8 @@
 from marketlake import schemas
 from marketlake.quality import queries
+from marketlake.quality.tables import declared_checks, run_checks
+from marketlake.sources.dataset import Dataset
+from marketlake.sources.warehouse import Warehouse
 from tests.awkward import LOOKUPS
 from tests.builders import candle, company, day, frame, listing, version, write_dataset
 from tests.compare import assert_same_rows, rows_of
@@ -48,12 +51,41 @@ def test_each_kind_of_declared_rule_is_checked_and_its_rows_are_named(spark, tmp
     assert {("companies", "unique_key", 4, 2), ("regions", "required", 1, 0)} < set(rows_of(counts))
 
 
+def test_the_candles_are_scanned_at_most_four_times(spark, tmp_path):
+    tables = {
+        schemas.DIM_COMPANIES: [version(1, "AAA")],
+        schemas.FACT_CANDLES: [candle(7, 1), candle(7, 2), candle(8, 1, volume=None)],
+    }
+    dataset, rows_read = Dataset(spark, write_dataset(tmp_path, tables)), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def history(spec):
+        rows = dataset.read(spec) if spec in tables else None
+        return rows.mapInArrow(counting, rows.schema) if spec is schemas.FACT_CANDLES else rows
+
+    stored = Warehouse(spark, str(tmp_path / "warehouse"), history)
+    checks = declared_checks(stored, [schemas.FACT_CANDLES])
+    counts = rows_of(run_checks(stored, checks, str(tmp_path / "found")))
+    broken = {rule: n for _, rule, _, n in counts if n}
+    assert broken == {"required": 1, "primary_key": 2, "link_to_dim_companies": 1}
+    assert rows_read.value <= 4 * 3
+
+
 def test_splits_are_told_from_other_jumps(spark, tmp_path):
-    prices = [100.0, 49.0, 30.0, 91.0, 92.0]
+    prices = [100.0, 49.0, 30.0, 91.0, 92.0, 150.0, 100.0, 8.0]
     candles = [candle(on, 1, on, open_price=x, close_price=x) for on, x in enumerate(prices)]
     candles += [candle(8, 1, 8, open_price=0.0), candle(9, 1, 9, open_price=-5.5)]
-    tables = {schemas.DIM_COMPANIES: [version(1, "AAA")], schemas.FACT_CANDLES: candles}
+    candles += [candle(20, 2, 0, close_price=5.0), candle(21, 2, 2, open_price=10.0)]
+    candles += [candle(22, 2, 9, close_price=9.0), candle(23, 2, 12, open_price=90.0)]
+    versions = [version(1, "AAA"), version(2, "GAPS")]
+    tables = {schemas.DIM_COMPANIES: versions, schemas.FACT_CANDLES: candles}
     assert sorted(rows_of(queries.suspected_splits(spark, write_dataset(tmp_path, tables)))) == [
         ("AAA", day(1), 100.0, 49.0, 2, 1),
         ("AAA", day(3), 30.0, 91.0, 1, 3),
+        ("AAA", day(6), 150.0, 100.0, 3, 2),
+        ("GAPS", day(12), 9.0, 90.0, 1, 10),
     ]

@@ -10,6 +10,7 @@ from marketlake.plans import provision
 from marketlake.schemas import Field, TableSpec
 from marketlake.sources import files, scratch
 from marketlake.sources.dataset import Dataset
+from marketlake.sources.tables import Table
 from tests.builders import arrow_table, candle, day, frame, simple_frame, version, write_dataset
 from tests.compare import rows_of
 
@@ -53,6 +54,50 @@ def test_reading_some_days_lists_only_their_months(warehouse):
     assert table.read([]).isEmpty()
 
 
+def test_an_append_takes_its_ids_from_a_mark_and_opens_no_other_month(warehouse):
+    table = warehouse.table(NOTES)
+    table.append(notes(a=0, b=40))
+    for path in Path(table.folder).rglob("*.parquet"):
+        # Deliberately corrupted: reading any of the old files would fail.
+        path.write_bytes(b"not Parquet")
+    table.insert_missing(notes(c=80), days=[day(80)])
+    assert rows_of(table.read([day(80)]).select("note_id")) == [(3,)]
+
+
+def test_ids_stay_distinct_when_an_append_stops_before_its_mark(warehouse, monkeypatch):
+    table, write = warehouse.table(NOTES), Table._write
+    table.append(notes(a=0))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "_write", lambda *given, **named: write(*given, **named) or 1 / 0)
+        table.append(notes(b=0))
+    table.append(notes(c=0))
+    assert ids_by_name(table) == {"a": 1, "b": 2, "c": 3}
+
+
+def test_retired_rows_are_gone_and_their_keys_come_back_under_new_ids(warehouse):
+    table = warehouse.table(NOTES)
+    table.append(notes(a=0, b=0))
+    table.retire(table.read().where("name = 'b'"))
+    assert ids_by_name(table) == {"a": 1}
+    table.insert_missing(notes(a=0, b=0))
+    assert ids_by_name(table) == {"a": 1, "b": 3}
+
+
+def test_compaction_leaves_months_without_changes_alone(warehouse):
+    def dated(rows):
+        offset = (F.ascii("name") - ord("a")) * 40
+        return rows.withColumn("day", F.date_add(F.lit(day(0)), offset))
+
+    table = warehouse.upsert_table(SCORES.extended(Field("day", "date"), dated_by="day"))
+    table.upsert(dated(scores(0, a=1, b=1, c=1)))
+    untouched = table.read([day(0)]).inputFiles()
+    table.upsert(dated(scores(1, b=2, c=None)))
+    for _ in range(2):
+        table.compact()
+        assert sorted(rows_of(table.read().drop("day"))) == [("a", 1), ("b", 2)]
+        assert table.read([day(0)]).inputFiles() == untouched
+
+
 def test_an_append_ignores_the_task_output_of_a_crashed_job(warehouse):
     table = warehouse.table(SCORES)
     leftovers = Path(table.folder, "_temporary", "0", "task_202503030000000001_0001_m_000000")
@@ -138,6 +183,13 @@ def test_held_rows_lie_in_the_shared_folder_and_go_with_their_block(spark, tmp_p
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+def test_the_next_pass_of_a_loop_frees_the_one_before(spark):
+    first = scratch.materialize(spark.range(3))
+    second = scratch.next_pass(first, first.where("id > 0"))
+    assert second.count() == 2
+    assert not files.exists(spark, first.inputFiles()[0])
+
+
 def test_a_scope_also_tidies_up_after_its_threads(spark):
     with scratch.scratch_scope(spark):
         (rows,) = together(lambda: scratch.materialize(spark.range(3)))
