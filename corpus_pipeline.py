@@ -6,6 +6,8 @@ holds the tables `labels` and `benchmark`. All but the last return the columns t
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,11 @@ from marketlake.llm.encoders import Encoder
 from marketlake.llm.line_dedup import dedup_lines
 from marketlake.llm.minhash import MinHashScheme
 from marketlake.llm.near_dedup import drop_near_duplicates
-from marketlake.llm.packing import cut_into_pieces, pack
+from marketlake.llm.packing import assemble_sequences, cut_into_pieces, pack
 from marketlake.llm.quality import keep_good_documents, learn_quality_rules
 from marketlake.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, read_table
-from marketlake.llm.shuffles import stored
+from marketlake.session import build_session
+from marketlake.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,5 +81,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.tables)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
