@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import never_broadcast
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, scratch_scope
 
 # One salt for each bit of a long. Adaptive execution splits what is still too large.
 N_SALTS = 64
@@ -31,6 +34,14 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free all that the block stores, except what it stores through the function that it is given."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        yield partial(outside.run, stored)
+
+
 def with_group_summary(
     rows: DataFrame,
     key: Sequence[str],
