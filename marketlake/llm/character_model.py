@@ -38,13 +38,15 @@ class CharacterModel:
         probability = UNSEEN
         for start in range(len(context), -1, -1):
             seen = self._counts.get(context[start:] + character, 0)
-            probability = (seen + SMOOTHING * probability) / (self._totals[context[start:]] + SMOOTHING)
+            total = self._totals[context[start:]]
+            probability = (seen + SMOOTHING * probability) / (total + SMOOTHING)
         return -math.log(probability)
 
 
 def train_character_model(docs: DataFrame, max_ngrams: int = 200_000) -> CharacterModel:
     """Count the n-grams of all words. Beyond the commonest `max_ngrams`, shorter ones stand in."""
-    tokens = docs.select(F.explode(F.split(whole_text(), " ")).alias("token")).groupBy("token").count()
+    token = F.explode(F.split(whole_text(), " ")).alias("token")
+    tokens = docs.select(token).groupBy("token").count()
     # Endless runs of letters are read as several words, since a substring costs its offset.
     word = F.explode(F.regexp_extract_all(F.lower("token"), F.lit(r"\p{L}{1,100}"), 0))
 

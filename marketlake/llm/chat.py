@@ -38,7 +38,7 @@ _TURN_ORDER = ["unnumbered", "turn", "role", "text"]
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", max_part_bytes: int = MAX_PART_BYTES
 ) -> DataFrame:
-    """Format rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `text`, `loss_spans`.
+    """Rows of `conv_id`, `turn`, `role`, `text` as `conv_id`, `part`, `text` and `loss_spans`.
 
     The spans give the `start` and `length`, in code points, of each text of `trained_role`. A
     conversation is one row with part 0. One beyond `max_part_bytes` is cut between turns into parts
@@ -61,7 +61,8 @@ def format_conversations(
         .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
     )
     segments = _segments(_merge_blocks(F.col("turns")), trained_role)
-    return parts.select("conversation.conv_id", "part", computed_once(segments).alias("all")).select(
+    parts = parts.select("conversation.conv_id", "part", computed_once(segments).alias("all"))
+    return parts.select(
         "conv_id",
         "part",
         F.array_join("all.text", "").alias("text"),

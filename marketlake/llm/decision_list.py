@@ -1,4 +1,4 @@
-"""Ordered threshold rules, learned by sequential covering with reduced-error pruning (Cohen, 1995)."""
+"""Ordered threshold rules, learned by sequential covering with pruning (Cohen, 1995)."""
 
 from __future__ import annotations
 
@@ -114,7 +114,8 @@ def _best_threshold(
     """The cut between two neighbouring values that has the highest FOIL gain."""
     order = np.argsort(-values if above else values, kind="stable")
     values, hits = values[order], np.cumsum(positive[order])
-    cuts = np.flatnonzero(~np.isclose(values[:-1], values[1:], rtol=1e-12, atol=0) & (hits[:-1] > 0))
+    differs = ~np.isclose(values[:-1], values[1:], rtol=1e-12, atol=0)
+    cuts = np.flatnonzero(differs & (hits[:-1] > 0))
     if not len(cuts):
         return 0.0, None
     gains = hits[cuts] * (np.log(hits[cuts] / (cuts + 1)) - math.log(positive.mean()))

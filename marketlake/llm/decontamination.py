@@ -60,7 +60,7 @@ class ContainmentSearch:
     def report(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `contaminated`, `n_items` found, and the highest `containment`.
 
-        `items` have an `item_id` and a `text`. Null texts have no words, and texts of any length are
+        `items` have an `item_id` and a `text`. Null texts have no words, and long texts are
         searched whole. Null and repeated ids are like any other; an item given twice counts once.
         Without items all documents are clean, with containment 0. Other columns are ignored.
         """

@@ -71,7 +71,7 @@ class Restorer:
         return " ".join(restored)
 
     def _decode(self, token: str) -> str:
-        """Viterbi decoding. A state is the model's context, and holds the best path that ends in it."""
+        """Viterbi decoding. A state is the model's context, with the best path that ends in it."""
         if not (_DOUBTFUL.search(token) and _LETTER.search(token)):
             return token
         states = {WORD_START: (0.0, None)}
@@ -120,7 +120,7 @@ class Restorer:
 
 
 def _readings(run: str) -> Readings:
-    """What a run of one character may have been meant as, itself first, with the channel's costs."""
+    """What a run of one character may have been meant as, itself first, each with its cost."""
     character = run[0]
     shortening = DOUBLING_COST if len(run) == 2 else STRETCHING_COST
     lengths = [(n, shortening if n < len(run) else 0.0) for n in (1, 2) if n <= len(run)]

@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 N_HASHES = 256
 BATCH_HASHES = 32
 
-_SHINGLES_AT_ONCE = 256
+_BLOCK_SHINGLES = 256
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,9 @@ class MinHashScheme:
     @cached_property
     def band_shape(self) -> tuple[int, int]:
         """The number of bands and their width: the widest that still miss rarely enough."""
+        allowed = math.log(self.miss_probability / 2)
         shapes = (
-            (math.log(self.miss_probability / 2) / math.log1p(-((self.percent / 100) ** width)), width)
+            (allowed / math.log1p(-((self.percent / 100) ** width)), width)
             for width in range(BATCH_HASHES, 0, -1)
         )
         fitting = ((math.ceil(n), width) for n, width in shapes if math.ceil(n) * width <= N_HASHES)
@@ -52,7 +53,7 @@ class MinHashScheme:
     def min_matches(self) -> list[int]:
         """The equal values that a pair needs after each batch to go on.
 
-        Under a uniform prior, m matches in n give a Beta(m + 1, n - m + 1) similarity. Its mass from
+        Under a flat prior, m matches in n give a Beta(m + 1, n - m + 1) similarity. Its mass from
         t upwards is the chance of at most m successes in n + 1 trials of probability t.
         """
         t, sizes = self.percent / 100, range(BATCH_HASHES, N_HASHES + 1, BATCH_HASHES)
@@ -80,8 +81,9 @@ class MinHashScheme:
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The least value of a set that is not empty under each of `N_HASHES` permutations."""
-        values, factors = (shingles >> np.uint64(32)).astype(np.uint32), self._factors.astype(np.uint32)
-        blocks = (values[i : i + _SHINGLES_AT_ONCE] for i in range(0, len(values), _SHINGLES_AT_ONCE))
+        values = (shingles >> np.uint64(32)).astype(np.uint32)
+        factors = self._factors.astype(np.uint32)
+        blocks = (values[i : i + _BLOCK_SHINGLES] for i in range(0, len(values), _BLOCK_SHINGLES))
         return np.min([np.multiply.outer(block, factors).min(axis=0) for block in blocks], axis=0)
 
     def band_keys(self, signatures: np.ndarray) -> np.ndarray:

@@ -79,7 +79,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     window = SplitWindow("length", ["tie", "row_no"])
     ranked = window.sum_before(window.split(rows.drop("row")), F.lit(1), "rank")
     nth = F.col("rank") - F.col("first_rank")
-    is_planned = (F.col("length") == F.col("planned_length")) & (nth >= 0) & (nth < F.col("n_pieces"))
+    in_range = nth.between(0, F.col("n_pieces") - 1)
+    is_planned = (F.col("length") == F.col("planned_length")) & in_range
     places = ranked.join(F.broadcast(plan), is_planned).select(
         "row_no",
         (F.col("first_bin") + F.floor(nth / F.col("per_bin"))).alias("sequence_id"),

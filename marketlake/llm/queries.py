@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of near equal bytes, cut by language, source and length."""
+    """Each document's place in eight shards of even size, cut by language, source and length."""
     docs = read_table(spark, data_dir, "documents")
     return shard_manifest(docs, ["lang", "source", "n_chars"], n_shards=8).select(
         "doc_id",
@@ -78,7 +78,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked from 85% of five-word shingles in common."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHashScheme(percent=85))
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, MinHashScheme(percent=85))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

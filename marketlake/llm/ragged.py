@@ -24,7 +24,7 @@ def cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def portions(values: pa.Array, n_bytes: int = 4 << 20) -> Iterator[slice]:
-    """Consecutive rows of about `n_bytes` at a time, to bound the memory that they take to work on."""
+    """Consecutive rows of about `n_bytes` at a time, to bound the memory for work on them."""
     _, offsets = flat_bytes(values)
     firsts = np.flatnonzero(np.diff(offsets[:-1] // n_bytes, prepend=-1))
     return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(values)]))

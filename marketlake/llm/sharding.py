@@ -100,7 +100,7 @@ def _place(
 
 
 def _grow_tree(points: DataFrame, n_shards: int) -> DataFrame:
-    """Each `point`'s `shard`. A node is known by its first shard, and all of a level split at once."""
+    """Each `point`'s `shard`. A node is known by its first shard, and a level splits at once."""
     points = stored(points.withColumns({"shard": F.lit(0), "n_leaves": F.lit(n_shards)}))
     root_extents = points.agg(F.array(*_extents(points))).first()[0]
     for _ in range((n_shards - 1).bit_length()):

@@ -36,7 +36,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Free all that the block stores, except what it stores through the function that it is given."""
+    """Free all that the block stores, except through the function that it is given."""
     outside = copy_context()
     with scratch_scope(spark):
         yield partial(outside.run, stored)

@@ -23,7 +23,7 @@ def anchored_runs(
 
     A window's anchor is the least hash of any `anchor_bytes` in a row inside it. It depends on
     nothing else, so equal windows have equal anchors. Yields arrays of the text's row, the anchor,
-    the start and end of the bytes that the run covers, and whether the anchor recurs within the run,
+    the start and end of the bytes that the run covers, and whether the anchor recurs in the run,
     without which its windows are all different.
     """
     data, offsets = flat_bytes(texts)

@@ -18,7 +18,8 @@ def formatted(spark, rows, **options):
 
 def read_back(parts) -> dict:
     text, found = F.col("text"), {}
-    read = parts.select("conv_id", "part", read_turns(text), masked_texts(text, F.col("loss_spans")))
+    trained = masked_texts(text, F.col("loss_spans"))
+    read = parts.select("conv_id", "part", read_turns(text), trained)
     for conv_id, _, turns, trained in read.orderBy("part").collect():
         so_far = found.setdefault(conv_id, ([], []))
         so_far[0].extend(map(tuple, turns))

@@ -60,7 +60,7 @@ def test_whole_edited_and_partial_leaks_match_brute_force(
 
 def test_odd_documents_and_odd_items(spark):
     leak = prose(9005, 20)
-    items = [(1, leak), (1, leak), (None, prose(9004, 9)), (2, prose(9007, 9)), (3, None), (4, "?!")]
+    items = [(1, leak)] * 2 + [(None, prose(9004, 9)), (2, prose(9007, 9)), (3, None), (4, "?!")]
     items = spark.createDataFrame([*items, (5, prose(9006, 2))], ITEMS)
     docs, search = documents(spark, odd_rows()), ContainmentSearch()
     leaking = {prose(seed, 70) for seed in (9004, 9005, 9007)}

@@ -37,7 +37,8 @@ def test_random_edits_of_lines_of_every_length_match_brute_force(spark, at_scale
             line = line[:at] + pick.choice(["", "é", "😀", "b"]) + line[at + pick.randint(0, 1) :]
         return line
 
-    lines = [edited(prose(n, 80)[:n]) for n in [*range(70), 95, 96, 255, 256, 400] for _ in range(8)]
+    lengths = [*range(70), 95, 96, 255, 256, 400]
+    lines = [edited(prose(n, 80)[:n]) for n in lengths for _ in range(8)]
     pick.shuffle(lines)
     rows = [(i, "\n".join(lines[i::100])) for i in range(100)]
     result = dedup_lines(documents(spark, rows), min_fuzzy_chars=6)
@@ -45,15 +46,17 @@ def test_random_edits_of_lines_of_every_length_match_brute_force(spark, at_scale
 
 
 def test_a_templated_line_in_every_document_keeps_only_forms_two_edits_from_all_before(spark):
-    rows = [(i, f"Page {i:03} of the collected works\nAll rights reserved.") for i in range(111, 700)]
+    template = "Page {} of the collected works\nAll rights reserved."
+    rows = [(i, template.format(i)) for i in range(111, 700)]
     assert counted(dedup_lines(documents(spark, rows)), *RESULT) == brute_force(rows, 20)
 
 
 def test_odd_rows_are_unchanged_and_a_very_long_line_is_matched_whole(spark):
     _, long = odd_rows()[-1]
     once, twice = long[:300_000] + long[300_001:], f"{long[:300_000]}##{long[300_000:]}"
-    unnumbered = [(None, "a line that two documents have"), (10_003, "a line that two documents have")]
-    result = dedup_lines(documents(spark, [*odd_rows(), (10_001, once), (10_002, twice), *unnumbered]))
+    unnumbered = [(doc_id, "a line that two documents have") for doc_id in (None, 10_003)]
+    rows = [*odd_rows(), (10_001, once), (10_002, twice), *unnumbered]
+    result = dedup_lines(documents(spark, rows))
     changed = [(10_001, "", 1), (10_002, twice, 0), (None, "", 1), (*unnumbered[1], 0)]
     assert counted(result, *RESULT) == Counter([(*row, 0) for row in odd_rows()] + changed)
     assert_extras_intact(result)

@@ -32,7 +32,7 @@ def brute_force(rows, percent: int) -> Counter:
             groups = [merged if k in merged else group for k, group in enumerate(groups)]
     names = [min({rows[k][0] for k in group} - {None}, default=None) for group in groups]
     return Counter(
-        (doc_id, len(own), name, doc_id == name) for (doc_id, _), own, name in zip(rows, sets, names)
+        (row[0], len(own), name, row[0] == name) for row, own, name in zip(rows, sets, names)
     )
 
 

@@ -42,7 +42,8 @@ def test_noisy_conjunctions_are_recovered_as_a_short_list():
     generator = np.random.default_rng(7)
     seen, unseen = (dict(zip("xyzw", generator.random((4, 3000)))) for _ in range(2))
     rules = learn_decision_list(seen, truth(seen) ^ (generator.random(3000) < 0.03)).rules
-    found = np.any([np.all([part.holds(unseen) for part in rule], axis=0) for rule in rules], axis=0)
+    by_rule = [np.all([part.holds(unseen) for part in rule], axis=0) for rule in rules]
+    found = np.any(by_rule, axis=0)
     assert (found == truth(unseen)).mean() > 0.98
     assert sum(map(len, rules)) <= 6
 
@@ -59,7 +60,8 @@ def test_rules_learned_on_half_the_documents_hold_on_the_rest(spark):
     rows = [(i, spoil[i % 4](prose(i, 60 + i % 7))) for i in range(200)]
     labels = [(i, int(i % 4 < 2)) for i in range(100)] + [(0, 0), (None, 0), (1, None), (9001, 1)]
     docs = documents(spark, rows + odd_rows())
-    kept = keep_good_documents(docs, learn_quality_rules(docs, spark.createDataFrame(labels, LABELS)))
+    rules = learn_quality_rules(docs, spark.createDataFrame(labels, LABELS))
+    kept = keep_good_documents(docs, rules)
     good = [row for row in rows if row[0] % 4 < 2] + [r for r in odd_rows() if brute_force(*r)[-2]]
     assert counted(kept, "doc_id", "text") == Counter(good)
     assert_extras_intact(kept)

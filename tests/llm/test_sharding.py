@@ -16,7 +16,8 @@ def by_shard(rows) -> dict[int, list]:
 
 def test_a_grid_of_equal_documents_is_cut_into_its_quadrants(spark):
     docs = documents(spark, [(i, f"{i:03}") for i in range(64)])
-    docs = docs.withColumns({"x": F.col("doc_id") % 8, "y": F.floor(F.col("doc_id") / 8).cast("string")})
+    number = F.col("doc_id")
+    docs = docs.withColumns({"x": number % 8, "y": F.floor(number / 8).cast("string")})
     shards = by_shard(shard_manifest(docs, ["x", "y"], target_bytes=64).collect())
     quadrants = [{(row.doc_id % 8 // 4, row.doc_id // 32) for row in shards[n]} for n in range(4)]
     assert quadrants == [{(0, 0)}, {(0, 1)}, {(1, 0)}, {(1, 1)}]

@@ -48,14 +48,17 @@ def test_longest_previous_factors_match_brute_force(text):
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_dense_repeats_and_a_common_passage_match_brute_force(spark, at_scale, monkeypatch, keep_first):
+def test_dense_repeats_and_a_common_passage_match_brute_force(
+    spark, at_scale, monkeypatch, keep_first
+):
     monkeypatch.setattr(suffix_dedup, "BUCKET_STRETCHES", 12)
     pick = random.Random(2)
 
     def noise() -> str:
         return "".join(pick.choices("abé", [8, 3, 1], k=pick.randint(0, 60)))
 
-    rows = [(i, noise() + "a passage that half of them share" * (i % 2) + noise()) for i in range(300)]
+    passage = "a passage that half of them share"
+    rows = [(i, noise() + passage * (i % 2) + noise()) for i in range(300)]
     rows += [(300, "z" * 500), (301, "xy" * 11), (302, "q" * 20), (303, rows[0][1])]
     assert outcome(spark, rows, 20, keep_first) == brute_force(rows, 20, keep_first)
 

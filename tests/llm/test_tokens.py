@@ -17,8 +17,8 @@ from marketlake.llm.encoders import Encoder, pack_ids
 from marketlake.llm.token_counts import TokenCountCache
 from tests.llm.corpora import counted, documents, odd_rows, prose
 
-TRICKY = [*"  \n\n\t\r.,!'<|>aZé1ßİΣǅ字😀\x1c\x85\xa0\u0301\u2003\u3000", "'s", "'ll", "word", "x" * 70]
-TRICKY += ["<|endoftext|>", "<|startoftext|>"]
+TRICKY = [*"  \n\n\t\r.,!'<|>aZé1ßİΣǅ字😀\x1c\x85\xa0́ 　"]
+TRICKY += ["'s", "'ll", "word", "x" * 70, "<|endoftext|>", "<|startoftext|>"]
 texts = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=14).map("".join)
 
 

@@ -50,7 +50,11 @@ def test_plain_words_numbers_and_punctuation_are_left_alone(model):
 
 
 def test_unseen_documents_are_told_apart_on_their_whole_text(spark, model):
-    toxic = [(1, f"{prose(777, 57_000)} you l0ser"), (None, "Worthless 1diot"), (2, "4" * 9999 + " fool")]
+    toxic = [
+        (1, f"{prose(777, 57_000)} you l0ser"),
+        (None, "Worthless 1diot"),
+        (2, "4" * 9999 + " fool"),
+    ]
     clean = odd_rows() + [(3, prose(778, 50)), (4, "b4" * 20_000)]
     scores = score_toxicity(documents(spark, toxic + clean), model)
     verdicts = scores.select("doc_id", F.col("score") >= 0.5, F.col("score").between(0, 1))
