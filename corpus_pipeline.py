@@ -78,7 +78,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read back."""
+    """Apply the stages to `documents`, writing each result to the shared folder for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         folder = scratch_folder(spark)
