@@ -11,7 +11,7 @@ from marketlake import schemas
 from marketlake.domain import news
 from marketlake.domain.bars import daily_bars
 from marketlake.domain.feeds import once_per_record
-from marketlake.operators.joins import lookup_join, never_broadcast
+from marketlake.operators.joins import lookup_join, never_broadcast, union_all
 from marketlake.operators.rules import rejected
 from marketlake.sources.dataset import Dataset
 from marketlake.sources.warehouse import Warehouse
@@ -40,6 +40,10 @@ class MarketData(ABC):
     def rejected_items(self) -> DataFrame:
         """The news items that are no articles, with `published_at` and their `reject_reason`."""
 
+    @abstractmethod
+    def items(self) -> DataFrame:
+        """Both of the above in one pass. An article's `reject_reason` is null."""
+
     @abstractmethod
     def tags(self) -> DataFrame:
         """The articles' columns with `entry_no`, `topic_name` and `relevance_score`."""
@@ -68,6 +72,10 @@ class _Extracted(MarketData):
     def rejected_items(self) -> DataFrame:
         return once_per_record(rejected(news.screen_items(self._tables.read(schemas.NEWS_FEED))))
 
+    def items(self) -> DataFrame:
+        screened = news.screen_items(self._tables.read(schemas.NEWS_FEED))
+        return once_per_record(screened.withColumnsRenamed(news.ARTICLE_NAMES))
+
     def tags(self) -> DataFrame:
         return news.tags_of(self.articles())
 
@@ -85,6 +93,9 @@ class _Loaded(MarketData):
     def rejected_items(self) -> DataFrame:
         return news.with_published_at(self._tables.read(schemas.REJECTED_NEWS))
 
+    def items(self) -> DataFrame:
+        return union_all([self.articles(), self.rejected_items()])
+
     def tags(self) -> DataFrame:
         facts = self._tables.read(schemas.FACT_NEWS_TOPICS).drop("batch_date")
         topics = self._tables.read(schemas.DIM_TOPICS)

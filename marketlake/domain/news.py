@@ -13,6 +13,10 @@ from marketlake.operators.dedupe import drop_stream_copies
 from marketlake.operators.rules import Rules, accepted, any_null, screen
 
 REQUIRED = ("title", "url", "time_published", "overall_sentiment_score", "overall_sentiment_label")
+ARTICLE_NAMES = {
+    "overall_sentiment_score": "sentiment_score",
+    "overall_sentiment_label": "sentiment_label",
+}
 
 
 def item_rules() -> Rules:
@@ -54,9 +58,7 @@ def screen_items(feed: DataFrame) -> DataFrame:
 
 
 def to_articles(screened: DataFrame) -> DataFrame:
-    return accepted(screened).withColumnsRenamed(
-        {"overall_sentiment_score": "sentiment_score", "overall_sentiment_label": "sentiment_label"}
-    )
+    return accepted(screened).withColumnsRenamed(ARTICLE_NAMES)
 
 
 def articles_of(feed: DataFrame) -> DataFrame:

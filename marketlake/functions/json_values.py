@@ -14,7 +14,7 @@ from marketlake.functions.numbers import finite_number, whole_number
 
 @dataclass(frozen=True)
 class JsonType:
-    """How to read a value: in the shape `raw`, with text for scalars, then `convert` it to `sql`."""
+    """How to read a value: in the shape `raw`, with scalars as text, then `convert` to `sql`."""
 
     raw: pa.DataType
     sql: str

@@ -113,7 +113,9 @@ def _fold_in(table: UpsertTable, records: DataFrame, order: str) -> None:
         )
         (other,) = {"seq", "candle_id"} - {order}
         old_wins = F.lit(order == "candle_id") & F.isnotnull("old.seq")
-        figures = {name: F.when(old_wins, F.col("old")[name]).otherwise(F.col(name)) for name in _FIGURES}
+        figures = {
+            name: F.when(old_wins, F.col("old")[name]).otherwise(F.col(name)) for name in _FIGURES
+        }
         outcome = F.when(F.isnull("seq"), "kept").when(F.isnull("old"), "inserted")
         n_superseded = F.coalesce("old.n_superseded", F.lit(-1)) + F.col("n_new")
         table.upsert(

@@ -141,12 +141,13 @@ def rows_from_files(warehouse: Warehouse) -> DataFrame:
             F.col(measure).alias("measure"),
         )
 
+    of_entry = ("relevance_score", "news_id")
     rows = union_all(
         [
             traced(schemas.FACT_CANDLES, candles, "close_price", "company_id"),
             traced(schemas.DIM_NEWS, articles, "sentiment_score"),
-            traced(schemas.FACT_NEWS_TOPICS, tags, "relevance_score", "news_id", "topic_id", "topic_name"),
-            traced(schemas.FACT_NEWS_COMPANIES, mentions, "relevance_score", "news_id", "company_id"),
+            traced(schemas.FACT_NEWS_TOPICS, tags, *of_entry, "topic_id", "topic_name"),
+            traced(schemas.FACT_NEWS_COMPANIES, mentions, *of_entry, "company_id"),
         ]
     )
     last = ["news_id", "company_id", "topic_id", "topic_name", "measure"]

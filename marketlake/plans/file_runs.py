@@ -86,7 +86,7 @@ def load_lake(
     """Load a lake's bars and news from `first_day` to `last_day`, reading no other date.
 
     This recovers the files that a newer one overtook before the daily run saw them. Records that
-    any run has loaded already add nothing, so ranges may overlap and a stopped load may be repeated.
+    any run has loaded already add nothing, so ranges may overlap and a stopped load be repeated.
     """
 
     def days_of(payload: Payload) -> list[str]:
@@ -136,7 +136,7 @@ def _retire_outdated(
     batch: DataFrame,
     dependants: Sequence[TableSpec] = (),
 ) -> None:
-    """Retire the rows from `files` that `batch` no longer has, after the facts that point to them."""
+    """Retire the rows from `files` that `batch` no longer has, after the facts about them."""
     files = materialize(files.select("file_id", "batch_date").distinct())
     days = days_in(files, "batch_date")
     loaded = warehouse.read(spec, days).dropna(subset="file_id")

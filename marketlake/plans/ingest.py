@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,11 +108,12 @@ def import_provider_lake(lake: Lake, source: str) -> None:
             logger.warning("%s holds neither bars nor news, and is not imported", name)
             continue
         found = landing.read_folder(lake.spark, f"{source.rstrip('/')}/{name}", f"imported/{name}")
-        parsed = payloads.parse_parquet_files(found.withColumn("feed", F.lit(payload.feed)), payload)
+        found = found.withColumn("feed", F.lit(payload.feed))
+        parsed = payloads.parse_parquet_files(found, payload)
         # Such news is a day's pages put together. Logged without a page, it is never held against
         # the page limit.
         page_no = F.lit(landing.WHOLE_DAY_PAGE if payload is payloads.NEWS else None)
-        _publish(lake, payload, parsed, _SAME_FILE, lambda rows: rows.withColumn("page_no", page_no))
+        _publish(lake, payload, parsed, _SAME_FILE, methodcaller("withColumn", "page_no", page_no))
 
 
 def convert_staged_companies(lake: Lake, landed: landing.Landing) -> DataFrame:
@@ -121,9 +123,10 @@ def convert_staged_companies(lake: Lake, landed: landing.Landing) -> DataFrame:
     with held(payloads.parse_lines(lines, payload)) as parsed:
         is_record = F.col("unreadable_line").isNull()
         parts, days = newest.select(*_SAME_FILE), days_in(newest, "batch_date")
+        unreadable = lake.log(payload.feed, UNREADABLE_LINES)
         records, _ = together(
             lambda: lake.replace_parts(payload, parsed.where(is_record), parts, days),
-            lambda: lake.log(payload.feed, UNREADABLE_LINES).insert_missing(parsed.where(~is_record)),
+            lambda: unreadable.insert_missing(parsed.where(~is_record)),
         )
         return records
 

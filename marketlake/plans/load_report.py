@@ -41,8 +41,10 @@ def report_on(table: str, screened: DataFrame) -> LoadReport:
 
 
 @contextmanager
-def held_batch(table: str, screened: DataFrame) -> Iterator[tuple[DataFrame, list[str], LoadReport]]:
-    """Write screened rows once, and learn their batch dates and their report from that same pass."""
+def held_batch(
+    table: str, screened: DataFrame
+) -> Iterator[tuple[DataFrame, list[str], LoadReport]]:
+    """Write screened rows once, and learn their batch dates and report from that same pass."""
     counts = {name: F.count_if(F.col(REASON) == name) for name in possible_reasons(screened)}
     totals = {"days": all_days("batch_date"), "n_kept": F.count_if(F.isnull(REASON))}
     with held_with_summary(screened, counts | totals) as (rows, found):

@@ -54,7 +54,7 @@ def repair_news(warehouse: Warehouse) -> None:
 
 
 def staying_rows(warehouse: Warehouse) -> DataFrame:
-    """Each article and fact with its `news_id` and `n_merged`, the rows that repairs merged into it."""
+    """Each article and fact with its `news_id` and `n_merged`, the rows merged into it."""
 
     def of_table(spec: TableSpec) -> DataFrame:
         removed = warehouse.read(removed_from(spec)).groupBy(F.col("replaced_by").alias("row_id"))
@@ -118,4 +118,5 @@ def _rewrite(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, rules: Rule
         is_sound = stays & (F.col("n_rows") == 1) & (F.col("article") == F.col("news_id"))
         if not screened.where(~is_sound).isEmpty():
             warehouse.table(removed_from(spec)).insert_missing(removed)
-            warehouse.table(spec).replace(accepted(screened).withColumn("news_id", F.col("article")))
+            staying = accepted(screened).withColumn("news_id", F.col("article"))
+            warehouse.table(spec).replace(staying)

@@ -40,7 +40,7 @@ def stored_rows(
     if spec not in only:
         return None
     if spec is DIM_TIME:
-        dated = [table for table in (FACT_CANDLES, DIM_NEWS) if table in only and dataset.has(table)]
+        dated = [fact for fact in (FACT_CANDLES, DIM_NEWS) if fact in only and dataset.has(fact)]
         dates = [dataset.read(table).select("batch_date") for table in dated]
         return calendar_rows(union_all(dates).dropna().distinct()) if dates else None
     if not dataset.has(spec):
@@ -51,7 +51,9 @@ def stored_rows(
 
 
 def create_tables(
-    warehouse: Warehouse, history: Dataset | None = None, only: Collection[TableSpec] = USUAL_HISTORY
+    warehouse: Warehouse,
+    history: Dataset | None = None,
+    only: Collection[TableSpec] = USUAL_HISTORY,
 ) -> None:
     """Create each of the twelve tables that doesn't exist, with its rows from `history`.
 

@@ -240,7 +240,7 @@ def load_fact_news_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_news_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles and facts that a repair of the stored news leaves, and how many each replaces."""
+    """The articles and facts that a repair of the stored news leaves, and what each replaces."""
     warehouse = provision.sandbox(Dataset(spark, data_dir), provision.FULL_HISTORY)
     news_repair.repair_news(warehouse)
     return news_repair.staying_rows(warehouse)
@@ -287,7 +287,8 @@ def lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     or the entry's relevance.
     """
     data = Dataset(spark, data_dir)
-    warehouse, landed = provision.sandbox(data, provision.FULL_HISTORY), data.read(schemas.LANDED_FILES)
+    warehouse = provision.sandbox(data, provision.FULL_HISTORY)
+    landed = data.read(schemas.LANDED_FILES)
     together(
         lambda: ingest.ingest_files(warehouse.lake, landed, payloads.BARS),
         lambda: ingest.ingest_files(warehouse.lake, landed, payloads.NEWS),

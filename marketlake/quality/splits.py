@@ -14,7 +14,8 @@ from marketlake.operators.days import calendar_of, days_in
 from marketlake.sources.scratch import materialize
 
 # The usual numbers of new shares for old ones. Reverse splits have them the other way round.
-USUAL_SPLITS = [(3, 2), (5, 2), *((n, 1) for n in (2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 30, 40, 50, 100))]
+_FOR_ONE = (2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 30, 40, 50, 100)
+USUAL_SPLITS = [(3, 2), (5, 2), *((new, 1) for new in _FOR_ONE)]
 
 # How far an ordinary overnight move may take a jump from the split's exact ratio.
 TOLERANCE = 0.03

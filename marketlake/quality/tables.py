@@ -102,7 +102,7 @@ def _link_check(rule_name: str, tables: Tables, spec: TableSpec, column: str) ->
 
 
 def _declared_checks_of(tables: Tables, spec: TableSpec) -> list[Check]:
-    """One scan finds the bad values of all keys and links, and a second the rows that break a rule."""
+    """One scan finds the bad values of all keys and links, and a second the violating rows."""
     rules = {"required": any_null(field.name for field in spec.fields if field.required)}
     if limits := spec.length_limits():
         rules["max_length"] = any_longer(limits)
@@ -121,7 +121,7 @@ def _declared_checks_of(tables: Tables, spec: TableSpec) -> list[Check]:
         for name in values:
             bad = suspects.select(name).dropna()
             if field := links.get(name):
-                parents = tables.read(ALL_TABLES[field.parent]).select(F.col(field.name).alias(name))
+                parents = tables.read(ALL_TABLES[field.parent]).withColumnRenamed(field.name, name)
                 bad = bad.join(parents, name, "left_anti")
             rules[name] = F.lit(False)
             if not bad.isEmpty():

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketlake.domain.news import item_rules, published_date
+from marketlake.operators.rules import accepted
+from marketlake.sources.scratch import materialize
 
 # 2^15 buckets give distinct counts a standard error of about 0.6%.
 SKETCH_BITS = 15
 
 
-def typed_news(articles: DataFrame) -> DataFrame:
-    """Each article's publication time, source and sentiment."""
+def typed_news(items: DataFrame) -> tuple[DataFrame, int]:
+    """Each article's time, source and sentiment, and from the same pass the number of bad times."""
     columns = ("seq", "published_at", "source_name", "sentiment_score", "sentiment_label")
-    return articles.select(*columns)
+    seen = Observation()
+    items = items.observe(seen, F.count_if(item_rules()["bad_time"]).alias("n_unparsed"))
+    return materialize(accepted(items).select(*columns)), seen.get["n_unparsed"]
 
 
 def unparsed_times(rejected_items: DataFrame) -> DataFrame:

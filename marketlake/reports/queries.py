@@ -104,10 +104,10 @@ def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles, ready for analysis. Logs how many items are left out for their time."""
-    data = open_market_data(spark, data_dir)
-    if n_unparsed := news.unparsed_times(data.rejected_items()).count():
+    articles, n_unparsed = news.typed_news(open_market_data(spark, data_dir).items())
+    if n_unparsed:
         logger.warning("%d news times don't parse; unparsed_news_times lists them", n_unparsed)
-    return news.typed_news(data.articles())
+    return articles
 
 
 def unparsed_news_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ class Lake:
         return self._current(spec, days).select(spec.columns)
 
     def replace_days(self, spec: TableSpec, rows: DataFrame, empty_days: Iterable[Day]) -> None:
-        """Make `rows` the whole content of their days, and leave only the schema in `empty_days`."""
+        """Make `rows` the whole content of their days, and leave only a schema in `empty_days`."""
         writer = self._by_day(spec, rows).write.partitionBy("batch_date").mode("overwrite")
         together(
             lambda: writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder(spec)),
@@ -93,7 +93,7 @@ class Lake:
     def replace_parts(
         self, payload: Payload, rows: DataFrame, parts: DataFrame, days: Sequence[str]
     ) -> DataFrame:
-        """Make `rows` the records of `days` that match `parts` in all its columns, and return those.
+        """Make `rows` the records of `days` that match a row of `parts`, and return those.
 
         A file whose records are in the lake already, unchanged and complete, is not written again.
         """
@@ -111,7 +111,7 @@ class Lake:
         return in_parts().select(spec.columns)
 
     def _changed(self, payload: Payload, rows: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The `rows` of files that differ from their `earlier` records, which are marked replaced."""
+        """The `rows` of files that differ from their `earlier` records, which they replace."""
         digest = F.bit_xor(F.xxhash64(payload.position, payload.fingerprint())).alias("digest")
         new = rows.groupBy("file_id", "batch_date").agg(digest, F.lit(True).alias("is_same"))
         old = earlier.groupBy(_REPLACED.columns).agg(digest)

@@ -238,7 +238,7 @@ def files_of(parsed: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, payload: Payload) -> DataFrame:
-    """Parse JSON Lines, given as each file's columns with `line_no` and `line`, skipping blank ones.
+    """Parse JSON Lines, given as a file's columns with `line_no` and `line`. Blank ones go.
 
     A line that is no JSON object has its text in `unreadable_line`.
     """

@@ -133,11 +133,12 @@ def _refuse(name: str):
 
 
 class _JsonText:
-    """A place in a JSON text. Anything unexpected raises ValueError. Of repeated keys the last wins."""
+    """A place in a JSON text. A fault raises ValueError, and of repeated keys the last wins."""
 
     def __init__(self, content: bytes):
         self._text, self._at = content.decode(errors="replace"), 0
-        self._decode = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse).raw_decode
+        decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse)
+        self._decode = decoder.raw_decode
 
     def take(self, mark: str) -> bool:
         self._skip_blanks()

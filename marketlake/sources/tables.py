@@ -160,7 +160,7 @@ class Table:
             empty_frame(self.spark, self.spec).write.parquet(f"{folder}/{_MONTH}=1970-01-01")
 
     def _highest_id(self) -> int:
-        """From the mark of the last append. Only after a stop or an import is the table searched."""
+        """From the last append's mark. Only after a stop or an import is the table searched."""
         mark = files.read_note(self.spark, f"{self.folder}/{_HIGHEST_ID}")
         if mark.endswith("\n"):
             return int(mark)

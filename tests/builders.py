@@ -165,7 +165,7 @@ def json_item(number: int, on: int = 0, **changes) -> dict:
 
 
 def land(root: Path, name: str, body, modified: datetime = at(1)) -> str:
-    """Write a file into the landing folders at `root`. A body that isn't text is written as JSON."""
+    """Write a file under the landing folders' `root`. A body that isn't text becomes JSON."""
     path = root / name
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes((body if isinstance(body, str) else json.dumps(body)).encode())

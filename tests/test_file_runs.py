@@ -1,4 +1,4 @@
-"""Runs on real folders, repeated as a scheduler would. The broken files are made up for the tests."""
+"""Runs on real folders, repeated as a scheduler would. The broken files are made up."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -30,7 +30,8 @@ def story(number: int, **changes) -> dict:
 
 def test_a_rewritten_bar_file_adds_nothing_twice_and_its_changes_supersede(warehouse, tmp_path):
     def run(body, written):
-        file_runs.run_bar_files(warehouse, land(tmp_path, "bars/bars_2025_03_03.json", body, written))
+        root = land(tmp_path, "bars/bars_2025_03_03.json", body, written)
+        file_runs.run_bar_files(warehouse, root)
         return stored(warehouse, FACT_CANDLES, "candle_id", "company_id", "volume")
 
     bars = [json_bar("AAA"), json_bar("AAA"), json_bar("BBB")]
@@ -131,7 +132,8 @@ def test_a_lake_under_the_providers_names_is_imported_and_loads(spark, warehouse
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
     assert warehouse.lake.days(BARS.spec) == [str(day(on)) for on in range(3)]
     assert warehouse.lake.read(BARS.spec).count() == 4
-    assert rows_of(ingest.unreadable_files(warehouse.lake, "bars").select("batch_date")) == [(day(3),)]
+    unreadable = ingest.unreadable_files(warehouse.lake, "bars")
+    assert rows_of(unreadable.select("batch_date")) == [(day(3),)]
     candles = stored(warehouse, FACT_CANDLES, "batch_date", "company_id", "n_trades", "is_otc")
     assert candles == [(day(0), 1, 10, False), (day(0), 1, 10, True), (day(1), 2, 7, False)]
     assert rows_of(warehouse.lake.read(NEWS.spec).select("source_name")) == [("Wire",)] * 2

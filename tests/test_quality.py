@@ -56,7 +56,8 @@ def test_the_candles_are_scanned_at_most_four_times(spark, tmp_path):
         schemas.DIM_COMPANIES: [version(1, "AAA")],
         schemas.FACT_CANDLES: [candle(7, 1), candle(7, 2), candle(8, 1, volume=None)],
     }
-    dataset, rows_read = Dataset(spark, write_dataset(tmp_path, tables)), spark.sparkContext.accumulator(0)
+    dataset = Dataset(spark, write_dataset(tmp_path, tables))
+    rows_read = spark.sparkContext.accumulator(0)
 
     def counting(batches):
         for batch in batches:

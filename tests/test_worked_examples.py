@@ -59,7 +59,7 @@ FEW_DAYS = {
         story(1, at(0, 21), 0.5, [tag("Oil", "0.25"), tag("Oil")], mention("AAA", "0.5", "0.5")),
         story(5, at(0, 21), 0.0, [tag("Oil", "0.25")], mention("BBB", "-0.5", "0")),
         *[story(2, at(1), -0.5, [tag("Oil"), tag("Gas", "0")], mention("AAA", "-1", "0.25"))] * 2,
-        story(3, at(6, 23), 0.25, [tag("Oil"), None, tag("Gas", "n/a")], mention("AAA", "1", "0.25")),
+        story(3, at(6, 23), 0.25, [tag("Oil"), None, tag("Gas", "?")], mention("AAA", "1", "0.25")),
         story(4, at(7), 0.25, [], mention("AAA", "0.25", "0.5"), mention("ZZZ")),
         item(6, time_published="20250230T000000", url=f"{URL}1"),
     ],
@@ -231,7 +231,11 @@ EXAMPLES = {
             ("AAA", day(7), 0.5, 2, f"{URL}4"),
         ],
     ),
-    "missing_bar_gaps": (FEW_DAYS, "true", [("AAA", day(3), day(3), 1), ("BBB", day(2), day(2), 1)]),
+    "missing_bar_gaps": (
+        FEW_DAYS,
+        "true",
+        [("AAA", day(3), day(3), 1), ("BBB", day(2), day(2), 1)],
+    ),
     "late_arrivals": (
         FEW_DAYS,
         "table_name != 'news_feed' OR delay_days IS NULL",
