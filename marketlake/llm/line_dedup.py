@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.corpus import document_key, has_word, input_row, let, whole_text, with_results
-from marketlake.llm.shuffles import stored, with_group_summary
+from marketlake.llm.shuffles import stored, with_group_summary, workspace
 from marketlake.operators.joins import lookup_join, never_broadcast
 
 # Halves are rounded down to a multiple of this, so most lines need only one length of them.
@@ -42,10 +42,11 @@ def dedup_lines(docs: DataFrame, min_fuzzy_chars: int = 20) -> DataFrame:
     rows with the same id and text are one document with one result. Lines may be of any length.
     """
     texts = docs.select(document_key(), whole_text().alias("text"))
-    lines = stored(_fingerprints(texts, max(min_fuzzy_chars, 1)))
-    suspects = stored(_with_lines(stored(_sharing_a_half(lines)), texts))
-    repeats = _exact_repeats(lines).union(_verified(_neighbours(suspects), suspects))
-    gone = stored(repeats.groupBy("place.doc").agg(F.collect_set("place.line_no").alias("gone")))
+    with workspace(docs.sparkSession) as keep:
+        lines = stored(_fingerprints(texts, max(min_fuzzy_chars, 1)))
+        suspects = stored(_with_lines(stored(_sharing_a_half(lines)), texts))
+        repeats = _exact_repeats(lines).union(_verified(_neighbours(suspects), suspects))
+        gone = keep(repeats.groupBy("place.doc").agg(F.collect_set("place.line_no").alias("gone")))
 
     def remaining(all_lines: Column) -> Column:
         stay = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "gone")
@@ -109,7 +110,9 @@ def _with_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = places.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("line_nos"))
 
     def picked(lines: Column) -> Column:
-        return F.transform("line_nos", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
+        return F.transform(
+            "line_nos", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line"))
+        )
 
     found = texts.join(never_broadcast(wanted), "doc")
     found = found.select("doc", F.inline(let(F.split("text", "\n"), picked)))
