@@ -85,6 +85,12 @@ def reset(spark: SparkSession, root: str) -> None:
     provision.reset_tables(Warehouse(spark, root))
 
 
+def drop_retired(spark: SparkSession, root: str) -> None:
+    """Rewrite the tables that hold superseded rows, so that reads need not leave those out."""
+    for spec in schemas.WAREHOUSE_TABLES:
+        Warehouse(spark, root).table(spec).drop_retired()
+
+
 def show_tables(spark: SparkSession, root: str, rows: int = 5) -> None:
     """Print the size and the first rows of every dimension and fact."""
     warehouse = Warehouse(spark, root)
@@ -259,6 +265,7 @@ def list_queries() -> None:
 COMMANDS = (
     init,
     reset,
+    drop_retired,
     show_tables,
     load_master_files,
     load_bar_files,

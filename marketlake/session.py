@@ -18,7 +18,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs several JVM calls for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One application owns the session, so generated code needs no class loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
+    # Without the web page, nothing reads the long plan that is rendered after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

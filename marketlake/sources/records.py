@@ -122,7 +122,7 @@ def _shaper(shape: pa.DataType, names: Sequence[str] | None = None) -> Callable:
 
 def _text(value) -> str | None:
     if isinstance(value, str):
-        return value if value.isascii() else _LONE_SURROGATE.sub("�", value)
+        return value if value.isascii() else _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", value)
     if isinstance(value, bool):
         return "true" if value else "false"
     return None if value is None or isinstance(value, (list, dict, bytes)) else str(value)

@@ -113,6 +113,13 @@ class Table:
             self._keep_schema_if_empty(folder)
         files.touch(self.spark, f"{folder}/{_COMPLETE}")
 
+    def drop_retired(self) -> None:
+        """Write the table anew without its retired rows, if it has any. Their ids stay used."""
+        if files.exists(self.spark, f"{self.folder}/{_RETIRED}"):
+            highest = self._highest_id()
+            self.replace(self.read())
+            files.write_note(self.spark, f"{self.folder}/{_HIGHEST_ID}", f"{highest}\n")
+
     def clear(self) -> None:
         self.replace(empty_frame(self.spark, self.spec))
 

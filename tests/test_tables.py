@@ -82,6 +82,12 @@ def test_retired_rows_are_gone_and_their_keys_come_back_under_new_ids(warehouse)
     table.insert_missing(notes(a=0, b=0))
     assert ids_by_name(table) == {"a": 1, "b": 3}
 
+    table.retire(table.read().where("name = 'b'"))
+    table.drop_retired()
+    assert warehouse.spark.read.parquet(table.folder).count() == 1
+    table.append(notes(c=0))
+    assert ids_by_name(table) == {"a": 1, "c": 4}
+
 
 def test_compaction_leaves_months_without_changes_alone(warehouse):
     def dated(rows):
