@@ -18,7 +18,7 @@ from marketlake.operators.joins import lookup_join, never_broadcast
 from marketlake.sources import files
 
 # Up to this many digests of misses are broadcast, so that no text with an entry is shuffled.
-MAX_BROADCAST_MISSES = 10_000
+MAX_BROADCAST_MISSES = 1_000_000
 
 
 class TokenCountCache:
@@ -60,9 +60,12 @@ class TokenCountCache:
         wanted = rows.select("digest").distinct().join(self.entries(), "digest", "left")
         known = stored(wanted.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")))
         counts = known.dropna().withColumn("was_cached", F.lit(True))
-        misses = known.where(F.isnull("n_tokens"))
-        if not misses.isEmpty():
-            added = self._encode_and_add(docs.select(digest, content), misses)
+        misses = known.where(F.isnull("n_tokens")).select("digest")
+        if n_misses := misses.count():
+            contents = docs.select(digest, content)
+            if n_misses <= MAX_BROADCAST_MISSES and not counts.isEmpty():
+                contents = contents.join(F.broadcast(misses), "digest", "left_semi")
+            added = self._encode_and_add(contents, misses)
             counts = counts.union(added.withColumn("was_cached", F.lit(False)))
         counted = lookup_join(rows, counts, ["digest"], spread_by="doc_id")
         return counted.select("doc_id", "n_bytes", "n_tokens", "was_cached")
@@ -76,9 +79,6 @@ class TokenCountCache:
             sizes = pa.chunked_array(map(pc.binary_length, all_ids), pa.int64())
             return pc.divide(sizes.combine_chunks(), ID_BYTES)
 
-        misses = stored(misses.select("digest"))
-        if misses.count() <= MAX_BROADCAST_MISSES:
-            contents = contents.join(F.broadcast(misses), "digest", "left_semi")
         # Each task drops its own copies first, and the join then reuses that one shuffle.
         new = contents.dropDuplicates(["digest"]).join(never_broadcast(misses), "digest")
         added = stored(new.select("digest", n_tokens("content").alias("n_tokens")))

@@ -48,7 +48,7 @@ def test_an_exact_packing_is_found_where_best_fit_decreasing_wastes_bins(spark):
     assert_extras_intact(packed)
 
 
-def test_odd_documents_come_back_whole_from_their_sequences(spark):
+def test_odd_documents_come_back_whole_from_their_sequences(spark, tokenizer_dir):
     rows = odd_rows() + [(i, prose(i, i % 40)) for i in range(120)] + [(200, "a " * 63)]
     packed = pack(cut_into_pieces(documents(spark, rows), both(TOKENIZER)[0], 64, 0), 64)
     pieces = packed.collect()
@@ -65,7 +65,7 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark):
     }
 
 
-def test_nothing_packs_into_nothing_and_a_piece_without_length_is_refused(spark):
+def test_nothing_packs_into_nothing_and_a_piece_without_length_is_refused(spark, tokenizer_dir):
     assert pack(cut_into_pieces(documents(spark, []), both(TOKENIZER)[0], 64, 0), 64).isEmpty()
     with pytest.raises(ValueError, match="from 1 to 64"):
         pack(spark.range(1).select(F.lit(None).cast("int").alias("length")), 64)

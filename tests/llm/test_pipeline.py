@@ -18,7 +18,7 @@ def write_tables(spark, folder, rows, labels, items) -> str:
     return str(folder)
 
 
-def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_path, tokenizer_dir):
     clean = [(i, prose(i, 200)) for i in range(20)]
     shouting = [(i, prose(i, 200).upper()) for i in range(20, 30)]
     faulty = [
@@ -54,5 +54,5 @@ def test_the_line_stage_keeps_texts_that_never_had_a_word(spark):
     assert counted(corpus_pipeline.remove_repeated_lines(spark, docs, "")) == counted(docs)
 
 
-def test_a_run_on_empty_tables_gives_no_pieces(spark, tmp_path):
+def test_a_run_on_empty_tables_gives_no_pieces(spark, tmp_path, tokenizer_dir):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).isEmpty()

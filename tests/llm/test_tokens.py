@@ -1,5 +1,4 @@
 import json
-import os
 from collections import Counter
 from functools import cache
 from pathlib import Path
@@ -17,7 +16,9 @@ from marketlake.llm.encoders import Encoder, pack_ids
 from marketlake.llm.token_counts import TokenCountCache
 from tests.llm.corpora import counted, documents, odd_rows, prose
 
-TRICKY = [*"  \n\n\t\r.,!'<|>aZé1ßİΣǅ字😀\x1c\x85\xa0́ 　"]
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
+TRICKY = [*"  \n\n\t\r.,!'<|>aZé1ßİΣǅ字😀\x1c\x85\xa0\u0301\u2003\u3000"]
 TRICKY += ["'s", "'ll", "word", "x" * 70, "<|endoftext|>", "<|startoftext|>"]
 texts = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=14).map("".join)
 
@@ -75,13 +76,13 @@ def test_only_distinct_misses_are_added_to_the_cache(spark, tmp_path, monkeypatc
     assert counts.entries().count() == len({text or "" for _, text in old + new})
 
 
-def test_entries_are_kept_by_tokenizer_and_normalised_content(spark, tmp_path):
+def test_entries_are_kept_by_tokenizer_and_normalised_content(spark, tmp_path, tokenizer_dir):
     text = prose(1, 30)
     docs = documents(spark, [(1, text), (2, f"  {text} ")])
     TokenCountCache(spark, str(tmp_path), both("byte_bpe_50k.json")[0]).count_tokens(docs)
 
     counts = TokenCountCache(spark, str(tmp_path), Encoder.from_file("piece_bpe_32k.model"))
-    model_file = str(Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model")
+    model_file = str(Path(tokenizer_dir) / "piece_bpe_32k.model")
     n_tokens = len(SentencePieceProcessor(model_file=model_file).encode(text))
     result = counts.count_tokens(docs, normalize=F.trim)
     assert counted(result, "n_tokens", "was_cached") == {(n_tokens, False): 2}
