@@ -24,11 +24,12 @@ from xxhash import xxh3_128_digest
 from marketlake.llm.corpus import document_key, input_row, whole_text, with_results
 from marketlake.llm.minhash import N_HASHES, MinHashScheme
 from marketlake.llm.ragged import flat_bytes, ranges
-from marketlake.llm.shuffles import stored, with_group_summary
+from marketlake.llm.shuffles import stored, with_group_summary, workspace
 from marketlake.operators.components import connected_components
 from marketlake.operators.joins import lookup_join, never_broadcast
+from marketlake.session import shuffle_partitions
 
-# A side of a tile holds about this many hashes, of shingles and signatures together.
+# A side of a tile holds up to about this many hashes, of shingles and signatures together.
 TILE_HASHES = 1_000_000
 
 
@@ -53,21 +54,23 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme(
 
 def _grouped(docs: DataFrame, scheme: MinHashScheme) -> DataFrame:
     texts = docs.select("doc_id", document_key(), whole_text().cast("binary").alias("text"))
-    rows = stored(_sketches(texts, scheme))
-    members = stored(_bucket_members(rows))
-    profiles = never_broadcast(stored(_profiles(texts, members, scheme)))
+    with workspace(docs.sparkSession) as keep:
+        rows = stored(_sketches(texts, scheme))
+        components = _components(texts, stored(_bucket_members(rows)), scheme)
+        labelled = lookup_join(rows.drop("buckets"), components, ["node"], "doc", how="left")
+        labelled = keep(labelled.withColumn("component", F.coalesce("component", "node")))
+    summary = [F.min("doc_id").alias("component_id"), F.min("doc").alias("first")]
+    return with_group_summary(labelled, ["component"], "doc", summary)
+
 
+def _components(texts: DataFrame, members: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """The `component` of each `node` that is linked to another."""
+    profiles = never_broadcast(stored(_profiles(texts, members, scheme)))
     components = stored(connected_components(_links(_around_pivots(members), profiles, scheme)))
     unsettled = stored(_across_components(members, components))
-    if not unsettled.isEmpty():
-        bridges = stored(_links(unsettled, profiles, scheme))
-        if not bridges.isEmpty():
-            components = stored(connected_components(bridges.union(components)))
-
-    labelled = lookup_join(rows.drop("buckets"), components, ["node"], spread_by="doc", how="left")
-    labelled = stored(labelled.withColumn("component", F.coalesce("component", "node")))
-    summary = [F.min("doc_id").alias("component_id"), F.min("doc").alias("first")]
-    return with_group_summary(labelled, ["component"], "doc", summary)
+    if unsettled.isEmpty() or (bridges := stored(_links(unsettled, profiles, scheme))).isEmpty():
+        return components
+    return stored(connected_components(bridges.union(components)))
 
 
 def _sketches(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
@@ -110,12 +113,12 @@ def _profiles(texts: DataFrame, members: DataFrame, scheme: MinHashScheme) -> Da
     def profile(batch: pa.Array) -> pa.Array:
         sets = [scheme.shingles(text.as_py()) for text in batch]
         columns = sets, map(scheme.signature, sets)
-        fields = [pa.array([values.tobytes() for values in column], pa.binary()) for column in columns]
+        fields = [pa.array(map(np.ndarray.tobytes, column), pa.binary()) for column in columns]
         return pa.StructArray.from_arrays(fields, ["shingles", "signature"])
 
     wanted = never_broadcast(stored(members.select("node", "doc").distinct()))
     candidates = texts.join(wanted, "doc").select("node", "text").dropDuplicates(["node"])
-    profiles = candidates.select("node", profile("text").alias("profile")).select("node", "profile.*")
+    profiles = candidates.withColumn("profile", profile("text")).select("node", "profile.*")
     return profiles.withColumn("n_hashes", F.floor(F.length("shingles") / 8) + N_HASHES)
 
 
@@ -153,12 +156,17 @@ def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
 def _links(groups: DataFrame, profiles: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """Links `a`, `b` between the labels of alike nodes, where a group's probes meet its members.
 
-    A group is a grid with blocks of probes as rows and blocks of all members as columns.
+    A group is a grid with blocks of probes as rows and blocks of all members as columns. Few probes
+    are cheap to copy, so their members are cut finer and spread over more tasks.
     """
     weight = F.least("n_hashes", F.lit(TILE_HASHES))
+    of_probes = F.sum(F.when(F.col("probes"), weight))
+    per_task = F.sum(weight) / shuffle_partitions(groups.sparkSession)
+    finest = F.greatest(of_probes, per_task, F.lit(TILE_HASHES // 16))
+    per_column = F.least(finest, F.lit(TILE_HASHES))
     grid = [
-        F.ceil(F.sum(F.when(F.col("probes"), weight)) / TILE_HASHES).cast("int").alias("n_rows"),
-        F.ceil(F.sum(weight) / TILE_HASHES).cast("int").alias("n_cols"),
+        F.ceil(of_probes / TILE_HASHES).cast("int").alias("n_rows"),
+        F.ceil(F.sum(weight) / per_column).cast("int").alias("n_cols"),
     ]
     sized = stored(groups.join(profiles, "node").drop("shingles", "signature"))
 
@@ -193,7 +201,8 @@ class _Tile:
         joined = labels.indices.to_numpy().copy()
         as_probe = self._seats["as_probe"].to_numpy()
         # A pair that shares several buckets is left to the first of them.
-        earlier_bands = self._scheme.band_keys(self._signatures)[:, : self._seats["band"][0].as_py()]
+        band = self._seats["band"][0].as_py()
+        earlier_bands = self._scheme.band_keys(self._signatures)[:, :band]
 
         members, found = np.flatnonzero(~as_probe), []
         for probe in np.flatnonzero(as_probe):
@@ -212,7 +221,7 @@ class _Tile:
 
     @cached_property
     def _sets(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All sets in a row, with shingles numbered densely; their offsets; a flag for each number."""
+        """All sets in a row, with shingles numbered densely; their offsets; a flag per number."""
         data, offsets = self._packed("shingles")
         numbered = pa.array(data.view(np.uint64)).dictionary_encode()
         return numbered.indices.to_numpy(), offsets // 8, np.zeros(len(numbered.dictionary), bool)
