@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from typing import Generic, TypeVar
 
 from pyspark import cloudpickle
@@ -23,5 +24,7 @@ class PerWorker(Generic[T]):
     def value(self) -> T:
         held = self._shared.value
         if "value" not in held:
+            # What an earlier job's value remembered is tied in a cycle, and would linger.
+            gc.collect()
             held["value"] = cloudpickle.loads(held["packed"])
         return held["value"]
