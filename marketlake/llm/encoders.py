@@ -45,7 +45,7 @@ Encode = Callable[[pa.Array], pa.Array]
 class Encoder:
     """The content of a `.json` file for tokenizers or a `.model` file for sentencepiece.
 
-    Broadcast it: each worker then loads the tokenizer once, and needs no access to the file.
+    Shared through `PerWorker`, it is loaded once by each worker, which needs no access to the file.
     """
 
     library: str

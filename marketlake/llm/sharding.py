@@ -83,7 +83,6 @@ def _place(
     """Add `shard` to `rows`, from a tree that is grown on their stored `measures`."""
     total = measures.agg(F.sum("size")).first()[0] or 1
     n_shards = n_shards or math.ceil(total / target_bytes)
-    # Fewer than n_shards / HEAVY_SHARE groups can be this heavy.
     heavy = stored(
         measures.groupBy("copy_of")
         .agg((F.sum("size") > total / n_shards * HEAVY_SHARE).alias("heavy"))
@@ -92,7 +91,7 @@ def _place(
 
     def with_point(frame: DataFrame) -> DataFrame:
         point = F.when(F.col("heavy"), F.col("own")).otherwise(F.col("copy_of"))
-        return frame.join(F.broadcast(heavy), "copy_of", "left").withColumn("point", point)
+        return lookup_join(frame, heavy, ["copy_of"], "own", "left").withColumn("point", point)
 
     points = with_point(measures).groupBy("point")
     leaves = _grow_tree(points.agg(F.min("at").alias("at"), F.sum("size").alias("bytes")), n_shards)

@@ -40,7 +40,8 @@ def test_adjacent_turns_of_a_role_share_a_block_and_only_answers_are_masked(spar
     rows = [(1, 2, "assistant", "a <|b"), (1, 0, "user", "hi 😀"), (1, 1, "user", "C:\\x")]
     (row,) = formatted(spark, rows).collect()
     assert row.text == (
-        "<|im_start|>user\nhi 😀<|im_sep|>C:\\x<|im_end|>\n<|im_start|>assistant\na <\\|b<|im_end|>\n"
+        "<|im_start|>user\nhi 😀<|im_sep|>C:\\x<|im_end|>\n"
+        "<|im_start|>assistant\na <\\|b<|im_end|>\n"
     )
     assert [row.text[start : start + length] for start, length in row.loss_spans] == ["a <\\|b"]
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlake.llm import suffix_dedup
 from marketlake.llm.suffix_arrays import longest_previous_factors
 from marketlake.llm.suffix_dedup import remove_repeats
-from tests.llm.corpora import counted, documents, odd_rows, prose
+from tests.llm.corpora import counted, documents, odd_rows
 
 
 def brute_force(rows, width: int, keep_first: bool) -> Counter:
