@@ -5,11 +5,13 @@ import os
 
 import pytest
 
+from marketlake import schemas
 from marketlake.catalog import QUERIES
 from marketlake.cli import main
 from marketlake.plans.candles import DAILY_CANDLES
+from marketlake.sources.warehouse import Warehouse
 from marketlake.streaming.quotes import DAILY_ACTIVITY
-from tests.builders import at, day, json_bar, json_item, mention, millis, tag
+from tests.builders import at, day, frame, json_bar, json_item, listing, mention, millis, tag
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -165,3 +167,16 @@ def test_the_commands_on_feeds_fill_their_tables(warehouse, awkward_dir, capsys)
     main(["load-daily-feeds", root, awkward_dir, "--first-day", str(day(2))])
     ledger = capsys.readouterr().out
     assert str(day(2)) in ledger and str(day(1)) not in ledger
+
+
+def test_history_is_imported_extracted_and_repaired_by_commands(spark, awkward_dir, tmp_path):
+    root = str(tmp_path)
+    main(["init", root, "--history", awkward_dir, "--with-news"])
+    stored = Warehouse(spark, root)
+    new_listing = frame(schemas.COMPANIES, [listing(2**50, "NEW", loaded_at=at(40))])
+    stored.table(schemas.COMPANIES).append(new_listing)
+    main(["extract-companies", root, "--run-date", str(day(40))])
+    for command in ("load-company-delta", "repair-news", "drop-retired"):
+        main([command, root])
+    assert stored.read(schemas.DIM_COMPANIES).where("ticker = 'NEW'").count() == 1
+    assert {row[0] for row in rows_of(stored.read(schemas.DIM_NEWS))} == {1, 4, 5, 6}
