@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.corpus import whole_text
+from marketlake.llm.shuffles import stored
 
 ORDER = 5
 WORD_START = " " * (ORDER - 1)
@@ -58,5 +59,15 @@ def train_character_model(docs: DataFrame, max_ngrams: int = 200_000) -> Charact
     words = words.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("text") - ORDER + 1)))
     longest = summed(words, F.substring("text", F.col("at"), ORDER))
     longest = longest.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(ORDER))))
-    grams = summed(longest, F.right("text", "n"))
-    return CharacterModel(dict(grams.orderBy(F.desc("count"), "text").limit(max_ngrams).collect()))
+    grams = stored(summed(longest, F.right("text", "n")))
+    return CharacterModel(dict(zip(*_commonest(grams, max_ngrams).toArrow().to_pydict().values())))
+
+
+def _commonest(grams: DataFrame, max_ngrams: int) -> DataFrame:
+    """At most `max_ngrams`, cut by a histogram, since a top-k gathers as many from every task."""
+    level = F.floor(4 * F.log2("count"))
+    n_kept, sizes = 0, grams.groupBy(level).agg(F.count("*")).collect()
+    for level_no, size in sorted(sizes, reverse=True):
+        if (n_kept := n_kept + size) > max_ngrams:
+            return grams.where(level > level_no)
+    return grams

@@ -10,6 +10,10 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from marketlake.llm.character_model import ORDER, WORD_START, CharacterModel
 
 # The letters that digits and signs are commonly made to stand for.
@@ -40,40 +44,51 @@ SEPARATOR_COST = 2.0
 DOUBLING_COST = 6.0
 STRETCHING_COST = 2.0
 
-REMEMBERED_TOKENS = 400_000
+# Words stay far below this. It keeps a long row of signs from having thousands of readings alive.
+BEAM_STATES = 64
+
+REMEMBERED = 100_000
 MAX_REMEMBERED_CHARS = 64
 
 _SIGNS = re.escape("".join(LOOKALIKES))
 _BETWEEN_SIGNS = rf"(?<=[\w{_SIGNS}])[{re.escape(SEPARATORS)}](?=[\w{_SIGNS}])"
 _DOUBTFUL = re.compile(rf"([{_SIGNS}])\1*|([^\W\d_])\2+|{_BETWEEN_SIGNS}")
 _LETTER = re.compile(r"[^\W\d_]")
-_SPACED_OUT = re.compile(r" (\S(?: \S){2,}[.,!?]*)(?= )")
 
 Readings = list[tuple[str, float]]
 
 
 class Restorer:
-    """Gives a text in lower case, with single spaces, and with its disguised words restored."""
+    """Gives texts in lower case, with their disguised words restored."""
 
     def __init__(self, model: CharacterModel):
         self._model = model
-        self._token = lru_cache(REMEMBERED_TOKENS)(self._decode)
-        self._read = lru_cache(REMEMBERED_TOKENS // 4)(self._cost_of_reading)
+        self._decoded = lru_cache(REMEMBERED)(self._decode)
+        self._read = lru_cache(REMEMBERED)(self._cost_of_reading)
         self._options = lru_cache(1024)(_readings)
 
     def restore(self, text: str) -> str:
-        parts = _SPACED_OUT.split(f" {text} ".lower().replace("\n", " "))
-        restored = []
-        for index, part in enumerate(parts):
-            tokens = [part] if index % 2 else part.split()
-            short = max(map(len, tokens), default=0) <= MAX_REMEMBERED_CHARS
-            restored += map(self._token if short else self._decode, tokens)
-        return " ".join(restored)
+        return " ".join(self.restore_tokens(pa.array([text]))[0].as_py())
+
+    def restore_tokens(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's restored tokens, as indexes into one dictionary for all the texts."""
+        tokens = _tokens(texts)
+        numbered = tokens.values.dictionary_encode()
+        restored = map(self._restore_token, numbered.dictionary.to_numpy(zero_copy_only=False))
+        values = pa.DictionaryArray.from_arrays(numbered.indices, pa.array(restored, pa.string()))
+        return pa.ListArray.from_arrays(tokens.offsets, values)
+
+    def _restore_token(self, token: str) -> str:
+        """Decode the doubtful part with all that the model can see of it, which often recurs."""
+        if not (_DOUBTFUL.search(token) and _LETTER.search(token)):
+            return token
+        doubts = list(_DOUBTFUL.finditer(token))
+        start, end = max(doubts[0].start() - ORDER + 1, 0), doubts[-1].end() + ORDER - 1
+        decode = self._decoded if end - start <= MAX_REMEMBERED_CHARS else self._decode
+        return token[:start] + decode(token[start:end]) + token[end:]
 
     def _decode(self, token: str) -> str:
         """Viterbi decoding. A state is the model's context, with the best path that ends in it."""
-        if not (_DOUBTFUL.search(token) and _LETTER.search(token)):
-            return token
         states = {WORD_START: (0.0, None)}
         for readings in self._lattice(token):
             reached = {}
@@ -85,6 +100,8 @@ class Restorer:
                     total = cost + channel_cost + model_cost
                     if after not in reached or total < reached[after][0]:
                         reached[after] = total, (path, reading)
+            if len(reached) > BEAM_STATES:
+                reached = dict(sorted(reached.items(), key=lambda state: state[1][0])[:BEAM_STATES])
             states = reached
 
         chosen, (_, path) = [], min(states.values(), key=lambda state: state[0])
@@ -119,6 +136,22 @@ class Restorer:
         return cost, context
 
 
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """Split texts at white space, but keep three or more single characters in a row together."""
+    lower = pc.utf8_lower(texts.cast(pa.string()))
+    split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(lower))
+    words, offsets = split.values, split.offsets.to_numpy()
+    single = pc.utf8_length(words).to_numpy() == 1
+    may_close = single | (pc.utf8_length(pc.ascii_rtrim(words, ".,!?")).to_numpy() == 1)
+
+    follows = np.zeros(len(words) + 1, bool)
+    follows[1:-1] = single[:-1] & may_close[1:]
+    follows[offsets] = False
+    starts = np.flatnonzero(~(follows & (np.roll(follows, 1) | np.roll(follows, -1))))
+    tokens = pc.binary_join(pa.ListArray.from_arrays(starts, words), " ")
+    return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), tokens)
+
+
 def _readings(run: str) -> Readings:
     """What a run of one character may have been meant as, itself first, each with its cost."""
     character = run[0]

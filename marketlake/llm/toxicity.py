@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ TERM_LENGTHS = (4, 5, 6, 7, 8, 40)
 MIN_EVIDENCE = 6.0
 
 MAX_STEPS = 5_000
-PORTION_BYTES = 1 << 18
+
+# A text's terms take some forty times its memory.
+TRAINING_PORTION_BYTES = 1 << 18
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -47,16 +50,19 @@ class ToxicityModel:
     def restorer(self) -> Restorer:
         return Restorer(self.characters)
 
-    @cached_property
-    def _stems(self) -> set[str]:
-        return {term[: TERM_LENGTHS[0]].rstrip() for term in self.chances}
-
     def score(self, restored: str) -> float:
-        stems, length = self._stems, TERM_LENGTHS[0]
-        terms = _terms({word for word in _WORD.findall(restored) if word[:length] in stems})
-        harmless = sorted(1 - self.chances[term] for term in terms if term in self.chances)
+        harmless = sorted(1 - self.chances[term] for term in self.chances.keys() & _terms(restored))
         return 1 - math.prod(harmless, start=1 - self.base_chance)
 
+    def scores(self, tokens: pa.ListArray) -> list[float]:
+        """The `score` of each text's restored tokens. Only those that hold a term can matter."""
+        any_term = "|".join(sorted({term.rstrip() for term in self.chances})) or "^$"
+        matters = pc.match_substring_regex(tokens.values.dictionary, any_term)
+        places = np.flatnonzero(matters.take(tokens.values.indices))
+        offsets = np.searchsorted(places, tokens.offsets)
+        found = _joined(pa.ListArray.from_arrays(offsets, tokens.values.take(places)))
+        return list(map(self.score, found.to_pylist()))
+
     def __getstate__(self) -> dict:
         return {name: getattr(self, name) for name in ("characters", "chances", "base_chance")}
 
@@ -73,11 +79,12 @@ def train_toxicity_model(
     untrained = PerWorker(docs.sparkSession, ToxicityModel(characters, {}, 0.0))
 
     def with_terms(batches):
-        restore = untrained.value.restorer.restore
-        for batch in _in_portions(batches):
-            words = (set(_WORD.findall(restore(text))) for text in batch["text"].to_pylist())
-            terms = pa.array(map(_terms, words), pa.list_(pa.string()))
-            yield batch.drop_columns("text").append_column("terms", terms)
+        restore = untrained.value.restorer.restore_tokens
+        for batch in batches:
+            for rows in portions(batch["text"], TRAINING_PORTION_BYTES):
+                texts = _joined(restore(batch["text"][rows])).to_pylist()
+                terms = pa.array(map(_terms, texts), pa.list_(pa.string()))
+                yield batch[rows].drop_columns("text").append_column("terms", terms)
 
     examples = stored(
         labelled_sample(docs, labels, "toxic", max_training_rows)
@@ -100,22 +107,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, with_text: bool = Fals
     shared = PerWorker(docs.sparkSession, model)
 
     def with_scores(batches):
-        for batch in _in_portions(batches):
-            restored = list(map(shared.value.restorer.restore, batch["text"].to_pylist()))
-            columns = {"doc_id": batch["doc_id"], "score": list(map(shared.value.score, restored))}
-            yield pa.record_batch(columns | {"restored": restored} if with_text else columns)
+        for batch in batches:
+            for rows in portions(batch["text"]):
+                tokens = shared.value.restorer.restore_tokens(batch["text"][rows])
+                columns = {"doc_id": batch["doc_id"][rows], "score": shared.value.scores(tokens)}
+                if with_text:
+                    columns["restored"] = _joined(tokens)
+                yield pa.record_batch(columns)
 
     schema = "doc_id long, score double" + (", restored string" if with_text else "")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(with_scores, schema)
 
 
-def _in_portions(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in portions(batch["text"], PORTION_BYTES))
+def _joined(tokens: pa.ListArray) -> pa.Array:
+    return pc.binary_join(tokens.cast(pa.list_(pa.string())), " ")
 
 
-def _terms(words: Iterable[str]) -> set[str]:
-    return {ended[:n] for ended in (f"{word} " for word in words) for n in TERM_LENGTHS}
+def _terms(text: str) -> set[str]:
+    words = {f"{word} " for word in _WORD.findall(text)}
+    return {word[:n] for word in words for n in TERM_LENGTHS}
 
 
 def _telling_terms(examples: DataFrame, entries: DataFrame, max_terms: int) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.llm.character_model import train_character_model
 from marketlake.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpora import counted, documents, odd_rows, prose
 
@@ -62,6 +63,21 @@ def test_unseen_documents_are_told_apart_on_their_whole_text(spark, model):
     assert sorted(counted(verdicts).elements(), key=str) == sorted(expected, key=str)
 
 
+def test_a_batch_is_scored_as_its_restored_texts_are_one_by_one(spark, model):
+    texts = ["x y", "z I d", "i o t", "s c u m  f o o l!", "", "unfool foolish", "* " * 300 + "a"]
+    docs = documents(spark, enumerate(texts), n_partitions=1)
+    for row in score_toxicity(docs, model, with_text=True).collect():
+        assert row.restored == model.restorer.restore(texts[row.doc_id])
+        assert row.score == model.score(row.restored)
+
+
+def test_the_character_model_counts_all_words_and_keeps_the_commonest_ngrams(spark):
+    docs = documents(spark, [(i, "Ab, ab\nab" if i else "xyz") for i in range(9)])
+    whole, pruned = (train_character_model(docs, size) for size in (100, 20))
+    assert pruned.cost("   a", "b") == pytest.approx(whole.cost("   a", "b"), abs=0.001)
+    assert pruned.cost("   x", "y") > whole.cost("   x", "y") > whole.cost("   a", "b")
+
+
 def test_a_model_without_documents_or_labels_calls_everything_clean(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = train_toxicity_model(documents(spark, []), labels)
