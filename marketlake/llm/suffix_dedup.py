@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.corpus import document_key, whole_text
 from marketlake.llm.ragged import flat_bytes, ranges
-from marketlake.llm.shuffles import stored, with_group_summary
+from marketlake.llm.shuffles import stored, with_group_summary, workspace
 from marketlake.llm.suffix_arrays import anchored_runs, longest_previous_factors
 from marketlake.operators.joins import lookup_join, never_broadcast, union_all
 
@@ -46,9 +46,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
     Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select("doc_id", document_key(), whole_text().cast("binary").alias("bytes"))
-    stretches = _spread(_shared_stretches(texts.drop("doc_id"), min_bytes), min_bytes)
-    spans = stored(_factor_spans(stretches, min_bytes, keep_first))
-    removed = stored(_merged(spans.unionByName(_copied_spans(stretches, keep_first))))
+    with workspace(docs.sparkSession) as keep:
+        removed = keep(_merged(_repeated_spans(texts.drop("doc_id"), min_bytes, keep_first)))
 
     @F.arrow_udf("binary")
     def without(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
@@ -64,6 +63,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
     )
 
 
+def _repeated_spans(texts: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
+    with workspace(texts.sparkSession) as keep:
+        stretches = keep(_shared_stretches(texts, min_bytes))
+    stretches = _spread(stretches, min_bytes)
+    with workspace(texts.sparkSession) as keep:
+        factors = keep(_factor_spans(stretches, min_bytes, keep_first))
+    return factors.unionByName(_copied_spans(stretches, keep_first))
+
+
 def _cut_out(text: bytes, spans: list[dict] | None) -> bytes:
     starts = [0, *(span["end"] for span in spans or ())]
     ends = [*(span["start"] for span in spans or ()), len(text)]
@@ -85,7 +93,7 @@ def _slices(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndar
 
 
 def _anchor(texts: DataFrame, min_bytes: int, anchor_bytes: int, with_bytes: bool) -> DataFrame:
-    """Cut each row's `bytes`, which lie at `start` in `doc`, into stretches with one anchor each."""
+    """Cut each row's `bytes`, which lie at `start` in `doc`, into stretches of one anchor."""
 
     def cut(batches):
         for batch in batches:
@@ -128,7 +136,7 @@ def _shared_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
                 yield pa.record_batch(columns, names=["doc", "start", "end", "anchor", "bytes"])
 
     with_runs = texts.join(never_broadcast(wanted), "doc")
-    return stored(_with_digest(with_runs.mapInArrow(fetch, f"{_SPAN}, anchor long, bytes binary")))
+    return _with_digest(with_runs.mapInArrow(fetch, f"{_SPAN}, anchor long, bytes binary"))
 
 
 def _spread(stretches: DataFrame, min_bytes: int) -> DataFrame:
@@ -141,7 +149,8 @@ def _spread(stretches: DataFrame, min_bytes: int) -> DataFrame:
             break
         settled.append(lookup_join(stretches, crowded, ["anchor"], "doc", "left_anti"))
         to_split = lookup_join(stretches, crowded, ["anchor"], "doc", "left_semi")
-        stretches = stored(_with_digest(_anchor(to_split, min_bytes, anchor_bytes, with_bytes=True)))
+        finer = _anchor(to_split, min_bytes, anchor_bytes, with_bytes=True)
+        stretches = stored(_with_digest(finer))
     return union_all([*settled, stretches])
 
 
@@ -151,7 +160,7 @@ def _copied_spans(stretches: DataFrame, keep_first: bool) -> DataFrame:
     copies = with_group_summary(stretches, ["anchor", "digest"], "doc", summary, F.col("n") > 1)
     if keep_first:
         copies = copies.where(_place() > F.col("earliest"))
-    return copies.select("doc", "start", "end")
+    return copies.select("doc", "start", "end").distinct()
 
 
 def _factor_spans(stretches: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
