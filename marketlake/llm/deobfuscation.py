@@ -47,7 +47,7 @@ STRETCHING_COST = 2.0
 # Words stay far below this. It keeps a long row of signs from having thousands of readings alive.
 BEAM_STATES = 64
 
-REMEMBERED = 100_000
+REMEMBERED = 80_000
 MAX_REMEMBERED_CHARS = 64
 
 _SIGNS = re.escape("".join(LOOKALIKES))

@@ -16,22 +16,25 @@ from marketlake.sources.scratch import materialize, scratch_scope
 # One salt for each bit of a long. Adaptive execution splits what is still too large.
 N_SALTS = 64
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Spark would keep shuffle files until a later garbage collection, each as large as the corpus.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared checkpoint folder, and free the shuffle files that led to them.
-
-    Spark would keep those until some later garbage collection, and each can be as large as the
-    corpus.
-    """
+    """Write `rows` to the shared checkpoint folder, and free the shuffle files that led to them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 @contextmanager

@@ -34,7 +34,8 @@ MIN_EVIDENCE = 6.0
 
 MAX_STEPS = 5_000
 
-# A text's terms take some forty times its memory.
+# How much text a worker handles at once. Its tokens and terms take many times that.
+SCORING_PORTION_BYTES = 1 << 20
 TRAINING_PORTION_BYTES = 1 << 18
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -108,7 +109,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, with_text: bool = Fals
 
     def with_scores(batches):
         for batch in batches:
-            for rows in portions(batch["text"]):
+            for rows in portions(batch["text"], SCORING_PORTION_BYTES):
                 tokens = shared.value.restorer.restore_tokens(batch["text"][rows])
                 columns = {"doc_id": batch["doc_id"][rows], "score": shared.value.scores(tokens)}
                 if with_text:
@@ -117,7 +118,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, with_text: bool = Fals
 
     schema = "doc_id long, score double" + (", restored string" if with_text else "")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(with_scores, schema)
+    return stored(texts.mapInArrow(with_scores, schema))
 
 
 def _joined(tokens: pa.ListArray) -> pa.Array:
