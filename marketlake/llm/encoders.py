@@ -22,8 +22,9 @@ from marketlake.llm.ragged import cut_at, flat_bytes
 
 ID_BYTES = 4
 
-# What one worker remembers: at most about 150 MB.
-REMEMBERED_WORDS = 600_000
+# How much text a worker encodes at once, and what it remembers: about 160 MB together.
+PORTION_BYTES = 2 << 20
+REMEMBERED_WORDS = 340_000
 MAX_REMEMBERED_BYTES = 64
 
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

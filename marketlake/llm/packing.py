@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.bin_slack import plan_bins
 from marketlake.llm.corpus import input_row, whole_text, with_results
-from marketlake.llm.encoders import ID_BYTES, Encoder, pack_ids
+from marketlake.llm.encoders import ID_BYTES, PORTION_BYTES, Encoder, pack_ids
 from marketlake.llm.per_worker import PerWorker
 from marketlake.llm.ragged import cut_at, flat_bytes, portions, ranges
 from marketlake.llm.shuffles import stored
@@ -47,7 +47,8 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: in
         )
 
     def cut(batches):
-        return (pieces_of(batch[rows]) for batch in batches for rows in portions(batch["text"]))
+        for batch in batches:
+            yield from (pieces_of(batch[rows]) for rows in portions(batch["text"], PORTION_BYTES))
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, token_ids binary").select(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.corpus import whole_text
-from marketlake.llm.encoders import ID_BYTES, Encoder
+from marketlake.llm.encoders import ID_BYTES, PORTION_BYTES, Encoder
 from marketlake.llm.per_worker import PerWorker
 from marketlake.llm.ragged import portions
 from marketlake.llm.shuffles import stored
@@ -75,7 +75,7 @@ class TokenCountCache:
 
         @F.arrow_udf("long")
         def n_tokens(texts: pa.Array) -> pa.Array:
-            all_ids = (encoder.value.encode(texts[rows]) for rows in portions(texts))
+            all_ids = (encoder.value.encode(texts[rows]) for rows in portions(texts, PORTION_BYTES))
             sizes = pa.chunked_array(map(pc.binary_length, all_ids), pa.int64())
             return pc.divide(sizes.combine_chunks(), ID_BYTES)
 
