@@ -12,7 +12,7 @@ in common are candidates, and their containment is then measured on the full set
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,8 +41,9 @@ class ContainmentSearch:
     """An item is in a document that has at least `threshold` of the item's distinct shingles.
 
     A shingle is `shingle_words` runs of letters or digits in a row, in lower case, so that neither
-    case nor punctuation hides a leak. A text with fewer words is one shingle, and one without words
-    matches nothing. An item at the threshold is missed with at most `miss_probability`.
+    case nor punctuation hides a leak. An item with fewer words is found wherever they all stand in
+    a row, and one without words nowhere. An item at the threshold is missed with at most
+    `miss_probability`.
     """
 
     threshold: float = 0.5
@@ -82,38 +83,40 @@ class ContainmentSearch:
     def _matches(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         texts = docs.select(document_key(), "doc_id", whole_text().alias("text"))
         items = items.select("item_id", whole_text().alias("text")).distinct()
-        items = stored(self._with_shingles(items.withColumn("item", F.xxhash64("item_id", "text"))))
-        candidates = stored(self._candidates(texts, items))
+        items = stored(self._item_sets(items.withColumn("item", F.xxhash64("item_id", "text"))))
+        widths, smallest = items.agg(F.collect_set("width"), F.min(F.size("shingles"))).first()
+        widths = sorted(widths) or [self.shingle_words]
+        candidates = stored(self._candidates(_document_sets(texts, widths), items, smallest or 1))
 
         suspects = texts.join(never_broadcast(candidates.select("doc").distinct()), "doc", "semi")
         items = items.withColumnRenamed("shingles", "item_shingles")
         pairs = lookup_join(candidates, items, ["item"], spread_by="doc")
         n_common = F.size(F.array_intersect("shingles", "item_shingles"))
         return stored(
-            pairs.join(never_broadcast(stored(self._with_shingles(suspects))), "doc")
+            pairs.join(never_broadcast(stored(_document_sets(suspects, widths))), "doc")
             .withColumn("containment", computed_once(n_common / F.size("item_shingles")))
             .where(F.col("containment") >= self.threshold)
             .select("doc", "doc_id", "item", "item_id", "containment")
             .distinct()
         )
 
-    def _with_shingles(self, texts: DataFrame) -> DataFrame:
-        """Replace `text` by the distinct hashes of its `shingles`, dropping rows that have none."""
-
-        def shingles(words: Column) -> Column:
-            long_enough = F.size(words) >= self.shingle_words
-            windows = F.array_distinct(window_hashes(words, self.shingle_words))
-            return F.when(long_enough, windows).when(F.size(words) > 0, F.array(F.xxhash64(words)))
-
-        words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-        sets = texts.withColumn("shingles", computed_once(let(words, shingles)))
-        return sets.drop("text").where(F.isnotnull("shingles"))
+    def _item_sets(self, items: DataFrame) -> DataFrame:
+        """The items that have words, with the distinct hashes of their `shingles` and the `width`."""
+        words, width = F.col("words"), F.col("width")
+        windows = F.array_distinct(window_hashes(words, self.shingle_words))
+        # An array has the hash of its elements in a row, and so that of an equal window.
+        shingles = F.when(width < self.shingle_words, F.array(F.xxhash64(words))).otherwise(windows)
+        return (
+            items.withColumn("words", computed_once(_words()))
+            .withColumn("width", F.least(F.size(words), F.lit(self.shingle_words)))
+            .where(width > 0)
+            .select("item", "item_id", width, shingles.alias("shingles"))
+        )
 
-    def _candidates(self, texts: DataFrame, items: DataFrame) -> DataFrame:
+    def _candidates(self, docs: DataFrame, items: DataFrame, smallest_item: int) -> DataFrame:
         """The pairs of `doc` and `item` whose signatures have a value in common."""
-        smallest = items.agg(F.min(F.size("shingles"))).first()[0] or 1
         index = stored(items.select("item", self._signature(lambda upper: upper // 2)))
-        probes = self._with_shingles(texts).select("doc", self._signature(lambda _: smallest))
+        probes = docs.select("doc", self._signature(lambda _: smallest_item))
         if index.count() <= MAX_BROADCAST_ROWS:
             hits = probes.join(F.broadcast(index), "minhash")
         else:
@@ -136,6 +139,20 @@ class ContainmentSearch:
         return F.explode(least).alias("minhash")
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _document_sets(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Replace `text` by the distinct hashes of its `shingles` of all `widths`, if it has any."""
+
+    def shingles(words: Column) -> Column:
+        return F.array_distinct(F.concat(*(window_hashes(words, width) for width in widths)))
+
+    sets = texts.withColumn("shingles", computed_once(let(_words(), shingles)))
+    return sets.drop("text").where(F.size("shingles") > 0)
+
+
 def signature_length(set_size: int, n_common: int, miss_probability: float) -> int:
     """How many of a set's least hashes it takes to hold one of `n_common` given members.
 

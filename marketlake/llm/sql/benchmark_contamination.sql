@@ -6,11 +6,18 @@ WITH texts AS (
     SELECT *, row_number() OVER () AS no,
         regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
     FROM texts
-), shingles AS (
-    SELECT DISTINCT kind, no,
-        unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-            AS shingle
+), widths AS (
+    SELECT list(DISTINCT least(len(words), 5)) AS widths FROM words
+    WHERE kind = 'item' AND len(words) > 0
+), cuts AS (
+    SELECT kind, no, words,
+        unnest(if(kind = 'item', [least(len(words), 5)], (SELECT widths FROM widths))) AS width
     FROM words WHERE len(words) > 0
+), shingles AS (
+    SELECT DISTINCT kind, no, unnest([
+        array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)
+    ]) AS shingle
+    FROM cuts
 ), item_shingles AS (
     SELECT *, count(*) OVER (PARTITION BY no) AS size FROM shingles WHERE kind = 'item'
 ), leaks AS (

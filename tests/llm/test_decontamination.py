@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from functools import cache
 
 import pytest
 
@@ -20,16 +21,23 @@ ITEMS = "item_id long, text string"
 
 
 def brute_force(rows, items, threshold: float) -> Counter:
-    def shingles(text: str | None) -> set:
-        words = re.findall(r"[^\W_]+", (text or "").lower())
-        return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))}
+    def words_of(text: str | None) -> list[str]:
+        return re.findall(r"[^\W_]+", (text or "").lower())
+
+    @cache
+    def shingles(text: str | None, width: int) -> set:
+        words = words_of(text)
+        return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
+
+    def containment(item: str, text: str | None) -> float:
+        width = min(len(words_of(item)), 5)
+        return len(shingles(item, width) & shingles(text, width)) / len(shingles(item, width))
 
-    wanted = [(item_id, shingles(text)) for item_id, text in set(items) if shingles(text)]
     return Counter(
-        (doc_id, item_id, len(item & own) / len(item))
-        for doc_id, own in ((doc_id, shingles(text)) for doc_id, text in set(rows))
-        for item_id, item in wanted
-        if len(item & own) / len(item) >= threshold
+        (doc_id, item_id, containment(item, text))
+        for doc_id, text in set(rows)
+        for item_id, item in set(items)
+        if words_of(item) and containment(item, text) >= threshold
     )
 
 
@@ -40,7 +48,10 @@ def test_a_signature_misses_all_common_members_rarely_enough(size, n_common):
     assert length <= min(size, 14 * size / n_common + 1)
 
 
-@pytest.mark.parametrize("sizes, max_broadcast", [([5, 6, 9, 14, 37, 300], 10**6), ([150, 700], 0)])
+@pytest.mark.parametrize(
+    "sizes, max_broadcast",
+    [([5, 6, 9, 14, 37, 300], 10**6), ([150, 700], 0), ([1, 2, 3, 4, 20], 10**6)],
+)
 def test_whole_edited_and_partial_leaks_match_brute_force(
     spark, at_scale, monkeypatch, sizes, max_broadcast
 ):
@@ -63,7 +74,7 @@ def test_odd_documents_and_odd_items(spark):
     items = [(1, leak)] * 2 + [(None, prose(9004, 9)), (2, prose(9007, 9)), (3, None), (4, "?!")]
     items = spark.createDataFrame([*items, (5, prose(9006, 2))], ITEMS)
     docs, search = documents(spark, odd_rows()), ContainmentSearch()
-    leaking = {prose(seed, 70) for seed in (9004, 9005, 9007)}
+    leaking = {prose(seed, 70) for seed in (9004, 9005, 9006, 9007)}
 
     assert counted(search.report(docs, items)) == Counter(
         (doc_id, *[text in leaking] * 3) for doc_id, text in odd_rows()
