@@ -1,13 +1,15 @@
-"""A character language model of a corpus's words, counted by Spark over all documents."""
+"""A character language model of a corpus's words, counted by Spark over all documents.
+
+The counts grow with the corpus, so they stay a table. A task gets only the rows that it asks for.
+"""
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Mapping
-from functools import cached_property
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.corpus import whole_text
@@ -21,53 +23,59 @@ SMOOTHING = 4
 UNSEEN = 1e-4
 
 
-class CharacterModel:
-    """Interpolated n-grams within words. A space stands for everything that is not a letter."""
-
-    def __init__(self, counts: Mapping[str, int]):
-        self._counts = counts
-
-    @cached_property
-    def _totals(self) -> Counter:
-        totals = Counter()
-        for gram, count in self._counts.items():
-            totals[gram[:-1]] += count
-        return totals
-
-    def cost(self, context: str, character: str) -> float:
-        """Minus the log probability of a letter, or of a space, after `ORDER - 1` characters."""
-        probability = UNSEEN
-        for start in range(len(context), -1, -1):
-            seen = self._counts.get(context[start:] + character, 0)
-            total = self._totals[context[start:]]
-            probability = (seen + SMOOTHING * probability) / (total + SMOOTHING)
-        return -math.log(probability)
-
-
-def train_character_model(docs: DataFrame, max_ngrams: int = 200_000) -> CharacterModel:
-    """Count the n-grams of all words. Beyond the commonest `max_ngrams`, shorter ones stand in."""
+def count_ngrams(docs: DataFrame) -> DataFrame:
+    """Every `gram` of up to `ORDER` characters in a word, its `count`, and its `n_followers`.
+
+    Words are in lower case, and a space stands for everything that is not a letter.
+    """
     token = F.explode(F.split(whole_text(), " ")).alias("token")
     tokens = docs.select(token).groupBy("token").count()
     # Endless runs of letters are read as several words, since a substring costs its offset.
     word = F.explode(F.regexp_extract_all(F.lower("token"), F.lit(r"\p{L}{1,100}"), 0))
 
-    def summed(rows: DataFrame, part) -> DataFrame:
+    def summed(rows: DataFrame, part: Column) -> DataFrame:
         parts = rows.select(part.alias("text"), "count")
         return parts.groupBy("text").agg(F.sum("count").alias("count"))
 
     words = summed(tokens, word).withColumn("text", F.concat(F.lit(WORD_START), "text", F.lit(" ")))
     words = words.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("text") - ORDER + 1)))
-    longest = summed(words, F.substring("text", F.col("at"), ORDER))
-    longest = longest.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(ORDER))))
-    grams = stored(summed(longest, F.right("text", "n")))
-    return CharacterModel(dict(zip(*_commonest(grams, max_ngrams).toArrow().to_pydict().values())))
-
-
-def _commonest(grams: DataFrame, max_ngrams: int) -> DataFrame:
-    """At most `max_ngrams`, cut by a histogram, since a top-k gathers as many from every task."""
-    level = F.floor(4 * F.log2("count"))
-    n_kept, sizes = 0, grams.groupBy(level).agg(F.count("*")).collect()
-    for level_no, size in sorted(sizes, reverse=True):
-        if (n_kept := n_kept + size) > max_ngrams:
-            return grams.where(level > level_no)
-    return grams
+    start, end = F.col("start"), F.col("end")
+    return stored(
+        summed(words, F.substring("text", F.col("at"), ORDER))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(ORDER - 1))))
+        .withColumn("end", F.explode(F.lit([ORDER - 1, ORDER])))
+        .groupBy(F.substring("text", start + 1, end - start).alias("gram"))
+        .agg(
+            F.sum(F.when(end == ORDER, F.col("count")).otherwise(0)).alias("count"),
+            F.sum(F.when(end < ORDER, F.col("count")).otherwise(0)).alias("n_followers"),
+        )
+    )
+
+
+def counts_needed(grams: Iterable[str]) -> set[str]:
+    """The rows of `count_ngrams` on which the costs of `grams` depend."""
+    needed, level = set(), set(grams)
+    while level := level - {""}:
+        needed |= level | {gram[:-1] for gram in level}
+        level = {gram[1:] for gram in level}
+    return needed
+
+
+class CharacterModel:
+    """Interpolated n-grams from some rows of `count_ngrams`. A gram without a row is unseen."""
+
+    def __init__(self, rows: pa.Table):
+        grams = rows["gram"].to_numpy()
+        self._counts = dict(zip(grams, rows["count"].to_numpy().tolist()))
+        self._n_followers = dict(zip(grams, rows["n_followers"].to_numpy().tolist()))
+        self._known = {"": UNSEEN}
+
+    def cost(self, gram: str) -> float:
+        """Minus the log probability of the last character of `gram`, after its others."""
+        return -math.log(self._probability(gram))
+
+    def _probability(self, gram: str) -> float:
+        if gram not in self._known:
+            seen = self._counts.get(gram, 0) + SMOOTHING * self._probability(gram[1:])
+            self._known[gram] = seen / (self._n_followers.get(gram[:-1], 0) + SMOOTHING)
+        return self._known[gram]

@@ -2,19 +2,20 @@
 
 A disguise is a noisy channel. Each doubtful character gets its possible readings, each at a cost,
 and Viterbi decoding picks the path through that lattice whose readings and whose words, under a
-`CharacterModel`, are likeliest together.
+`CharacterModel`, are likeliest together. The search is exact: no state is ever pruned.
 """
 
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from marketlake.llm.character_model import ORDER, WORD_START, CharacterModel
+from marketlake.llm.ragged import flat_bytes
 
 # The letters that digits and signs are commonly made to stand for.
 LOOKALIKES = {
@@ -44,100 +45,49 @@ SEPARATOR_COST = 2.0
 DOUBLING_COST = 6.0
 STRETCHING_COST = 2.0
 
-# Words stay far below this. It keeps a long row of signs from having thousands of readings alive.
-BEAM_STATES = 64
-
-REMEMBERED = 80_000
-MAX_REMEMBERED_CHARS = 64
-
 _SIGNS = re.escape("".join(LOOKALIKES))
 _BETWEEN_SIGNS = rf"(?<=[\w{_SIGNS}])[{re.escape(SEPARATORS)}](?=[\w{_SIGNS}])"
-_DOUBTFUL = re.compile(rf"([{_SIGNS}])\1*|([^\W\d_])\2+|{_BETWEEN_SIGNS}")
+_DOUBTFUL = re.compile(rf"([{_SIGNS}])(?:(?: \1){{2,}}|\1*)|([^\W\d_])\2+|{_BETWEEN_SIGNS}")
 _LETTER = re.compile(r"[^\W\d_]")
 
 Readings = list[tuple[str, float]]
 
 
-class Restorer:
-    """Gives texts in lower case, with their disguised words restored."""
-
-    def __init__(self, model: CharacterModel):
-        self._model = model
-        self._decoded = lru_cache(REMEMBERED)(self._decode)
-        self._read = lru_cache(REMEMBERED)(self._cost_of_reading)
-        self._options = lru_cache(1024)(_readings)
-
-    def restore(self, text: str) -> str:
-        return " ".join(self.restore_tokens(pa.array([text]))[0].as_py())
-
-    def restore_tokens(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's restored tokens, as indexes into one dictionary for all the texts."""
-        tokens = _tokens(texts)
-        numbered = tokens.values.dictionary_encode()
-        restored = map(self._restore_token, numbered.dictionary.to_numpy(zero_copy_only=False))
-        values = pa.DictionaryArray.from_arrays(numbered.indices, pa.array(restored, pa.string()))
-        return pa.ListArray.from_arrays(tokens.offsets, values)
-
-    def _restore_token(self, token: str) -> str:
-        """Decode the doubtful part with all that the model can see of it, which often recurs."""
-        if not (_DOUBTFUL.search(token) and _LETTER.search(token)):
-            return token
-        doubts = list(_DOUBTFUL.finditer(token))
-        start, end = max(doubts[0].start() - ORDER + 1, 0), doubts[-1].end() + ORDER - 1
-        decode = self._decoded if end - start <= MAX_REMEMBERED_CHARS else self._decode
-        return token[:start] + decode(token[start:end]) + token[end:]
-
-    def _decode(self, token: str) -> str:
-        """Viterbi decoding. A state is the model's context, with the best path that ends in it."""
-        states = {WORD_START: (0.0, None)}
-        for readings in self._lattice(token):
-            reached = {}
-            for context, (cost, path) in states.items():
-                for reading, channel_cost in readings:
-                    model_cost, after = self._read(context, reading[: ORDER - 1])
-                    if len(reading) >= ORDER:
-                        after = self._read(WORD_START, reading[1 - ORDER :])[1]
-                    total = cost + channel_cost + model_cost
-                    if after not in reached or total < reached[after][0]:
-                        reached[after] = total, (path, reading)
-            if len(reached) > BEAM_STATES:
-                reached = dict(sorted(reached.items(), key=lambda state: state[1][0])[:BEAM_STATES])
-            states = reached
-
-        chosen, (_, path) = [], min(states.values(), key=lambda state: state[0])
-        while path:
-            path, reading = path
-            chosen.append(reading)
-        return "".join(reversed(chosen))[:-1]
-
-    def _lattice(self, token: str):
-        """The readings of each stretch of the token, and of the space that ends it.
-
-        Past its first few characters, a stretch with one reading costs all paths the same.
-        """
-        done = 0
-        for doubtful in _DOUBTFUL.finditer(token):
-            if doubtful.start() > done:
-                yield [(token[done : doubtful.start()], 0.0)]
-            yield self._options(doubtful[0])
-            done = doubtful.end()
-        yield [(f"{token[done:]} ", 0.0)]
-
-    def _cost_of_reading(self, context: str, reading: str) -> tuple[float, str]:
-        """What the model charges for `reading`, and the context after it."""
-        cost = 0.0
-        for character in reading:
-            if character.isalpha():
-                cost += self._model.cost(context, character)
-                context = context[1:] + character
-            elif context != WORD_START:
-                cost += self._model.cost(context, " ")
-                context = WORD_START
-        return cost, context
-
-
-def _tokens(texts: pa.Array) -> pa.ListArray:
-    """Split texts at white space, but keep three or more single characters in a row together."""
+def restore(tokens: Iterable[str], model: CharacterModel) -> list[str]:
+    """What each of `split_tokens` was likeliest meant as."""
+    parts = list(map(_around_doubts, tokens))
+    meant = {middle: _decode(middle, model) for middle in {middle for _, middle, _ in parts}}
+    return [head + meant[middle] + tail for head, middle, tail in parts]
+
+
+def ngrams_read(tokens: Iterable[str]) -> set[str]:
+    """All that `restore` will ask its model to put a cost on."""
+    grams = set()
+    for middle in {_around_doubts(token)[1] for token in tokens}:
+        contexts = {WORD_START}
+        for readings in _lattice(middle):
+            steps = [_read(context, reading) for context in contexts for reading, _ in readings]
+            contexts = {after for _, after in steps}
+            if len(steps) > 1:
+                grams.update(*(read for read, _ in steps))
+    return grams
+
+
+def may_be_disguised(tokens: pa.Array) -> pa.BooleanArray:
+    """A quick test that holds for every token that `restore` could change."""
+    characters = np.frombuffer(flat_bytes(tokens)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    owners = np.repeat(np.arange(len(tokens)), pc.utf8_length(tokens))
+    doubled = np.zeros(len(tokens), bool)
+    doubled[owners[1:][(np.diff(characters) == 0) & (np.diff(owners) == 0)]] = True
+    has_sign = pc.match_substring_regex(tokens, f"[{_SIGNS}]|.[{re.escape(SEPARATORS)}].")
+    return pc.or_(has_sign, pa.array(doubled))
+
+
+def split_tokens(texts: pa.Array) -> pa.ListArray:
+    """Split texts at white space, but keep three or more single characters in a row together.
+
+    The tokens are in lower case, as indexes into one dictionary for all the texts.
+    """
     lower = pc.utf8_lower(texts.cast(pa.string()))
     split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(lower))
     words, offsets = split.values, split.offsets.to_numpy()
@@ -149,7 +99,63 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
     follows[offsets] = False
     starts = np.flatnonzero(~(follows & (np.roll(follows, 1) | np.roll(follows, -1))))
     tokens = pc.binary_join(pa.ListArray.from_arrays(starts, words), " ")
-    return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), tokens)
+    return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), tokens.dictionary_encode())
+
+
+def _around_doubts(token: str) -> tuple[str, str, str]:
+    """Cut out the doubtful part with all that the model can see of it, which often recurs."""
+    doubts = list(_DOUBTFUL.finditer(token))
+    if not (doubts and _LETTER.search(token)):
+        return token, "", ""
+    start, end = max(doubts[0].start() - ORDER + 1, 0), doubts[-1].end() + ORDER - 1
+    return token[:start], token[start:end], token[end:]
+
+
+def _decode(token: str, model: CharacterModel) -> str:
+    """Viterbi decoding. A state is the model's context, with the best path that ends in it."""
+    states = {WORD_START: (0.0, None)}
+    for readings in _lattice(token):
+        reached, is_choice = {}, len(states) * len(readings) > 1
+        for context, (cost, path) in states.items():
+            for reading, channel_cost in readings:
+                grams, after = _read(context, reading)
+                total = cost + channel_cost + sum(map(model.cost, grams)) if is_choice else 0.0
+                if after not in reached or total < reached[after][0]:
+                    reached[after] = total, (path, reading)
+        states = reached
+
+    chosen, (_, path) = [], min(states.values(), key=lambda state: state[0])
+    while path:
+        path, reading = path
+        chosen.append(reading)
+    return "".join(reversed(chosen))[:-1]
+
+
+def _lattice(token: str) -> Iterator[Readings]:
+    """The readings of each stretch of the token, and of the space that ends it."""
+    done = 0
+    for doubtful in _DOUBTFUL.finditer(token):
+        if doubtful.start() > done:
+            yield [(token[done : doubtful.start()], 0.0)]
+        yield _readings(doubtful[0])
+        done = doubtful.end()
+    yield [(f"{token[done:]} ", 0.0)]
+
+
+def _read(context: str, reading: str) -> tuple[list[str], str]:
+    """The n-grams that `reading` is charged for, and the context after it.
+
+    Only its first few characters are charged, since the others cannot see the path before them.
+    """
+    grams = []
+    for character in reading[: ORDER - 1]:
+        if character.isalpha():
+            grams.append(context + character)
+            context = grams[-1][1:]
+        elif context != WORD_START:
+            grams.append(f"{context} ")
+            context = WORD_START
+    return grams, context if len(reading) < ORDER else _read(WORD_START, reading[1 - ORDER :])[1]
 
 
 def _readings(run: str) -> Readings:
@@ -161,7 +167,7 @@ def _readings(run: str) -> Readings:
         return [(run, 0.0), *((character * n, cost) for n, cost in lengths if n < len(run))]
 
     readings = [(run, SIGN_COST if character in LOOKALIKES else 0.0)]
-    # Three or more of one sign are an ornament or an outcry, not a letter.
+    # Three or more of one sign, spaced or not, are an ornament or an outcry, not a letter.
     if len(run) <= 2 or character.isdigit():
         letters = LOOKALIKES.get(character, "")
         readings += [(c * n, LOOKALIKE_COST + cost) for c in letters for n, cost in lengths]

@@ -30,6 +30,13 @@ def portions(values: pa.Array, n_bytes: int = 4 << 20) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(values)]))
 
 
+def values_where(lists: pa.ListArray, wanted: pa.BooleanArray) -> pa.ListArray:
+    """Lists of dictionary-encoded values, decoded and reduced to the `wanted` entries."""
+    places = np.flatnonzero(wanted.take(lists.values.indices))
+    values = lists.values.take(places).dictionary_decode()
+    return pa.ListArray.from_arrays(np.searchsorted(places, lists.offsets), values)
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray, step: int = 1) -> np.ndarray:
     """`count` numbers from each `start`, all in one array."""
     before = np.cumsum(counts) - counts

@@ -11,7 +11,6 @@ import math
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.character_model import CharacterModel, train_character_model
+from marketlake.llm.character_model import count_ngrams
 from marketlake.llm.corpus import labelled_sample, whole_text
-from marketlake.llm.deobfuscation import Restorer
-from marketlake.llm.per_worker import PerWorker
-from marketlake.llm.ragged import portions
-from marketlake.llm.shuffles import stored
+from marketlake.llm.ragged import portions, values_where
+from marketlake.llm.restoration import restored_tokens, with_corrections
+from marketlake.llm.shuffles import stored, workspace
 
 # A term is this much of a word and the space after it.
 TERM_LENGTHS = (4, 5, 6, 7, 8, 40)
@@ -42,30 +40,33 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    characters: CharacterModel
+class NoisyOr:
+    """Each term's chance of making a text toxic, and that of a text without any."""
+
     chances: Mapping[str, float]
     base_chance: float
 
-    @cached_property
-    def restorer(self) -> Restorer:
-        return Restorer(self.characters)
+    @property
+    def any_term(self) -> str:
+        """A pattern for the tokens that can change a score."""
+        return "|".join(sorted({term.rstrip() for term in self.chances})) or "^$"
 
     def score(self, restored: str) -> float:
         harmless = sorted(1 - self.chances[term] for term in self.chances.keys() & _terms(restored))
         return 1 - math.prod(harmless, start=1 - self.base_chance)
 
     def scores(self, tokens: pa.ListArray) -> list[float]:
-        """The `score` of each text's restored tokens. Only those that hold a term can matter."""
-        any_term = "|".join(sorted({term.rstrip() for term in self.chances})) or "^$"
-        matters = pc.match_substring_regex(tokens.values.dictionary, any_term)
-        places = np.flatnonzero(matters.take(tokens.values.indices))
-        offsets = np.searchsorted(places, tokens.offsets)
-        found = _joined(pa.ListArray.from_arrays(offsets, tokens.values.take(places)))
-        return list(map(self.score, found.to_pylist()))
+        """The `score` of each text's restored tokens."""
+        matters = pc.match_substring_regex(tokens.values.dictionary, self.any_term)
+        return list(map(self.score, _joined(values_where(tokens, matters)).to_pylist()))
 
-    def __getstate__(self) -> dict:
-        return {name: getattr(self, name) for name in ("characters", "chances", "base_chance")}
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """How words are spelt, as the table of `count_ngrams`, and which of them are toxic."""
+
+    ngrams: DataFrame
+    classifier: NoisyOr
 
 
 def train_toxicity_model(
@@ -76,48 +77,47 @@ def train_toxicity_model(
     The classifier is fitted on the whole texts of at most `max_training_rows` labelled documents,
     and on the `max_terms` most telling terms. Without labels of both kinds, all texts score alike.
     """
-    characters = train_character_model(docs)
-    untrained = PerWorker(docs.sparkSession, ToxicityModel(characters, {}, 0.0))
 
     def with_terms(batches):
-        restore = untrained.value.restorer.restore_tokens
         for batch in batches:
             for rows in portions(batch["text"], TRAINING_PORTION_BYTES):
-                texts = _joined(restore(batch["text"][rows])).to_pylist()
+                texts = _joined(restored_tokens(batch[rows])).to_pylist()
                 terms = pa.array(map(_terms, texts), pa.list_(pa.string()))
-                yield batch[rows].drop_columns("text").append_column("terms", terms)
+                yield batch[rows].select(["doc_id", "label"]).append_column("terms", terms)
 
-    examples = stored(
-        labelled_sample(docs, labels, "toxic", max_training_rows)
-        .select(F.col("doc_id").cast("long"), "label", "text")
-        .mapInArrow(with_terms, "doc_id long, label boolean, terms array<string>")
-    )
-    entries = examples.select("doc_id", "label", F.explode("terms").alias("term"))
-    chosen = entries.join(F.broadcast(_telling_terms(examples, entries, max_terms)), "term")
-    outcomes = dict(sorted(examples.select("doc_id", "label").collect()))
-    return ToxicityModel(characters, *_fit(chosen.select("term", "doc_id").toArrow(), outcomes))
+    ngrams = count_ngrams(docs)
+    sample = labelled_sample(docs, labels, "toxic", max_training_rows)
+    with workspace(docs.sparkSession):
+        sample = stored(sample.select(F.col("doc_id").cast("long"), "label", "text"))
+        schema = "doc_id long, label boolean, terms array<string>"
+        examples = stored(with_corrections(sample, ngrams).mapInArrow(with_terms, schema))
+        entries = examples.select("doc_id", "label", F.explode("terms").alias("term"))
+        chosen = entries.join(F.broadcast(_telling_terms(examples, entries, max_terms)), "term")
+        outcomes = dict(sorted(examples.select("doc_id", "label").collect()))
+        return ToxicityModel(ngrams, _fit(chosen.select("term", "doc_id").toArrow(), outcomes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, with_text: bool = False) -> DataFrame:
     """For each row: `doc_id`, its `score` from 0 to 1 and, if asked for, the `restored` text.
 
-    The score depends on the whole text and nothing else, and takes one pass without a shuffle. A
-    null or empty text gets the lowest score. Rows with null or repeated ids each get theirs. Other
-    columns are ignored, and an empty table gives no rows.
+    The score depends on the whole text and nothing else. A null or empty text gets the lowest
+    score. Rows with null or repeated ids each get theirs. Other columns are ignored, and an empty
+    table gives no rows.
     """
-    shared = PerWorker(docs.sparkSession, model)
+    classifier = model.classifier
 
     def with_scores(batches):
         for batch in batches:
             for rows in portions(batch["text"], SCORING_PORTION_BYTES):
-                tokens = shared.value.restorer.restore_tokens(batch["text"][rows])
-                columns = {"doc_id": batch["doc_id"][rows], "score": shared.value.scores(tokens)}
+                tokens = restored_tokens(batch[rows])
+                columns = {"doc_id": batch["doc_id"][rows], "score": classifier.scores(tokens)}
                 if with_text:
                     columns["restored"] = _joined(tokens)
                 yield pa.record_batch(columns)
 
     schema = "doc_id long, score double" + (", restored string" if with_text else "")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = with_corrections(texts, model.ngrams, "" if with_text else classifier.any_term)
     return stored(texts.mapInArrow(with_scores, schema))
 
 
@@ -150,7 +150,7 @@ def _telling_terms(examples: DataFrame, entries: DataFrame, max_terms: int) -> D
     )
 
 
-def _fit(entries: pa.Table, outcomes: Mapping[int, bool]) -> tuple[dict[str, float], float]:
+def _fit(entries: pa.Table, outcomes: Mapping[int, bool]) -> NoisyOr:
     """The terms' chances and the base chance, by expectation maximisation.
 
     Each step shares the blame for a toxic document among its terms. Every term is also counted in
@@ -170,5 +170,5 @@ def _fit(entries: pa.Table, outcomes: Mapping[int, bool]) -> tuple[dict[str, flo
         chances = chances * np.bincount(terms, blame[rows]) / (np.bincount(terms) + 1)
         base = (base * blame.sum() + 0.1) / (len(toxic) + 1)
         if np.abs(chances - before).max(initial=0) < 1e-3:
-            return dict(zip(names, chances.tolist())), float(base)
+            return NoisyOr(dict(zip(names, chances.tolist())), float(base))
     raise ArithmeticError(f"The terms' chances did not settle in {MAX_STEPS} steps")

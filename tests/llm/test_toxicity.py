@@ -1,9 +1,15 @@
 import random
+import re
+from collections import Counter
+from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm.character_model import train_character_model
+from marketlake.llm import deobfuscation, restoration
+from marketlake.llm.character_model import ORDER, WORD_START, CharacterModel, count_ngrams
+from marketlake.llm.deobfuscation import restore, split_tokens
 from marketlake.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpora import counted, documents, odd_rows, prose
 
@@ -11,6 +17,15 @@ from tests.llm.corpora import counted, documents, odd_rows, prose
 INSULTS = ["idiot", "stupid", "loser", "worthless", "fool"]
 
 
+def longest_ngrams(text: str) -> list[str]:
+    words = [f"{WORD_START}{word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+    return [word[i : i + ORDER] for word in words for i in range(len(word) - ORDER + 1)]
+
+
+def restored(text: str, spelling: CharacterModel) -> str:
+    return " ".join(restore(split_tokens(pa.array([text]))[0].as_py(), spelling))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     pick = random.Random(5)
@@ -24,6 +39,12 @@ def model(spark):
     return train_toxicity_model(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
 
 
+@pytest.fixture(scope="module")
+def spelling(model):
+    """The whole table of counts in one place, which only a small corpus allows."""
+    return CharacterModel(model.ngrams.toArrow())
+
+
 @pytest.mark.parametrize(
     "disguised, meant",
     [
@@ -40,14 +61,24 @@ def model(spark):
         ("s t u p i d f o o l", "stupid fool"),
     ],
 )
-def test_disguises_never_seen_in_training_are_restored_and_caught(model, disguised, meant):
-    assert model.restorer.restore(disguised) == meant
-    assert model.score(disguised.lower()) < model.score(meant) > 0.5
+def test_unseen_disguises_are_restored_and_caught(model, spelling, disguised, meant):
+    assert restored(disguised, spelling) == meant
+    assert model.classifier.score(disguised.lower()) < model.classifier.score(meant) > 0.5
+
+
+def test_plain_words_numbers_and_punctuation_are_left_alone(spelling):
+    text = "a good letter, 2024! bade-kilo 3.14 $5 *** muna. * * * a"
+    assert restored(text, spelling) == text
 
 
-def test_plain_words_numbers_and_punctuation_are_left_alone(model):
-    text = "a good letter, 2024! bade-kilo 3.14 $5 *** muna."
-    assert model.restorer.restore(text) == text
+@pytest.mark.parametrize("token", ["*1*1*", "*.*.*.*t", "w*r*h*e*s", "1*1*7", "b*-*e|o"])
+def test_decoding_finds_the_cheapest_of_all_paths(spelling, token):
+    costs = {}
+    for path in product(*deobfuscation._lattice(f"{token}a")):
+        text = "".join(reading for reading, _ in path)
+        cost = sum(cost for _, cost in path) + sum(map(spelling.cost, longest_ngrams(text)))
+        costs[text[:-1]] = min(cost, costs.get(text[:-1], cost))
+    assert costs[restored(f"{token}a", spelling)] == pytest.approx(min(costs.values()))
 
 
 def test_unseen_documents_are_told_apart_on_their_whole_text(spark, model):
@@ -63,23 +94,35 @@ def test_unseen_documents_are_told_apart_on_their_whole_text(spark, model):
     assert sorted(counted(verdicts).elements(), key=str) == sorted(expected, key=str)
 
 
-def test_a_batch_is_scored_as_its_restored_texts_are_one_by_one(spark, model):
+def test_blocks_with_their_own_counts_decode_as_the_whole_model_does(
+    spark, model, spelling, at_scale, monkeypatch
+):
+    monkeypatch.setattr(restoration, "BLOCK_BYTES", 40)
+    pick, signs = random.Random(9), dict(zip("aeilost", "43!10$7"))
+
+    def disguised(text: str) -> str:
+        return "".join(pick.choice([*c * 9, c * 2, f"{c}.", "*", signs.get(c, c)]) for c in text)
+
     texts = ["x y", "z I d", "i o t", "s c u m  f o o l!", "", "unfool foolish", "* " * 300 + "a"]
-    docs = documents(spark, enumerate(texts), n_partitions=1)
-    for row in score_toxicity(docs, model, with_text=True).collect():
-        assert row.restored == model.restorer.restore(texts[row.doc_id])
-        assert row.score == model.score(row.restored)
+    texts += [disguised(f"{prose(i, 4)} {pick.choice(INSULTS)}") for i in range(80)] + ["f00l"] * 60
+    docs = documents(spark, enumerate(texts))
+    meant = [restored(text, spelling) for text in texts]
+    expected = [(i, model.classifier.score(text), text) for i, text in enumerate(meant)]
+    assert counted(score_toxicity(docs, model, with_text=True)) == Counter(expected)
+    assert counted(score_toxicity(docs, model)) == Counter(row[:2] for row in expected)
 
 
-def test_the_character_model_counts_all_words_and_keeps_the_commonest_ngrams(spark):
-    docs = documents(spark, [(i, "Ab, ab\nab" if i else "xyz") for i in range(9)])
-    whole, pruned = (train_character_model(docs, size) for size in (100, 20))
-    assert pruned.cost("   a", "b") == pytest.approx(whole.cost("   a", "b"), abs=0.001)
-    assert pruned.cost("   x", "y") > whole.cost("   x", "y") > whole.cost("   a", "b")
+def test_every_ngram_of_every_word_is_counted(spark):
+    texts = ["Ab, ab\nab"] * 8 + ["xyz", prose(1, 200)]
+    counts = Counter(gram[i:] for gram in longest_ngrams(" ".join(texts)) for i in range(ORDER))
+    followers = Counter(gram[:-1] for gram in counts.elements())
+    assert counted(count_ngrams(documents(spark, enumerate([*texts, None])))) == Counter(
+        (gram, counts[gram], followers[gram]) for gram in counts | followers
+    )
 
 
 def test_a_model_without_documents_or_labels_calls_everything_clean(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = train_toxicity_model(documents(spark, []), labels)
-    assert model.score(model.restorer.restore("1d10t")) < 0.5
+    assert score_toxicity(documents(spark, [(1, "1d10t")]), model).first().score < 0.5
     assert score_toxicity(documents(spark, []), model).isEmpty()
