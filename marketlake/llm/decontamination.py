@@ -101,7 +101,7 @@ class ContainmentSearch:
         )
 
     def _item_sets(self, items: DataFrame) -> DataFrame:
-        """The items that have words, with the distinct hashes of their `shingles` and the `width`."""
+        """The items that have words, with the distinct hashes and the `width` of `shingles`."""
         words, width = F.col("words"), F.col("width")
         windows = F.array_distinct(window_hashes(words, self.shingle_words))
         # An array has the hash of its elements in a row, and so that of an equal window.

@@ -1,4 +1,4 @@
-"""Sharing a tokenizer or a model with the Python workers."""
+"""Sharing a tokenizer with the Python workers."""
 
 from __future__ import annotations
 
