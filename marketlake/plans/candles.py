@@ -65,15 +65,20 @@ def load_bars(
     screened = screen_bars(BAR_BATCH.conform(bars), companies, version)
     with held_batch(FACT_CANDLES.name, screened) as (screened, days, report):
         if days:
-            add_dates(warehouse, days)
-            candles = to_candles(screened).withColumn("time_id", date_key(F.col("batch_date")))
             together(
-                lambda: warehouse.table(FACT_CANDLES).insert_missing(candles, days, LOAD_ORDER),
+                lambda: _add_candles(warehouse, to_candles(screened), days),
                 lambda: warehouse.table(REJECTED_BARS).insert_missing(rejected(screened), days),
             )
         return report
 
 
+def _add_candles(warehouse: Warehouse, candles: DataFrame, days: list[str]) -> None:
+    """The calendar goes first, so that no candle's date key ever dangles."""
+    add_dates(warehouse, days)
+    dated = candles.withColumn("time_id", date_key(F.col("batch_date")))
+    warehouse.table(FACT_CANDLES).insert_missing(dated, days, LOAD_ORDER)
+
+
 def merge_corrections(warehouse: Warehouse, feed: DataFrame) -> None:
     """Upsert the feed's bars into `daily_candles`, where the latest bar of a ticker's day wins.
 

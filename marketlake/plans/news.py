@@ -64,13 +64,14 @@ class NewsBatch:
         add_topics(self._warehouse, self._screened)
 
     def load_articles(self) -> LoadReport:
-        add_dates(self._warehouse, self._days)
-        articles = news.to_articles(self._screened)
-        dated = articles.withColumn("time_id", date_key(F.col("batch_date")))
-        together(
-            lambda: self._insert(schemas.DIM_NEWS, dated),
-            lambda: self._insert(schemas.REJECTED_NEWS, rejected(self._screened)),
-        )
+        def add_articles() -> None:
+            add_dates(self._warehouse, self._days)
+            articles = news.to_articles(self._screened)
+            dated = articles.withColumn("time_id", date_key(F.col("batch_date")))
+            self._insert(schemas.DIM_NEWS, dated)
+
+        refused = rejected(self._screened)
+        together(add_articles, lambda: self._insert(schemas.REJECTED_NEWS, refused))
         return self._report
 
     def load_tags(self) -> LoadReport:

@@ -90,11 +90,12 @@ class Table:
         folder = self.folder
         if self.spec.id is None:
             return self._write(rows, folder)
-        highest = self._highest_id()
+        brings_ids = self.spec.id in rows.columns
+        highest = None if brings_ids else self._highest_id()
         # The mark is blank for as long as ids above it may be getting in.
         mark = f"{folder}/{_HIGHEST_ID}"
         files.write_note(self.spark, mark, "")
-        if self.spec.id in rows.columns:
+        if brings_ids:
             return self._write(rows, folder)
         written = Observation()
         rows = with_new_ids(rows, self.spec.id, order or self.spec.key, highest)
