@@ -10,9 +10,9 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +41,7 @@ def direction_forecast(bars: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
     else:
         labelled = past.withColumn("label", F.col("target").cast("double"))
         model = LogisticRegression(regParam=PENALTY).fit(labelled)
-        scored = model.transform(future).withColumn("p_up", vector_to_array("probability")[1])
+        scored = future.withColumn("p_up", 1 / (1 + F.exp(-_linear_score(model))))
     return scored.select("ticker", "trade_date", F.col("target").alias("went_up"), "p_up")
 
 
@@ -59,16 +59,27 @@ def volume_forecast(bars: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
     past, future = _examples(bars, features, next_volume, cut_off)
 
     if past.isEmpty():
-        scored = future.withColumn("prediction", F.element_at(vector_to_array("features"), -1))
+        scored = future.withColumn("prediction", F.element_at("features", -1))
     else:
         labelled = past.withColumn("label", log_count(F.col("target")))
-        scored = LinearRegression(regParam=PENALTY).fit(labelled).transform(future)
+        model = LinearRegression(regParam=PENALTY).fit(labelled)
+        scored = future.withColumn("prediction", _linear_score(model))
     forecast = F.expm1(clamp(F.col("prediction"), F.lit(0.0), F.lit(MAX_LOG_VOLUME)))
     return scored.select(
         "ticker", "trade_date", F.col("target").alias("next_volume"), forecast.alias("forecast")
     )
 
 
+def _linear_score(model: LogisticRegressionModel | LinearRegressionModel) -> Column:
+    """The model's weighted sum of the array `features`.
+
+    `model.transform` may ship the model with its training summary and so with the session, which
+    cannot be serialized once any job in it has used `observe`.
+    """
+    weights = enumerate(model.coefficients.toArray().tolist())
+    return sum((F.col("features")[i] * weight for i, weight in weights), F.lit(model.intercept))
+
+
 def _recent_mean(value: Column, n_bars: int) -> Column:
     return F.avg(value).over(ticker_history().rowsBetween(1 - n_bars, Window.currentRow))
 
@@ -86,8 +97,6 @@ def _examples(
         target.alias("target"),
     )
     examples = materialize(rows.dropna(subset="previous_date"))
-    examples = examples.withColumn("features", array_to_vector("features"))
-    return (
-        examples.where(F.col("target_date") < cut_off),
-        examples.where(F.col("trade_date") >= cut_off),
-    )
+    past = examples.where(F.col("target_date") < cut_off)
+    future = examples.where(F.col("trade_date") >= cut_off)
+    return past.withColumn("features", array_to_vector("features")), future

@@ -17,6 +17,7 @@ from marketlake.models.queries import (
     topic_return_model,
     volume_forecast,
 )
+from marketlake.plans.queries import load_dim_topics
 from marketlake.reports.queries import approx_ticker_coverage, approx_volume_quantiles
 from marketlake.reports.trading import QUANTILES
 from marketlake.schemas import DIM_COMPANIES, FACT_CANDLES, NEWS_FEED
@@ -65,6 +66,12 @@ def test_direction_is_forecast_at_least_as_well_as_by_the_last_return(spark, mar
     assert ((known["p_up"] - went_up) ** 2).mean() <= 0.255
 
 
+@pytest.mark.parametrize("query", [direction_forecast, volume_forecast, sentiment_label_model])
+def test_models_work_in_a_session_that_has_run_a_load(spark, sample_dir, query):
+    load_dim_topics(spark, sample_dir)
+    assert len(table_of(query(spark, sample_dir))) > 0
+
+
 def test_volume_is_forecast_better_than_by_repeating_it(spark, market_dir):
     bars = table_of(open_market_data(spark, market_dir).daily_bars())
     forecast = table_of(volume_forecast(spark, market_dir))
