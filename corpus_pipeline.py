@@ -55,7 +55,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds half or more of a benchmark item. Null texts stay."""
+    """Drop every row whose text holds at least four, or half, of a benchmark item's shingles.
+
+    Eight words in a row make four, so what line dedup left of a quotation counts. Null texts stay.
+    """
     return ContainmentSearch().drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

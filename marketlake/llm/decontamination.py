@@ -2,8 +2,8 @@
 
 A short item and a long document that contains it have a tiny Jaccard similarity, so signatures of
 one length cannot find them. As in LSH Ensemble (Zhu et al., 2016), sets are partitioned by size,
-here by powers of two. The containment threshold then says what share of a set in each partition
-must be common to both, and that fixes how long its signature has to be.
+here by powers of two. The least overlap that counts as a leak then says what share of a set in each
+partition must be common to both, and that fixes how long its signature has to be.
 
 A signature is a set's least shingle hashes (bottom-k MinHash). Sets whose signatures have a value
 in common are candidates, and their containment is then measured on the full sets.
@@ -40,19 +40,25 @@ _N_PARTITIONS = 32
 class ContainmentSearch:
     """An item is in a document that has at least `threshold` of the item's distinct shingles.
 
+    It is also in one that has `enough_shingles` of them, side by side or not, however long the item
+    is. By default that finds a quoted passage of eight words.
+
     A shingle is `shingle_words` runs of letters or digits in a row, in lower case, so that neither
     case nor punctuation hides a leak. An item with fewer words is found wherever they all stand in
-    a row, and one without words nowhere. An item at the threshold is missed with at most
+    a row, and one without words nowhere. An item at either bound is missed with at most
     `miss_probability`.
     """
 
     threshold: float = 0.5
     shingle_words: int = 5
     miss_probability: float = 1e-6
+    enough_shingles: int = 4
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1")
+        if self.enough_shingles < 1:
+            raise ValueError("A leak must take at least one shingle")
 
     def leaks(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """Each `doc_id` with each `item_id` found in it, and their exact `containment`."""
@@ -92,10 +98,12 @@ class ContainmentSearch:
         items = items.withColumnRenamed("shingles", "item_shingles")
         pairs = lookup_join(candidates, items, ["item"], spread_by="doc")
         n_common = F.size(F.array_intersect("shingles", "item_shingles"))
+        has_enough = F.col("n_common") >= self.enough_shingles
         return stored(
             pairs.join(never_broadcast(stored(_document_sets(suspects, widths))), "doc")
-            .withColumn("containment", computed_once(n_common / F.size("item_shingles")))
-            .where(F.col("containment") >= self.threshold)
+            .withColumn("n_common", computed_once(n_common))
+            .withColumn("containment", F.col("n_common") / F.size("item_shingles"))
+            .where(has_enough | (F.col("containment") >= self.threshold))
             .select("doc", "doc_id", "item", "item_id", "containment")
             .distinct()
         )
@@ -128,10 +136,12 @@ class ContainmentSearch:
 
         `least_item_size` gives the smallest item that matters to a partition, from its upper bound.
         """
+
+        def least_common(upper: int) -> int:
+            return min(int(self.threshold * least_item_size(upper)), self.enough_shingles)
+
         lengths = [
-            signature_length(
-                upper, int(self.threshold * least_item_size(upper)), self.miss_probability / 2
-            )
+            signature_length(upper, least_common(upper), self.miss_probability / 2)
             for upper in (min(2**partition, 2**31 - 1) for partition in range(_N_PARTITIONS))
         ]
         partition = F.length(F.bin(F.size("shingles") - 1))

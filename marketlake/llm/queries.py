@@ -102,6 +102,6 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it holds half or more of the shingles of a benchmark item."""
+    """For each document, whether it holds at least four, or half, of a benchmark item's shingles."""
     docs = read_table(spark, data_dir, "documents")
     return ContainmentSearch().report(docs, read_table(spark, data_dir, "benchmark"))

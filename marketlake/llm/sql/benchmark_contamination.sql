@@ -25,7 +25,7 @@ WITH texts AS (
     FROM shingles AS document JOIN item_shingles AS item USING (shingle)
     WHERE document.kind = 'document'
     GROUP BY document.no, item.no, item.size
-    HAVING containment >= 0.5
+    HAVING containment >= 0.5 OR count(*) >= 4
 ), found AS (
     SELECT id, text, count(*) AS n_items, max(containment) AS containment
     FROM leaks JOIN words USING (no) GROUP BY id, text

@@ -20,7 +20,7 @@ from tests.llm.corpora import (
 ITEMS = "item_id long, text string"
 
 
-def brute_force(rows, items, threshold: float) -> Counter:
+def brute_force(rows, items, threshold: float, enough_shingles: int = 4) -> Counter:
     def words_of(text: str | None) -> list[str]:
         return re.findall(r"[^\W_]+", (text or "").lower())
 
@@ -29,15 +29,19 @@ def brute_force(rows, items, threshold: float) -> Counter:
         words = words_of(text)
         return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
 
-    def containment(item: str, text: str | None) -> float:
+    def n_common(item: str, text: str | None) -> int:
         width = min(len(words_of(item)), 5)
-        return len(shingles(item, width) & shingles(text, width)) / len(shingles(item, width))
+        return len(shingles(item, width) & shingles(text, width))
+
+    def containment(item: str, text: str | None) -> float:
+        return n_common(item, text) / n_common(item, item)
 
     return Counter(
         (doc_id, item_id, containment(item, text))
         for doc_id, text in set(rows)
         for item_id, item in set(items)
-        if words_of(item) and containment(item, text) >= threshold
+        if words_of(item)
+        if containment(item, text) >= threshold or n_common(item, text) >= enough_shingles
     )
 
 
@@ -69,6 +73,17 @@ def test_whole_edited_and_partial_leaks_match_brute_force(
     assert counted(found) == brute_force(rows, items, 0.5)
 
 
+def test_eight_words_of_a_long_item_are_a_leak_and_seven_are_not(spark):
+    words = prose(3000, 3000).split()
+
+    def quoting(i: int, n_words: int) -> str:
+        return f"{prose(i, 900)} quote {' '.join(words[70 * i :][:n_words])} unquote"
+
+    docs = documents(spark, [(i, quoting(i, 8 if i < 20 else 7)) for i in range(40)])
+    found = ContainmentSearch().leaks(docs, spark.createDataFrame([(1, " ".join(words))], ITEMS))
+    assert counted(found) == Counter((i, 1, 4 / 2996) for i in range(20))
+
+
 def test_odd_documents_and_odd_items(spark):
     leak = prose(9005, 20)
     items = [(1, leak)] * 2 + [(None, prose(9004, 9)), (2, prose(9007, 9)), (3, None), (4, "?!")]

@@ -49,6 +49,21 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
     assert counted(pieces.where("piece = 0"), "doc_id") == counted(docs, "doc_id")
 
 
+def test_both_documents_that_quote_an_item_of_several_lines_are_dropped(spark, tmp_path):
+    # The item and the documents are made up for the test.
+    first, inner, last = prose(70, 14), prose(71, 40), prose(72, 6)
+    item = f"{first}\n{inner}\n{last}"
+    rows = [(i, f"{prose(i, 80)} {item} {prose(10 + i, 80)}") for i in (1, 2)]
+    folder = write_tables(spark, tmp_path, [*rows, (3, prose(3, 80))], [], [(1, item)])
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = stored(corpus_pipeline.remove_repeated_lines(spark, docs, folder))
+    assert f"{first}\n{last}" in docs.where("doc_id = 2").first().text
+    for _, stage in corpus_pipeline.STAGES[2:-1]:
+        docs = stored(stage(spark, docs, folder))
+    assert counted(docs, "doc_id") == {(3,): 1}
+
+
 def test_the_line_stage_keeps_texts_that_never_had_a_word(spark):
     docs = documents(spark, odd_rows()[:-1])
     assert counted(corpus_pipeline.remove_repeated_lines(spark, docs, "")) == counted(docs)
