@@ -20,7 +20,7 @@ from marketlake.operators.days import all_days, days_in, is_on
 from marketlake.operators.dedupe import last_per_key
 from marketlake.operators.joins import union_all
 from marketlake.schemas import Field, TableSpec
-from marketlake.sources import files, landing, payloads
+from marketlake.sources import files, landing, payloads, provider_parquet
 from marketlake.sources.lake import Lake
 from marketlake.sources.payloads import Payload, files_of, parse_files, records_of
 from marketlake.sources.scratch import held, held_with_summary, materialize
@@ -109,11 +109,12 @@ def import_provider_lake(lake: Lake, source: str) -> None:
             continue
         found = landing.read_folder(lake.spark, f"{source.rstrip('/')}/{name}", f"imported/{name}")
         found = found.withColumn("feed", F.lit(payload.feed))
-        parsed = payloads.parse_parquet_files(found, payload)
         # Such news is a day's pages put together. Logged without a page, it is never held against
         # the page limit.
         page_no = F.lit(landing.WHOLE_DAY_PAGE if payload is payloads.NEWS else None)
-        _publish(lake, payload, parsed, _SAME_FILE, methodcaller("withColumn", "page_no", page_no))
+        with_page = methodcaller("withColumn", "page_no", page_no)
+        with provider_parquet.parsed_files(found, payload) as parsed:
+            _publish(lake, payload, parsed, _SAME_FILE, with_page)
 
 
 def convert_staged_companies(lake: Lake, landed: landing.Landing) -> DataFrame:

@@ -96,6 +96,17 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_end(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """A file's last `n_bytes`; empty if it doesn't have as many."""
+    system, location = locate(spark, path)
+    length = system.getFileStatus(location).getLen()
+    if not 0 < n_bytes <= length:
+        return b""
+    with closing(system.open(location)) as stream:
+        stream.seek(length - n_bytes)
+        return bytes(stream.readAllBytes())
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     system, location = locate(spark, path)
     with closing(system.create(location, True)) as stream:

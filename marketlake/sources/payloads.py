@@ -173,11 +173,6 @@ def parse_files(files: DataFrame, payload: Payload) -> DataFrame:
     return _parse(files, payload, payload.reader.json_array)
 
 
-def parse_parquet_files(files: DataFrame, payload: Payload) -> DataFrame:
-    """The same for files whose `body` is Parquet, with the provider's names for columns."""
-    return _parse(files, payload, payload.reader.parquet)
-
-
 def array_state(feed: Column, body: Column) -> Column:
     """A JSON file's `status` and, if it has its array, that array's `length`."""
     readers = {name: payload.reader for name, payload in ARRAY_PAYLOADS.items()}

@@ -1,6 +1,6 @@
-"""Cutting one file into records, inside a task.
+"""Cutting one JSON file into records, inside a task.
 
-Spark's JSON and Parquet readers take `T` and `t` for one field, and its variant parser refuses a
+Spark's JSON reader takes `T` and `t` for one field, and its variant parser refuses a
 whole document for its size, a repeated key or a long number. So records are read here, one at a
 time and with every scalar as text, and Spark then converts each field on its own.
 """
@@ -17,7 +17,6 @@ from functools import cached_property
 from itertools import islice
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark import cloudpickle
 
 # This code travels with its tasks, so that executors need no copy of the library.
@@ -80,15 +79,6 @@ class RecordReader:
 
         return pa.array([record(line) for line in lines], self.shape)
 
-    def parquet(self, content: bytes) -> Content:
-        """The status is `corrupt` (not Parquet), `empty` or `ok`. Any schema will do."""
-        try:
-            batches = pq.ParquetFile(pa.BufferReader(content)).iter_batches(CHUNK_RECORDS)
-            chunks = self._chunks(row for batch in batches for row in batch.to_pylist() if row)
-        except (pa.ArrowException, OSError):
-            return "corrupt", None
-        return "ok" if chunks else "empty", chunks
-
     def _array(self, text: _JsonText) -> list[pa.Array] | None:
         if text.take("["):
             return self._chunks(text.value() for _ in text.members("]"))

@@ -138,3 +138,37 @@ def test_a_lake_under_the_providers_names_is_imported_and_loads(spark, warehouse
     assert candles == [(day(0), 1, 10, False), (day(0), 1, 10, True), (day(1), 2, 7, False)]
     assert rows_of(warehouse.lake.read(NEWS.spec).select("source_name")) == [("Wire",)] * 2
     assert [warehouse.read(fact).count() for fact in schemas.NEWS_FACTS] == [1, 2]
+
+
+def test_a_provider_file_too_large_for_one_cell_is_imported_whole(spark, warehouse, tmp_path):
+    folder, places = tmp_path / "existing/bars [a+b]", range(5000)
+    folder.mkdir(parents=True)
+    columns = {
+        "T": pa.array([f"A{i}" for i in places]).dictionary_encode(),
+        "t": pa.array(places, pa.uint64()),
+        "o": pa.array([-1.5] * 5000).cast(pa.float16()),
+        "n": pa.array(places, pa.timestamp("ns")),
+        "otc": pa.nulls(5000),
+    }
+    whole = folder / "ohlc_2025_03_03.parquet"
+    pq.write_table(pa.table(columns), whole, row_group_size=500)
+    # Corrupted on purpose for the test: the footer is sound, but the last row group is not.
+    damaged = bytearray(whole.read_bytes())
+    start = pq.read_metadata(whole).row_group(9).column(0).data_page_offset
+    damaged[start : start + 50] = b"\xff" * 50
+    (folder / "ohlc_2025_03_04.parquet").write_bytes(damaged)
+
+    limits = ["spark.sql.sources.binaryFile.maxLength", "spark.sql.files.maxPartitionBytes"]
+    try:
+        for name in limits:
+            spark.conf.set(name, len(damaged) // 4)
+        ingest.import_provider_lake(warehouse.lake, str(folder.parent))
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+
+    bars = warehouse.lake.read(BARS.spec)
+    bars = bars.select("item_no", "ticker", "epoch_ms", "open_price", "n_trades", "is_otc")
+    assert sorted(rows_of(bars)) == [(i, f"A{i}", i, -1.5, None, None) for i in places]
+    unreadable = ingest.unreadable_files(warehouse.lake, "bars")
+    assert rows_of(unreadable.select("batch_date")) == [(day(1),)]
