@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -9,13 +11,16 @@ from marketlake.domain.companies import VersionRule, highest_version
 from marketlake.domain.feeds import once_per_record
 from marketlake.functions.dates import utc_date
 from marketlake.functions.numbers import nearest_bigint
-from marketlake.operators.dedupe import last_values
+from marketlake.operators.dedupe import last_per_key
 from marketlake.operators.joins import interval_join
 from marketlake.operators.rules import accepted, any_null, screen
 from marketlake.schemas import PRICES
 
 REQUIRED = ("ticker", "volume", *PRICES, "epoch_ms", "n_trades")
 
+# The analyses hold a task's bars in memory, at many times the size that they have in a shuffle.
+BARS_PER_TASK = 250_000
+
 
 def screen_bars(
     feed: DataFrame, companies: DataFrame, version: VersionRule = highest_version
@@ -45,19 +50,19 @@ def daily_bars(candles: DataFrame, companies: DataFrame) -> DataFrame:
     """One bar per `ticker` and `trade_date`: the last candle loaded that has a positive close.
 
     Re-sent candles collapse before anything is shuffled or joined. From then on the calendar
-    bounds a ticker's rows, and the one shuffle by ticker also serves every later window.
+    bounds a ticker's rows, and the one shuffle and sort by ticker also serve every later window.
+    The candles are counted first, so that more of them make more tasks, not larger ones.
     """
-    last_candle = last_values([*PRICES, "volume", "n_trades"], "candle_id")
-    return (
-        with_trade_date(candles.where(F.col("close_price") > 0))
-        .groupBy("company_id", "trade_date")
-        .agg(*last_candle)
+    n_cores = candles.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(candles.count() / BARS_PER_TASK), n_cores)
+    priced = with_trade_date(candles.where(F.col("close_price") > 0))
+    by_ticker = (
+        last_per_key(priced, ["company_id", "trade_date"], ["candle_id"])
         .join(companies.select("company_id", "ticker"), "company_id")
-        .repartition("ticker")
-        .groupBy("ticker", "trade_date")
-        .agg(*last_candle)
-        .drop("candle_id")
+        .repartition(n_tasks, "ticker")
     )
+    bars = last_per_key(by_ticker, ["ticker", "trade_date"], ["candle_id"])
+    return bars.select("ticker", "trade_date", *PRICES, "volume", "n_trades")
 
 
 def ticker_history() -> WindowSpec:

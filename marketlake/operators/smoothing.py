@@ -6,8 +6,8 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def smooth(rows: DataFrame, key: str, order: str, weights: Mapping[str, float]) -> DataFrame:
@@ -26,19 +26,20 @@ def smooth(rows: DataFrame, key: str, order: str, weights: Mapping[str, float])
             at, ends = at[goes_on] + 1, ends[goes_on]
             values[at] = values[at - 1] + weight * (values[at] - values[at - 1])
         columns = dict(zip(table.column_names, table.columns)) | dict(zip(weights, values.T))
-        return pa.table(columns, table.schema).to_batches()
+        return pa.table(columns, table.schema).drop_columns("_is_first").to_batches()
 
     def smooth_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
             table = pa.Table.from_batches([*unfinished, batch])
-            key_changes = pc.not_equal(table[key][1:], table[key][:-1]).to_numpy()
-            starts = np.flatnonzero(np.append(True, key_changes))
+            starts = np.flatnonzero(table["_is_first"].to_numpy())
             if len(starts) > 1:
                 yield from smoothed(table[: starts[-1]], starts[:-1])
             unfinished = table[starts[-1] :].to_batches()
         if unfinished:
             yield from smoothed(pa.Table.from_batches(unfinished), np.array([0]))
 
-    in_series = rows.repartition(key).sortWithinPartitions(key, order)
+    # A window, unlike `repartition`, reuses a shuffle by the key whatever its number of tasks.
+    is_first = F.row_number().over(Window.partitionBy(key).orderBy(order)) == 1
+    in_series = rows.withColumn("_is_first", is_first).sortWithinPartitions(key, order)
     return in_series.mapInArrow(smooth_batches, rows.schema)
